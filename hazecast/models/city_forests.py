@@ -1,0 +1,115 @@
+"""A random forest of its own for every city and horizon.
+
+Groups that fit a task are fitted side by side, one per call. A crowded group is fitted by Spark ML
+across the cluster instead. Both use all of a group's rows and end in the same packed form.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from hazecast.concurrency import run_together
+from hazecast.models.candidates import FOREST_DEPTH, FOREST_TREES, attempt, fit_random_forest
+from hazecast.models.packed_forest import LEAF, grow, pack, predict
+from hazecast.models.shipping import ship_with_tasks
+from hazecast.operators.crowding import max_group_rows
+from hazecast.operators.training_data import MODEL_KEY
+from hazecast.schemas import STAND_IN_FEATURES
+from hazecast.settings import SEED
+from hazecast.sources.workspace import scratch_folder
+
+ship_with_tasks(__name__)
+
+FORESTS_SCHEMA = "city STRING, horizon INT, forest BINARY"
+
+_CROWDED_FITS_AT_ONCE = 3
+
+
+def _inputs(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].fill_null(0).to_numpy() for name in STAND_IN_FEATURES])
+
+
+def fit_forests(train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED) -> DataFrame:
+    """One packed `forest` per group of training rows. A group that cannot be fitted is left out."""
+    spark = train.sparkSession
+
+    def fit_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("ts")
+        try:
+            with np.errstate(over="raise", invalid="raise"):
+                forest = grow(_inputs(rows), rows["label"].to_numpy(), trees, depth, seed)
+        except FloatingPointError:
+            forest = None
+        return rows.select(list(MODEL_KEY)).slice(0, 1).append_column("forest", pa.array([forest], pa.binary()))
+
+    fits_a_task = F.col("n_labelled") <= max_group_rows(spark)
+    # The work is all computation, so the number of tasks is fixed rather than adapted to the few bytes.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordinary = train.where(fits_a_task).select(*MODEL_KEY, "ts", "label", *STAND_IN_FEATURES)
+    forests = ordinary.repartition(tasks, *MODEL_KEY).groupBy(*MODEL_KEY).applyInArrow(fit_group, FORESTS_SCHEMA)
+    crowded = _fit_crowded(train.where(~fits_a_task), trees, depth, seed)
+    return forests.unionByName(crowded).where("forest IS NOT NULL")
+
+
+def _fit_crowded(train: DataFrame, trees: int, depth: int, seed: int) -> DataFrame:
+    """Fit a few groups at a time, each across the cluster, and write their forests as they finish."""
+    spark = train.sparkSession
+    folder = scratch_folder(spark, "crowded-forests")
+
+    def fit(group: Row) -> tuple:
+        rows = train.where((F.col("city") == group.city) & (F.col("horizon") == group.horizon))
+        model = attempt(f"The forest for {group}", partial(fit_random_forest, rows, STAND_IN_FEATURES, trees, depth, seed))
+        return *group, model and _repack(spark, model.stages[-1])
+
+    for groups in batched(train.select(*MODEL_KEY).distinct().toLocalIterator(), _CROWDED_FITS_AT_ONCE):
+        forests = run_together(spark, [partial(fit, group) for group in groups])
+        spark.createDataFrame(forests, FORESTS_SCHEMA).write.mode("append").parquet(folder)
+    return spark.read.schema(FORESTS_SCHEMA).parquet(folder)
+
+
+def _repack(spark: SparkSession, model: RandomForestRegressionModel) -> bytes:
+    """Convert a Spark ML forest by way of its saved node table, whose size the depth limit bounds."""
+    path = f"{scratch_folder(spark, 'forest-nodes')}/model"
+    model.save(path)
+    nodes = (
+        spark.read.parquet(f"{path}/data")
+        .selectExpr("treeID AS tree", "nodeData.*")
+        .selectExpr(
+            "tree",
+            "id",
+            "leftChild - id AS to_left",
+            "rightChild - id AS to_right",
+            f"if(leftChild < 0, {LEAF}, split.featureIndex) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), prediction) AS value",
+        )
+        .toPandas()
+        .sort_values(["tree", "id"], ignore_index=True)
+    )
+    levels = [np.flatnonzero(nodes["id"] == 0)]
+    while len(branches := nodes.iloc[levels[-1]].query(f"feature != {LEAF}")):
+        levels.append((branches.index.to_numpy()[:, None] + branches[["to_left", "to_right"]].to_numpy()).ravel())
+    in_order = nodes.iloc[np.concatenate(levels)]
+    return pack(len(levels[0]), in_order["feature"].to_numpy(), in_order["value"].to_numpy())
+
+
+def with_forest_prediction(rows: DataFrame, forests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's `prediction` by the forest of its key, null without one. The rows of a key must fit a task.
+
+    Grouping both sides sends a forest once, where a join would copy it to each of its rows.
+    """
+
+    def score_group(group: pa.Table, models: pa.Table) -> pa.Table:
+        if group.num_rows == 0 or models.num_rows == 0:
+            return group.append_column("prediction", pa.nulls(group.num_rows, pa.float64()))
+        predictions = predict(models["forest"][0].as_py(), _inputs(group))
+        return group.append_column("prediction", pa.array(predictions))
+
+    schema = StructType([*rows.schema.fields, StructField("prediction", DoubleType())])
+    return rows.groupBy(*keys).cogroup(forests.groupBy(*keys)).applyInArrow(score_group, schema)
