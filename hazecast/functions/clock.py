@@ -62,6 +62,10 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def local_date(instant: Column, zone: Column) -> Column:
     return utc_date(F.from_utc_timestamp(instant, zone))
 

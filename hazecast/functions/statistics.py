@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import clip
+from hazecast.functions.numbers import clip, zero_if_below
 from hazecast.settings import CONSTANT_VARIANCE
 
 
@@ -28,4 +28,4 @@ def correlation(x: Column, y: Column) -> Column:
     variance_x, variance_y = F.var_pop(F.when(paired, x)), F.var_pop(F.when(paired, y))
     value = F.try_divide(F.covar_pop(x, y), F.sqrt(variance_x * variance_y))
     varies = (variance_x >= CONSTANT_VARIANCE) & (variance_y >= CONSTANT_VARIANCE)
-    return F.when(varies, F.when(F.abs(value) < 1e-9, 0.0).otherwise(clip(value, -1.0, 1.0)))
+    return F.when(varies, zero_if_below(clip(value, -1.0, 1.0), 1e-9))

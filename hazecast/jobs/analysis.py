@@ -30,7 +30,7 @@ def explore(store: DataFrame, folder: str) -> DataFrame:
         reports.publish(histories.apply(profiling.aqi_histogram), f"{folder}/histogram", "parquet")
 
     def write_series() -> None:
-        reports.publish(histories.apply(profiling.aqi_series), f"{folder}/series", "parquet", order=["city", "ts"])
+        reports.publish(histories.map(profiling.aqi_series).rows, f"{folder}/series", "parquet", order=["city", "ts"])
 
     return run_together(store.sparkSession, [write_summary, write_correlations, write_histogram, write_series])[0]
 

@@ -1,7 +1,6 @@
 """The jobs that stand before loading: archiving provider answers and screening landed payloads."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazecast.operators import fetches, payloads
 from hazecast.operators.deliveries import distinct
@@ -18,24 +17,24 @@ def archive_fetches(
     A day that neither provider answered has only its key.
     """
     archive.add(fetches.archive_documents(columnar_fetches, record_fetches, locations))
-    archived = payloads.parse_payloads(archive.deliveries()).selectExpr(
+    first_maximum = "get(columnar.weather.daily.temperature_2m_max, 0)"
+    archived = payloads.with_shape(archive.deliveries()).selectExpr(
         *fetches.CITY_DAY,
         "file_name",
         "calls.air.provider AS air_provider",
         "calls.air.fetch_id AS air_fetch_id",
         "calls.weather.provider AS weather_provider",
         "calls.weather.fetch_id AS weather_fetch_id",
-        "array_size(entries) AS n_entries",
-        "coalesce(weather.temperature_max, get(days, 0).temperature_max) AS temperature_max",
+        "coalesce(array_size(record.air_quality.hourly), array_size(columnar.air_quality.hourly.time), 0) AS n_entries",
+        f"double(coalesce(record.weather.temp_max, {first_maximum})) AS temperature_max",
     )
     return fetches.requested_days(columnar_fetches, record_fetches).join(archived, fetches.CITY_DAY, "left")
 
 
 def screen_payloads(deliveries: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Give every delivery a verdict, and quarantine those that cannot give rows."""
-    judged = payloads.with_verdict(payloads.parse_payloads(distinct(deliveries)))
     columns = ("payload_id", "city", "file_name", "shape", "verdict", "n_entries", "n_bad_times")
-    bad_body = F.when(F.col("verdict") != "ok", F.col("body")).alias("body")
-    verdicts = materialize(judged.select(*columns, "fetched_at", "reason", bad_body), "verdicts")
-    quarantine.append_missing(verdicts.where("verdict != 'ok'"))
+    screened = payloads.screen(distinct(deliveries)).select(*columns, "fetched_at", "reason", "body")
+    verdicts = materialize(screened, "verdicts")
+    quarantine.append_missing(verdicts.where(payloads.is_rejected()))
     return verdicts.select(*columns)

@@ -1,13 +1,16 @@
 """The jobs that bring payloads into the feature store."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import SECONDS_PER_DAY
+from hazecast.concurrency import run_together
+from hazecast.functions.clock import utc_midnight
 from hazecast.operators import deliveries as files
 from hazecast.operators import payloads
 from hazecast.operators.labels import targets_by_day
@@ -16,86 +19,108 @@ from hazecast.schemas import TARGETS
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore, MergeReport
 from hazecast.sources.logs import Quarantine
-from hazecast.sources.workspace import cached
+from hazecast.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of a load. Versions written by it carry its `name`, and without saving the counts are None."""
+    """What a load did. The versions it wrote carry its `name`."""
 
     name: str
+    n_payloads: int
+    n_rejected: int
+    merge: MergeReport
+
+
+@dataclass(frozen=True)
+class Preview:
+    """What a load would save: its feature rows, and the payloads it would quarantine."""
+
     rows: DataFrame
     rejected: DataFrame
-    n_payloads: int | None = None
-    n_rejected: int | None = None
-    merge: MergeReport | None = None
 
 
 @dataclass(frozen=True)
 class FeatureLoader:
-    """Loads payloads into `store`. A payload that gives no rows goes to `quarantine` and stops nothing."""
+    """Loads payloads into `store`. A payload that gives no rows goes to `quarantine` and stops nothing.
+
+    With `save=False`, a load writes nothing and returns a `Preview`.
+    """
 
     store: FeatureStore
     quarantine: Quarantine
     locations: DataFrame
 
-    def load_day(self, deliveries: DataFrame, day: date, *, save: bool = True) -> Load:
+    def load_day(self, deliveries: DataFrame, day: date, *, save: bool = True) -> Load | Preview:
         """Load each city's newest file for one day. If that is bad, an older delivery does not stand in."""
-        parsed = self._newest_files(files.for_days(deliveries, day, day))
-        return self._load(f"day {day}", parsed, _features(parsed), save)
+        chosen = files.newest_of_each_file(files.for_days(deliveries, day, day), self.locations)
+        return self._load(f"day {day}", chosen, _features, save)
 
-    def refresh(self, deliveries: DataFrame, *, save: bool = True) -> Load:
+    def refresh(self, deliveries: DataFrame, *, save: bool = True) -> Load | Preview:
         """Load the overlapping refresh files, so that each hour holds its latest revision."""
-        parsed = payloads.parse_payloads(files.every_delivery(files.named(deliveries, "range_"), self.locations))
-        return self._load("refresh", parsed, _features(parsed), save)
-
-    def backfill(self, deliveries: DataFrame, first_day: date, last_day: date, *, save: bool = True) -> Load:
-        """Load a range of days, labelled with the raw mean AQI of the following days within that range.
-
-        Where two files cover the same hour, the file of the later day wins, whenever it was fetched.
-        """
-        parsed = self._newest_files(files.for_days(deliveries, first_day, last_day))
-        hourly = payloads.hourly_rows(parsed)
-        targets = targets_by_day(payloads.own_day_means(hourly, files.file_day()))
-        labelled = payloads.feature_rows(hourly).drop(*TARGETS).join(targets, ["city", "row_date"], "left")
-        rows = labelled.withColumn("fetched_at", F.timestamp_seconds(F.unix_date(files.file_day()).cast("bigint") * SECONDS_PER_DAY))
-        if save and (n_missing := files.missing_days(deliveries, self.locations, first_day, last_day).count()):
-            log.warning("The backfill skips %d days of listed cities that have no file.", n_missing)
-        return self._load(f"backfill {first_day} to {last_day}", parsed, rows, save)
-
-    def replay(self, archive_folder: str, *, save: bool = True) -> Load:
+        chosen = files.every_delivery(files.named(deliveries, "range_"), self.locations)
+        return self._load("refresh", chosen, _features, save)
+
+    def backfill(self, deliveries: DataFrame, first_day: date, last_day: date, *, save: bool = True) -> Load | Preview:
+        """Load a range of days, labelled with the raw mean AQI of the following days within that range."""
+        if n_missing := files.missing_days(deliveries, self.locations, first_day, last_day).count():
+            log.info("The backfill skips %d days of listed cities that have no file.", n_missing)
+        chosen = files.newest_of_each_file(files.for_days(deliveries, first_day, last_day), self.locations)
+        return self._load(f"backfill {first_day} to {last_day}", chosen, _labelled_features, save)
+
+    def replay(self, archive_folder: str, *, save: bool = True) -> Load | Preview:
         """Restore the store from every day file of an archive, in the order in which they were fetched."""
-        parsed = self._newest_files(files.named(FileArchive(self.store.spark, archive_folder).deliveries(), "raw_"))
-        return self._load("replay", parsed, _features(parsed), save)
+        archived = files.named(FileArchive(self.store.spark, archive_folder).deliveries(), "raw_")
+        return self._load("replay", files.newest_of_each_file(archived, self.locations), _features, save)
 
-    def load_forecast_weather(self, deliveries: DataFrame, *, save: bool = True) -> Load:
+    def load_forecast_weather(self, deliveries: DataFrame, *, save: bool = True) -> Load | Preview:
         """Put each city's cached weather forecast into the store as rows that wait for a predicted AQI."""
-        parsed = payloads.parse_payloads(files.distinct(deliveries))
-        return self._load("forecast weather", parsed, payloads.forecast_weather_rows(parsed, self.locations), save)
+        decode = partial(payloads.forecast_weather_rows, locations=self.locations)
+        return self._load("forecast weather", files.distinct(deliveries), decode, save)
 
     def load_arrivals(self, deliveries: DataFrame) -> Load:
         """Load files that arrive in any order. An older payload never overwrites a newer one."""
-        parsed = payloads.parse_payloads(files.every_delivery(files.named(deliveries), self.locations))
-        return self._load("arrivals", parsed, _features(parsed), save=True, keep_newer=True)
-
-    def _newest_files(self, deliveries: DataFrame) -> DataFrame:
-        return payloads.parse_payloads(files.newest_of_each_file(deliveries, self.locations))
-
-    def _load(self, name: str, parsed: DataFrame, rows: DataFrame, save: bool, keep_newer: bool = False) -> Load:
-        """`rows` derive from `parsed`, which is cached so that each body is parsed once."""
-        rejected = payloads.rejected_payloads(parsed)
-        if not save:
-            return Load(name, rows, rejected)
-        with cached(parsed):
-            self.quarantine.append_missing(rejected)
-            counts = payloads.with_verdict(parsed).selectExpr("count(*)", "count_if(verdict != 'ok')")
-            n_payloads, n_rejected = counts.first()
-            merge = (self.store.revise if keep_newer else self.store.upsert)(as_updates(rows), name)
-        log.info("%s: %d payloads found, %d quarantined, %d rows written.", name, n_payloads, n_rejected, merge.n_written)
-        return Load(name, rows, rejected, n_payloads, n_rejected, merge)
+        chosen = files.every_delivery(files.named(deliveries), self.locations)
+        return self._save("arrivals", payloads.screen(chosen), _features, self.store.revise)
+
+    def _load(
+        self, name: str, deliveries: DataFrame, decode: Callable[[DataFrame], DataFrame], save: bool
+    ) -> Load | Preview:
+        screened = payloads.screen(deliveries)
+        if save:
+            return self._save(name, screened, decode, self.store.upsert)
+        return Preview(decode(screened), screened.where(payloads.is_rejected()))
+
+    def _save(
+        self,
+        name: str,
+        screened: DataFrame,
+        decode: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame, str], MergeReport],
+    ) -> Load:
+        """Parse each body once, then feed the store and the quarantine from the result."""
+        found = Observation()
+        counts = (F.count("*").alias("n_payloads"), F.count_if(payloads.is_rejected()).alias("n_rejected"))
+        with materialized(screened.observe(found, *counts), "payloads") as parsed:
+            steps = [
+                lambda: merge(as_updates(decode(parsed)), name),
+                lambda: self.quarantine.append_missing(parsed.where(payloads.is_rejected())),
+            ]
+            report, _ = run_together(self.store.spark, steps)
+        load = Load(name, merge=report, **found.get)
+        log.info("%s: %d payloads found, %d of them quarantined.", name, load.n_payloads, load.n_rejected)
+        return load
 
 
 def _features(parsed: DataFrame) -> DataFrame:
     return payloads.feature_rows(payloads.hourly_rows(parsed))
+
+
+def _labelled_features(parsed: DataFrame) -> DataFrame:
+    """Where two day files cover the same hour, the later day's wins, so the day takes the place of the fetch time."""
+    hourly = payloads.hourly_rows(parsed)
+    targets = targets_by_day(payloads.own_day_means(hourly, files.file_day()))
+    labelled = payloads.feature_rows(hourly).drop(*TARGETS).join(targets, ["city", "row_date"], "left")
+    return labelled.withColumn("fetched_at", utc_midnight(files.file_day()))

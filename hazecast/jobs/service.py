@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.concurrency import run_together
 from hazecast.jobs.loading import FeatureLoader
 from hazecast.sources.archive import DayArchive
 from hazecast.sources.feature_store import FeatureStore
@@ -48,5 +50,14 @@ class Service:
     def archive(self) -> DayArchive:
         return DayArchive(self.spark, self.path("archive"))
 
+    def adopt(
+        self, features: DataFrame | None = None, registry: DataFrame | None = None, alert_log: DataFrame | None = None
+    ) -> Service:
+        """Start from copies of existing tables. A table that this home has already is left as it is."""
+        pairs = ((self.store, features), (self.registry, registry), (self.alert_log, alert_log))
+        copies = [partial(table.append, rows) for table, rows in pairs if rows is not None and not table.exists()]
+        run_together(self.spark, copies)
+        return self
+
     def loader(self, locations: DataFrame) -> FeatureLoader:
         return FeatureLoader(self.store, self.quarantine, locations)

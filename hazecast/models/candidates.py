@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
@@ -27,6 +27,8 @@ Candidate = Callable[[DataFrame], PipelineModel]
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 
+_MIN_ROWS_PER_TASK = 120_000
+
 
 class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Adds `prediction`, an intercept plus a weighted sum of the input columns."""
@@ -50,8 +52,10 @@ def fit_linear(train: DataFrame, features: Sequence[str] = FEATURES) -> Pipeline
     return linear_model(fitted, features)
 
 
-def _fit_trees(train: DataFrame, features: Sequence[str], regressor: RandomForestRegressor | GBTRegressor) -> PipelineModel:
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regressor]).fit(train)
+def _fit_trees(train: DataFrame, features: Sequence[str], regressor: Estimator) -> PipelineModel:
+    """Every task shuffles a histogram for every tree node, so tasks with few rows cost more than they save."""
+    rows = train.select("label", *features).coalesce(train.count() // _MIN_ROWS_PER_TASK + 1)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regressor]).fit(rows)
 
 
 def fit_random_forest(
@@ -66,9 +70,9 @@ def fit_random_forest(
 
 
 def fit_boosted_trees(
-    train: DataFrame, features: Sequence[str] = FEATURES, trees: int = 15, depth: int = 5, seed: int = SEED
+    train: DataFrame, features: Sequence[str] = FEATURES, trees: int = 8, depth: int = 6, seed: int = SEED
 ) -> PipelineModel:
-    return _fit_trees(train, features, GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.25, maxBins=64, seed=seed))
+    return _fit_trees(train, features, GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed))
 
 
 # In the order that decides a tie.

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hazecast.concurrency import run_together
@@ -65,8 +66,10 @@ def _fit_crowded(train: DataFrame, trees: int, depth: int, seed: int) -> DataFra
 
     def fit(group: Row) -> tuple:
         rows = train.where((F.col("city") == group.city) & (F.col("horizon") == group.horizon))
-        model = attempt(f"The forest for {group}", partial(fit_random_forest, rows, STAND_IN_FEATURES, trees, depth, seed))
-        return *group, model and _repack(spark, model.stages[-1])
+        model = attempt(
+            f"The forest for {group}", partial(fit_random_forest, rows, STAND_IN_FEATURES, trees, depth, seed)
+        )
+        return *group, model and pack_spark_forest(spark, model.stages[-1])
 
     for groups in batched(train.select(*MODEL_KEY).distinct().toLocalIterator(), _CROWDED_FITS_AT_ONCE):
         forests = run_together(spark, [partial(fit, group) for group in groups])
@@ -74,7 +77,7 @@ def _fit_crowded(train: DataFrame, trees: int, depth: int, seed: int) -> DataFra
     return spark.read.schema(FORESTS_SCHEMA).parquet(folder)
 
 
-def _repack(spark: SparkSession, model: RandomForestRegressionModel) -> bytes:
+def pack_spark_forest(spark: SparkSession, model: RandomForestRegressionModel) -> bytes:
     """Convert a Spark ML forest by way of its saved node table, whose size the depth limit bounds."""
     path = f"{scratch_folder(spark, 'forest-nodes')}/model"
     model.save(path)
@@ -104,12 +107,12 @@ def with_forest_prediction(rows: DataFrame, forests: DataFrame, keys: Sequence[s
 
     Grouping both sides sends a forest once, where a join would copy it to each of its rows.
     """
+    schema = StructType([*rows.schema.fields, StructField("prediction", DoubleType())]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def score_group(group: pa.Table, models: pa.Table) -> pa.Table:
-        if group.num_rows == 0 or models.num_rows == 0:
-            return group.append_column("prediction", pa.nulls(group.num_rows, pa.float64()))
-        predictions = predict(models["forest"][0].as_py(), _inputs(group))
-        return group.append_column("prediction", pa.array(predictions))
+        scorable = group.num_rows and models.num_rows
+        predictions = predict(models["forest"][0].as_py(), _inputs(group)) if scorable else [None] * group.num_rows
+        return group.append_column("prediction", pa.array(predictions, pa.float64())).cast(arrow_schema)
 
-    schema = StructType([*rows.schema.fields, StructField("prediction", DoubleType())])
     return rows.groupBy(*keys).cogroup(forests.groupBy(*keys)).applyInArrow(score_group, schema)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import current_aqi, health_advice, health_labels
 from hazecast.functions.calibration import damped_calibrated
+from hazecast.operators import history
 from hazecast.operators.cities import listed_cities
 from hazecast.operators.registry import in_production
 from hazecast.settings import HORIZONS
 
-# The stored columns that `recent` must hold.
-RECENT_COLUMNS = ("pm2_5", "pm10", "temperature_max", "humidity", "us_aqi", "aqi")
+
+def recent_rows(store: DataFrame) -> DataFrame:
+    columns = ("pm2_5", "pm10", "temperature_max", "humidity", "us_aqi", "aqi")
+    return history.city_histories(store, columns).map(history.recent).rows
 
 
 def history_digest(recent: DataFrame) -> DataFrame:
@@ -61,7 +64,9 @@ def forecast_digest(hourly: DataFrame) -> DataFrame:
 def daily_peaks(hourly: DataFrame) -> DataFrame:
     """The highest predicted AQI, with its category, on each of the next three local days."""
     days = forecast_digest(hourly).select("city", "today", "scale_1_5", F.inline("days"))
-    described = {"local_date": F.date_add("today", "days_ahead"), **health_labels(F.col("peak_aqi"), F.col("scale_1_5"))}
+    described = {
+        "local_date": F.date_add("today", "days_ahead"), **health_labels(F.col("peak_aqi"), F.col("scale_1_5"))
+    }
     return days.withColumns(described).select(
         "city", "days_ahead", "local_date", "n_hours", "peak_aqi", "category", "color"
     )
@@ -111,7 +116,9 @@ def snapshot(recent: DataFrame, hourly: DataFrame, registry: DataFrame, location
 
 def timeline(recent: DataFrame, hourly: DataFrame, locations: DataFrame) -> DataFrame:
     """The `Observed` and `Predicted` series of a chart. Point 0 of the latter repeats the last observed point."""
-    observed = recent.join(locations, "city", "left_semi").selectExpr("city", "'Observed' AS series", "ts", "us_aqi AS aqi")
+    observed = recent.join(locations, "city", "left_semi").selectExpr(
+        "city", "'Observed' AS series", "ts", "us_aqi AS aqi"
+    )
     predicted = hourly.selectExpr("city", "'Predicted' AS series", "ts", "aqi_predicted AS aqi")
     in_order = Window.partitionBy("city").orderBy("series", "ts")
     # The last observed point is the one that a predicted point follows.

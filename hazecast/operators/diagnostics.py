@@ -12,7 +12,7 @@ from hazecast.functions.statistics import correlation
 from hazecast.operators.cities import with_settings
 from hazecast.operators.fetches import newest_successful
 from hazecast.operators.labels import with_shifted_targets
-from hazecast.operators.profiling import describe
+from hazecast.operators.profiling import describe, stacked
 from hazecast.operators.series import Series
 from hazecast.operators.training_data import MODEL_KEY, prepare
 from hazecast.schemas import STAND_IN_FEATURES, TARGETS
@@ -47,9 +47,7 @@ def distribution_profile(history: Series) -> DataFrame:
 
 def leakage_audit(history: Series) -> DataFrame:
     """Each feature's correlation with the one-day label. The AQI itself, or a very close match, is suspect."""
-    inputs = prepare(history, horizons=[1]).rows.unpivot(
-        ["city", "label_source", "label"], list(STAND_IN_FEATURES), "feature", "value"
-    )
+    inputs = stacked(prepare(history, horizons=[1]).rows, ["city", "label_source", "label"], STAND_IN_FEATURES)
     measured = F.when(F.count("*") > TOO_FEW_TO_CORRELATE, correlation(F.col("value"), F.col("label")))
     suspect = (F.col("feature") == "us_aqi") | (F.abs("correlation") > SUSPECT_CORRELATION)
     return (

@@ -65,13 +65,14 @@ def documents(three_day: DataFrame, locations: DataFrame) -> DataFrame:
     """One nested forecast per listed city, or an `error` for a city without stored rows."""
 
     def by_day(value: str) -> Column:
-        return F.struct(*(F.expr(f"max(if(horizon = {day}, {value}, NULL)) AS day_{day}") for day in HORIZONS))
+        pairs = (f"'day_{day}', max(if(horizon = {day}, {value}, NULL))" for day in HORIZONS)
+        return F.expr(f"map({', '.join(pairs)})")
 
     alert = F.expr("if(alert_level IS NULL, NULL, struct(horizon AS day, forecast_aqi AS aqi, alert_level AS level))")
     nested = three_day.groupBy("city").agg(
         by_day("forecast_aqi").alias("forecast"),
         F.sort_array(F.collect_list(alert)).alias("alerts"),
-        by_day("metrics").alias("model_metrics"),
+        F.map_filter(by_day("metrics"), lambda _, metrics: metrics.isNotNull()).alias("model_metrics"),
     )
     all_cities = locations.select("city").join(nested, "city", "left")
     return all_cities.withColumn("error", F.when(F.col("forecast").isNull(), NO_DATA_MESSAGE))

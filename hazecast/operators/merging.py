@@ -50,7 +50,9 @@ def fold_updates(updates: DataFrame) -> DataFrame:
 
 
 def _outcome(is_new: str, differences: list[str]) -> Column:
-    return F.expr(f"CASE WHEN {is_new} THEN 'inserted' WHEN {' OR '.join(differences)} THEN 'changed' ELSE 'unchanged' END")
+    return F.expr(
+        f"CASE WHEN {is_new} THEN 'inserted' WHEN {' OR '.join(differences)} THEN 'changed' ELSE 'unchanged' END"
+    )
 
 
 def _apply_writes(paired: DataFrame) -> DataFrame:
@@ -60,15 +62,31 @@ def _apply_writes(paired: DataFrame) -> DataFrame:
     return applied.drop(*(f"new_{name}" for name in VALUE_COLUMNS))
 
 
-def overwrite(stored: DataFrame, folded: DataFrame) -> DataFrame:
-    """The updated keys' rows once the updates have replaced stored values, however new those were.
+def _as_versions(changed: DataFrame, load_name: str, written_at: Column, update_id: Column) -> DataFrame:
+    """Stamp rows so that each follows the version it replaces. `written_at` must not be earlier than that one's."""
+    return changed.withColumns(
+        {
+            "written_at": written_at,
+            "row_id": F.expr("coalesce(row_id + 1, 0)"),
+            "load_name": F.lit(load_name),
+            "update_id": update_id,
+        }
+    )
+
+
+def overwrite(stored: DataFrame, folded: DataFrame, load_name: str) -> DataFrame:
+    """The new versions that result when updates replace stored values, however new those are.
 
-    `outcome` says whether a row was `inserted`, `changed` or left `unchanged`.
+    `outcome` says whether a row is `inserted`, `changed` or `unchanged`. A row that this load has
+    written before, and that has stayed so, needs no new version.
     """
-    return _apply_writes(folded.join(stored, list(STORE_KEY), "left"))
+    merged = _apply_writes(folded.join(stored.drop("stamps"), list(STORE_KEY), "left"))
+    written_before = F.col("load_name").eqNullSafe(load_name) & F.expr("update_id <=> last_update.update_id")
+    changed = merged.where(~written_before | (F.col("outcome") != "unchanged"))
+    return _as_versions(changed, load_name, F.greatest("written_at", F.now()), F.col("last_update.update_id"))
 
 
-def revise(stored: DataFrame, folded: DataFrame) -> DataFrame:
+def revise(stored: DataFrame, folded: DataFrame, load_name: str) -> DataFrame:
     """Like `overwrite`, but each column keeps its latest write, so that updates may arrive in any order.
 
     `stamps` remembers those writes. A stored row without stamps counts as one write of all its
@@ -76,25 +94,23 @@ def revise(stored: DataFrame, folded: DataFrame) -> DataFrame:
     """
     paired = folded.join(stored, list(STORE_KEY), "left")
     whole_row = f"array_repeat(struct(written_at AS fetched_at, bigint(NULL) AS update_id), {len(VALUE_COLUMNS)})"
+    offered = ", ".join(f"struct(new_{name}.fetched_at, new_{name}.update_id)" for name in VALUE_COLUMNS)
     paired = paired.withColumn("old_stamps", F.expr(f"coalesce(stamps, {whole_row})"))
+    paired = paired.withColumn(
+        "stamps", F.zip_with(F.expr(f"array({offered})"), "old_stamps", lambda a, b: F.greatest(a, b))
+    )
 
-    new_stamps = [f"struct(new_{name}.fetched_at, new_{name}.update_id)" for name in VALUE_COLUMNS]
-    latest = ", ".join(f"greatest({stamp}, old_stamps[{at}])" for at, stamp in enumerate(new_stamps))
     winners = {
-        f"new_{name}": F.expr(f"if({new_stamps[at]} > old_stamps[{at}], new_{name}, NULL)")
+        f"new_{name}": F.expr(f"if(stamps[{at}] != old_stamps[{at}], new_{name}, NULL)")
         for at, name in enumerate(VALUE_COLUMNS)
     }
-    return _apply_writes(paired.withColumns({"stamps": F.expr(f"array({latest})"), **winners}))
+    changed = paired.where("written_at IS NULL OR last_update.fetched_at > written_at OR stamps != old_stamps")
+    last = F.greatest(F.expr("struct(written_at AS fetched_at, update_id)"), "last_update")
+    return _as_versions(_apply_writes(changed.withColumns(winners)), load_name, last["fetched_at"], last["update_id"])
 
 
-def outcome_counts() -> list[Column]:
-    """Aggregates that report rows by `outcome`, and the UTC dates they cover."""
-    return [
-        *(F.count_if(F.col("outcome") == kind).alias(f"n_{kind}") for kind in ("inserted", "changed", "unchanged")),
-        F.count_if(F.col("outcome") != "unchanged").alias("n_written"),
-        utc_date(F.min("ts")).alias("first_date"),
-        utc_date(F.max("ts")).alias("last_date"),
-    ]
+def count_outcomes(*outcomes: str) -> list[Column]:
+    return [F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in outcomes]
 
 
 def _replay(keys: Series, stored: DataFrame) -> DataFrame:
@@ -102,10 +118,8 @@ def _replay(keys: Series, stored: DataFrame) -> DataFrame:
     distinct = keys.holding(keys.rows.dropDuplicates([*STORE_KEY, *UPDATE_ORDER]))
     earlier = {f"earlier_{name}": f"new_{name}" for name in VALUE_COLUMNS}
     rows = distinct.with_previous({"earlier_update": "update_id", **earlier}).join(stored).rows
-    differences = [
-        f"(new_{name} IS NOT NULL AND NOT new_{name}.value <=> if(earlier_{name} IS NULL, {name}, earlier_{name}.value))"
-        for name in VALUE_COLUMNS
-    ]
+    before = {name: f"if(earlier_{name} IS NULL, {name}, earlier_{name}.value)" for name in VALUE_COLUMNS}
+    differences = [f"(new_{name} IS NOT NULL AND NOT new_{name}.value <=> {value})" for name, value in before.items()]
     outcome = _outcome("written_at IS NULL AND earlier_update IS NULL", differences)
     return rows.select("load_id", *STORE_KEY, outcome.alias("outcome"))
 
@@ -115,4 +129,13 @@ def summarize_loads(store: DataFrame, updates: DataFrame) -> DataFrame:
     writes = (f"{_if_supplied(name, f'struct({name} AS value)')} AS new_{name}" for name in VALUE_COLUMNS)
     keys = SeriesSet.of(updates.selectExpr("load_id", *STORE_KEY, *UPDATE_ORDER, *writes), STORE_KEY, UPDATE_ORDER)
     stored = current_rows(store).select(*STORE_KEY, "written_at", *VALUE_COLUMNS)
-    return keys.apply(_replay, stored).groupBy("load_id", "city").agg(*outcome_counts())
+    return (
+        keys.apply(_replay, stored)
+        .groupBy("load_id", "city")
+        .agg(
+            *count_outcomes("inserted", "changed", "unchanged"),
+            F.count_if(F.col("outcome") != "unchanged").alias("n_written"),
+            utc_date(F.min("ts")).alias("first_date"),
+            utc_date(F.max("ts")).alias("last_date"),
+        )
+    )

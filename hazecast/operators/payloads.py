@@ -50,8 +50,11 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _with_shape(deliveries: DataFrame) -> DataFrame:
-    """Add `shape` and the body under that shape's declared schema. Both are null for a corrupt body."""
+def with_shape(deliveries: DataFrame) -> DataFrame:
+    """Add `shape`, and the body under that shape's declared schema in the column `columnar` or `record`.
+
+    All three are null for a body that is not one complete JSON object.
+    """
     # The parser stops after one value. Only if the seal comes next was that value the whole body.
     seal = F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
@@ -99,7 +102,7 @@ def parse_payloads(deliveries: DataFrame) -> DataFrame:
         "weather": F.struct(*weather),
         "forecast_list": F.col("record.forecast_list"),
     }
-    return _with_shape(deliveries).withColumns(common).drop("columnar", "record")
+    return with_shape(deliveries).withColumns(common).drop("columnar", "record")
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
@@ -120,10 +123,14 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
     return counted.withColumns({"verdict": verdict, "reason": reason})
 
 
-def rejected_payloads(parsed: DataFrame) -> DataFrame:
-    """The deliveries that give no rows, with their verdict and reason."""
-    rejected = with_verdict(parsed).where("verdict != 'ok'")
-    return rejected.select(*PAYLOAD_KEY, "fetched_at", "body", "verdict", "reason")
+def screen(deliveries: DataFrame) -> DataFrame:
+    """Parsed deliveries with their verdicts. Only those that give no rows keep their `body`, for the quarantine."""
+    judged = with_verdict(parse_payloads(deliveries))
+    return judged.withColumn("body", F.when(is_rejected(), F.col("body")))
+
+
+def is_rejected() -> Column:
+    return F.col("verdict") != "ok"
 
 
 def daily_weather(parsed: DataFrame) -> DataFrame:

@@ -14,6 +14,12 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
+def stacked(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Turn columns into rows of `feature` and `value`. Unlike `unpivot`, this keeps the partitioning by city."""
+    pairs = ", ".join(f"'{name}', double({name})" for name in features)
+    return rows.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, value)")
+
+
 def describe(history: Series, columns: Sequence[str]) -> DataFrame:
     """Per city and `feature`: the city's `n_rows`, the number of values, and their exact statistics."""
     moments = (
@@ -25,8 +31,8 @@ def describe(history: Series, columns: Sequence[str]) -> DataFrame:
     )
     values = {f"_quartiles_{name}": F.col(name) for name in columns}
     wide = history.summary([F.count("*").alias("n_rows"), *moments], values, list(QUARTILES.values()))
-    stacked = ", ".join(f"'{name}', _moments_{name}, _quartiles_{name}" for name in columns)
-    long = wide.selectExpr("city", "n_rows", f"stack({len(columns)}, {stacked}) AS (feature, moments, quartiles)")
+    figures = ", ".join(f"'{name}', _moments_{name}, _quartiles_{name}" for name in columns)
+    long = wide.selectExpr("city", "n_rows", f"stack({len(columns)}, {figures}) AS (feature, moments, quartiles)")
     quartiles = (f"quartiles[{at}] AS {name}" for at, name in enumerate(QUARTILES))
     return long.selectExpr("city", "feature", "n_rows", "moments.*", *quartiles)
 
@@ -43,9 +49,9 @@ def _explorable_aqi(history: Series) -> DataFrame:
     return totals.rows.where(f"n_rows >= {MIN_ROWS_TO_EXPLORE} AND us_aqi IS NOT NULL")
 
 
-def aqi_series(history: Series) -> DataFrame:
+def aqi_series(history: Series) -> Series:
     """The points of each city's AQI chart."""
-    return _explorable_aqi(history).select(*STORE_KEY, "us_aqi")
+    return history.holding(_explorable_aqi(history).select(*STORE_KEY, "us_aqi"))
 
 
 def aqi_histogram(history: Series, bins: int = 30) -> DataFrame:
@@ -68,7 +74,7 @@ def aqi_correlations(history: Series) -> DataFrame:
     """Each city's other numeric columns, ranked by the strength of their correlation with the US AQI."""
     others = [name for name in NUMERIC_COLUMNS if name != "us_aqi"]
     correlated = (
-        history.rows.unpivot(["city", "us_aqi"], others, "feature", "value")
+        stacked(history.rows, ["city", "us_aqi"], others)
         .groupBy("city", "feature")
         .agg(
             F.count("*").alias("n_rows"),
@@ -83,21 +89,14 @@ def aqi_correlations(history: Series) -> DataFrame:
 
 def pooled_profile(rows: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Every numeric column over all cities. Quartiles and distinct counts come from small, mergeable sketches."""
-    value = F.col("value")
-    sketched = (
-        rows.unpivot([], list(NUMERIC_COLUMNS), "feature", "value")
-        .groupBy("feature")
-        .agg(
-            F.count(value).alias("n_values"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-            F.percentile_approx(value, list(QUARTILES.values()), accuracy).alias("quartiles"),
-            F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14).alias("distinct_values"),
-        )
+    fractions = ", ".join(map(str, QUARTILES.values()))
+    sketches = (
+        f"""struct('{name}' AS feature, count({name}) AS n_values, double(min({name})) AS min_value,
+                   double(max({name})) AS max_value, avg({name}) AS mean_value,
+                   percentile_approx(double({name}), array({fractions}), {accuracy}) AS quartiles,
+                   hll_sketch_estimate(hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), 14)) AS n_distinct)"""
+        for name in NUMERIC_COLUMNS
     )
-    estimates = {
-        **{name: F.col("quartiles")[at] for at, name in enumerate(QUARTILES)},
-        "n_distinct": F.hll_sketch_estimate("distinct_values"),
-    }
-    return sketched.withColumns(estimates).drop("quartiles", "distinct_values")
+    profile = rows.agg(F.array(*map(F.expr, sketches)).alias("columns")).select(F.inline("columns"))
+    quartiles = (f"quartiles[{at}] AS {name}" for at, name in enumerate(QUARTILES))
+    return profile.selectExpr("feature", "n_values", "min_value", "max_value", "mean_value", *quartiles, "n_distinct")

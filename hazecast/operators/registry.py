@@ -47,7 +47,9 @@ def serving_models(registry: DataFrame) -> DataFrame:
 
 def model_states(registry: DataFrame) -> DataFrame:
     """For every entry, whether it is in production, usable, and its city's newest."""
-    flags = {"production": in_production(registry), "newest": newest_per(registry, ["city"], ["created_at", "model_id"])}
+    flags = {
+        "production": in_production(registry), "newest": newest_per(registry, ["city"], ["created_at", "model_id"])
+    }
     states = registry.select("model_id", "city", "horizon", is_usable().alias("usable"))
     for name, entries in flags.items():
         states = states.join(entries.select("model_id", F.lit(True).alias(name)), "model_id", "left")
@@ -60,7 +62,9 @@ def staleness(
     """For each listed city, whether its newest model is missing, undated or too old."""
     trained = registry.groupBy("city").agg(F.count("*").alias("n_models"), F.max("created_at").alias("last_trained_at"))
     age = (F.unix_micros(F.lit(as_of)) - F.unix_micros("last_trained_at")) / MICROS_PER_HOUR
-    verdict = {"n_models": F.zeroifnull("n_models"), "age_hours": age, "training_due": age.isNull() | (age > max_age_hours)}
+    verdict = {
+        "n_models": F.zeroifnull("n_models"), "age_hours": age, "training_due": age.isNull() | (age > max_age_hours)
+    }
     return locations.select("city").join(trained, "city", "left").withColumns(verdict)
 
 

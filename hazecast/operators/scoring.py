@@ -81,7 +81,9 @@ def shapley_importance(history: Series, registry: DataFrame) -> DataFrame:
     centred = history.with_totals({f"_mean_{name}": F.expr(f"avg(coalesce({name}, 0))") for name in NUMERIC_COLUMNS})
     deviations = ", ".join(f"'{name}', avg(abs(coalesce({name}, 0) - _mean_{name}))" for name in NUMERIC_COLUMNS)
     spreads = centred.rows.groupBy("city").agg(F.expr(f"map({deviations}) AS deviation"))
-    inputs = spreads.join(serving_models(registry), "city").select("*", F.posexplode("feature_names").alias("at", "feature"))
+    inputs = spreads.join(serving_models(registry), "city").select(
+        "*", F.posexplode("feature_names").alias("at", "feature")
+    )
     importance = F.expr("abs(weights[at]) * coalesce(try_element_at(deviation, feature), 0D)")
     return inputs.select(
         "model_id",

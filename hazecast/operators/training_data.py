@@ -97,7 +97,9 @@ def _shuffled(matrix: Series, seed: int) -> Series:
 def with_exact_split(matrix: Series, seed: int = SEED) -> Series:
     """Number each group at random in `draw_no`, and add `split` with exactly a fifth, rounded up, as `test`."""
     drawn = _shuffled(matrix, seed).numbered("draw_no").rows.drop("_draw")
-    return matrix.holding(drawn.withColumn("split", F.when(F.col("draw_no") <= _test_size(), "test").otherwise("train")))
+    return matrix.holding(
+        drawn.withColumn("split", F.when(F.col("draw_no") <= _test_size(), "test").otherwise("train"))
+    )
 
 
 def split_by_time(history: Series) -> DataFrame:

@@ -20,6 +20,12 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.explore(Tables(spark, data_dir).feature_store, Service.temporary(spark).path("exploration"))
 
 
+def aqi_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of each city's AQI chart, numbered in time order."""
+    histories = city_histories(Tables(spark, data_dir).feature_store, ["us_aqi"])
+    return histories.map(profiling.aqi_series).map(lambda points: points.numbered("point_no")).rows
+
+
 def aqi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's AQI values counted in 30 equal bins."""
     return city_histories(Tables(spark, data_dir).feature_store, ["us_aqi"]).apply(profiling.aqi_histogram)

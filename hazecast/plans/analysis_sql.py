@@ -30,6 +30,10 @@ EDA_REPORT = f"""
            max(value) AS max_value
     FROM ({_stacked(_EXPLORABLE, NUMERIC_COLUMNS)}) GROUP BY ALL"""
 
+AQI_TIME_SERIES = f"""
+    SELECT city, ts, us_aqi, row_number() OVER (PARTITION BY city ORDER BY ts) AS point_no
+    FROM ({_EXPLORABLE}) WHERE us_aqi IS NOT NULL"""
+
 AQI_HISTOGRAM = f"""
     WITH points AS (SELECT city, us_aqi FROM ({_EXPLORABLE}) WHERE us_aqi IS NOT NULL),
     ranges AS (
@@ -74,7 +78,8 @@ DIAGNOSTIC_REPORT = f"""
            {pm25_aqi("pm2_5")} AS recomputed_aqi, us_aqi AS stored_aqi, calibrated_aqi,
            calibrated_aqi - us_aqi AS calibration_change, abs(calibrated_aqi - r) AS reference_gap
     FROM (SELECT *, {damped_rule("us_aqi")} AS calibrated_aqi FROM ({with_settings(LATEST_ROWS)}))
-    JOIN (SELECT city, count(*) AS n_rows, count(us_aqi) AS n_valid_aqi FROM ({CURRENT_ROWS}) GROUP BY city) USING (city)
+    JOIN (SELECT city, count(*) AS n_rows, count(us_aqi) AS n_valid_aqi
+          FROM ({CURRENT_ROWS}) GROUP BY city) USING (city)
     LEFT JOIN (SELECT city, count(*) AS n_suspect FROM ({LEAKAGE_AUDIT}) WHERE suspect GROUP BY city) USING (city)"""
 
 RECONCILE_SOURCES = f"""

@@ -26,10 +26,6 @@ def _hourly(tables: Tables, as_of: datetime) -> DataFrame:
     return forecast.hourly_forecast(tables.feature_store, tables.model_registry, tables.locations, as_of)
 
 
-def _recent(tables: Tables) -> DataFrame:
-    return history.city_histories(tables.feature_store, dashboard.RECENT_COLUMNS).map(history.recent).rows
-
-
 def calibrate_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored AQI pulled toward its city's level, by both calibration rules."""
     tables = Tables(spark, data_dir)
@@ -65,8 +61,8 @@ def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_log_append(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The alert log with this run's hazardous alerts added, except those it holds already."""
-    tables, alert_log = Tables(spark, data_dir), Service.temporary(spark).alert_log
-    alert_log.append(tables.alert_log)
+    tables = Tables(spark, data_dir)
+    alert_log = Service.temporary(spark).adopt(alert_log=tables.alert_log).alert_log
     publishing.log_hazardous_alerts(forecast.alerts(_three_day(tables)), alert_log, as_of)
     return alert_log.read()
 
@@ -118,16 +114,18 @@ def current_conditions(spark: SparkSession, data_dir: str, as_of: datetime = SNA
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's recent pollutants, weather and AQI, and whether the air is worsening or improving."""
-    return dashboard.history_digest(_recent(Tables(spark, data_dir))).drop("observed_ts", "observed_aqi")
+    recent = dashboard.recent_rows(Tables(spark, data_dir).feature_store)
+    return dashboard.history_digest(recent).drop("observed_ts", "observed_aqi")
 
 
 def observed_forecast_timeline(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each city's recent AQI and its hourly forecast as two connected series."""
     tables = Tables(spark, data_dir)
-    return dashboard.timeline(_recent(tables), _hourly(tables, as_of), tables.locations)
+    return dashboard.timeline(dashboard.recent_rows(tables.feature_store), _hourly(tables, as_of), tables.locations)
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each listed city's dashboard: current level, daily peaks, trend, outlook and lead model."""
     tables = Tables(spark, data_dir)
-    return dashboard.snapshot(_recent(tables), _hourly(tables, as_of), tables.model_registry, tables.locations)
+    recent = dashboard.recent_rows(tables.feature_store)
+    return dashboard.snapshot(recent, _hourly(tables, as_of), tables.model_registry, tables.locations)

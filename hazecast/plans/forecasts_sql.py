@@ -104,7 +104,8 @@ DAILY_PEAK_FORECAST = f"""
 
 CURRENT_CONDITIONS = f"""
     WITH first_hours AS (
-        SELECT city, ts AS first_ts, aqi_predicted FROM ({FORECAST_HOURLY}) QUALIFY ts = min(ts) OVER (PARTITION BY city)),
+        SELECT city, ts AS first_ts, aqi_predicted FROM ({FORECAST_HOURLY})
+        QUALIFY ts = min(ts) OVER (PARTITION BY city)),
     levels AS (
         SELECT city, scale_1_5, if(observed IS NULL, first_ts, ts) AS ts,
                if(observed IS NULL, aqi_predicted, {damped_rule("observed")}) AS current_aqi,

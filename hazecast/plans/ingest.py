@@ -83,3 +83,10 @@ def payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     parsed = payloads.parse_payloads(deliveries.every_delivery(tables.raw_payloads, tables.locations))
     return payloads.feature_rows(payloads.hourly_rows(parsed)).select("payload_id", "ts", "city", *VALUE_COLUMNS)
+
+
+def forecast_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's newest cached three-hourly weather forecast as typed rows, before they go into the store."""
+    tables = Tables(spark, data_dir)
+    rows = payloads.forecast_weather_rows(payloads.parse_payloads(tables.raw_payloads), tables.locations)
+    return rows.drop("fetched_at", "us_aqi")

@@ -52,9 +52,10 @@ HARMONIZE_WEATHER = f"""
            {finite("weather_now.wind.speed")} AS wind_speed_10m_max
     FROM ({_newest_successful("record_fetches")}) f JOIN ({WEATHER_SUMMARY}) USING (fetch_id)"""
 
+_REQUESTED_DAYS = "SELECT city, fetch_date FROM columnar_fetches UNION SELECT city, fetch_date FROM record_fetches"
+
 FETCH_AND_ARCHIVE = f"""
-    WITH days AS (
-        {with_settings("SELECT city, fetch_date FROM columnar_fetches UNION SELECT city, fetch_date FROM record_fetches")}),
+    WITH days AS ({with_settings(_REQUESTED_DAYS)}),
     chosen AS (
         SELECT city, fetch_date, c.fetch_id AS c_id, h.fetch_id AS r_id, c.air, c.weather, h.temperature_2m_max,
                CASE WHEN c.fetch_id IS NOT NULL AND (prefer_columnar OR h.fetch_id IS NULL) THEN 'columnar'
@@ -66,8 +67,8 @@ FETCH_AND_ARCHIVE = f"""
     SELECT city, fetch_date, if(air_provider IS NULL, NULL, 'raw_' || fetch_date || '.json') AS file_name,
            air_provider, if(air_provider = 'columnar', c_id, r_id) AS air_fetch_id,
            if(r_id IS NULL, air_provider, 'record') AS weather_provider, coalesce(r_id, c_id) AS weather_fetch_id,
-           (CASE air_provider WHEN 'columnar' THEN coalesce(len(air.time), 0) WHEN 'record' THEN coalesce(n, 0) END)::INT
-               AS n_entries,
+           (CASE air_provider WHEN 'columnar' THEN coalesce(len(air.time), 0)
+                              WHEN 'record' THEN coalesce(n, 0) END)::INT AS n_entries,
            if(r_id IS NULL, {finite("weather.temperature_2m_max[1]")}, temperature_2m_max) AS temperature_max
     FROM chosen LEFT JOIN entries USING (r_id)"""
 
@@ -81,7 +82,8 @@ PAYLOADS = """
     SELECT * EXCLUDE (parsed), if(json_type(parsed) = 'OBJECT', parsed, NULL) AS doc,
            CASE WHEN json_type(parsed) = 'OBJECT'
                 THEN if((parsed ->> '$.source') = 'openweather', 'record', 'columnar') END AS shape
-    FROM (SELECT DISTINCT payload_id, city, file_name, fetched_at, TRY_CAST(body AS JSON) AS parsed FROM raw_payloads)"""
+    FROM (SELECT DISTINCT payload_id, city, file_name, fetched_at, TRY_CAST(body AS JSON) AS parsed
+          FROM raw_payloads)"""
 
 _ARRAYS = ("us_aqi", *POLLUTANTS)
 
@@ -95,7 +97,9 @@ DECODE_HOURLY_ARRAYS = f"""
     SELECT payload_id, seq, city, {instant("e.time")} AS ts, {each(number("e.@") + " AS @", _ARRAYS)}
     FROM entries e WHERE seq IS NOT NULL"""
 
-_DAILY_ARRAYS = ", ".join(f"doc ->> '$.weather.daily.{field}[*]' AS {name}" for name, field in DAILY_WEATHER_FIELDS.items())
+_DAILY_ARRAYS = ", ".join(
+    f"doc ->> '$.weather.daily.{field}[*]' AS {name}" for name, field in DAILY_WEATHER_FIELDS.items()
+)
 
 DECODE_DAILY_WEATHER = rf"""
     WITH arrays AS (
@@ -111,14 +115,16 @@ DECODE_DAILY_WEATHER = rf"""
 
 _HOURS_WITH_WEATHER = f"""
     SELECT h.*, {each("d.@", WEATHER)},
-           CASE WHEN weather_date = {utc_date("ts")} THEN 'date' WHEN d.seq = 0 THEN 'first' ELSE 'none' END AS weather_from
+           CASE WHEN weather_date = {utc_date("ts")} THEN 'date'
+                WHEN d.seq = 0 THEN 'first' ELSE 'none' END AS weather_from
     FROM ({DECODE_HOURLY_ARRAYS}) h
     LEFT JOIN ({DECODE_DAILY_WEATHER}) d
         ON d.payload_id = h.payload_id AND (weather_date = {utc_date("ts")} OR d.seq = 0)
     WHERE ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY h.payload_id, h.seq ORDER BY weather_from, d.seq) = 1"""
 
-JOIN_DAILY_WEATHER = f"SELECT payload_id, seq, city, ts, weather_from, {each('@', WEATHER)} FROM ({_HOURS_WITH_WEATHER})"
+JOIN_DAILY_WEATHER = f"""
+    SELECT payload_id, seq, city, ts, weather_from, {each("@", WEATHER)} FROM ({_HOURS_WITH_WEATHER})"""
 
 _RECORD_ENTRIES = f"""
     SELECT *, {instant("time_text")} AS ts FROM (
@@ -140,7 +146,8 @@ DECODE_HOURLY_RECORDS = f"""
 PAYLOAD_VALIDATION = f"""
     WITH counts AS (
         SELECT payload_id, count(*) AS n, count(ts) AS n_valid
-        FROM (SELECT payload_id, ts FROM ({DECODE_HOURLY_ARRAYS}) UNION ALL SELECT payload_id, ts FROM ({_RECORD_ENTRIES}))
+        FROM (SELECT payload_id, ts FROM ({DECODE_HOURLY_ARRAYS})
+              UNION ALL SELECT payload_id, ts FROM ({_RECORD_ENTRIES}))
         GROUP BY ALL)
     SELECT payload_id, city, file_name, shape,
            CASE WHEN shape IS NULL THEN 'corrupt' WHEN n_valid > 0 THEN 'ok' ELSE 'empty' END AS verdict,
@@ -169,3 +176,20 @@ FEATURE_ROWS = f"""
     FROM rated"""
 
 PAYLOAD_FEATURES = f"SELECT payload_id, ts, city, {each('@', VALUE_COLUMNS)} FROM ({FEATURE_ROWS})"
+
+FORECAST_WEATHER_ROWS = f"""
+    WITH newest AS (
+        SELECT city, payload_id, doc -> '$.forecast_list[*]' AS steps
+        FROM ({PAYLOADS}) WHERE shape = 'record' AND json_array_length(doc, '$.forecast_list') > 0
+        QUALIFY row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, payload_id DESC) = 1),
+    steps AS (
+        SELECT *, step ->> '$.dt_txt' AS time_text
+        FROM (SELECT city, payload_id, unnest(steps) AS step, generate_subscripts(steps, 1) AS place FROM newest)),
+    timed AS (SELECT *, {instant("time_text")} AS ts FROM steps WHERE length(time_text) = 19 AND time_text[11] = ' ')
+    SELECT city, ts, payload_id, {calendar("timezone(zone, ts)")},
+           {number("(step ->> '$.main.temp_max')")} AS temperature_max,
+           {number("(step ->> '$.main.temp_min')")} AS temperature_min,
+           {number("(step ->> '$.main.humidity')")} AS humidity,
+           {number("(step ->> '$.wind.speed')")} AS wind_speed
+    FROM ({with_settings("SELECT * FROM timed WHERE ts IS NOT NULL")})
+    QUALIFY place = max(place) OVER (PARTITION BY city, ts)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs import city_training
 from hazecast.jobs.service import Service
-from hazecast.operators import evaluation, registry, scoring
+from hazecast.operators import evaluation, forecast, registry, scoring
 from hazecast.operators.history import city_histories
 from hazecast.plans import SNAPSHOT_TIME
 from hazecast.schemas import NUMERIC_COLUMNS
@@ -42,6 +42,12 @@ def production_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.model_states(Tables(spark, data_dir).model_registry)
 
 
+def route_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model that serves each city and horizon in the hourly forecast, and whether it is a stand-in."""
+    routes = forecast.route_models(Tables(spark, data_dir).model_registry)
+    return routes.selectExpr("city", "horizon", "model_id", "model_horizon != horizon AS stands_in")
+
+
 def model_staleness(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Which listed cities are due for training."""
     tables = Tables(spark, data_dir)

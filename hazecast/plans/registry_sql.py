@@ -38,6 +38,11 @@ PRODUCTION_ENTRIES = f"""
 
 SERVING_MODELS = f"SELECT * FROM ({PRODUCTION_ENTRIES}) WHERE usable AND horizon IN (1, 2, 3)"
 
+ROUTE_MODELS = f"""
+    SELECT city, wanted AS horizon, model_id, m.horizon != wanted AS stands_in
+    FROM (SELECT *, unnest([1, 2, 3]) AS wanted FROM ({SERVING_MODELS})) m WHERE m.horizon IN (1, wanted)
+    QUALIFY m.horizon = max(m.horizon) OVER (PARTITION BY city, wanted)"""
+
 REGISTER_MODEL = f"""
     WITH winners AS ({SELECT_BEST_MODEL}),
     last_run AS (SELECT * FROM winners QUALIFY run_id = max(run_id) OVER (PARTITION BY city, horizon)),
@@ -48,7 +53,8 @@ REGISTER_MODEL = f"""
            if(run_id IS NULL, metrics.model, candidate) AS candidate,
            if(run_id IS NULL, {finite("metrics.rmse")}, last_run.rmse) AS rmse,
            if(run_id IS NULL, NULL, stored.model_id) AS replaced_model_id, n_versions
-    FROM versions LEFT JOIN last_run USING (city, horizon) LEFT JOIN ({PRODUCTION_ENTRIES}) stored USING (city, horizon)
+    FROM versions LEFT JOIN last_run USING (city, horizon)
+    LEFT JOIN (SELECT city, horizon, model_id, metrics FROM ({PRODUCTION_ENTRIES})) stored USING (city, horizon)
     WHERE run_id IS NOT NULL OR stored.model_id IS NOT NULL"""
 
 MODEL_STALENESS = f"""

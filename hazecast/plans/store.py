@@ -20,13 +20,6 @@ SCAN_START = datetime(2024, 3, 10, tzinfo=UTC)
 SCAN_END = datetime(2024, 3, 25, tzinfo=UTC)
 
 
-def service_with_store(tables: Tables) -> Service:
-    """A temporary home whose store starts as a copy of the snapshot's."""
-    service = Service.temporary(tables.spark)
-    service.store.append(tables.feature_store)
-    return service
-
-
 def _marked_as_loaded(service: Service, load_name: str) -> DataFrame:
     loaded = F.col("load_name").eqNullSafe(load_name)
     return service.store.current().select(*STORE_KEY, *VALUE_COLUMNS, loaded.alias("loaded"))
@@ -39,7 +32,7 @@ def _marked_by_payload(service: Service) -> DataFrame:
 def daily_feature_load(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """The store after loading each city's archived payload of one day."""
     tables = Tables(spark, data_dir)
-    service = service_with_store(tables)
+    service = Service.temporary(spark).adopt(tables.feature_store)
     load = service.loader(tables.locations).load_day(tables.raw_payloads, day)
     return _marked_as_loaded(service, load.name)
 
@@ -47,7 +40,7 @@ def daily_feature_load(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the overlapping refresh payloads, with the payload that last wrote each hour."""
     tables = Tables(spark, data_dir)
-    service = service_with_store(tables)
+    service = Service.temporary(spark).adopt(tables.feature_store)
     service.loader(tables.locations).refresh(tables.raw_payloads)
     return _marked_by_payload(service)
 
@@ -57,7 +50,7 @@ def backfill_features(
 ) -> DataFrame:
     """The store after loading a range of days with their one- to three-day labels."""
     tables = Tables(spark, data_dir)
-    service = service_with_store(tables)
+    service = Service.temporary(spark).adopt(tables.feature_store)
     load = service.loader(tables.locations).backfill(tables.raw_payloads, first_day, last_day)
     return _marked_as_loaded(service, load.name)
 
@@ -75,7 +68,7 @@ def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def repopulate_forecast_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after adding each city's cached three-hourly weather forecast, ready for scoring."""
     tables = Tables(spark, data_dir)
-    service = service_with_store(tables)
+    service = Service.temporary(spark).adopt(tables.feature_store)
     load = service.loader(tables.locations).load_forecast_weather(tables.raw_payloads)
     return _marked_as_loaded(service, load.name)
 
@@ -83,7 +76,7 @@ def repopulate_forecast_weather(spark: SparkSession, data_dir: str) -> DataFrame
 def feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the waiting partial updates."""
     tables = Tables(spark, data_dir)
-    service = service_with_store(tables)
+    service = Service.temporary(spark).adopt(tables.feature_store)
     service.store.upsert(tables.feature_updates, "updates")
     return _marked_as_loaded(service, "updates")
 

@@ -1,7 +1,7 @@
 """Expected results of `hazecast.plans.store`, in DuckDB's SQL."""
 
-from hazecast.plans.common_sql import CURRENT_ROWS, calendar, each, finite, instant, utc_date, with_settings
-from hazecast.plans.ingest_sql import FEATURE_ROWS, PAYLOADS, UNCLEANED_ROWS, number
+from hazecast.plans.common_sql import CURRENT_ROWS, each, finite, utc_date
+from hazecast.plans.ingest_sql import FEATURE_ROWS, FORECAST_WEATHER_ROWS, UNCLEANED_ROWS
 from hazecast.schemas import CALENDAR, MEASURES, VALUE_COLUMNS
 
 _VALUES = each("@", VALUE_COLUMNS)
@@ -43,14 +43,16 @@ BACKFILL_ROWS = f"""
     means AS (
         SELECT city, day, avg(us_aqi) AS mean_aqi FROM ({UNCLEANED_ROWS}) JOIN files USING (file_name)
         WHERE row_date = day AND {_IS_NEWEST_DELIVERY} GROUP BY ALL)
-    SELECT f.* REPLACE (timezone('UTC', files.day::TIMESTAMP) AS fetched_at, {each("d@.mean_aqi AS target_aqi_d@", "123")})
+    SELECT f.* REPLACE (timezone('UTC', files.day::TIMESTAMP) AS fetched_at,
+                        {each("d@.mean_aqi AS target_aqi_d@", "123")})
     FROM ({FEATURE_ROWS}) f JOIN files USING (file_name)
     {each("LEFT JOIN means d@ ON d@.city = f.city AND d@.day = f.row_date + @", "123", " ")}
     WHERE {_IS_NEWEST_DELIVERY}"""
 
 DAILY_FEATURE_LOAD = after_writes([STORED_WRITES, payload_writes(TODAYS_ROWS)], LOADED)
 
-_REFRESH_ROWS = f"SELECT * FROM ({FEATURE_ROWS}) WHERE starts_with(file_name, 'range_') AND ends_with(file_name, '.json')"
+_REFRESH_ROWS = f"""
+    SELECT * FROM ({FEATURE_ROWS}) WHERE starts_with(file_name, 'range_') AND ends_with(file_name, '.json')"""
 
 HOURLY_REFRESH = after_writes([STORED_WRITES, payload_writes(_REFRESH_ROWS)], LAST_PAYLOAD)
 
@@ -62,28 +64,16 @@ _ARCHIVED_ROWS = f"""
 
 ARCHIVE_REPLAY = after_writes([payload_writes(_ARCHIVED_ROWS)], LAST_PAYLOAD)
 
+_FORECAST_COLUMNS = (*CALENDAR, "temperature_max", "temperature_min", "humidity", "wind_speed", "us_aqi")
+
 _FORECAST_WEATHER_WRITES = f"""
-    WITH newest AS (
-        SELECT city, doc -> '$.forecast_list[*]' AS steps, fetched_at, payload_id
-        FROM ({PAYLOADS}) WHERE shape = 'record' AND json_array_length(doc, '$.forecast_list') > 0
-        QUALIFY row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, payload_id DESC) = 1),
-    steps AS (
-        SELECT *, step ->> '$.dt_txt' AS time_text
-        FROM (SELECT * EXCLUDE (steps), unnest(steps) AS step, generate_subscripts(steps, 1) AS place FROM newest)),
-    timed AS (SELECT *, {instant("time_text")} AS ts FROM steps WHERE length(time_text) = 19 AND time_text[11] = ' ')
-    SELECT city, ts, 1 AS stage, fetched_at, place AS update_id, {calendar("timezone(zone, ts)")},
-           {number("(step ->> '$.main.temp_max')")} AS temperature_max,
-           {number("(step ->> '$.main.temp_min')")} AS temperature_min,
-           {number("(step ->> '$.main.humidity')")} AS humidity,
-           {number("(step ->> '$.wind.speed')")} AS wind_speed,
-           [{each("'@'", CALENDAR)}, 'temperature_max', 'temperature_min', 'humidity', 'wind_speed', 'us_aqi'] AS supplied
-    FROM ({with_settings("SELECT * FROM timed WHERE ts IS NOT NULL")})"""
-
-REPOPULATE_FORECAST_WEATHER = after_writes([STORED_WRITES, _FORECAST_WEATHER_WRITES], LOADED)
+    SELECT *, 1 AS stage, [{each("'@'", _FORECAST_COLUMNS)}] AS supplied FROM ({FORECAST_WEATHER_ROWS})"""
+
+REPOPULATE_FORECAST_WEATHER = after_writes([STORED_WRITES, _FORECAST_WEATHER_WRITES], LOADED, order="stage")
 
 FEATURE_UPSERT = after_writes([STORED_WRITES, UPDATE_WRITES], LOADED)
 
-_CHANGES = "(list_contains(supplied, '@') AND [@] IS DISTINCT FROM lag(set_@ IGNORE NULLS) OVER replay)"
+_CHANGES = "(set_@ IS NOT NULL AND set_@ IS DISTINCT FROM coalesce(lag(set_@ IGNORE NULLS) OVER replay, [NULL]))"
 
 INGEST_SUMMARY = f"""
     WITH writes AS (
@@ -102,7 +92,8 @@ INGEST_SUMMARY = f"""
 
 STORE_COMPACTION = f"""
     SELECT city, ts, row_id, written_at, {utc_date("ts")} AS utc_date, n_versions, {_VALUES}
-    FROM ({CURRENT_ROWS}) JOIN (SELECT city, ts, count(*) AS n_versions FROM feature_store GROUP BY ALL) USING (city, ts)"""
+    FROM ({CURRENT_ROWS})
+    JOIN (SELECT city, ts, count(*) AS n_versions FROM feature_store GROUP BY ALL) USING (city, ts)"""
 
 FEATURE_RANGE_SCAN = f"""
     SELECT city, ts, (row_number() OVER (PARTITION BY city ORDER BY ts))::INT AS row_no, {_VALUES}

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.service import Service
-from hazecast.plans.store import service_with_store
 from hazecast.schemas import STORE_KEY, STORE_VERSION, VALUE_COLUMNS
 from hazecast.sources.tables import Tables
 from hazecast.streaming.alerts import LiveForecasts
@@ -23,7 +22,7 @@ def stream_feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store kept current from partial updates that arrive late, repeated and out of order."""
     tables = Tables(spark, data_dir)
-    service = service_with_store(tables)
+    service = Service.temporary(spark).adopt(tables.feature_store)
     arrivals = replay_table(tables.feature_updates, service.path("landing"), ["update_id"])
     catch_up(apply_revisions(arrivals, service.store, service.path("checkpoint")))
     return service.store.current().selectExpr(*STORE_KEY, *VALUE_COLUMNS, "written_at AS revised_at")

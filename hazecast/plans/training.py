@@ -11,12 +11,13 @@ from hazecast.functions.numbers import zero_if_below
 from hazecast.jobs import city_training, pooled_training, refreshing
 from hazecast.jobs.pooled_training import Fitted
 from hazecast.jobs.service import Service
-from hazecast.models import autoregression, candidates, pooled, serving
+from hazecast.models import autoregression, candidates, pooled, recurrent, serving
 from hazecast.operators.evaluation import METRIC_NAMES
+from hazecast.operators.forecast import three_day_forecast
 from hazecast.operators.history import latest_rows
+from hazecast.operators.registry import staleness
 from hazecast.operators.training_data import MODEL_KEY, pooled_matrix, training_matrix
 from hazecast.plans import SNAPSHOT_TIME
-from hazecast.plans.store import service_with_store
 from hazecast.schemas import FEATURES
 from hazecast.settings import HORIZONS
 from hazecast.sources.tables import Tables
@@ -52,10 +53,18 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_predict(tables, lambda train: pooled.fit_each_horizon(train, candidates.fit_boosted_trees))
 
 
+def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurrent network of each horizon over all cities, with its predictions for train and test rows."""
+    tables = Tables(spark, data_dir)
+    return _fit_and_predict(tables, lambda train: pooled.fit_each_horizon(train, recurrent.fit_recurrent_network))
+
+
 def train_ridge_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of a separate linear model for every city and horizon."""
     models = city_training.fit_linear_models(training_matrix(Tables(spark, data_dir).feature_store).rows)
-    terms = F.map_from_arrays(F.array_append("feature_names", "intercept"), F.array_append("weights", F.col("intercept")))
+    terms = F.map_from_arrays(
+        F.array_append("feature_names", "intercept"), F.array_append("weights", F.col("intercept"))
+    )
     rows = models.select(*MODEL_KEY, F.explode(terms).alias("term", "weight"), F.col("n_train").alias("n_rows"))
     return rows.withColumn("weight", zero_if_below(F.col("weight"), _NEGLIGIBLE_WEIGHT))
 
@@ -70,8 +79,8 @@ def train_all_horizons(spark: SparkSession, data_dir: str, as_of: datetime = SNA
 
 def train_best_per_city(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Daily training city by city: two candidates per horizon, of which the better is saved and promoted."""
-    tables, service = Tables(spark, data_dir), Service.temporary(spark)
-    service.registry.append(tables.model_registry)
+    tables = Tables(spark, data_dir)
+    service = Service.temporary(spark).adopt(registry=tables.model_registry)
     report = city_training.train_city_models(tables.feature_store, service.registry, service.path("city_models"), as_of)
     return report.select(*MODEL_KEY, "candidate", "label_source", *_VERDICT)
 
@@ -89,7 +98,8 @@ def model_round_trip(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     for name, models in {"fitted_prediction": fitted, "loaded_prediction": loaded}.items():
         rows = pooled.predict_by_horizon(rows, models).withColumnRenamed("prediction", name)
     saved_names = (
-        F.when(F.col("horizon") == horizon, ",".join(candidates.feature_names(model))) for horizon, model in loaded.items()
+        F.when(F.col("horizon") == horizon, ",".join(candidates.feature_names(model)))
+        for horizon, model in loaded.items()
     )
     feature_names = F.coalesce(*saved_names, F.lit(None).cast("string")).alias("feature_names")
     return rows.select(*MODEL_KEY, "ts", feature_names, "fitted_prediction", "loaded_prediction")
@@ -127,10 +137,27 @@ def recursive_hourly_forecast(spark: SparkSession, data_dir: str, as_of: datetim
 def master_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Backfill where history is short, load today's payloads, retrain where models are stale, and report per city."""
     tables = Tables(spark, data_dir)
-    service = service_with_store(tables)
-    service.registry.append(tables.model_registry)
-    return refreshing.refresh_all(service, tables.raw_payloads, tables.locations, as_of).select(
-        "city", "rows_before", "backfill_due", "rows_after", "labelled_rows", "mean_aqi", "training_due", "horizons_trained"
+    service = Service.temporary(spark).adopt(tables.feature_store, tables.model_registry)
+    return refreshing.refresh_all(service, tables.raw_payloads, tables.locations, as_of)
+
+
+def retrain_and_forecast(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Three-day forecasts after retraining the stale cities, each served by the model that won, forests included."""
+    tables = Tables(spark, data_dir)
+    service = Service.temporary(spark).adopt(registry=tables.model_registry)
+    stale = staleness(tables.model_registry, tables.locations, as_of).where("training_due")
+    refreshing.retrain(service, tables.feature_store, stale, as_of)
+    days = three_day_forecast(
+        tables.feature_store, service.registry.read(), tables.locations, serving.with_any_prediction
+    )
+    return days.selectExpr(
+        *MODEL_KEY,
+        "ts",
+        "metrics.model AS candidate",
+        "n_train IS NOT NULL AS retrained",
+        "current_aqi",
+        "raw_aqi",
+        "forecast_aqi",
     )
 
 

@@ -28,7 +28,8 @@ def prepared_rows(labelled: str, feature: str = "coalesce(@, median(@) OVER whol
                         WHEN count(us_aqi) OVER whole > 0 THEN 'us_aqi' ELSE 'aqi' END AS label_source,
                    CASE WHEN count(target) OVER whole > 0 THEN target
                         WHEN count(us_aqi) OVER whole > 0 THEN us_aqi ELSE aqi END AS label
-            FROM (SELECT *, unnest([1, 2, 3]) AS horizon, unnest([target_aqi_d1, target_aqi_d2, target_aqi_d3]) AS target
+            FROM (SELECT *, unnest([1, 2, 3]) AS horizon,
+                         unnest([target_aqi_d1, target_aqi_d2, target_aqi_d3]) AS target
                   FROM ({labelled}))
             WINDOW whole AS (PARTITION BY city, horizon))
         SELECT city, horizon, ts, label_source, label, {each("@", FEATURES)},

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payloads and folded updates are few bytes but much work, so small shuffles should not end up in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default INT96, this type has statistics that let scans skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates the time to build a wide plan.

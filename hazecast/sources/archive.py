@@ -5,13 +5,12 @@
 """
 
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast import schemas
 from hazecast.operators.deliveries import day_file_name, distinct
 from hazecast.operators.versions import newest_per
 from hazecast.sources import filesystem
@@ -40,7 +39,7 @@ class DayArchive:
 
     def deliveries(self) -> DataFrame:
         """The standing document of each city and day, with its `fetch_date` and the `calls` it was made from."""
-        paths = self._editions.complete()
+        paths = [path for path in self._editions.complete() if self._has_days(path)]
         reader = self.spark.read.schema(_LINES).option("basePath", self._editions.folder)
         lines = reader.text(paths) if paths else empty_table(self.spark, _LINES)
         documents = lines.select("*", F.inline(F.array(F.from_json("value", _ENVELOPE, TIME_OPTIONS))))
@@ -54,6 +53,9 @@ class DayArchive:
             "calls",
         )
 
+    def _has_days(self, path: str) -> bool:
+        return any(name.startswith("fetch_date=") for name in filesystem.names_in(self.spark, path))
+
 
 class FileArchive:
     """A tree of multi-line JSON files, and a manifest that says which delivery each file is."""
@@ -68,9 +70,7 @@ class FileArchive:
         root = filesystem.qualified(self.spark, self.folder)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from pyarrow.fs import FileSystem
-
-            file_system, base = FileSystem.from_uri(urlparse(root).geturl())
+            file_system, base = FileSystem.from_uri(root)
             for batch in batches:
                 names = batch["stored_as"].to_pylist()
                 for subfolder in {name.rpartition("/")[0] for name in names}:

@@ -69,6 +69,9 @@ class Log:
         self.identity = list(identity)
         self._editions = Editions(spark, folder)
 
+    def exists(self) -> bool:
+        return self._editions.latest() is not None
+
     def read(self) -> DataFrame:
         return self._read(self._editions.complete())
 

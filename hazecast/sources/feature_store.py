@@ -5,14 +5,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.functions.clock import utc_date
 from hazecast.operators import merging
-from hazecast.sources.versioned_table import DAY, VersionedTable, days_in
-from hazecast.sources.workspace import cached
+from hazecast.sources.versioned_table import DAY, VersionedTable
+from hazecast.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
 
@@ -22,14 +22,17 @@ SCHEMA = f"{schemas.FEATURE_STORE}, load_name STRING, update_id BIGINT, stamps {
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What a merge did to the keys it touched. `n_written` is the inserted and the changed ones."""
+    """What a merge did to the keys it touched, and the UTC dates they cover."""
 
-    n_inserted: int
-    n_changed: int
-    n_unchanged: int
-    n_written: int
-    first_date: date | None
-    last_date: date | None
+    n_inserted: int = 0
+    n_changed: int = 0
+    n_unchanged: int = 0
+    first_date: date | None = None
+    last_date: date | None = None
+
+    @property
+    def n_written(self) -> int:
+        return self.n_inserted + self.n_changed
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
@@ -38,54 +41,35 @@ def _with_day(rows: DataFrame) -> DataFrame:
 
 class FeatureStore(VersionedTable):
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, SCHEMA, schemas.STORE_KEY, schemas.STORE_VERSION)
+        super().__init__(spark, folder, SCHEMA, schemas.STORE_KEY, schemas.STORE_VERSION, by_day=True)
 
-    def append(self, rows: DataFrame) -> None:
-        super().append(_with_day(rows))
+    def append(self, rows: DataFrame, *aggregates: Column) -> dict:
+        return super().append(_with_day(rows), *aggregates)
 
     def compact(self, versions: DataFrame | None = None) -> DataFrame:
         return super().compact(None if versions is None else _with_day(versions))
 
     def upsert(self, updates: DataFrame, load_name: str) -> MergeReport:
         """Apply updates over whatever is stored. Repeating a load writes only what it had not written yet."""
-
-        def new_versions(merged: DataFrame) -> DataFrame:
-            written_before = F.col("load_name").eqNullSafe(load_name) & F.expr("update_id <=> last_update.update_id")
-            return merged.where((F.col("outcome") != "unchanged") | ~written_before).withColumns(
-                {
-                    "written_at": F.greatest("written_at", F.current_timestamp()),
-                    "load_name": F.lit(load_name),
-                    "stamps": F.lit(None).cast(merging.STAMPS_TYPE),
-                }
-            )
-
-        return self._merge(updates, merging.overwrite, new_versions, load_name)
+        return self._merge(updates, merging.overwrite, load_name)
 
     def revise(self, updates: DataFrame, load_name: str) -> MergeReport:
         """Apply updates that may be late, repeated or out of order: each column keeps its latest write."""
-
-        def new_versions(merged: DataFrame) -> DataFrame:
-            last = F.greatest(F.expr("struct(written_at AS fetched_at, update_id)"), "last_update")
-            news = "stamps != old_stamps OR written_at IS NULL OR last_update.fetched_at > written_at"
-            return merged.where(news).withColumns(
-                {"written_at": last["fetched_at"], "last_update": last, "load_name": F.lit(load_name)}
-            )
-
-        return self._merge(updates, merging.revise, new_versions, load_name)
+        return self._merge(updates, merging.revise, load_name)
 
     def _merge(
-        self,
-        updates: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        new_versions: Callable[[DataFrame], DataFrame],
-        load_name: str,
+        self, updates: DataFrame, new_versions: Callable[[DataFrame, DataFrame, str], DataFrame], load_name: str
     ) -> MergeReport:
-        """Read only the days that the updates touch, and append a version after the newest of each key."""
-        with cached(merging.fold_updates(updates)) as folded:
-            stored = self.current(days_in(folded, utc_date(F.col("ts"))))
-            with cached(merge(stored, folded)) as merged:
-                report = MergeReport(**merged.agg(*merging.outcome_counts()).first().asDict())
-                origin = {"row_id": F.expr("coalesce(row_id + 1, 0)"), "update_id": F.col("last_update.update_id")}
-                self.append(new_versions(merged).withColumns(origin))
-        log.info("%s: %s", load_name, report)
+        """Only the days that the updates touch are read. The calendar bounds their number, not the data."""
+        touched = Observation()
+        extent = (F.count("*").alias("n_keys"), F.collect_set(utc_date(F.col("ts"))).alias("days"))
+        with materialized(merging.fold_updates(updates).observe(touched, *extent), "updates") as folded:
+            n_keys, days = touched.get["n_keys"], touched.get["days"]
+            if not n_keys:
+                return MergeReport()
+            versions = new_versions(self.current(days), folded, load_name)
+            counts = self.append(versions, *merging.count_outcomes("inserted", "changed"))
+        inserted, changed = counts["n_inserted"], counts["n_changed"]
+        report = MergeReport(inserted, changed, n_keys - inserted - changed, min(days), max(days))
+        log.info("%s: %d rows written. %s", load_name, report.n_written, report)
         return report

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless something is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's direct children, none if the folder is missing."""
     file_system, location = _locate(spark, folder)

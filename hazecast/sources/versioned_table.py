@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.operators.versions import newest_per
@@ -13,25 +13,33 @@ from hazecast.sources.tables import empty_table
 DAY = "utc_date"
 
 
-def days_in(rows: DataFrame, day: Column) -> list[date]:
-    """The distinct days of some rows. The calendar bounds their number, not the size of the data."""
-    return rows.agg(F.collect_set(day)).first()[0]
-
-
 class VersionedTable:
     """Of the rows that share a key, the one with the greatest `version` counts.
 
     A change costs only the rows it touches, and a write that stops halfway leaves only whole, valid
-    rows behind. A schema with a `utc_date` column is divided into folders by it.
+    rows behind. A table `by_day` is divided into folders by its `utc_date` column.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str],
+        *,
+        by_day: bool = False,
+    ):
         self.spark = spark
         self.schema = schema
         self.key = tuple(key)
         self.version = tuple(version)
+        self._folders = [DAY] if by_day else []
         self._editions = Editions(spark, folder)
 
+    def exists(self) -> bool:
+        return self._editions.latest() is not None
+
     def versions(self, days: Collection[date] | None = None) -> DataFrame:
         """Every version written, superseded ones included. Given `days`, only their files are read."""
         path = self._editions.latest()
@@ -41,12 +49,17 @@ class VersionedTable:
     def current(self, days: Collection[date] | None = None) -> DataFrame:
         return newest_per(self.versions(days), self.key, self.version)
 
-    def append(self, rows: DataFrame) -> None:
-        writer = self._writer(conform(rows, self.schema))
+    def append(self, rows: DataFrame, *aggregates: Column) -> dict:
+        """Add versions. Returns the given aggregates of the rows by name, taken while they are written."""
+        written = Observation()
+        writer = self._writer(
+            self._balanced(rows).observe(written, F.count("*").alias("n_rows"), *aggregates), self.schema
+        )
         if path := self._editions.latest():
             writer.mode("append").save(path)
         else:
             self._editions.publish(writer)
+        return written.get
 
     def compact(self, versions: DataFrame | None = None) -> DataFrame:
         """Start a new edition that holds only the newest of the given versions, by default the table's own.
@@ -59,11 +72,15 @@ class VersionedTable:
         newest = rows.groupBy(*self.key).agg(
             F.max_by(F.struct(*others), F.struct(*self.version)).alias("newest"), F.count("*").alias("n_versions")
         )
-        path = self._editions.publish(self._writer(newest.select(*self.key, "newest.*", "n_versions")))
-        return self.spark.read.schema(f"{self.schema}, n_versions BIGINT").parquet(path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing splits a large day over tasks and merges small ones. Sorted files let scans skip keys."""
-        folders = [DAY] if DAY in rows.columns else []
-        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys([*folders, *self.key]))
-        return arranged.write.format("parquet").partitionBy(*folders)
+        schema = f"{self.schema}, n_versions BIGINT"
+        compacted = self._balanced(newest.select(*self.key, "newest.*", "n_versions"))
+        return self.spark.read.schema(schema).parquet(self._editions.publish(self._writer(compacted, schema)))
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Split a large day over several tasks and merge small ones, so that files come out at a good size."""
+        return rows.hint("rebalance", *self._folders)
+
+    def _writer(self, rows: DataFrame, schema: str) -> DataFrameWriter:
+        """Files are sorted by key, which lets scans skip most of them for a given city."""
+        ordered = conform(rows, schema).sortWithinPartitions(*self._folders, *self.key)
+        return ordered.write.format("parquet").partitionBy(*self._folders)

@@ -56,13 +56,3 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written_copy(rows, folder)
     finally:
         filesystem.remove_temporary_folder(rows.sparkSession, folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. The lineage stays, so lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazecast.operators import forecast
 from hazecast.operators.scoring import with_linear_prediction
 from hazecast.schemas import NUMERIC_COLUMNS, STORE_VERSION
-from hazecast.sources.editions import Log, conform
+from hazecast.sources.editions import Log
 from hazecast.sources.versioned_table import VersionedTable
-from hazecast.sources.workspace import cached, materialized
+from hazecast.sources.workspace import materialized
 from hazecast.streaming.landing import for_each_batch, with_batch_id
 
 _ROW_ORDER = ("ts", *STORE_VERSION)
@@ -41,8 +41,9 @@ class LiveForecasts:
             # The state is saved when the batch has been read to its end, which should happen exactly once.
             with materialized(batch, "touched-cities") as touched:
                 three_day = forecast.three_day_forecast(touched, registry, locations, score)
-                with cached(conform(with_batch_id(three_day, batch_id), _FORECASTS)) as days:
-                    self.alert_log.append_missing(forecast.log_entries(forecast.alerts(days), F.current_timestamp()))
-                    self.forecasts.append(days)
+                self.forecasts.append(with_batch_id(three_day, batch_id))
+            # A batch that is repeated after a stop has written its forecasts twice.
+            refreshed = self.forecasts.versions().where(F.col("batch_id") == batch_id)
+            self.alert_log.append_missing(forecast.log_entries(forecast.alerts(refreshed).distinct(), F.now()))
 
         return for_each_batch(latest, refresh, self._checkpoint)

@@ -14,8 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazecast.functions.clock import SECONDS_PER_HOUR, epoch_hour, utc_date
 from hazecast.operators.labels import HOURS_PER_DAY
 from hazecast.schemas import STORE_KEY, STORE_VERSION
-from hazecast.sources.versioned_table import DAY, VersionedTable, days_in
-from hazecast.sources.workspace import cached
+from hazecast.sources.versioned_table import DAY, VersionedTable
 from hazecast.streaming.landing import for_each_batch, with_batch_id
 
 _READINGS = f"city STRING, ts TIMESTAMP, written_at TIMESTAMP, row_id BIGINT, us_aqi DOUBLE, {DAY} DATE"
@@ -28,7 +27,7 @@ class _LiveFigures(ABC):
     reach = 0
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str]):
-        self.readings = VersionedTable(spark, f"{folder}/readings", _READINGS, STORE_KEY, STORE_VERSION)
+        self.readings = VersionedTable(spark, f"{folder}/readings", _READINGS, STORE_KEY, STORE_VERSION, by_day=True)
         self.figures = VersionedTable(spark, f"{folder}/figures", f"batch_id BIGINT, {schema}", key, ["batch_id"])
         self._checkpoint = f"{folder}/checkpoint"
 
@@ -37,12 +36,10 @@ class _LiveFigures(ABC):
         return for_each_batch(readings, self._absorb, self._checkpoint)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.append(batch)
-        with cached(batch.select("city", DAY).distinct()) as touched:
-            offsets = [timedelta(days) for days in range(-self.reach, self.reach + 1)]
-            needed = {day + offset for day in days_in(touched, F.col(DAY)) for offset in offsets}
-            figures = self._recompute(self.readings.current(needed), touched)
-            self.figures.append(with_batch_id(figures, batch_id))
+        days = self.readings.append(batch, F.collect_set(DAY).alias("days"))["days"]
+        needed = {day + timedelta(offset) for day in days for offset in range(-self.reach, self.reach + 1)}
+        figures = self._recompute(self.readings.current(needed), batch.select("city", DAY).distinct())
+        self.figures.append(with_batch_id(figures, batch_id))
 
     @abstractmethod
     def _recompute(self, readings: DataFrame, touched: DataFrame) -> DataFrame:
@@ -53,11 +50,11 @@ class DailyMeans(_LiveFigures):
     """Each city's mean and peak AQI per UTC day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "city STRING, day DATE, n_rows BIGINT, n_values BIGINT, mean_aqi DOUBLE, peak_aqi DOUBLE"
-        super().__init__(spark, folder, schema, ["city", "day"])
+        schema = f"city STRING, {DAY} DATE, n_rows BIGINT, n_values BIGINT, mean_aqi DOUBLE, peak_aqi DOUBLE"
+        super().__init__(spark, folder, schema, ["city", DAY])
 
     def read(self) -> DataFrame:
-        return self.figures.current().withColumnRenamed("day", DAY).drop("batch_id")
+        return self.figures.current().drop("batch_id")
 
     def _recompute(self, readings: DataFrame, touched: DataFrame) -> DataFrame:
         days = readings.groupBy("city", DAY).agg(
@@ -66,7 +63,7 @@ class DailyMeans(_LiveFigures):
             F.avg("us_aqi").alias("mean_aqi"),
             F.max("us_aqi").alias("peak_aqi"),
         )
-        return days.join(touched, ["city", DAY], "left_semi").withColumnRenamed(DAY, "day")
+        return days.join(touched, ["city", DAY], "left_semi")
 
 
 class RollingMeans(_LiveFigures):
@@ -90,7 +87,9 @@ class RollingMeans(_LiveFigures):
         )
         affected = touched.select("city", this_day_and_next).distinct()
         first_hour = f"bigint(unix_date(period_day)) * {HOURS_PER_DAY}"
-        last_hours = affected.selectExpr("*", f"explode(sequence({first_hour}, {first_hour} + {HOURS_PER_DAY - 1})) AS hour")
+        last_hours = affected.selectExpr(
+            "*", f"explode(sequence({first_hour}, {first_hour} + {HOURS_PER_DAY - 1})) AS hour"
+        )
 
         period = Window.partitionBy("city", "period_day").orderBy("hour").rangeBetween(1 - HOURS_PER_DAY, 0)
         summed = (

@@ -2,17 +2,23 @@
 
 import json
 import os
+import pkgutil
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazecast import schemas
+from hazecast import plans, schemas
+from hazecast.operators.crowding import GROUP_ROWS_SETTING
 from hazecast.sources.tables import with_finite_values
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -23,14 +29,42 @@ def snapshot(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def all_plans() -> list[tuple[Callable, str | None]]:
+    """Every function in `hazecast.plans`, with the SQL of the same name where there is some."""
+    pairs = []
+    for area in pkgutil.iter_modules(plans.__path__):
+        if not area.name.endswith("_sql"):
+            module, statements = (import_module(f"{plans.__name__}.{area.name}{end}") for end in ("", "_sql"))
+            for name, plan in vars(module).items():
+                if getattr(plan, "__module__", None) == module.__name__ and not name.startswith("_"):
+                    pairs.append((plan, getattr(statements, name.upper(), None)))
+    return pairs
+
+
 def hour(number: float) -> datetime:
     return START + timedelta(hours=number)
 
 
+@contextmanager
+def groups_limited_to(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Treat larger groups as crowded, and keep Spark from merging their few rows into one block again."""
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(GROUP_ROWS_SETTING, rows)
+    spark.conf.set(coalescing, False)
+    try:
+        yield
+    finally:
+        spark.conf.unset(GROUP_ROWS_SETTING)
+        spark.conf.unset(coalescing)
+
+
+def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def table(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     """Rows as a source would deliver them. A column that a row leaves out is null."""
-    arrow_rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
-    return with_finite_values(spark.createDataFrame(arrow_rows, schema))
+    return with_finite_values(spark.createDataFrame(arrow_table(schema, rows), schema))
 
 
 def locations(spark: SparkSession, *cities: dict) -> DataFrame:
@@ -49,7 +83,9 @@ def deliveries(spark: SparkSession, *rows: dict) -> DataFrame:
 
     def complete(at: int, row: dict) -> dict:
         body = json.dumps(row["body"], indent=2) if isinstance(row["body"], dict) else row["body"]
-        return dict(payload_id=at, city="A", file_name="raw_2024-03-01.json", fetched_at=hour(at)) | row | {"body": body}
+        return dict(
+            payload_id=at, city="A", file_name="raw_2024-03-01.json", fetched_at=hour(at)
+        ) | row | {"body": body}
 
     return table(spark, schemas.RAW_PAYLOADS, [complete(at, row) for at, row in enumerate(rows)])
 
@@ -86,3 +122,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     pd.testing.assert_frame_equal(as_frame(actual), as_frame(expected), rtol=1e-9, atol=1e-9)
     assert [column.null_count for column in actual] == [column.null_count for column in expected]
+
+
+def closed_form_ridge(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept for a penalty of 1, as plain least squares with one extra row per weight."""
+    x, y = np.asarray(x, float), np.asarray(y, float)
+    design = np.block([[x, np.ones((len(x), 1))], [np.eye(x.shape[1]), np.zeros((x.shape[1], 1))]])
+    solution = np.linalg.lstsq(design, np.append(y, np.zeros(x.shape[1])))[0]
+    return solution[:-1], solution[-1]
+
+
+def rmse(actual, predicted) -> float:
+    return float(np.sqrt(np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2)))
