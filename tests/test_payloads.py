@@ -56,6 +56,7 @@ def test_a_record_payload_takes_its_rate_before_repeats_are_dropped(spark):
 
 def test_verdicts(spark):
     one_hour = '"air_quality": {"hourly": {"time": ["2024-01-05T22:00"], "us_aqi": {"not": "a list"}}}'
+    two_records = '"air_quality": {"hourly": [1, {"timestamp": "2024-01-05T22:00"}]}'
     corrupt = (
         None, "", "   ", "null", "7", "[{}]", "<html/>", '{"a": 1', "{'a': 1}", "{} {}", "{}, {}", "{}]", "{}, 1]"
     )
@@ -66,7 +67,7 @@ def test_verdicts(spark):
         f'{{"source": "openweather", {one_hour}}}': ("record", "empty", 0, 0),
         '{"air_quality": {"hourly": {"time": "[\\"2024-01-05T22:00\\"]"}}}': ("columnar", "empty", 0, 0),
         '{"air_quality": {"hourly": {"time": [null, 5, "soon"]}}}': ("columnar", "empty", 3, 3),
-        '{"source": "openweather", "air_quality": {"hourly": [1, {"timestamp": "2024-01-05T22:00"}]}}': ("record", "ok", 2, 1),
+        f'{{"source": "openweather", {two_records}}}': ("record", "ok", 2, 1),
     }
     screened = records(payloads.screen(deliveries(spark, *(dict(body=body) for body in expected))), "payload_id")
     found = [(row["shape"], row["verdict"], row["n_entries"], row["n_bad_times"]) for row in screened]

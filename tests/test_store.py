@@ -21,7 +21,8 @@ FIRST_DAY = date(2024, 3, 1)
 def updates(spark, *rows: dict):
     """Updates of city A's first hour, each setting the value columns that it names."""
     complete = [
-        dict(update_id=at, city="A", ts=hour(0), fetched_at=hour(at), supplied=list(row)) | row for at, row in enumerate(rows)
+        dict(update_id=at, city="A", ts=hour(0), fetched_at=hour(at), supplied=list(row)) | row
+        for at, row in enumerate(rows)
     ]
     return table(spark, schemas.FEATURE_UPDATES, complete)
 
@@ -132,7 +133,10 @@ def test_a_backfill_labels_days_with_later_raw_means_and_quarantines_bad_files_o
 
 def test_deliveries_survive_a_file_archive(spark, service):
     files = deliveries(
-        spark, day_file(1, [1], city='Érle, "Old/Town" 雾'), day_file(2, [], body=None), day_file(3, [], body="µg/m³\r\n")
+        spark,
+        day_file(1, [1], city='Érle, "Old/Town" 雾'),
+        day_file(2, [], body=None),
+        day_file(3, [], body="µg/m³\r\n"),
     )
     archive = FileArchive(spark, service.path("a folder with spaces"))
     archive.add(files.union(files))

@@ -20,7 +20,16 @@ from hazecast.plans.registry_sql import MODEL_STALENESS
 from hazecast.plans.training_data_sql import TARGET_VARIANCE_CHECK
 from hazecast.plans.training_sql import MASTER_REFRESH
 from hazecast.sources.tables import Tables
-from tests.support import as_frame, assert_same_rows, expected_rows, groups_limited_to, records, store_rows, table, values
+from tests.support import (
+    as_frame,
+    assert_same_rows,
+    expected_rows,
+    groups_limited_to,
+    records,
+    store_rows,
+    table,
+    values,
+)
 from tests.toy_snapshot import BUSY, QUOTED, STUCK
 
 SMALL_FOREST = partial(candidates.fit_random_forest, trees=4, depth=4)
@@ -170,7 +179,5 @@ def test_a_refresh_that_stopped_before_training_is_finished_by_a_rerun(spark, to
         refresh()
     n_versions = service.store.versions().count()
 
-    assert_same_rows(
-        refresh().select(expected_rows(MASTER_REFRESH, toy_dir).column_names), expected_rows(MASTER_REFRESH, toy_dir)
-    )
+    assert_same_rows(refresh(), expected_rows(MASTER_REFRESH, toy_dir))
     assert service.store.versions().count() == n_versions
