@@ -14,7 +14,7 @@ from hazecast.functions.clock import utc_midnight
 from hazecast.operators import deliveries as files
 from hazecast.operators import payloads
 from hazecast.operators.labels import targets_by_day
-from hazecast.operators.merging import as_updates
+from hazecast.operators.merging import fold_payload_rows
 from hazecast.schemas import TARGETS
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore, MergeReport
@@ -105,7 +105,7 @@ class FeatureLoader:
         counts = (F.count("*").alias("n_payloads"), F.count_if(payloads.is_rejected()).alias("n_rejected"))
         with materialized(screened.observe(found, *counts), "payloads") as parsed:
             steps = [
-                lambda: merge(as_updates(decode(parsed)), name),
+                lambda: merge(fold_payload_rows(decode(parsed)), name),
                 lambda: self.quarantine.append_missing(parsed.where(payloads.is_rejected())),
             ]
             report, _ = run_together(self.store.spark, steps)

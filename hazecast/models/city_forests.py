@@ -20,7 +20,7 @@ from hazecast.concurrency import run_together
 from hazecast.models.candidates import FOREST_DEPTH, FOREST_TREES, attempt, fit_random_forest
 from hazecast.models.packed_forest import LEAF, grow, pack, predict
 from hazecast.models.shipping import ship_with_tasks
-from hazecast.operators.crowding import max_group_rows
+from hazecast.operators.crowding import max_group_rows, shuffle_partitions
 from hazecast.operators.training_data import MODEL_KEY
 from hazecast.schemas import STAND_IN_FEATURES
 from hazecast.settings import SEED
@@ -52,7 +52,7 @@ def fit_forests(train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST
 
     fits_a_task = F.col("n_labelled") <= max_group_rows(spark)
     # The work is all computation, so the number of tasks is fixed rather than adapted to the few bytes.
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     ordinary = train.where(fits_a_task).select(*MODEL_KEY, "ts", "label", *STAND_IN_FEATURES)
     forests = ordinary.repartition(tasks, *MODEL_KEY).groupBy(*MODEL_KEY).applyInArrow(fit_group, FORESTS_SCHEMA)
     crowded = _fit_crowded(train.where(~fits_a_task), trees, depth, seed)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.operators.crowding import shuffle_partitions
 from hazecast.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -22,6 +23,11 @@ def in_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(labelled, "sorted-blocks")
 
 
+def block_by_block(blocks: DataFrame) -> DataFrame:
+    """Give each block a task of its own again. Hashing so few numbers would put several in one."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], fractions: Sequence[float]
 ) -> DataFrame:
@@ -44,7 +50,7 @@ def exact_quantiles(
     wanted = spans.where(" OR ".join(f"(ceil({rank}) >= _below AND floor({rank}) < _below + _size)" for rank in ranks))
 
     reached = F.col("_below") + F.sum("count").over(Window.partitionBy(*group, BLOCK).orderBy("_value"))
-    ranked = blocks.join(wanted, [*group, BLOCK]).withColumn("_reached", reached)
+    ranked = block_by_block(blocks.join(wanted, [*group, BLOCK])).withColumn("_reached", reached)
     found = ranked.groupBy(*group, "_last").agg(F.array(*map(_value_at, ranks)).alias("_quantiles"))
     by_name = (F.expr(f"max(if(_measure = {at}, _quantiles, NULL)) AS {name}") for at, name in enumerate(values))
     return found.groupBy(*keys).agg(*by_name)

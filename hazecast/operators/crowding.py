@@ -20,6 +20,10 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _identify(keys: Sequence[str]) -> Column:
     """A single key as it is, so that filters on it reach the scan. A hash collision only costs time."""
     return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
@@ -53,8 +57,7 @@ class Census:
         """Inner or left join in which only the crowded keys are salted, by a hash of `spread_by`."""
         if not self.crowded:
             return rows.join(lookup, list(on), how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(self.is_crowded(), 4 * partitions).otherwise(1)
+        salts = F.when(self.is_crowded(), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

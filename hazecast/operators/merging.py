@@ -1,112 +1,149 @@
 """Merging partial updates into feature rows.
 
-An update sets the columns named in its `supplied` array, even to null, and leaves the others alone.
-Updates of one key apply in the order of `fetched_at`, then `update_id`.
+An update sets some columns, even to null, and leaves the others alone. Which ones is held in a `mask`
+with one bit per value column. Updates of one key apply in the order of `fetched_at`, then `update_id`.
+They are first folded into one change per key, and that change is then applied to the stored row.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import utc_date
 from hazecast.operators.history import current_rows
 from hazecast.operators.series import Series, SeriesSet
-from hazecast.schemas import MEASURES, STORE_KEY, VALUE_COLUMNS
+from hazecast.schemas import STORE_KEY, VALUE_COLUMNS
 
 UPDATE_ORDER = ("fetched_at", "update_id")
 
-# When and by which update each value column was last set, in the order of VALUE_COLUMNS.
-STAMPS_TYPE = "ARRAY<STRUCT<fetched_at TIMESTAMP, update_id BIGINT>>"
+# The writes that a row's values stem from: at most one per column, and usually one or two in all.
+WRITES_TYPE = "ARRAY<STRUCT<fetched_at TIMESTAMP, update_id BIGINT, mask INT>>"
 
 
-def as_updates(rows: DataFrame) -> DataFrame:
-    """Rows decoded from payloads as updates that set every value column they have.
+def _mask_of(columns: Iterable[str]) -> int:
+    return sum(1 << VALUE_COLUMNS.index(name) for name in columns)
 
-    A columnar payload knows nothing of the 1-5 index, so it leaves a stored `aqi` alone.
-    """
-    present = [name for name in VALUE_COLUMNS if name in rows.columns]
-    supplied = F.lit(present)
-    if "shape" in rows.columns:
-        supplied = F.when(F.col("shape") == "columnar", F.array_remove(supplied, "aqi")).otherwise(supplied)
-    absent = (f"double(NULL) AS {name}" for name in MEASURES if name not in present)
-    return rows.withColumn("supplied", supplied).selectExpr(
-        *STORE_KEY, "fetched_at", "payload_id AS update_id", "supplied", *present, *absent
-    )
 
+def _sets(name: str) -> str:
+    return f"mask & {_mask_of([name])} != 0"
 
-def _if_supplied(name: str, value: str) -> str:
-    return f"if(array_contains(supplied, '{name}'), {value}, NULL)"
 
+def _with_mask(updates: DataFrame) -> DataFrame:
+    """Read the names in `supplied`. Repeats and names of no value column are ignored."""
 
-def fold_updates(updates: DataFrame) -> DataFrame:
-    """Reduce updates to one row per key: its `last_update`, and the last write of each column in `new_<column>`.
+    def add(mask: Column, name: Column) -> Column:
+        place = F.array_position(F.lit(list(VALUE_COLUMNS)), name)
+        return F.when(place > 0, mask.bitwiseOR(F.pow(2, place - 1).cast("int"))).otherwise(mask)
+
+    return updates.withColumn("mask", F.aggregate("supplied", F.lit(0), add))
 
-    Every part is a maximum, so it combines map-side and neither repeats nor arrival order matter.
-    """
-    writes = (
-        F.expr(f"max({_if_supplied(name, f'struct(fetched_at, update_id, {name} AS value)')}) AS new_{name}")
-        for name in VALUE_COLUMNS
-    )
-    return updates.groupBy(*STORE_KEY).agg(F.max(F.struct(*UPDATE_ORDER)).alias("last_update"), *writes)
 
+def _fold(updates: DataFrame, column_groups: Sequence[Sequence[str]]) -> DataFrame:
+    """Per key: the last value of each column in `new_<column>`, their `mask`, `new_writes` and the `last_update`.
 
-def _outcome(is_new: str, differences: list[str]) -> Column:
-    return F.expr(
-        f"CASE WHEN {is_new} THEN 'inserted' WHEN {' OR '.join(differences)} THEN 'changed' ELSE 'unchanged' END"
+    The columns of a group are always set together. Every part is a maximum, so it combines
+    map-side, and neither repeats nor the order of arrival matter.
+    """
+    groups = {f"group_{at}": names for at, names in enumerate(column_groups)}
+    last_of_each = (
+        F.expr(f"max(if({_sets(names[0])}, struct(fetched_at, update_id, mask, {', '.join(names)}), NULL)) AS {group}")
+        for group, names in groups.items()
+    )
+    folded = updates.groupBy(*STORE_KEY).agg(
+        F.max(F.struct(*UPDATE_ORDER)).alias("last_update"), F.bit_or("mask").alias("mask"), *last_of_each
+    )
+    writes = ", ".join(f"struct({group}.fetched_at, {group}.update_id, {group}.mask)" for group in groups)
+    return folded.selectExpr(
+        *STORE_KEY,
+        "last_update",
+        "mask",
+        f"filter(array_distinct(array({writes})), write -> write.mask IS NOT NULL) AS new_writes",
+        *(f"{group}.{name} AS new_{name}" for group, names in groups.items() for name in names),
     )
 
 
-def _apply_writes(paired: DataFrame) -> DataFrame:
-    values = {name: f"if(new_{name} IS NULL, {name}, new_{name}.value)" for name in VALUE_COLUMNS}
-    outcome = _outcome("written_at IS NULL", [f"NOT {name} <=> {value}" for name, value in values.items()])
-    applied = paired.withColumns({"outcome": outcome, **{name: F.expr(value) for name, value in values.items()}})
-    return applied.drop(*(f"new_{name}" for name in VALUE_COLUMNS))
+def fold_updates(updates: DataFrame) -> DataFrame:
+    """One change per key from updates that name the columns they set in `supplied`."""
+    return _fold(_with_mask(updates), [[name] for name in VALUE_COLUMNS])
+
 
+def fold_payload_rows(rows: DataFrame) -> DataFrame:
+    """One change per key from decoded rows, each of which sets every value column it has.
 
-def _as_versions(changed: DataFrame, load_name: str, written_at: Column, update_id: Column) -> DataFrame:
-    """Stamp rows so that each follows the version it replaces. `written_at` must not be earlier than that one's."""
-    return changed.withColumns(
-        {
-            "written_at": written_at,
-            "row_id": F.expr("coalesce(row_id + 1, 0)"),
-            "load_name": F.lit(load_name),
-            "update_id": update_id,
-        }
+    A columnar payload knows nothing of the 1-5 index, so it leaves a stored `aqi` alone.
+    """
+    always = [name for name in VALUE_COLUMNS if name in rows.columns and name != "aqi"]
+    updates = rows.withColumns({"update_id": F.col("payload_id"), "mask": F.lit(_mask_of(always))})
+    if "aqi" not in rows.columns:
+        return _fold(updates, [always])
+    with_index = F.expr(f"if(shape = 'record', mask | {_mask_of(['aqi'])}, mask)")
+    return _fold(updates.withColumn("mask", with_index), [always, ["aqi"]])
+
+
+def _outcome(is_new: str, differs: str) -> Column:
+    return F.expr(f"CASE WHEN {is_new} THEN 'inserted' WHEN {differs} THEN 'changed' ELSE 'unchanged' END")
+
+
+def _apply(paired: DataFrame) -> DataFrame:
+    """Give the columns in `mask` their new values, and add the `outcome`."""
+    names = [name for name in VALUE_COLUMNS if f"new_{name}" in paired.columns]
+    differs = " OR ".join(f"({_sets(name)} AND NOT new_{name} <=> {name})" for name in names)
+    values = {name: F.expr(f"if({_sets(name)}, new_{name}, {name})") for name in names}
+    return paired.withColumns({"outcome": _outcome("written_at IS NULL", differs), **values})
+
+
+def _as_versions(changed: DataFrame, load_name: str, written_at: Column, update_id: Column, *extra: str) -> DataFrame:
+    """Number rows so that each follows the version it replaces. `written_at` must not be earlier than that one's."""
+    return changed.select(
+        *STORE_KEY,
+        written_at.alias("written_at"),
+        F.expr("coalesce(row_id + 1, 0) AS row_id"),
+        F.lit(load_name).alias("load_name"),
+        update_id.alias("update_id"),
+        "outcome",
+        *VALUE_COLUMNS,
+        *extra,
     )
 
 
-def overwrite(stored: DataFrame, folded: DataFrame, load_name: str) -> DataFrame:
-    """The new versions that result when updates replace stored values, however new those are.
+def overwrite(stored: DataFrame, changes: DataFrame, load_name: str) -> DataFrame:
+    """The new versions that result when changes replace stored values, however new those are.
 
     `outcome` says whether a row is `inserted`, `changed` or `unchanged`. A row that this load has
     written before, and that has stayed so, needs no new version.
     """
-    merged = _apply_writes(folded.join(stored.drop("stamps"), list(STORE_KEY), "left"))
+    merged = _apply(changes.join(stored, list(STORE_KEY), "left"))
     written_before = F.col("load_name").eqNullSafe(load_name) & F.expr("update_id <=> last_update.update_id")
     changed = merged.where(~written_before | (F.col("outcome") != "unchanged"))
     return _as_versions(changed, load_name, F.greatest("written_at", F.now()), F.col("last_update.update_id"))
 
 
-def revise(stored: DataFrame, folded: DataFrame, load_name: str) -> DataFrame:
-    """Like `overwrite`, but each column keeps its latest write, so that updates may arrive in any order.
+def _columns_won(write: str, rivals: str, later: str) -> str:
+    """The bits of a write that no rival sets as well, among the rivals that compare as `later`."""
+    return f"({write}.mask & ~aggregate({rivals}, 0, (lost, rival) -> lost | if(rival {later} {write}, rival.mask, 0)))"
 
-    `stamps` remembers those writes. A stored row without stamps counts as one write of all its
-    columns at its `written_at`, which an update of the same time beats.
-    """
-    paired = folded.join(stored, list(STORE_KEY), "left")
-    whole_row = f"array_repeat(struct(written_at AS fetched_at, bigint(NULL) AS update_id), {len(VALUE_COLUMNS)})"
-    offered = ", ".join(f"struct(new_{name}.fetched_at, new_{name}.update_id)" for name in VALUE_COLUMNS)
-    paired = paired.withColumn("old_stamps", F.expr(f"coalesce(stamps, {whole_row})"))
-    paired = paired.withColumn(
-        "stamps", F.zip_with(F.expr(f"array({offered})"), "old_stamps", lambda a, b: F.greatest(a, b))
-    )
 
-    winners = {
-        f"new_{name}": F.expr(f"if(stamps[{at}] != old_stamps[{at}], new_{name}, NULL)")
-        for at, name in enumerate(VALUE_COLUMNS)
+def revise(stored: DataFrame, changes: DataFrame, load_name: str) -> DataFrame:
+    """Like `overwrite`, but each column keeps its latest write, so that changes may arrive in any order.
+
+    Rows remember those `writes`. A stored row without them counts as one write of all its columns at
+    its `written_at`, which an update of the same time beats.
+    """
+    whole_row = f"struct(written_at AS fetched_at, bigint(NULL) AS update_id, {_mask_of(VALUE_COLUMNS)} AS mask)"
+    paired = changes.join(stored, list(STORE_KEY), "left")
+    paired = paired.withColumn("writes", F.expr(f"coalesce(writes, array({whole_row}))"))
+
+    together = "array_union(writes, new_writes)"
+    contest = {
+        "mask": F.expr(f"aggregate(new_writes, 0, (won, write) -> won | {_columns_won('write', 'writes', '>=')})"),
+        "writes": F.expr(f"filter({together}, write -> {_columns_won('write', together, '>')} != 0)"),
     }
-    changed = paired.where("written_at IS NULL OR last_update.fetched_at > written_at OR stamps != old_stamps")
+    changed = paired.withColumns(contest).where(
+        "written_at IS NULL OR last_update.fetched_at > written_at OR mask != 0"
+    )
     last = F.greatest(F.expr("struct(written_at AS fetched_at, update_id)"), "last_update")
-    return _as_versions(_apply_writes(changed.withColumns(winners)), load_name, last["fetched_at"], last["update_id"])
+    return _as_versions(_apply(changed), load_name, last["fetched_at"], last["update_id"], "writes")
 
 
 def count_outcomes(*outcomes: str) -> list[Column]:
@@ -115,19 +152,21 @@ def count_outcomes(*outcomes: str) -> list[Column]:
 
 def _replay(keys: Series, stored: DataFrame) -> DataFrame:
     """Judge each update against the last earlier write of each column it sets, or else the stored value."""
-    distinct = keys.holding(keys.rows.dropDuplicates([*STORE_KEY, *UPDATE_ORDER]))
+    cells = (f"if({_sets(name)}, struct({name} AS value), NULL) AS new_{name}" for name in VALUE_COLUMNS)
+    distinct = keys.rows.dropDuplicates([*STORE_KEY, *UPDATE_ORDER])
+    writes = keys.holding(distinct.selectExpr("load_id", *STORE_KEY, *UPDATE_ORDER, *cells))
+
     earlier = {f"earlier_{name}": f"new_{name}" for name in VALUE_COLUMNS}
-    rows = distinct.with_previous({"earlier_update": "update_id", **earlier}).join(stored).rows
+    rows = writes.with_previous({"earlier_update": "update_id", **earlier}).join(stored).rows
     before = {name: f"if(earlier_{name} IS NULL, {name}, earlier_{name}.value)" for name in VALUE_COLUMNS}
-    differences = [f"(new_{name} IS NOT NULL AND NOT new_{name}.value <=> {value})" for name, value in before.items()]
-    outcome = _outcome("written_at IS NULL AND earlier_update IS NULL", differences)
+    differences = (f"(new_{name} IS NOT NULL AND NOT new_{name}.value <=> {value})" for name, value in before.items())
+    outcome = _outcome("written_at IS NULL AND earlier_update IS NULL", " OR ".join(differences))
     return rows.select("load_id", *STORE_KEY, outcome.alias("outcome"))
 
 
 def summarize_loads(store: DataFrame, updates: DataFrame) -> DataFrame:
     """What each load did to each city, as if the updates had been applied one at a time."""
-    writes = (f"{_if_supplied(name, f'struct({name} AS value)')} AS new_{name}" for name in VALUE_COLUMNS)
-    keys = SeriesSet.of(updates.selectExpr("load_id", *STORE_KEY, *UPDATE_ORDER, *writes), STORE_KEY, UPDATE_ORDER)
+    keys = SeriesSet.of(_with_mask(updates).drop("supplied"), STORE_KEY, UPDATE_ORDER)
     stored = current_rows(store).select(*STORE_KEY, "written_at", *VALUE_COLUMNS)
     return (
         keys.apply(_replay, stored)

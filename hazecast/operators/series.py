@@ -20,8 +20,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazecast.operators.blocks import BLOCK, PLACE, exact_quantiles, in_sorted_blocks
-from hazecast.operators.crowding import Census, max_group_rows
+from hazecast.operators.blocks import BLOCK, PLACE, block_by_block, exact_quantiles, in_sorted_blocks
+from hazecast.operators.crowding import Census, max_group_rows, shuffle_partitions
 from hazecast.operators.versions import union_all
 from hazecast.sources.workspace import materialize
 
@@ -123,8 +123,8 @@ class SplitSeries(Series):
         return self.holding(rows.withColumn(name, F.col(PLACE) + F.col("_shift")).drop(BLOCK, PLACE, "_shift"))
 
     def with_neighbours(self, step: WindowStep, *, before: int = 0, after: int = 0) -> Self:
-        """Cut groups into chunks of equal length that overlap by the window's reach."""
-        length = max(max_group_rows(self.rows.sparkSession), before, after)
+        """Cut groups into chunks that overlap by the window's reach. Short chunks spread evenly over the tasks."""
+        length = max(max_group_rows(self.rows.sparkSession) // 10, before, after, 1)
         needed_by = F.expr(f"sequence((_position - {after}) DIV {length}, (_position + {before}) DIV {length})")
         chunks = self.numbered("_position").rows.withColumn("_chunk", F.explode(needed_by))
         rows = step(chunks, self._in_order("_chunk")).where(f"_chunk = _position DIV {length}")
@@ -138,7 +138,8 @@ class SplitSeries(Series):
         carried = _last_before({f"_carried_{name}": source for name, source in columns.items()}, self._across_blocks())
         nearby = _last_before(columns, self._in_order(BLOCK))
         found = {name: F.coalesce(value, f"_carried_{name}") for name, value in nearby.items()}
-        return self.holding(self._join_blocks(blocks, ends, carried).withColumns(found).drop(BLOCK, PLACE, *carried))
+        rows = block_by_block(self._join_blocks(blocks, ends, carried)).withColumns(found)
+        return self.holding(rows.drop(BLOCK, PLACE, *carried))
 
     def sums_until(self, columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
         """Sort one probe per row and offset in among the rows, and read the running sums at the probes."""
@@ -155,11 +156,13 @@ class SplitSeries(Series):
         carried = {f"_carried_{name}": F.sum(name).over(self._across_blocks()) - F.col(name) for name in columns}
         in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(PLACE)
         running = {name: F.sum(name).over(in_block) + F.col(f"_carried_{name}") for name in columns}
-        probes = self._join_blocks(blocks, totals, carried).withColumns(running).where("_probe > 0")
-        by_row = probes.groupBy(*self.keys, position).agg(
-            F.sort_array(F.collect_list(F.struct("_probe", *columns))).alias("_sums")
-        )
-        return by_row.select(*self.keys, position, *(f"_sums.{name}" for name in columns))
+        probes = block_by_block(self._join_blocks(blocks, totals, carried)).withColumns(running).where("_probe > 0")
+
+        def gathered(name: str) -> Column:
+            sums = (f"max(if(_probe = {probe}, {name}, NULL))" for probe in range(1, len(offsets) + 1))
+            return F.array(*map(F.expr, sums)).alias(name)
+
+        return probes.groupBy(*self.keys, position).agg(*map(gathered, columns))
 
     def with_totals(self, aggregates: Mapping[str, Column]) -> Self:
         totals = self.rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
@@ -181,8 +184,7 @@ class SplitSeries(Series):
 
     def _limited(self, order: list[Column], count: int, name: str) -> Series:
         """Take the best rows of many random shares of each group, then the best of those."""
-        shares = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = F.pmod(F.hash(*self.keys, *self.order), F.lit(shares))
+        share = F.pmod(F.hash(*self.keys, *self.order), F.lit(shuffle_partitions(self.rows.sparkSession)))
         heats = Series(self.rows.withColumn("_share", share), (*self.keys, "_share"), self.order)
         finalists = heats._limited(order, count, name).rows.drop("_share", name)
         return Series(finalists, self.keys, self.order)._limited(order, count, name)

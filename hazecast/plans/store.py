@@ -77,7 +77,7 @@ def feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the waiting partial updates."""
     tables = Tables(spark, data_dir)
     service = Service.temporary(spark).adopt(tables.feature_store)
-    service.store.upsert(tables.feature_updates, "updates")
+    service.store.upsert(merging.fold_updates(tables.feature_updates), "updates")
     return _marked_as_loaded(service, "updates")
 
 

@@ -17,7 +17,7 @@ from hazecast.sources.workspace import materialized
 log = logging.getLogger(__name__)
 
 # Beyond the features, a version records the load and the update that wrote it.
-SCHEMA = f"{schemas.FEATURE_STORE}, load_name STRING, update_id BIGINT, stamps {merging.STAMPS_TYPE}, {DAY} DATE"
+SCHEMA = f"{schemas.FEATURE_STORE}, load_name STRING, update_id BIGINT, writes {merging.WRITES_TYPE}, {DAY} DATE"
 
 
 @dataclass(frozen=True)
@@ -49,25 +49,25 @@ class FeatureStore(VersionedTable):
     def compact(self, versions: DataFrame | None = None) -> DataFrame:
         return super().compact(None if versions is None else _with_day(versions))
 
-    def upsert(self, updates: DataFrame, load_name: str) -> MergeReport:
-        """Apply updates over whatever is stored. Repeating a load writes only what it had not written yet."""
-        return self._merge(updates, merging.overwrite, load_name)
+    def upsert(self, changes: DataFrame, load_name: str) -> MergeReport:
+        """Apply folded changes over whatever is stored. Repeating a load writes only what it had not written yet."""
+        return self._merge(changes.drop("new_writes"), merging.overwrite, load_name)
 
-    def revise(self, updates: DataFrame, load_name: str) -> MergeReport:
-        """Apply updates that may be late, repeated or out of order: each column keeps its latest write."""
-        return self._merge(updates, merging.revise, load_name)
+    def revise(self, changes: DataFrame, load_name: str) -> MergeReport:
+        """Apply folded changes that may be late, repeated or out of order: each column keeps its latest write."""
+        return self._merge(changes, merging.revise, load_name)
 
     def _merge(
-        self, updates: DataFrame, new_versions: Callable[[DataFrame, DataFrame, str], DataFrame], load_name: str
+        self, changes: DataFrame, new_versions: Callable[[DataFrame, DataFrame, str], DataFrame], load_name: str
     ) -> MergeReport:
-        """Only the days that the updates touch are read. The calendar bounds their number, not the data."""
+        """Only the days that the changes touch are read. The calendar bounds their number, not the data."""
         touched = Observation()
         extent = (F.count("*").alias("n_keys"), F.collect_set(utc_date(F.col("ts"))).alias("days"))
-        with materialized(merging.fold_updates(updates).observe(touched, *extent), "updates") as folded:
+        with materialized(changes.observe(touched, *extent), "changes") as written:
             n_keys, days = touched.get["n_keys"], touched.get["days"]
             if not n_keys:
                 return MergeReport()
-            versions = new_versions(self.current(days), folded, load_name)
+            versions = new_versions(self.current(days), written, load_name)
             counts = self.append(versions, *merging.count_outcomes("inserted", "changed"))
         inserted, changed = counts["n_inserted"], counts["n_changed"]
         report = MergeReport(inserted, changed, n_keys - inserted - changed, min(days), max(days))

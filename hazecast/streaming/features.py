@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.jobs.loading import FeatureLoader
+from hazecast.operators.merging import fold_updates
 from hazecast.sources.feature_store import FeatureStore
 from hazecast.streaming.landing import for_each_batch
 
@@ -19,4 +20,4 @@ def ingest_payloads(deliveries: DataFrame, loader: FeatureLoader, checkpoint: st
 
 def apply_revisions(updates: DataFrame, store: FeatureStore, checkpoint: str) -> DataStreamWriter:
     """Merge arriving updates, where each column keeps its latest write."""
-    return for_each_batch(updates, lambda batch, _: store.revise(batch, "revisions"), checkpoint)
+    return for_each_batch(updates, lambda batch, _: store.revise(fold_updates(batch), "revisions"), checkpoint)

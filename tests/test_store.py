@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.operators.history import scan_range
+from hazecast.operators.merging import fold_updates
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore, MergeReport
 from tests.support import assert_same_rows, deliveries, hour, locations, records, store_rows, table, values
@@ -19,12 +20,12 @@ FIRST_DAY = date(2024, 3, 1)
 
 
 def updates(spark, *rows: dict):
-    """Updates of city A's first hour, each setting the value columns that it names."""
+    """Folded updates of city A's first hour, each setting the value columns that it names."""
     complete = [
         dict(update_id=at, city="A", ts=hour(0), fetched_at=hour(at), supplied=list(row)) | row
         for at, row in enumerate(rows)
     ]
-    return table(spark, schemas.FEATURE_UPDATES, complete)
+    return fold_updates(table(spark, schemas.FEATURE_UPDATES, complete))
 
 
 def day_file(day: int, us_aqi: list, **delivery) -> dict:
