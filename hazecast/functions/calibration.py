@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.aqi import clip_aqi
 
 CURRENT_WEIGHT = 0.7
+PREDICTED_WEIGHT = 0.3
 
 
 def sqrt_calibrated(aqi: Column, level: Column) -> Column:
@@ -26,7 +27,7 @@ def damped_calibrated(aqi: Column, level: Column) -> Column:
     )
 
 
-def blended_forecast(current: Column, predicted: Column, level: Column, weight: float = CURRENT_WEIGHT) -> Column:
+def blended_forecast(current: Column, predicted: Column, level: Column) -> Column:
     """Anchor a prediction to the current AQI, both calibrated. Without a current AQI it stays as predicted."""
-    blend = weight * sqrt_calibrated(current, level) + (1 - weight) * sqrt_calibrated(predicted, level)
+    blend = CURRENT_WEIGHT * sqrt_calibrated(current, level) + PREDICTED_WEIGHT * sqrt_calibrated(predicted, level)
     return F.coalesce(blend, predicted)

@@ -16,6 +16,7 @@ from hazecast.operators import payloads
 from hazecast.operators.labels import targets_by_day
 from hazecast.operators.merging import fold_payload_rows
 from hazecast.schemas import TARGETS
+from hazecast.sources import reports
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore, MergeReport
 from hazecast.sources.logs import Quarantine
@@ -52,6 +53,7 @@ class FeatureLoader:
     store: FeatureStore
     quarantine: Quarantine
     locations: DataFrame
+    reports_folder: str
 
     def load_day(self, deliveries: DataFrame, day: date, *, save: bool = True) -> Load | Preview:
         """Load each city's newest file for one day. If that is bad, an older delivery does not stand in."""
@@ -64,11 +66,19 @@ class FeatureLoader:
         return self._load("refresh", chosen, _features, save)
 
     def backfill(self, deliveries: DataFrame, first_day: date, last_day: date, *, save: bool = True) -> Load | Preview:
-        """Load a range of days, labelled with the raw mean AQI of the following days within that range."""
-        if n_missing := files.missing_days(deliveries, self.locations, first_day, last_day).count():
-            log.info("The backfill skips %d days of listed cities that have no file.", n_missing)
+        """Load a range of days, labelled with the raw mean AQI of the following days within that range.
+
+        The days that had no file or a bad one are published as the report `skipped_days`.
+        """
         chosen = files.newest_of_each_file(files.for_days(deliveries, first_day, last_day), self.locations)
-        return self._load(f"backfill {first_day} to {last_day}", chosen, _labelled_features, save)
+        missing = files.missing_days(deliveries, self.locations, first_day, last_day)
+
+        def report_skipped_days(rejected: DataFrame) -> None:
+            absent = missing.selectExpr("city", "missing_date AS day", "'there is no file' AS reason")
+            skipped = absent.union(rejected.select("city", files.file_day(), "reason"))
+            reports.publish(skipped, f"{self.reports_folder}/skipped_days", "csv")
+
+        return self._load(f"backfill {first_day} to {last_day}", chosen, _labelled_features, save, report_skipped_days)
 
     def replay(self, archive_folder: str, *, save: bool = True) -> Load | Preview:
         """Restore the store from every day file of an archive, in the order in which they were fetched."""
@@ -83,33 +93,34 @@ class FeatureLoader:
     def load_arrivals(self, deliveries: DataFrame) -> Load:
         """Load files that arrive in any order. An older payload never overwrites a newer one."""
         chosen = files.every_delivery(files.named(deliveries), self.locations)
-        return self._save("arrivals", payloads.screen(chosen), _features, self.store.revise)
+        return self._load("arrivals", chosen, _features, save=True, keep_newer=True)
 
     def _load(
-        self, name: str, deliveries: DataFrame, decode: Callable[[DataFrame], DataFrame], save: bool
-    ) -> Load | Preview:
-        screened = payloads.screen(deliveries)
-        if save:
-            return self._save(name, screened, decode, self.store.upsert)
-        return Preview(decode(screened), screened.where(payloads.is_rejected()))
-
-    def _save(
         self,
         name: str,
-        screened: DataFrame,
+        deliveries: DataFrame,
         decode: Callable[[DataFrame], DataFrame],
-        merge: Callable[[DataFrame, str], MergeReport],
-    ) -> Load:
+        save: bool,
+        on_rejected: Callable[[DataFrame], None] | None = None,
+        keep_newer: bool = False,
+    ) -> Load | Preview:
         """Parse each body once, then feed the store and the quarantine from the result."""
+        screened = payloads.screen(deliveries)
+        if not save:
+            return Preview(decode(screened), screened.where(payloads.is_rejected()))
+
         found = Observation()
         counts = (F.count("*").alias("n_payloads"), F.count_if(payloads.is_rejected()).alias("n_rejected"))
         with materialized(screened.observe(found, *counts), "payloads") as parsed:
-            steps = [
-                lambda: merge(fold_payload_rows(decode(parsed)), name),
-                lambda: self.quarantine.append_missing(parsed.where(payloads.is_rejected())),
-            ]
-            report, _ = run_together(self.store.spark, steps)
-        load = Load(name, merge=report, **found.get)
+            # Shuffling whole payloads is cheaper than shuffling the rows they unfold into.
+            changes = fold_payload_rows(decode(parsed.repartition("payload_id")))
+            rejected = parsed.where(payloads.is_rejected())
+            steps = [partial(self.store.revise if keep_newer else self.store.upsert, changes, name)]
+            if found.get["n_rejected"]:
+                steps.append(partial(self.quarantine.append_missing, rejected))
+            if on_rejected:
+                steps.append(partial(on_rejected, rejected))
+            load = Load(name, merge=run_together(self.store.spark, steps)[0], **found.get)
         log.info("%s: %d payloads found, %d of them quarantined.", name, load.n_payloads, load.n_rejected)
         return load
 

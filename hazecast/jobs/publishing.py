@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.jobs.service import Service
-from hazecast.models.serving import with_any_prediction, with_pooled_fallback
+from hazecast.models.serving import saved_model_scorer, with_pooled_fallback
 from hazecast.operators import dashboard, forecast
 from hazecast.settings import HORIZONS
 from hazecast.sources import reports
@@ -39,9 +39,8 @@ def publish_documents(
     """Write one JSON forecast per listed city, log the alerts that were published, and return the documents."""
     reports.publish(forecast.documents(three_day, locations), folder, "json")
     documents = reports.read(three_day.sparkSession, folder, "json", DOCUMENT_SCHEMA)
-    log_hazardous_alerts(
-        documents.selectExpr("city", "inline(alerts) AS (horizon, aqi, alert_level)"), alert_log, as_of
-    )
+    published = documents.selectExpr("city", "inline(alerts) AS (horizon, aqi, alert_level)")
+    log_hazardous_alerts(published, alert_log, as_of)
     return documents
 
 
@@ -58,11 +57,10 @@ def publish_all(service: Service, locations: DataFrame, as_of: datetime) -> None
     """Publish everything that a front end shows, from the service's own store and models."""
     store, registry = service.store.versions(), service.registry.read()
     models = with_pooled_fallback(registry, locations)
-    three_day = forecast.three_day_forecast(store, models, locations, with_any_prediction)
+    score = saved_model_scorer(models)
+    three_day = forecast.three_day_forecast(store, models, locations, score)
     publish_documents(three_day, locations, service.path("forecasts"), service.alert_log, as_of)
-    with materialized(
-        forecast.hourly_forecast(store, models, locations, as_of, with_any_prediction), "hours"
-    ) as hourly:
+    with materialized(forecast.hourly_forecast(store, models, locations, as_of, score), "hours") as hourly:
         recent = dashboard.recent_rows(store)
         publish_report(hourly, service.path("report"))
         reports.publish(dashboard.snapshot(recent, hourly, models, locations), service.path("dashboard"), "parquet")

@@ -60,4 +60,4 @@ class Service:
         return self
 
     def loader(self, locations: DataFrame) -> FeatureLoader:
-        return FeatureLoader(self.store, self.quarantine, locations)
+        return FeatureLoader(self.store, self.quarantine, locations, self.home)

@@ -36,6 +36,10 @@ class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultPara
     weights = Param(Params._dummy(), "weights", "one weight per input column", TypeConverters.toListFloat)
     intercept = Param(Params._dummy(), "intercept", "the constant term", TypeConverters.toFloat)
 
+    def __init__(self, **parameters):
+        super().__init__()
+        self._set(**parameters)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         terms = (f"{name} * {weight!r}D" for name, weight in zip(self.getInputCols(), self.getOrDefault("weights")))
         return dataset.withColumn("prediction", F.expr(" + ".join([f"{self.getOrDefault('intercept')!r}D", *terms])))
@@ -43,8 +47,7 @@ class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultPara
 
 def linear_model(fitted: Row, features: Sequence[str] = FEATURES) -> PipelineModel:
     """A row of `fit_ridge` as a model that is applied, saved and loaded like the others."""
-    parameters = {"inputCols": list(features), "weights": fitted.weights, "intercept": fitted.intercept}
-    return PipelineModel([LinearScorer()._set(**parameters)])
+    return PipelineModel([LinearScorer(inputCols=features, weights=fitted.weights, intercept=fitted.intercept)])
 
 
 def fit_linear(train: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:

@@ -66,9 +66,8 @@ def _fit_crowded(train: DataFrame, trees: int, depth: int, seed: int) -> DataFra
 
     def fit(group: Row) -> tuple:
         rows = train.where((F.col("city") == group.city) & (F.col("horizon") == group.horizon))
-        model = attempt(
-            f"The forest for {group}", partial(fit_random_forest, rows, STAND_IN_FEATURES, trees, depth, seed)
-        )
+        step = partial(fit_random_forest, rows, STAND_IN_FEATURES, trees, depth, seed)
+        model = attempt(f"The forest for {group.city}, horizon {group.horizon},", step)
         return *group, model and pack_spark_forest(spark, model.stages[-1])
 
     for groups in batched(train.select(*MODEL_KEY).distinct().toLocalIterator(), _CROWDED_FITS_AT_ONCE):

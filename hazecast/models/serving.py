@@ -1,17 +1,18 @@
 """Serving from a registry that the training jobs have written, whatever kind of model won."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.models.candidates import apply_model, load_model
 from hazecast.models.city_forests import FORESTS_SCHEMA, with_forest_prediction
+from hazecast.operators.forecast import Scorer
 from hazecast.operators.registry import PACKED_FOREST, SPARK_ML, serving_models
 from hazecast.operators.scoring import with_linear_prediction
 from hazecast.operators.versions import union_all
 from hazecast.settings import HORIZONS
 from hazecast.sources import filesystem
-from hazecast.sources.workspace import materialize
+from hazecast.sources.tables import empty_table
 
 # The `city` under which a model fitted over all cities is registered.
 ALL_CITIES = "*"
@@ -36,22 +37,31 @@ def with_pooled_fallback(registry: DataFrame, locations: DataFrame) -> DataFrame
     return own.unionByName(lacking.join(F.broadcast(_pooled_entries(registry).drop("city")), "horizon"))
 
 
-def with_any_prediction(routed: DataFrame) -> DataFrame:
+def saved_model_scorer(registry: DataFrame) -> Scorer:
     """A scorer for the forecasts that also applies saved models. One whose files are gone predicts null.
 
-    A training run saves its forests under one path, so the paths listed here are few, however many cities there are.
+    A training run saves all its forests under one path, so the paths listed here are few, however
+    many cities there are.
     """
-    spark = routed.sparkSession
-    routed = materialize(routed, "routed-rows")
+    spark = registry.sparkSession
     is_saved = F.coalesce(F.col("model_format").isin(PACKED_FOREST, SPARK_ML), F.lit(False))
-    parts = [with_linear_prediction(routed.where(~is_saved))]
-    for model_format, path in routed.where(is_saved).select("model_format", "model_path").distinct().collect():
-        rows = routed.where((F.col("model_format") == model_format) & (F.col("model_path") == path))
-        if not filesystem.exists(spark, path):
-            parts.append(apply_model(None, rows))
-        elif model_format == SPARK_ML:
-            parts.append(apply_model(load_model(path), rows))
-        else:
-            forests = spark.read.schema(FORESTS_SCHEMA).parquet(path).withColumnRenamed("horizon", "model_horizon")
-            parts.append(with_forest_prediction(rows, forests, ["city", "model_horizon"]))
-    return union_all(parts)
+    saved = serving_models(registry).where(is_saved).select("model_format", "model_path").distinct().collect()
+    pooled = {path: load_model(path) for model_format, path in saved if model_format == SPARK_ML}
+    forest_tables = [_forests_at(spark, path) for model_format, path in saved if model_format == PACKED_FOREST]
+
+    def score(routed: DataFrame) -> DataFrame:
+        parts = [with_linear_prediction(routed.where(~is_saved))]
+        for path, model in pooled.items():
+            parts.append(apply_model(model, routed.where(is_saved & (F.col("model_path") == path))))
+        if forest_tables:
+            rows, forests = routed.where(F.col("model_format") == PACKED_FOREST), union_all(forest_tables)
+            parts.append(with_forest_prediction(rows, forests, ["city", "model_horizon", "model_path"]))
+        return union_all(parts)
+
+    return score
+
+
+def _forests_at(spark: SparkSession, path: str) -> DataFrame:
+    exists = filesystem.exists(spark, path)
+    forests = spark.read.schema(FORESTS_SCHEMA).parquet(path) if exists else empty_table(spark, FORESTS_SCHEMA)
+    return forests.withColumnRenamed("horizon", "model_horizon").withColumn("model_path", F.lit(path))

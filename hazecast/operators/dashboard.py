@@ -64,12 +64,9 @@ def forecast_digest(hourly: DataFrame) -> DataFrame:
 def daily_peaks(hourly: DataFrame) -> DataFrame:
     """The highest predicted AQI, with its category, on each of the next three local days."""
     days = forecast_digest(hourly).select("city", "today", "scale_1_5", F.inline("days"))
-    described = {
-        "local_date": F.date_add("today", "days_ahead"), **health_labels(F.col("peak_aqi"), F.col("scale_1_5"))
-    }
-    return days.withColumns(described).select(
-        "city", "days_ahead", "local_date", "n_hours", "peak_aqi", "category", "color"
-    )
+    labelled = days.withColumns(health_labels(F.col("peak_aqi"), F.col("scale_1_5")))
+    local_date = F.date_add("today", "days_ahead").alias("local_date")
+    return labelled.select("city", "days_ahead", local_date, "n_hours", "peak_aqi", "category", "color")
 
 
 def _with_current(observed: DataFrame, hourly: DataFrame, locations: DataFrame, how: str) -> DataFrame:

@@ -44,8 +44,8 @@ def scan_range(
         store = store.where(F.col("ts") <= end)
     if cities is not None:
         store = store.where(F.col("city").isin(list(cities)))
-    numbered = city_histories(store).map(lambda part: part.first(limit, "row_no") if limit else part.numbered("row_no"))
-    return numbered.rows.select(*STORE_KEY, "row_no", *VALUE_COLUMNS)
+    rows = city_histories(store).map(lambda part: part.numbered("row_no")).rows
+    return (rows.where(F.col("row_no") <= limit) if limit else rows).select(*STORE_KEY, "row_no", *VALUE_COLUMNS)
 
 
 def recent(history: Series, rows: int = settings.SERVING_ROWS) -> Series:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import utc_date
 from hazecast.operators.history import current_rows
 from hazecast.operators.series import Series, SeriesSet
+from hazecast.operators.versions import narrowed_to
 from hazecast.schemas import STORE_KEY, VALUE_COLUMNS
 
 UPDATE_ORDER = ("fetched_at", "update_id")
@@ -167,7 +168,8 @@ def _replay(keys: Series, stored: DataFrame) -> DataFrame:
 def summarize_loads(store: DataFrame, updates: DataFrame) -> DataFrame:
     """What each load did to each city, as if the updates had been applied one at a time."""
     keys = SeriesSet.of(_with_mask(updates).drop("supplied"), STORE_KEY, UPDATE_ORDER)
-    stored = current_rows(store).select(*STORE_KEY, "written_at", *VALUE_COLUMNS)
+    touched = narrowed_to(store, updates.select(*STORE_KEY), updates.count())
+    stored = current_rows(touched).select(*STORE_KEY, "written_at", *VALUE_COLUMNS)
     return (
         keys.apply(_replay, stored)
         .groupBy("load_id", "city")

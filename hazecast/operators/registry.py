@@ -16,6 +16,8 @@ from hazecast.settings import HORIZONS, MAX_MODEL_AGE_HOURS
 # Values of `model_format` for models whose parameters lie under `model_path`. Other entries hold their weights.
 PACKED_FOREST = "packed_forest"
 SPARK_ML = "spark_ml"
+# The `model_path` of an entry that holds its own weights, or that has no saved model at all.
+NO_FILES = ""
 
 
 def version_at(as_of: datetime) -> str:
@@ -48,7 +50,8 @@ def serving_models(registry: DataFrame) -> DataFrame:
 def model_states(registry: DataFrame) -> DataFrame:
     """For every entry, whether it is in production, usable, and its city's newest."""
     flags = {
-        "production": in_production(registry), "newest": newest_per(registry, ["city"], ["created_at", "model_id"])
+        "production": in_production(registry),
+        "newest": newest_per(registry, ["city"], ["created_at", "model_id"]),
     }
     states = registry.select("model_id", "city", "horizon", is_usable().alias("usable"))
     for name, entries in flags.items():
@@ -63,7 +66,9 @@ def staleness(
     trained = registry.groupBy("city").agg(F.count("*").alias("n_models"), F.max("created_at").alias("last_trained_at"))
     age = (F.unix_micros(F.lit(as_of)) - F.unix_micros("last_trained_at")) / MICROS_PER_HOUR
     verdict = {
-        "n_models": F.zeroifnull("n_models"), "age_hours": age, "training_due": age.isNull() | (age > max_age_hours)
+        "n_models": F.zeroifnull("n_models"),
+        "age_hours": age,
+        "training_due": age.isNull() | (age > max_age_hours),
     }
     return locations.select("city").join(trained, "city", "left").withColumns(verdict)
 

@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.blocks import BLOCK, PLACE, block_by_block, exact_quantiles, in_sorted_blocks
-from hazecast.operators.crowding import Census, max_group_rows, shuffle_partitions
+from hazecast.operators.crowding import Census, max_group_rows
 from hazecast.operators.versions import union_all
 from hazecast.sources.workspace import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
+# A crowded group's first or last rows pass through this many tasks before they meet in one.
+_LIMIT_FAN_IN = 100
+
 
 @dataclass(frozen=True)
 class Series:
@@ -55,11 +58,11 @@ class Series:
         return self.with_columns({name: F.row_number().over(self._in_order()).cast("bigint")})
 
     def first(self, count: int, name: str) -> Series:
-        """Keep the first rows of each group, numbered from 1."""
+        """Keep the first rows of each group, no more than a thousand, numbered from 1."""
         return self._limited([F.asc(column) for column in self.order], count, name)
 
     def last(self, count: int, name: str) -> Series:
-        """Keep the last rows of each group, numbered from 1 backwards."""
+        """Keep the last rows of each group, no more than a thousand, numbered from 1 backwards."""
         return self._limited([F.desc(column) for column in self.order], count, name)
 
     def with_neighbours(self, step: WindowStep, *, before: int = 0, after: int = 0) -> Self:
@@ -133,7 +136,7 @@ class SplitSeries(Series):
     def with_previous(self, columns: Mapping[str, str]) -> Self:
         """Look back within the row's block, and failing that take the last value of an earlier block."""
         blocks = self._blocks()
-        closing = (F.expr(f"max_by({c}, if({c} IS NULL, NULL, {PLACE})) AS {c}") for c in set(columns.values()))
+        closing = (F.expr(f"max_by({c}, if({c} IS NULL, NULL, {PLACE})) AS {c}") for c in columns.values())
         ends = blocks.groupBy(*self.keys, BLOCK).agg(*closing)
         carried = _last_before({f"_carried_{name}": source for name, source in columns.items()}, self._across_blocks())
         nearby = _last_before(columns, self._in_order(BLOCK))
@@ -183,8 +186,8 @@ class SplitSeries(Series):
         return super().join(lookup if self.named is None else F.broadcast(lookup.where(self.named)), how)
 
     def _limited(self, order: list[Column], count: int, name: str) -> Series:
-        """Take the best rows of many random shares of each group, then the best of those."""
-        share = F.pmod(F.hash(*self.keys, *self.order), F.lit(shuffle_partitions(self.rows.sparkSession)))
+        """Every task keeps only its own best rows before the shuffle, and those are narrowed down in two steps."""
+        share = F.spark_partition_id() % _LIMIT_FAN_IN
         heats = Series(self.rows.withColumn("_share", share), (*self.keys, "_share"), self.order)
         finalists = heats._limited(order, count, name).rows.drop("_share", name)
         return Series(finalists, self.keys, self.order)._limited(order, count, name)

@@ -22,9 +22,9 @@ MIN_LABELLED_ROWS = 10
 TEST_SHARE = 5
 
 
-def _filled(series: Series, among: str = "true") -> Series:
-    """Fill each feature with its median over the group's rows that meet `among`, or else with 0."""
-    medians = {f"_median_{name}": F.expr(f"if({among}, {name}, NULL)") for name in FEATURES}
+def _filled(series: Series, among: str | None = None) -> Series:
+    """Fill each feature with its median over the group, or over its rows that meet `among`, or else with 0."""
+    medians = {f"_median_{name}": F.expr(f"if({among}, {name}, NULL)" if among else name) for name in FEATURES}
     filled = {name: F.expr(f"coalesce({name}, _median_{name}, 0D)") for name in FEATURES}
     return series.holding(series.with_medians(medians).rows.withColumns(filled).drop(*medians))
 
@@ -81,7 +81,8 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *MODEL_KEY, "ts")
 
 
-def _test_size() -> Column:
+def held_out_size() -> Column:
+    """A fifth of a row's group, rounded up."""
     return F.ceil(F.col("n_labelled") / TEST_SHARE)
 
 
@@ -97,9 +98,8 @@ def _shuffled(matrix: Series, seed: int) -> Series:
 def with_exact_split(matrix: Series, seed: int = SEED) -> Series:
     """Number each group at random in `draw_no`, and add `split` with exactly a fifth, rounded up, as `test`."""
     drawn = _shuffled(matrix, seed).numbered("draw_no").rows.drop("_draw")
-    return matrix.holding(
-        drawn.withColumn("split", F.when(F.col("draw_no") <= _test_size(), "test").otherwise("train"))
-    )
+    split = F.when(F.col("draw_no") <= held_out_size(), "test").otherwise("train")
+    return matrix.holding(drawn.withColumn("split", split))
 
 
 def split_by_time(history: Series) -> DataFrame:
@@ -108,7 +108,7 @@ def split_by_time(history: Series) -> DataFrame:
     The rows just before the test rows are set aside as `gap`, because their labels reach into them.
     """
     labelled = _by_horizon(_trainable(history), HORIZONS).where("label_source = 'target'").numbered("_row_no")
-    before_test = F.col("n_labelled") - _test_size() - F.col("_row_no")
+    before_test = F.col("n_labelled") - held_out_size() - F.col("_row_no")
     split = F.when(before_test < 0, "test").when(before_test < MIN_ROWS_TO_SHIFT_TARGETS - 1, "gap").otherwise("train")
     filled = _filled(labelled.with_columns({"split": split}), among="split = 'train'")
     return filled.rows.select(*MODEL_KEY, "ts", "split", "label", *FEATURES)

@@ -1,4 +1,4 @@
-"""Choosing one row per key."""
+"""Choosing rows by key."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# As 8-byte hashes, this many keys make a broadcast of a few megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order, whole.
@@ -22,5 +25,17 @@ def newest_per(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     return first_per(rows, keys, [F.desc_nulls_last(name) for name in version])
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """Spare a later shuffle most of the rows that match none of the at most `n_keys` rows of `keys`.
+
+    This is only a shortcut. With too many keys to broadcast, all rows stay.
+    """
+    if n_keys > MAX_BROADCAST_KEYS:
+        return rows
+    fingerprint = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(fingerprint.alias("_wanted")))
+    return rows.join(wanted, fingerprint == F.col("_wanted"), "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.jobs import city_training
+from hazecast.jobs import run_results
 from hazecast.jobs.service import Service
 from hazecast.operators import evaluation, forecast, registry, scoring
 from hazecast.operators.history import city_histories
@@ -21,7 +21,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate with the lowest held-out error per run, city and horizon, from the exported comparisons."""
     folder = Service.temporary(spark).path("comparisons")
-    return city_training.publish_comparisons(Tables(spark, data_dir).holdout_scores, folder).selectExpr(
+    return run_results.publish_comparisons(Tables(spark, data_dir).holdout_scores, folder).selectExpr(
         *evaluation.RUN_KEY,
         "best.model AS candidate",
         "array_size(all_models_comparison) AS n_candidates",
@@ -31,9 +31,9 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_model(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The production entry of each city and horizon once every run's winner has been registered and promoted."""
-    tables, models = Tables(spark, data_dir), Service.temporary(spark).registry
-    models.append(tables.model_registry)
-    city_training.register_run_winners(tables.holdout_scores, models, as_of)
+    tables = Tables(spark, data_dir)
+    models = Service.temporary(spark).adopt(registry=tables.model_registry).registry
+    run_results.register_run_winners(tables.holdout_scores, models, as_of)
     return registry.promotions(models.read())
 
 

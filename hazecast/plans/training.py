@@ -12,7 +12,6 @@ from hazecast.jobs import city_training, pooled_training, refreshing
 from hazecast.jobs.pooled_training import Fitted
 from hazecast.jobs.service import Service
 from hazecast.models import autoregression, candidates, pooled, recurrent, serving
-from hazecast.operators.evaluation import METRIC_NAMES
 from hazecast.operators.forecast import three_day_forecast
 from hazecast.operators.history import latest_rows
 from hazecast.operators.registry import staleness
@@ -26,7 +25,6 @@ from hazecast.sources.workspace import materialize
 WEEKLY_CUTS = tuple(datetime(2024, 2, 22, tzinfo=UTC) + timedelta(weeks=week) for week in range(5))
 
 _NEGLIGIBLE_WEIGHT = 1e-8
-_VERDICT = ("n_rows", "n_test", *METRIC_NAMES, "baseline_rmse", "selected")
 
 
 def _fit_and_predict(tables: Tables, fit: Callable[[DataFrame], dict[int, PipelineModel]]) -> DataFrame:
@@ -73,16 +71,14 @@ def train_all_horizons(spark: SparkSession, data_dir: str, as_of: datetime = SNA
     """Daily training over all cities: three candidates per horizon, of which the best is saved and promoted."""
     service = Service.temporary(spark)
     store = Tables(spark, data_dir).feature_store
-    report = pooled_training.train_pooled_models(store, service.registry, service.path("pooled"), as_of)
-    return report.select("horizon", "candidate", *_VERDICT)
+    return pooled_training.train_pooled_models(store, service.registry, service.path("pooled"), as_of)
 
 
 def train_best_per_city(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Daily training city by city: two candidates per horizon, of which the better is saved and promoted."""
     tables = Tables(spark, data_dir)
     service = Service.temporary(spark).adopt(registry=tables.model_registry)
-    report = city_training.train_city_models(tables.feature_store, service.registry, service.path("city_models"), as_of)
-    return report.select(*MODEL_KEY, "candidate", "label_source", *_VERDICT)
+    return city_training.train_city_models(tables.feature_store, service.registry, service.path("city_models"), as_of)
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -147,9 +143,8 @@ def retrain_and_forecast(spark: SparkSession, data_dir: str, as_of: datetime = S
     service = Service.temporary(spark).adopt(registry=tables.model_registry)
     stale = staleness(tables.model_registry, tables.locations, as_of).where("training_due")
     refreshing.retrain(service, tables.feature_store, stale, as_of)
-    days = three_day_forecast(
-        tables.feature_store, service.registry.read(), tables.locations, serving.with_any_prediction
-    )
+    models = service.registry.read()
+    days = three_day_forecast(tables.feature_store, models, tables.locations, serving.saved_model_scorer(models))
     return days.selectExpr(
         *MODEL_KEY,
         "ts",

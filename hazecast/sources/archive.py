@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Iterator
+from datetime import date
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -37,11 +38,12 @@ class DayArchive:
         writer = documents.hint("rebalance", "fetch_date").write.format("json").partitionBy("fetch_date")
         self._editions.publish(writer.options(**TIME_OPTIONS))
 
-    def deliveries(self) -> DataFrame:
-        """The standing document of each city and day, with its `fetch_date` and the `calls` it was made from."""
+    def deliveries(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """Each city's standing document for the days of a range, with its `fetch_date` and the `calls` behind it."""
         paths = [path for path in self._editions.complete() if self._has_days(path)]
         reader = self.spark.read.schema(_LINES).option("basePath", self._editions.folder)
         lines = reader.text(paths) if paths else empty_table(self.spark, _LINES)
+        lines = lines.where(F.col("fetch_date").between(first_day.isoformat(), last_day.isoformat()))
         documents = lines.select("*", F.inline(F.array(F.from_json("value", _ENVELOPE, TIME_OPTIONS))))
         return newest_per(documents, ["city", "fetch_date"], ["fetched_at", "edition"]).select(
             F.xxhash64("value").alias("payload_id"),

@@ -67,7 +67,8 @@ class FeatureStore(VersionedTable):
             n_keys, days = touched.get["n_keys"], touched.get["days"]
             if not n_keys:
                 return MergeReport()
-            versions = new_versions(self.current(days), written, load_name)
+            stored = self.current_around(written.select(*self.key), n_keys, days)
+            versions = new_versions(stored, written, load_name)
             counts = self.append(versions, *merging.count_outcomes("inserted", "changed"))
         inserted, changed = counts["n_inserted"], counts["n_changed"]
         report = MergeReport(inserted, changed, n_keys - inserted - changed, min(days), max(days))

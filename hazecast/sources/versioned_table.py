@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.operators.versions import newest_per
+from hazecast.operators.versions import narrowed_to, newest_per
+from hazecast.sources import filesystem
 from hazecast.sources.editions import Editions, conform
 from hazecast.sources.tables import empty_table
 
@@ -41,20 +42,28 @@ class VersionedTable:
         return self._editions.latest() is not None
 
     def versions(self, days: Collection[date] | None = None) -> DataFrame:
-        """Every version written, superseded ones included. Given `days`, only their files are read."""
-        path = self._editions.latest()
-        rows = self.spark.read.schema(self.schema).parquet(path) if path else empty_table(self.spark, self.schema)
-        return rows if days is None else rows.where(F.col(DAY).isin(list(days)))
-
-    def current(self, days: Collection[date] | None = None) -> DataFrame:
-        return newest_per(self.versions(days), self.key, self.version)
+        """Every version written, superseded ones included. Given `days`, only their folders are even listed."""
+        edition = self._editions.latest()
+        paths = [edition] if edition else []
+        if edition and days is not None:
+            wanted = {f"{DAY}={day}" for day in days}
+            paths = [f"{edition}/{name}" for name in filesystem.names_in(self.spark, edition) if name in wanted]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", edition).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return newest_per(self.versions(), self.key, self.version)
+
+    def current_around(self, keys: DataFrame, n_keys: int, days: Collection[date]) -> DataFrame:
+        """The current rows of some days: all those that match `keys` in its columns, and perhaps others."""
+        return newest_per(narrowed_to(self.versions(days), keys, n_keys), self.key, self.version)
 
     def append(self, rows: DataFrame, *aggregates: Column) -> dict:
         """Add versions. Returns the given aggregates of the rows by name, taken while they are written."""
         written = Observation()
-        writer = self._writer(
-            self._balanced(rows).observe(written, F.count("*").alias("n_rows"), *aggregates), self.schema
-        )
+        measured = self._balanced(rows).observe(written, F.count("*").alias("n_rows"), *aggregates)
+        writer = self._writer(measured, self.schema)
         if path := self._editions.latest():
             writer.mode("append").save(path)
         else:

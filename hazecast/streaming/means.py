@@ -36,9 +36,10 @@ class _LiveFigures(ABC):
         return for_each_batch(readings, self._absorb, self._checkpoint)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.readings.append(batch, F.collect_set(DAY).alias("days"))["days"]
-        needed = {day + timedelta(offset) for day in days for offset in range(-self.reach, self.reach + 1)}
-        figures = self._recompute(self.readings.current(needed), batch.select("city", DAY).distinct())
+        added = self.readings.append(batch, F.collect_set(DAY).alias("days"))
+        days = {day + timedelta(offset) for day in added["days"] for offset in range(-self.reach, self.reach + 1)}
+        touched = batch.select("city", DAY).distinct()
+        figures = self._recompute(self.readings.current_around(touched.select("city"), added["n_rows"], days), touched)
         self.figures.append(with_batch_id(figures, batch_id))
 
     @abstractmethod
@@ -80,16 +81,18 @@ class RollingMeans(_LiveFigures):
         return self.figures.current().where(F.col("n_values") >= HOURS_PER_DAY).drop("batch_id")
 
     def _recompute(self, readings: DataFrame, touched: DataFrame) -> DataFrame:
-        """Reduce readings to hours, then slide over the at most 48 hours that make up one day's periods."""
+        """Reduce readings to hours, then slide over the at most 48 hours that make up one day's periods.
+
+        A period is represented by a row without values at its last hour, where the sliding sums are read.
+        """
         this_day_and_next = F.expr(f"explode(array({DAY}, {DAY} + 1)) AS period_day")
         hours = readings.groupBy("city", DAY, epoch_hour(F.col("ts")).alias("hour")).agg(
             F.count("us_aqi").alias("n"), F.sum("us_aqi").alias("total")
         )
         affected = touched.select("city", this_day_and_next).distinct()
         first_hour = f"bigint(unix_date(period_day)) * {HOURS_PER_DAY}"
-        last_hours = affected.selectExpr(
-            "*", f"explode(sequence({first_hour}, {first_hour} + {HOURS_PER_DAY - 1})) AS hour"
-        )
+        hours_of_day = F.expr(f"sequence({first_hour}, {first_hour} + {HOURS_PER_DAY - 1})")
+        last_hours = affected.withColumn("hour", F.explode(hours_of_day))
 
         period = Window.partitionBy("city", "period_day").orderBy("hour").rangeBetween(1 - HOURS_PER_DAY, 0)
         summed = (

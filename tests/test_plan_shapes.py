@@ -63,8 +63,13 @@ def test_scans_read_only_what_is_needed(spark, toy_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan_of(forecasts.forecast_hourly(spark, toy_dir)))
 
 
-def test_versions_are_reduced_before_the_shuffle_and_days_are_pruned(spark, service, plan_of):
-    service.adopt(store_rows(spark, [dict(ts=hour(0)), dict(ts=hour(30))]))
-    plan = plan_of(service.store.current([date(2024, 3, 2)]))
+def test_a_merge_reads_only_its_days_and_broadcasts_only_few_keys(spark, service, plan_of):
+    rows = store_rows(spark, [dict(ts=hour(0)), dict(ts=hour(30)), dict(ts=hour(31))])
+    keys = rows.where("row_id = 1").select("city", "ts")
+    few, many = (service.adopt(rows).store.current_around(keys, n_keys, [date(2024, 3, 2)]) for n_keys in (1, 10**9))
+    assert (few.count(), many.count()) == (1, 2)
+    assert "Broadcast" in plan_of(few)
+    plan = plan_of(many)
+    assert "Broadcast" not in plan
     assert "row_number(), 1, Partial" in plan
-    assert re.search(r"PartitionFilters: .*utc_date#\d+ = 2024-03-02", plan)
+    assert all("/utc_date=2024-03-02/" in path for path in many.inputFiles())

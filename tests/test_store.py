@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hazecast import schemas
 from hazecast.operators.history import scan_range
 from hazecast.operators.merging import fold_updates
+from hazecast.sources import reports
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore, MergeReport
 from tests.support import assert_same_rows, deliveries, hour, locations, records, store_rows, table, values
@@ -131,6 +132,13 @@ def test_a_backfill_labels_days_with_later_raw_means_and_quarantines_bad_files_o
         (row["payload_id"], row["verdict"], row["body"]) for row in records(service.quarantine.read())
     ] == [(3, "corrupt", "{")]
 
+    loader.backfill(files, date(2024, 3, 3), date(2024, 3, 6))
+    skipped = reports.read(spark, service.path("skipped_days"), "csv", "city STRING, day DATE, reason STRING")
+    assert [(row["day"].day, row["reason"]) for row in records(skipped, "day")] == [
+        (3, "the body is not one complete JSON object"),
+        (6, "there is no file"),
+    ]
+
 
 def test_deliveries_survive_a_file_archive(spark, service):
     files = deliveries(

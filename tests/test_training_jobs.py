@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast import schemas
-from hazecast.jobs import city_training, pooled_training, refreshing
+from hazecast.jobs import city_training, pooled_training, refreshing, run_results
 from hazecast.models import candidates, serving
 from hazecast.operators import evaluation, forecast
 from hazecast.operators.registry import in_production
@@ -85,7 +85,9 @@ def test_pooled_winners_are_saved_and_served_although_a_candidate_fails(spark, t
 
     def served() -> list[dict]:
         models = serving.with_pooled_fallback(service.registry.read(), tables.locations)
-        days = forecast.three_day_forecast(tables.feature_store, models, tables.locations, serving.with_any_prediction)
+        days = forecast.three_day_forecast(
+            tables.feature_store, models, tables.locations, serving.saved_model_scorer(models)
+        )
         return records(days.select("horizon", "raw_aqi"))
 
     assert all(20 < row["raw_aqi"] < 220 for row in served())
@@ -137,7 +139,7 @@ def test_city_models_are_served_and_a_rerun_trains_only_what_is_missing(spark, t
 
     as_of, registry = SNAPSHOT_TIME - timedelta(days=6), service.registry.read()
     hours = forecast.hourly_forecast(
-        tables.feature_store, registry, tables.locations, as_of, serving.with_any_prediction
+        tables.feature_store, registry, tables.locations, as_of, serving.saved_model_scorer(registry)
     )
     labelled = hours.join(training.pooled_matrix(tables.feature_store), ["city", "horizon", "ts"])
     errors = labelled.groupBy("city").agg(F.median(F.abs(F.col("raw_aqi") - F.col("label"))).alias("error"))
@@ -162,7 +164,7 @@ def test_only_stale_cities_are_retrained_before_forecasting(spark, toy_dir):
 def test_a_run_is_registered_once_and_later_runs_come_last(spark, toy_dir, service):
     scores = Tables(spark, toy_dir).holdout_scores
     for runs in ("run_id < 7", "true", "true"):
-        city_training.register_run_winners(scores.where(runs), service.registry, SNAPSHOT_TIME)
+        run_results.register_run_winners(scores.where(runs), service.registry, SNAPSHOT_TIME)
     runs = values(service.registry.read(), "run_id", "model_id")
     assert len(runs) > 7 and runs == sorted(set(runs))
 
