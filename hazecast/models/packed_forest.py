@@ -56,6 +56,27 @@ def grow(x: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int, seed: int)
     return pack(n_trees, features[level_order], values[level_order])
 
 
+def _best_cuts(
+    members: np.ndarray, values: np.ndarray, weight: np.ndarray, residual: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best feature, the place of the last member left of its best cut, and whether that cut helps."""
+    starts = np.cumsum(sizes) - sizes
+    totals = np.add.reduceat(weight[members[0]], starts)
+
+    # Residuals sum to zero within a node, so one running sum serves all nodes.
+    on_left = weight.take(members).cumsum(axis=1) - (np.cumsum(totals) - totals).repeat(sizes)
+    gain = residual.take(members).cumsum(axis=1) ** 2 / np.maximum(on_left * (totals.repeat(sizes) - on_left), 1)
+    # There is no cut between equal values, nor after a node's last member.
+    gain[:, :-1] *= values[:, :-1] < values[:, 1:]
+    gain[:, starts + sizes - 1] = 0
+
+    best_here = gain.max(axis=0)
+    best = np.maximum.reduceat(best_here, starts)
+    reached = np.flatnonzero(best_here == best.repeat(sizes))
+    cuts = reached[np.searchsorted(reached, starts)]
+    return gain[:, cuts].argmax(axis=0), cuts, best > 1e-14
+
+
 def _grow_levels(
     columns: np.ndarray, y: np.ndarray, sorted_rows: np.ndarray, draws: np.ndarray, codes: np.ndarray, max_depth: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -72,25 +93,14 @@ def _grow_levels(
 
     for depth in range(max_depth + 1):
         listed, starts = members[0], np.cumsum(sizes) - sizes
-        totals = np.add.reduceat(weight[listed], starts)
-        means = np.add.reduceat(weight[listed] * label[listed], starts) / totals
+        means = np.add.reduceat(weight[listed] * label[listed], starts) / np.add.reduceat(weight[listed], starts)
         if depth == max_depth:
             yield codes, np.full(len(codes), LEAF), means
             return
 
-        # Residuals sum to zero within a node, so one running sum serves all nodes.
         residual[listed] = weight[listed] * (label[listed] - means.repeat(sizes))
-        on_left = weight.take(members).cumsum(axis=1) - (np.cumsum(totals) - totals).repeat(sizes)
-        gain = residual.take(members).cumsum(axis=1) ** 2 / np.maximum(on_left * (totals.repeat(sizes) - on_left), 1)
         values = value_of.take(members + len(weight) * np.arange(n_features)[:, None])
-        gain[:, :-1] *= values[:, :-1] < values[:, 1:]
-        gain[:, starts + sizes - 1] = 0
-
-        best_here = gain.max(axis=0)
-        best = np.maximum.reduceat(best_here, starts)
-        reached = np.flatnonzero(best_here == best.repeat(sizes))
-        cuts = reached[np.searchsorted(reached, starts)]
-        features, branches = gain[:, cuts].argmax(axis=0), best > 1e-14
+        features, cuts, branches = _best_cuts(members, values, weight, residual, sizes)
         low, high = values[features, cuts], values[features, cuts + branches]
         thresholds = np.where((middle := low / 2 + high / 2) < high, middle, low)
         yield codes, np.where(branches, features, LEAF), np.where(branches, thresholds, means)

@@ -52,11 +52,8 @@ def history_with_settings(history: Series, locations: DataFrame, *settings: str)
     return _with_defaults(history.join(_lookup(locations, settings)).rows, settings)
 
 
-def with_zone(
-    rows: DataFrame, locations: DataFrame, spread_by: Sequence[str], census: Census | None = None
-) -> DataFrame:
-    """Add `zone` to a table in which one city may hold many of the rows."""
-    census = census or Census.of(rows, ["city"])
+def with_zone(rows: DataFrame, locations: DataFrame, census: Census, spread_by: Sequence[str]) -> DataFrame:
+    """Add `zone` to a table in which the cities that the census names hold many of the rows."""
     return _with_defaults(census.join(rows, _lookup(locations, ["zone"]), ["city"], spread_by), ["zone"])
 
 

@@ -38,10 +38,10 @@ class Census:
     complete: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Census:
-        """Count rows per key. This reads only the key columns and combines map-side."""
-        counts = rows.groupBy(_identify(keys).alias("key")).count()
-        too_large = counts.where(F.col("key").isNotNull() & (F.col("count") > max_group_rows(rows.sparkSession)))
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Census:
+        """Count rows per key, each as `weight` rows. This reads only the key columns and combines map-side."""
+        counts = rows.groupBy(_identify(keys).alias("key")).count().where("key IS NOT NULL")
+        too_large = counts.where(F.col("count") * weight > max_group_rows(rows.sparkSession))
         largest = [row.key for row in too_large.orderBy(F.desc("count"), "key").take(MAX_NAMED_KEYS + 1)]
         return cls(tuple(keys), tuple(largest[:MAX_NAMED_KEYS]), len(largest) <= MAX_NAMED_KEYS)
 

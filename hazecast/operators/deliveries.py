@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import parse_date
 from hazecast.operators.cities import with_zone
+from hazecast.operators.crowding import Census
 from hazecast.operators.payloads import DELIVERY_ORDER
 from hazecast.operators.versions import newest_per
+from hazecast.settings import ROWS_PER_PAYLOAD
 
 
 def day_file_name(day: Column) -> Column:
@@ -31,6 +33,8 @@ def named(deliveries: DataFrame, prefix: str = "") -> DataFrame:
 
 def for_days(deliveries: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The day files of an inclusive range. Names sort as their days do, which lets the scan skip the rest."""
+    if first_day > last_day:
+        raise ValueError(f"The range of days starts on {first_day}, after its end on {last_day}.")
     in_range = F.col("file_name").between(day_file_name(F.lit(first_day)), day_file_name(F.lit(last_day)))
     return deliveries.where(in_range & file_day().isNotNull())
 
@@ -39,14 +43,18 @@ def distinct(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["payload_id"])
 
 
+def _with_zone(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
+    return with_zone(deliveries, locations, Census.of(deliveries, ["city"], ROWS_PER_PAYLOAD), ["payload_id"])
+
+
 def every_delivery(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
     """Each delivery once, with its city's zone."""
-    return distinct(with_zone(deliveries, locations, ["payload_id"]))
+    return distinct(_with_zone(deliveries, locations))
 
 
 def newest_of_each_file(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
     """The last delivery of each city's files, even if it is corrupt, with the city's zone."""
-    return newest_per(with_zone(deliveries, locations, ["payload_id"]), ["city", "file_name"], DELIVERY_ORDER)
+    return newest_per(_with_zone(deliveries, locations), ["city", "file_name"], DELIVERY_ORDER)
 
 
 def missing_days(deliveries: DataFrame, locations: DataFrame, first_day: date, last_day: date) -> DataFrame:

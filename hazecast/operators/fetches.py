@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import from_epoch_seconds, iso_with_offset
 from hazecast.functions.numbers import array_mean
 from hazecast.operators.cities import with_settings, with_zone
+from hazecast.operators.crowding import Census
 from hazecast.operators.versions import newest_per
 from hazecast.schemas import RECORD_COMPONENTS, RECORD_SOURCE
+from hazecast.settings import ROWS_PER_PAYLOAD
 
 CITY_DAY = ["city", "fetch_date"]
 _HTTP_OK = 200
@@ -73,7 +75,8 @@ def _object(**fields: Column) -> Column:
 
 def air_readings(record_fetches: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per air reading of each successful call, the current one first."""
-    calls = with_zone(_successful(record_fetches), locations, ["fetch_id"])
+    census = Census.of(record_fetches, ["city"], ROWS_PER_PAYLOAD)
+    calls = with_zone(_successful(record_fetches), locations, census, ["fetch_id"])
     entries = calls.select("fetch_id", "city", F.posexplode(_air_entries()).alias("seq", "entry"))
     ts = from_epoch_seconds(F.col("entry.dt")).alias("ts")
     values = (f"entry.{name}" for name in ("datetime_iso", "aqi", *RECORD_COMPONENTS))

@@ -55,6 +55,8 @@ def with_shape(deliveries: DataFrame) -> DataFrame:
 
     All three are null for a body that is not one complete JSON object.
     """
+    # A repeated key is valid JSON and its last value counts. Spark has only a session setting for that.
+    deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The parser stops after one value. Only if the seal comes next was that value the whole body.
     seal = F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
@@ -87,12 +89,7 @@ def parse_payloads(deliveries: DataFrame) -> DataFrame:
     Adds `shape` (null if the body is not one JSON object), `entries` (the hourly values, as text),
     `days` (a columnar payload's daily weather), and a record payload's `weather` and `forecast_list`.
     """
-    arrays = {
-        name: f"coalesce({', '.join(places)}, array())"
-        .replace("arrays", "columnar.air_quality.hourly")
-        .replace("records", "record.air_quality.hourly")
-        for name, places in _ENTRY_FIELDS.items()
-    }
+    arrays = {name: f"coalesce({columnar}, {record}, array())" for name, (columnar, record) in _ENTRY_FIELDS.items()}
     entry_type = f"ARRAY<STRUCT<{schemas.typed(arrays, 'STRING')}>>"
     entries = f"CAST(slice(arrays_zip({', '.join(arrays.values())}), 1, size({arrays['time']})) AS {entry_type})"
     weather = (parse_number(F.col(f"record.weather.{f}")).alias(name) for name, f in _RECORD_WEATHER_FIELDS.items())
@@ -102,16 +99,16 @@ def parse_payloads(deliveries: DataFrame) -> DataFrame:
         "weather": F.struct(*weather),
         "forecast_list": F.col("record.forecast_list"),
     }
-    return with_shape(deliveries).withColumns(common).drop("columnar", "record")
+    hourly = {"arrays": F.col("columnar.air_quality.hourly"), "records": F.col("record.air_quality.hourly")}
+    return with_shape(deliveries).withColumns(hourly).withColumns(common).drop("columnar", "record", *hourly)
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
     """Add `n_entries`, `n_bad_times`, a `verdict` (`corrupt`, `empty` or `ok`) and, unless it is ok, the `reason`."""
     readable = F.col("shape").isNotNull()
     bad_times = F.filter("entries.time", lambda text: parse_instant(text).isNull())
-    counted = parsed.withColumn("n_entries", F.when(readable, F.array_size("entries"))).withColumn(
-        "n_bad_times", _evaluated_once(F.when(readable, F.array_size(bad_times)))
-    )
+    counted = parsed.withColumn("n_entries", F.when(readable, F.array_size("entries")))
+    counted = counted.withColumn("n_bad_times", _evaluated_once(F.when(readable, F.array_size(bad_times))))
     no_valid_time = F.col("n_entries") == F.col("n_bad_times")
     reason = (
         F.when(F.coalesce(F.octet_length("body"), F.lit(0)) == 0, "the body is missing")
@@ -151,13 +148,12 @@ def hourly_rows(parsed: DataFrame) -> DataFrame:
     matched = typed.withColumn("_day_no", F.array_position("days.weather_date", utc_date(F.col("ts"))).cast("int"))
 
     day = F.expr("get(days, greatest(_day_no - 1, 0))")
+    converted = unified_aqi(F.col("pm2_5"), F.col("aqi"))
     derived = {
         **{name: day[name] for name in WEATHER},
         **{name: F.coalesce(day[name], f"weather.{name}") for name in _RECORD_WEATHER_FIELDS},
         "weather_from": F.when(F.col("_day_no") > 0, "date").when(day.isNotNull(), "first").otherwise("none"),
-        "us_aqi": F.when(F.col("shape") == "record", unified_aqi(F.col("pm2_5"), F.col("aqi"))).otherwise(
-            F.col("us_aqi")
-        ),
+        "us_aqi": F.when(F.col("shape") == "record", converted).otherwise(F.col("us_aqi")),
     }
     return matched.withColumns(derived).drop("body", "entries", "entry", "days", "weather", "forecast_list", "_day_no")
 

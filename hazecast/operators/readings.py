@@ -17,13 +17,13 @@ READING_KEY = ["batch_id", "seq"]
 READING_MEASURES = ("us_aqi", "aqi", *POLLUTANTS)
 
 
-def _timed(readings: DataFrame, locations: DataFrame, cities: Census | None = None) -> DataFrame:
+def _timed(readings: DataFrame, locations: DataFrame, cities: Census) -> DataFrame:
     """Each reading once, with its instant (null if invalid) and its city's zone."""
-    located = with_zone(readings, locations, READING_KEY, cities).dropDuplicates(READING_KEY)
+    located = with_zone(readings, locations, cities, READING_KEY).dropDuplicates(READING_KEY)
     return located.withColumn("ts", parse_instant(F.col("time_text")))
 
 
-def _dated(readings: DataFrame, locations: DataFrame, cities: Census | None = None) -> DataFrame:
+def _dated(readings: DataFrame, locations: DataFrame, cities: Census) -> DataFrame:
     """The readings that have a valid time, with the day they count toward."""
     day = local_date(F.col("ts"), calendar_zone(F.col("provider")))
     return _timed(readings, locations, cities).where("ts IS NOT NULL").withColumn("row_date", day)
@@ -37,7 +37,7 @@ def parse_times(readings: DataFrame, locations: DataFrame) -> DataFrame:
         "local_time": local_text(ts, F.col("zone")),
         **calendar_columns(ts, calendar_zone(F.col("provider"))),
     }
-    rows = _timed(readings, locations).withColumns(described)
+    rows = _timed(readings, locations, Census.of(readings, ["city"])).withColumns(described)
     return rows.select(*READING_KEY, "city", "is_valid", "ts", "local_time", *CALENDAR)
 
 
@@ -84,7 +84,7 @@ def _daily_means(dated: DataFrame) -> DataFrame:
 
 def daily_means(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Each city's uncleaned mean AQI per day, from the batch that was fetched last for that day."""
-    return _daily_means(_dated(readings, locations))
+    return _daily_means(_dated(readings, locations, Census.of(readings, ["city"])))
 
 
 def with_calendar_targets(readings: DataFrame, locations: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ MIN_ROWS_WITHOUT_BACKFILL = 100
 # Forecasts and dashboards look at this many of a city's newest rows.
 SERVING_ROWS = 1000
 
+# Roughly how many hourly rows a payload or a provider's answer unfolds into.
+ROWS_PER_PAYLOAD = 100
+
 # A backfill covers today and this many days before it.
 BACKFILL_DAYS = 14
 MAX_MODEL_AGE_HOURS = 20

@@ -69,7 +69,8 @@ class FileArchive:
 
     def add(self, deliveries: DataFrame) -> None:
         """Have the executors write each delivery as a file. A retried task rewrites the same files."""
-        root = filesystem.qualified(self.spark, self.folder)
+        # Hadoop and Arrow name the scheme of S3 differently.
+        root = filesystem.qualified(self.spark, self.folder).replace("s3a://", "s3://", 1)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, base = FileSystem.from_uri(root)

@@ -72,5 +72,5 @@ class FeatureStore(VersionedTable):
             counts = self.append(versions, *merging.count_outcomes("inserted", "changed"))
         inserted, changed = counts["n_inserted"], counts["n_changed"]
         report = MergeReport(inserted, changed, n_keys - inserted - changed, min(days), max(days))
-        log.info("%s: %d rows written. %s", load_name, report.n_written, report)
+        log.info("%s: %d rows inserted and %d changed, %s to %s.", load_name, inserted, changed, min(days), max(days))
         return report

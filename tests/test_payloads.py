@@ -1,5 +1,7 @@
 """Decoding and screening payloads. All bodies, the corrupted ones included, are made up for the tests."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 from hazecast.operators import payloads
@@ -62,6 +64,7 @@ def test_verdicts(spark):
     )
     expected = dict.fromkeys(corrupt, (None, "corrupt", None, None)) | {
         " {}\n": ("columnar", "empty", 0, 0),
+        f'{{"air_quality": null, {one_hour}}}': ("columnar", "ok", 1, 0),
         f"{{{one_hour}}}": ("columnar", "ok", 1, 0),
         f'{{"weather": "n/a", "Source": "openweather", {one_hour}}}': ("columnar", "ok", 1, 0),
         f'{{"source": "openweather", {one_hour}}}': ("record", "empty", 0, 0),
@@ -82,3 +85,24 @@ def test_weather_comes_from_the_first_matching_day_or_else_the_first_day(spark):
     rows = payloads.hourly_rows(payloads.parse_payloads(deliveries(spark, *(dict(body=body) for body in bodies))))
     assert values(rows, "weather_from", "payload_id", "seq") == ["date", "date", "first", "none", "none", "none"]
     assert values(rows, "temperature_max", "payload_id", "seq") == [2, None, 1, None, None, None]
+
+
+def test_damaged_bodies_are_corrupt_exactly_when_pythons_parser_refuses_them(spark):
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    dice, bodies = random.Random(0), []
+    scraps = ("", *'{}[]",:\\ -0e.\n\x00雾', "1e999", "9" * 60, '"\\ud800"', "null", "[" * 50, "/* */")
+    for _ in range(3000):
+        text = json.dumps(dice.choice((COLUMNAR, RECORD)))
+        at = dice.randrange(len(text) + 1)
+        bodies.append(text[:at] + dice.choice(scraps) + text[at + dice.choice((0, 1, 4, 20)) :])
+
+    screened = payloads.screen(every_delivery(deliveries(spark, *(dict(body=b) for b in bodies)), locations(spark)))
+    verdicts = values(screened.select("payload_id", "verdict"), "verdict", "payload_id")
+    assert [body for body, verdict in zip(bodies, verdicts) if (verdict == "corrupt") == is_object(body)] == []
+    with_rows = set(values(payloads.feature_rows(payloads.hourly_rows(screened)), "payload_id"))
+    assert with_rows == {payload_id for payload_id, verdict in enumerate(verdicts) if verdict == "ok"}
