@@ -1,6 +1,6 @@
 """A random forest for one small group of rows, grown inside a task and packed into one binary value.
 
-Spark ML spreads a single forest over a cluster, which is the wrong way round for a separate forest
+Spark ML spreads a single forest over a cluster, which is too slow for a separate forest
 in each of many thousands of cities.
 
 Nodes are packed level by level, so no child pointers are needed: the children of the k-th branch are

@@ -43,18 +43,24 @@ def distinct(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["payload_id"])
 
 
-def _with_zone(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
-    return with_zone(deliveries, locations, Census.of(deliveries, ["city"], ROWS_PER_PAYLOAD), ["payload_id"])
+def _census(deliveries: DataFrame) -> Census:
+    return Census.of(deliveries, ["city"], ROWS_PER_PAYLOAD)
+
+
+def of_cities(deliveries: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each delivery for one of the given cities, once."""
+    return _census(deliveries).join(distinct(deliveries), cities.select("city"), ["city"], ["payload_id"], "inner")
 
 
 def every_delivery(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each delivery once, with its city's zone."""
-    return distinct(_with_zone(deliveries, locations))
+    """Each delivery once, with its city's zone. Copies go first, since they would all get the same salt."""
+    return with_zone(distinct(deliveries), locations, _census(deliveries), ["payload_id"])
 
 
 def newest_of_each_file(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
     """The last delivery of each city's files, even if it is corrupt, with the city's zone."""
-    return newest_per(_with_zone(deliveries, locations), ["city", "file_name"], DELIVERY_ORDER)
+    newest = newest_per(deliveries, ["city", "file_name"], DELIVERY_ORDER)
+    return with_zone(newest, locations, _census(deliveries), ["payload_id"])
 
 
 def missing_days(deliveries: DataFrame, locations: DataFrame, first_day: date, last_day: date) -> DataFrame:

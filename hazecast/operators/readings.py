@@ -19,7 +19,7 @@ READING_MEASURES = ("us_aqi", "aqi", *POLLUTANTS)
 
 def _timed(readings: DataFrame, locations: DataFrame, cities: Census) -> DataFrame:
     """Each reading once, with its instant (null if invalid) and its city's zone."""
-    located = with_zone(readings, locations, cities, READING_KEY).dropDuplicates(READING_KEY)
+    located = with_zone(readings.dropDuplicates(READING_KEY), locations, cities, READING_KEY)
     return located.withColumn("ts", parse_instant(F.col("time_text")))
 
 

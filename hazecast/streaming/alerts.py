@@ -42,10 +42,7 @@ class LiveForecasts:
             with materialized(batch, "touched-cities") as touched:
                 three_day = forecast.three_day_forecast(touched, registry, locations, score)
                 hazardous = F.count_if(F.col("alert_level") == "hazardous").alias("n_hazardous")
-                added = self.forecasts.append(with_batch_id(three_day, batch_id), hazardous)
-            if added["n_hazardous"]:
-                # A batch that is repeated after a stop has written its forecasts twice.
-                refreshed = self.forecasts.versions().where(F.col("batch_id") == batch_id)
-                self.alert_log.append_missing(forecast.log_entries(forecast.alerts(refreshed).distinct(), F.now()))
+                if self.forecasts.append(with_batch_id(three_day, batch_id), hazardous)["n_hazardous"]:
+                    self.alert_log.append_missing(forecast.log_entries(forecast.alerts(three_day), F.now()))
 
         return for_each_batch(latest, refresh, self._checkpoint)

@@ -183,3 +183,14 @@ def test_a_refresh_that_stopped_before_training_is_finished_by_a_rerun(spark, to
 
     assert_same_rows(refresh(), expected_rows(MASTER_REFRESH, toy_dir))
     assert service.store.versions().count() == n_versions
+
+
+def test_a_repeated_cold_start_registers_nothing_twice(spark, toy_dir, service):
+    def start() -> tuple:
+        tables = Tables(spark, toy_dir)
+        days = refreshing.cold_start(service, tables.raw_payloads, tables.locations, SNAPSHOT_TIME)
+        forecasts = records(days.select("city", "horizon", "model_id", "forecast_aqi"), "city", "horizon")
+        return forecasts, service.registry.read().count(), service.store.versions().count()
+
+    first = start()
+    assert first[0] and start() == first
