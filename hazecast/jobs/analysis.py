@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazecast.concurrency import run_together
 from hazecast.operators import diagnostics, profiling
-from hazecast.operators.history import city_histories, latest_rows
+from hazecast.operators.history import city_histories
 from hazecast.operators.training_data import TRAINING_COLUMNS
 from hazecast.schemas import NUMERIC_COLUMNS
 from hazecast.sources import reports
@@ -52,7 +52,4 @@ def diagnose(store: DataFrame, locations: DataFrame, folder: str) -> DataFrame:
         return reports.read(spark, f"{folder}/leakage", "parquet", audit.schema)
 
     _, audit = run_together(spark, [write_profile, write_audit])
-    suspects = audit.groupBy("city").agg(F.count_if("suspect").cast("int").alias("n_suspect_features"))
-    sizes = histories.rows.groupBy("city").agg(F.count("*").alias("n_rows"), F.count("us_aqi").alias("n_valid_aqi"))
-    findings = sizes.join(suspects, "city", "left").fillna({"n_suspect_features": 0})
-    return findings.join(diagnostics.calibration_audit(latest_rows(store), locations), "city")
+    return diagnostics.findings(histories.apply(diagnostics.latest_readings), audit, locations)

@@ -70,12 +70,27 @@ def label_variance(matrix: DataFrame) -> DataFrame:
     )
 
 
-def calibration_audit(latest: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each city's latest stored AQI beside the one its PM2.5 implies, and what calibration does to it."""
+def latest_readings(history: Series) -> DataFrame:
+    """Per city: how many rows and US AQI values it has, and the PM2.5 and US AQI at its greatest time."""
+    return history.rows.groupBy("city").agg(
+        F.count("*").alias("n_rows"),
+        F.count("us_aqi").alias("n_valid_aqi"),
+        F.max("ts").alias("ts"),
+        *(F.max_by(name, "ts").alias(name) for name in ("pm2_5", "us_aqi")),
+    )
+
+
+def findings(latest: DataFrame, audit: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per city: its suspect features, its latest AQI beside the one its PM2.5 implies, and what calibration does."""
+    suspects = audit.groupBy("city").agg(F.count_if("suspect").cast("int").alias("n_suspect_features"))
+    cities = latest.join(suspects, "city", "left").fillna({"n_suspect_features": 0})
     stored = F.col("us_aqi")
     calibrated = damped_calibrated(stored, F.col("calibration_level"))
-    return with_settings(latest, locations, "reference_aqi", "calibration_level").select(
+    return with_settings(cities, locations, "reference_aqi", "calibration_level").select(
         "city",
+        "n_rows",
+        "n_valid_aqi",
+        "n_suspect_features",
         "ts",
         "pm2_5",
         pm25_aqi(F.col("pm2_5")).alias("recomputed_aqi"),
