@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from hazecast.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes rows out and returns the written copy.
+Writer = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -56,3 +59,10 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written_copy(rows, folder)
     finally:
         filesystem.remove_temporary_folder(rows.sparkSession, folder)
+
+
+@contextmanager
+def intermediate_tables(purpose: str) -> Iterator[Writer]:
+    """Like `materialized`, for any number of copies that are all removed at the end of the block."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(materialized(rows, purpose))
