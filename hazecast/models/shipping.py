@@ -2,9 +2,28 @@
 
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Serialize a module's functions into each task, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _ByValue:
+    """Unpickles as the value that it wraps."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._pickled,)
+
+
+def broadcast[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value of bounded size together with its classes, if those are from shipped modules."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
+ship_with_tasks(__name__)
