@@ -63,7 +63,7 @@ class Email(Format):
 
     kind = "email"
     pattern = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:[.][\p{L}\p{N}-]{1,63}+){1,8}+"
-    _SYMBOL = "[A-Za-z0-9]"
+    _SYMBOL = "[A-Za-z0-9](?=.*@)"
 
     @staticmethod
     def _first_of_class(character: Column) -> Column:
@@ -153,7 +153,7 @@ class Phone(Format):
     pattern = (
         _BEFORE
         + r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        + r"|\+1(?:[ ().-]{0,2}\d){10}|\+[2-9](?:[ ().-]{0,2}\d){7,14})"
+        + r"|\+1(?:[ ().-]{0,2}\d){10}|\+[2-9](?:[ ().-]{0,2}\d){7,14}(?![-/]\d))"
         + _AFTER
     )
 

@@ -32,15 +32,20 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Ranker:
+    """Features count only within the range seen in training, so sheer length cannot outweigh all else."""
+
     weights: np.ndarray
+    lowest: np.ndarray
     centre: np.ndarray
+    highest: np.ndarray
 
     def strength(self, text_column: str = "text") -> Column:
         """Higher is better. It depends on the whole text and nothing else, and null counts as the empty text."""
 
         def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                parts = [(text_features(texts[rows]) - self.centre) @ self.weights for rows in slices(texts)]
+                features = (text_features(texts[rows]).clip(self.lowest, self.highest) for rows in slices(texts))
+                parts = [(own - self.centre) @ self.weights for own in features]
                 yield pa.array(np.concatenate(parts).clip(-_MAX_STRENGTH, _MAX_STRENGTH).round(_DECIMALS))
 
         return F.arrow_udf(rate, "double")(text_of(text_column))
@@ -103,13 +108,13 @@ def fit_ranker(
     known = described["doc_id"].to_numpy()
     winners, losers = np.searchsorted(known, contests[np.isin(contests, known).all(axis=1)]).T
     if not len(winners):
-        return Ranker(np.zeros(N_FEATURES), np.zeros(N_FEATURES))
+        return Ranker(*np.zeros((4, N_FEATURES)))
     features = as_matrix(described["features"]).astype(np.float64)
     # The bag of words has unit length as a whole, so the penalty holds its many weights back more.
     spread = np.ones(N_FEATURES)
     spread[:N_MEASURES] = np.maximum(features[:, :N_MEASURES].std(axis=0), _MIN_SPREAD)
     weights = bradley_terry((features[winners] - features[losers]) / spread, penalty)
-    return Ranker(weights / spread, features.mean(axis=0))
+    return Ranker(weights / spread, features.min(axis=0), features.mean(axis=0), features.max(axis=0))
 
 
 def bradley_terry(differences: np.ndarray, penalty: float) -> np.ndarray:
