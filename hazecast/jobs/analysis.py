@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.concurrency import run_together
 from hazecast.operators import diagnostics, profiling
 from hazecast.operators.history import city_histories
-from hazecast.operators.training_data import TRAINING_COLUMNS
+from hazecast.operators.training_data import TRAINING_COLUMNS, with_labels
 from hazecast.schemas import NUMERIC_COLUMNS
 from hazecast.sources import reports
 from hazecast.sources.workspace import materialize
@@ -14,7 +14,6 @@ from hazecast.sources.workspace import materialize
 
 def explore(store: DataFrame, folder: str) -> DataFrame:
     """Write each city's summary, correlations, AQI histogram and AQI series, and return the unrounded summary."""
-    histories = city_histories(store, NUMERIC_COLUMNS)
 
     def write_summary() -> DataFrame:
         summary = materialize(histories.apply(profiling.summary), "summary")
@@ -32,7 +31,8 @@ def explore(store: DataFrame, folder: str) -> DataFrame:
     def write_series() -> None:
         reports.publish(histories.map(profiling.aqi_series).rows, f"{folder}/series", "parquet", order=["city", "ts"])
 
-    return run_together(store.sparkSession, [write_summary, write_correlations, write_histogram, write_series])[0]
+    with city_histories(store, NUMERIC_COLUMNS).shared() as histories:
+        return run_together(store.sparkSession, [write_summary, write_correlations, write_histogram, write_series])[0]
 
 
 def diagnose(store: DataFrame, locations: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,6 @@ def diagnose(store: DataFrame, locations: DataFrame, folder: str) -> DataFrame:
     A city with too little data for one check still gets the others.
     """
     spark = store.sparkSession
-    histories = city_histories(store, TRAINING_COLUMNS)
 
     def write_profile() -> None:
         reports.publish(histories.apply(diagnostics.distribution_profile), f"{folder}/distribution", "parquet")
@@ -51,5 +50,9 @@ def diagnose(store: DataFrame, locations: DataFrame, folder: str) -> DataFrame:
         reports.publish(audit, f"{folder}/leakage", "parquet")
         return reports.read(spark, f"{folder}/leakage", "parquet", audit.schema)
 
-    _, audit = run_together(spark, [write_profile, write_audit])
-    return diagnostics.findings(histories.apply(diagnostics.latest_readings), audit, locations)
+    def find_latest() -> DataFrame:
+        return materialize(histories.apply(diagnostics.latest_readings), "latest-readings")
+
+    with city_histories(store, TRAINING_COLUMNS).map(with_labels).shared() as histories:
+        _, audit, latest = run_together(spark, [write_profile, write_audit, find_latest])
+    return diagnostics.findings(latest, audit, locations)

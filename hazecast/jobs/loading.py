@@ -1,7 +1,7 @@
 """The jobs that bring payloads into the feature store."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import run_together
-from hazecast.functions.clock import utc_midnight
 from hazecast.operators import deliveries as files
 from hazecast.operators import payloads
 from hazecast.operators.labels import targets_by_day
-from hazecast.operators.merging import fold_payload_rows
+from hazecast.operators.merging import count_landings, fold_payload_rows
 from hazecast.schemas import TARGETS
 from hazecast.sources import reports
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore, MergeReport
-from hazecast.sources.logs import Quarantine
-from hazecast.sources.workspace import materialized
+from hazecast.sources.logs import Quarantine, RefreshRecord
+from hazecast.sources.tables import only_cities
+from hazecast.sources.workspace import materialize, materialized
 
 log = logging.getLogger(__name__)
 
+# Takes the parsed payloads, their feature rows and the name of the load, and writes the rows to the store.
+Merge = Callable[[DataFrame, DataFrame, str], MergeReport]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -52,6 +55,7 @@ class FeatureLoader:
 
     store: FeatureStore
     quarantine: Quarantine
+    refreshed: RefreshRecord
     locations: DataFrame
     reports_folder: str
 
@@ -61,9 +65,37 @@ class FeatureLoader:
         return self._load(f"day {day}", chosen, _features, save)
 
     def refresh(self, deliveries: DataFrame, *, save: bool = True) -> Load | Preview:
-        """Load the overlapping refresh files, so that each hour holds its latest revision."""
-        chosen = files.every_delivery(files.named(deliveries, "range_"), self.locations)
-        return self._load("refresh", chosen, _features, save)
+        """Load the refresh files that no earlier run has handled, so that each hour holds its latest revision.
+
+        A file that lands late overwrites nothing from a later fetch. What each does goes into `refreshed`
+        first, and a run that stopped after that is finished before anything new is taken up.
+        """
+        landed, run_no = files.named(deliveries, "range_"), self.refreshed.last_run()
+        if save and not self.refreshed.is_finished(run_no):
+            self._refresh_run(landed, self.refreshed.read().where(F.col("run_no") == run_no), run_no, save)
+        return self._refresh_run(landed, self.refreshed.missing(landed.select("payload_id")), run_no + 1, save)
+
+    def _refresh_run(self, landed: DataFrame, ids: DataFrame, run_no: int, save: bool) -> Load | Preview:
+        def record_and_merge(parsed: DataFrame, rows: DataFrame, name: str) -> MergeReport:
+            with materialized(rows, "payload-rows") as rows:
+                if run_no > self.refreshed.last_run():
+                    counts = count_landings(self.store.current_for(rows), rows)
+                    entries = parsed.select("payload_id", "city", "verdict").join(counts, "payload_id", "left")
+                    self.refreshed.append(entries.fillna(0).withColumn("run_no", F.lit(run_no)))
+                return self.store.revise(fold_payload_rows(rows), name, over_adopted=True)
+
+        ids = materialize(ids.select("payload_id").distinct(), "payload-ids")
+        n_payloads, first_id = ids.agg(F.count("*"), F.min("payload_id")).first()
+        if save and not n_payloads:
+            return Load("refresh", 0, 0, MergeReport())
+        # Ids usually rise, so this bound lets the scan skip the bodies of earlier runs.
+        chosen = landed.where(F.col("payload_id") >= first_id).join(ids, "payload_id", "left_semi")
+        load = self._load("refresh", files.every_delivery(chosen, self.locations), _features, save, record_and_merge)
+        if save:
+            if load.n_payloads < n_payloads:
+                raise ValueError(f"Refresh {run_no} stopped halfway, and some of its payloads are not among these.")
+            self.refreshed.finish(run_no)
+        return load
 
     def backfill(self, deliveries: DataFrame, first_day: date, last_day: date, *, save: bool = True) -> Load | Preview:
         """Load a range of days, labelled with the raw mean AQI of the following days within that range.
@@ -78,12 +110,17 @@ class FeatureLoader:
             skipped = absent.union(rejected.select("city", files.file_day(), "reason"))
             reports.publish(skipped, f"{self.reports_folder}/skipped_days", "csv")
 
-        return self._load(f"backfill {first_day} to {last_day}", chosen, _labelled_features, save, report_skipped_days)
+        def later_day_wins(_: DataFrame, rows: DataFrame, name: str) -> MergeReport:
+            return self.store.upsert(fold_payload_rows(rows, precedence=["file_name"]), name)
 
-    def replay(self, archive_folder: str, *, save: bool = True) -> Load | Preview:
+        name = f"backfill {first_day} to {last_day}"
+        return self._load(name, chosen, _labelled_features, save, later_day_wins, report_skipped_days)
+
+    def replay(self, archive_folder: str, cities: Sequence[str] | None = None, *, save: bool = True) -> Load | Preview:
         """Restore the store from every day file of an archive, in the order in which they were fetched."""
-        archived = files.named(FileArchive(self.store.spark, archive_folder).deliveries(), "raw_")
-        return self._load("replay", files.newest_of_each_file(archived, self.locations), _features, save)
+        archive = FileArchive(self.store.spark, archive_folder)
+        chosen = files.newest_of_each_file(files.named(only_cities(archive.listing(), cities), "raw_"), self.locations)
+        return self._load("replay", archive.with_bodies(chosen), _features, save)
 
     def load_forecast_weather(self, deliveries: DataFrame, *, save: bool = True) -> Load | Preview:
         """Put each city's cached weather forecast into the store as rows that wait for a predicted AQI."""
@@ -92,8 +129,15 @@ class FeatureLoader:
 
     def load_arrivals(self, deliveries: DataFrame) -> Load:
         """Load files that arrive in any order. An older payload never overwrites a newer one."""
+
+        def keep_newer(_: DataFrame, rows: DataFrame, name: str) -> MergeReport:
+            return self.store.revise(fold_payload_rows(rows), name)
+
         chosen = files.every_delivery(files.named(deliveries), self.locations)
-        return self._load("arrivals", chosen, _features, save=True, keep_newer=True)
+        return self._load("arrivals", chosen, _features, True, keep_newer)
+
+    def _overwrite(self, _: DataFrame, rows: DataFrame, name: str) -> MergeReport:
+        return self.store.upsert(fold_payload_rows(rows), name)
 
     def _load(
         self,
@@ -101,8 +145,8 @@ class FeatureLoader:
         deliveries: DataFrame,
         decode: Callable[[DataFrame], DataFrame],
         save: bool,
+        merge: Merge | None = None,
         on_rejected: Callable[[DataFrame], None] | None = None,
-        keep_newer: bool = False,
     ) -> Load | Preview:
         """Parse each body once, then feed the store and the quarantine from the result."""
         screened = payloads.screen(deliveries)
@@ -113,9 +157,9 @@ class FeatureLoader:
         counts = (F.count("*").alias("n_payloads"), F.count_if(payloads.is_rejected()).alias("n_rejected"))
         with materialized(screened.observe(found, *counts), "payloads") as parsed:
             # Shuffling whole payloads is cheaper than shuffling the rows they unfold into.
-            changes = fold_payload_rows(decode(parsed.repartition("payload_id")))
+            rows = decode(parsed.repartition("payload_id"))
             rejected = parsed.where(payloads.is_rejected())
-            steps = [partial(self.store.revise if keep_newer else self.store.upsert, changes, name)]
+            steps = [partial(merge or self._overwrite, parsed, rows, name)]
             if found.get["n_rejected"]:
                 steps.append(partial(self.quarantine.append_missing, rejected))
             if on_rejected:
@@ -130,8 +174,6 @@ def _features(parsed: DataFrame) -> DataFrame:
 
 
 def _labelled_features(parsed: DataFrame) -> DataFrame:
-    """Where two day files cover the same hour, the later day's wins, so the day takes the place of the fetch time."""
     hourly = payloads.hourly_rows(parsed)
     targets = targets_by_day(payloads.own_day_means(hourly, files.file_day()))
-    labelled = payloads.feature_rows(hourly).drop(*TARGETS).join(targets, ["city", "row_date"], "left")
-    return labelled.withColumn("fetched_at", utc_midnight(files.file_day()))
+    return payloads.feature_rows(hourly).drop(*TARGETS).join(targets, ["city", "row_date"], "left")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.jobs.service import Service
-from hazecast.models.serving import saved_model_scorer, with_pooled_fallback
+from hazecast.models.serving import saved_model_scorer
 from hazecast.operators import dashboard, forecast
+from hazecast.operators.history import recent_versions
+from hazecast.operators.registry import with_pooled_models
 from hazecast.settings import HORIZONS
 from hazecast.sources import reports
 from hazecast.sources.logs import AlertLog
-from hazecast.sources.workspace import materialized
+from hazecast.sources.workspace import intermediate_tables
 
 _DAYS = [f"day_{day}" for day in HORIZONS]
 
@@ -55,12 +57,14 @@ def publish_report(hourly: DataFrame, folder: str) -> DataFrame:
 
 def publish_all(service: Service, locations: DataFrame, as_of: datetime) -> None:
     """Publish everything that a front end shows, from the service's own store and models."""
-    store, registry = service.store.versions(), service.registry.read()
-    models = with_pooled_fallback(registry, locations)
-    score = saved_model_scorer(models)
-    three_day = forecast.three_day_forecast(store, models, locations, score)
-    publish_documents(three_day, locations, service.path("forecasts"), service.alert_log, as_of)
-    with materialized(forecast.hourly_forecast(store, models, locations, as_of, score), "hours") as hourly:
+    with intermediate_tables("publishing") as written:
+        # Nothing that is published looks further back, so the whole history is read only once.
+        store = written(recent_versions(service.store.versions()))
+        models = written(with_pooled_models(service.registry.read(), locations))
+        score = saved_model_scorer(models)
+        three_day = forecast.three_day_forecast(store, models, locations, score)
+        publish_documents(three_day, locations, service.path("forecasts"), service.alert_log, as_of)
+        hourly = written(forecast.hourly_forecast(store, models, locations, as_of, score))
         recent = dashboard.recent_rows(store)
         publish_report(hourly, service.path("report"))
         reports.publish(dashboard.snapshot(recent, hourly, models, locations), service.path("dashboard"), "parquet")

@@ -11,7 +11,7 @@ from hazecast.concurrency import run_together
 from hazecast.jobs.loading import FeatureLoader
 from hazecast.sources.archive import DayArchive
 from hazecast.sources.feature_store import FeatureStore
-from hazecast.sources.logs import AlertLog, ModelRegistry, Quarantine
+from hazecast.sources.logs import AlertLog, ModelRegistry, Quarantine, RefreshRecord
 from hazecast.sources.workspace import scratch_folder
 
 
@@ -46,6 +46,10 @@ class Service:
     def quarantine(self) -> Quarantine:
         return Quarantine(self.spark, self.path("quarantine"))
 
+    @property
+    def refreshed(self) -> RefreshRecord:
+        return RefreshRecord(self.spark, self.path("refreshed"))
+
     @property
     def archive(self) -> DayArchive:
         return DayArchive(self.spark, self.path("archive"))
@@ -60,4 +64,4 @@ class Service:
         return self
 
     def loader(self, locations: DataFrame) -> FeatureLoader:
-        return FeatureLoader(self.store, self.quarantine, locations, self.home)
+        return FeatureLoader(self.store, self.quarantine, self.refreshed, locations, self.home)

@@ -1,19 +1,26 @@
 """The candidate models that are fitted over all cities at once. Each is a Spark ML `PipelineModel`."""
 
 import logging
+from base64 import b64decode, b64encode
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import TypeVar
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+import numpy as np
+import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from hazecast.models.forests import Forest, fit_forests
+from hazecast.models.packed_forest import predict
 from hazecast.models.ridge import fit_ridge
+from hazecast.operators.training_data import SHARDS, in_shards
 from hazecast.schemas import FEATURES
 from hazecast.settings import SEED
 
@@ -24,11 +31,6 @@ T = TypeVar("T")
 # Fits one horizon's training rows.
 Candidate = Callable[[DataFrame], PipelineModel]
 
-FOREST_TREES = 100
-FOREST_DEPTH = 10
-
-_MIN_ROWS_PER_TASK = 120_000
-
 
 class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Adds `prediction`, an intercept plus a weighted sum of the input columns."""
@@ -45,41 +47,66 @@ class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultPara
         return dataset.withColumn("prediction", F.expr(" + ".join([f"{self.getOrDefault('intercept')!r}D", *terms])))
 
 
+class ForestScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds `prediction` by a packed forest."""
+
+    parts = Param(Params._dummy(), "parts", "the packed trees, in Base64", TypeConverters.toListString)
+    gains = Param(Params._dummy(), "gains", "the squared error removed per input column", TypeConverters.toListFloat)
+
+    def __init__(self, **parameters):
+        super().__init__()
+        self._set(**parameters)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        parts = list(map(b64decode, self.getOrDefault("parts")))
+
+        @F.pandas_udf("double")
+        def score(inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(predict(parts, np.ascontiguousarray(inputs, np.float64)))
+
+        return dataset.withColumn("prediction", score(F.struct(*self.getInputCols())))
+
+
 def linear_model(fitted: Row, features: Sequence[str] = FEATURES) -> PipelineModel:
     """A row of `fit_ridge` as a model that is applied, saved and loaded like the others."""
     return PipelineModel([LinearScorer(inputCols=features, weights=fitted.weights, intercept=fitted.intercept)])
 
 
-def fit_linear(train: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
-    (fitted,) = fit_ridge(train, ["horizon"], features).collect()
+def fit_linear(train: DataFrame, features: Sequence[str] = FEATURES, alpha: float = 1.0) -> PipelineModel:
+    (fitted,) = fit_ridge(train, ["horizon"], features, alpha).collect()
     return linear_model(fitted, features)
 
 
-def _fit_trees(train: DataFrame, features: Sequence[str], regressor: Estimator) -> PipelineModel:
-    """Every task shuffles a histogram for every tree node, so tasks with few rows cost more than they save."""
-    rows = train.select("label", *features).coalesce(train.count() // _MIN_ROWS_PER_TASK + 1)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regressor]).fit(rows)
+def fit_random_forest(train: DataFrame, features: Sequence[str] = FEATURES, forest: Forest = Forest()) -> PipelineModel:
+    """The same forest as a single city gets. Its number of trees and its depth bound what is collected."""
+    parts = fit_forests(train, ["horizon"], features, F.lit(train.count()), forest).select("forest", "gains").collect()
+    packed, gains = zip(*sorted(parts))
+    encoded = [b64encode(part).decode() for part in packed]
+    return PipelineModel([ForestScorer(inputCols=features, parts=encoded, gains=np.sum(gains, axis=0))])
 
 
-def fit_random_forest(
+def fit_boosted_trees(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
-    trees: int = FOREST_TREES,
-    depth: int = FOREST_DEPTH,
+    trees: int = 8,
+    depth: int = 6,
+    bins: int = 32,
     seed: int = SEED,
+    shards: int = SHARDS,
 ) -> PipelineModel:
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed)
-    return _fit_trees(train, features, forest)
-
-
-def fit_boosted_trees(
-    train: DataFrame, features: Sequence[str] = FEATURES, trees: int = 8, depth: int = 6, seed: int = SEED
-) -> PipelineModel:
-    return _fit_trees(train, features, GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed))
+    """Spark ML draws its cut points partition by partition, so the rows are first dealt into stated `shards`."""
+    regressor = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=0.3, seed=seed)
+    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regressor]
+    return Pipeline(stages=stages).fit(in_shards(train, shards).select("label", *features))
 
 
-# In the order that decides a tie.
-CANDIDATES: dict[str, Candidate] = {"Ridge": fit_linear, "RandomForest": fit_random_forest, "GBT": fit_boosted_trees}
+def standard_candidates(seed: int = SEED, shards: int = SHARDS) -> dict[str, Candidate]:
+    """In the order that decides a tie."""
+    return {
+        "Ridge": fit_linear,
+        "RandomForest": partial(fit_random_forest, forest=Forest(seed=seed)),
+        "GBT": partial(fit_boosted_trees, seed=seed, shards=shards),
+    }
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -91,6 +118,9 @@ def importances(model: PipelineModel) -> dict[str, float] | None:
     predictor = model.stages[-1]
     if isinstance(predictor, LinearScorer):
         values = [abs(weight) for weight in predictor.getOrDefault("weights")]
+    elif isinstance(predictor, ForestScorer):
+        gains = predictor.getOrDefault("gains")
+        values = [gain / (sum(gains) or 1) for gain in gains]
     elif hasattr(predictor, "featureImportances"):
         values = predictor.featureImportances.toArray().tolist()
     else:

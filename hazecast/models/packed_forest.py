@@ -1,116 +1,58 @@
-"""A random forest for one small group of rows, grown inside a task and packed into one binary value.
-
-Spark ML spreads a single forest over a cluster, which is too slow for a separate forest
-in each of many thousands of cities.
+"""Trees packed into one binary value, so that the forests of many thousands of cities are rows of a table.
 
 Nodes are packed level by level, so no child pointers are needed: the children of the k-th branch are
-the k-th pair of nodes after the roots. A node is a feature number, or `LEAF`, and one value, which is
-the branch's threshold or the leaf's prediction.
+the k-th pair of nodes after the roots. A node is a feature number, or `LEAF`, and one value: the
+branch's threshold, or where the leaf's prediction lies between the least and the greatest label.
 """
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Sequence
 
 import numpy as np
 
 from hazecast.models.shipping import ship_with_tasks
+from hazecast.models.tree_math import LABEL_STEPS, LEAF
 
 ship_with_tasks(__name__)
 
-LEAF = -1
+# The number of trees, and the least and the greatest label.
+_HEADER = "<qdd"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+
+
+def single_precision(values: np.ndarray) -> np.ndarray:
+    """Features and thresholds as trees compare them. Anything too large becomes infinite."""
+    with np.errstate(over="ignore"):
+        return values.astype(np.float32)
 
-# Trees grow side by side until they hold about this many rows, which keeps the arrays in the processor's cache.
-_ROWS_AT_ONCE = 8000
 
+def pack(nodes: np.ndarray, n_trees: int, thresholds: np.ndarray, least: float, greatest: float) -> bytes:
+    nodes = nodes[np.argsort(nodes["code"])]
+    features = nodes["feature"]
+    values = np.where(features == LEAF, nodes["mean"] / LABEL_STEPS, thresholds[features, nodes["cut"]])
+    return struct.pack(_HEADER, n_trees, least, greatest) + values.astype("<f4").tobytes() + features.tobytes()
 
-def pack(n_trees: int, features: np.ndarray, values: np.ndarray) -> bytes:
-    return n_trees.to_bytes(4, "little") + values.astype("<f4").tobytes() + features.astype(np.int8).tobytes()
 
+def predict(parts: Sequence[bytes], x: np.ndarray) -> np.ndarray:
+    """The mean prediction of all trees in the parts of one forest."""
+    counts, (least, *_), (greatest, *_) = zip(*(struct.unpack_from(_HEADER, part) for part in parts))
+    share = sum(_sum_of_leaves(part, single_precision(x)) for part in sorted(parts)) / sum(counts)
+    return np.clip(least * (1 - share) + greatest * share, least, greatest)
 
-def predict(forest: bytes, x: np.ndarray) -> np.ndarray:
-    n_trees, n_nodes = int.from_bytes(forest[:4], "little"), (len(forest) - 4) // 5
-    values = np.frombuffer(forest, "<f4", n_nodes, 4)
-    features = np.frombuffer(forest, np.int8, n_nodes, 4 + 4 * n_nodes)
-    left_child = n_trees + 2 * (np.cumsum(features != LEAF) - 1)
+
+def _sum_of_leaves(part: bytes, x: np.ndarray) -> np.ndarray:
+    n_trees, n_nodes = struct.unpack_from(_HEADER, part)[0], (len(part) - _HEADER_BYTES) // 5
+    values = np.frombuffer(part, "<f4", n_nodes, _HEADER_BYTES)
+    features = np.frombuffer(part, np.int8, n_nodes, _HEADER_BYTES + 4 * n_nodes)
+    # A leaf leads to itself, whatever the row holds.
+    is_leaf = features == LEAF
+    left_child = np.where(is_leaf, np.arange(n_nodes), n_trees + 2 * (np.cumsum(~is_leaf) - 1))
+    thresholds, asked = np.where(is_leaf, np.inf, values), features.clip(min=0)
 
     def descend(rows: np.ndarray) -> np.ndarray:
-        nodes = np.tile(np.arange(n_trees), (len(rows), 1))
-        while (branching := (asked := features[nodes]) != LEAF).any():
-            goes_right = np.take_along_axis(rows, asked, axis=1) > values[nodes]
-            nodes = np.where(branching, left_child[nodes] + goes_right, nodes)
-        return values[nodes].mean(axis=1, dtype=np.float64)
-
-    return np.concatenate([descend(rows) for rows in np.array_split(x.astype(np.float32), len(x) // 1000 + 1)])
-
-
-def grow(x: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int, seed: int) -> bytes:
-    """Fit bootstrapped trees for squared error, trying every cut of every feature at every branch."""
-    columns = np.ascontiguousarray(x.T, dtype=np.float32)
-    sorted_rows = np.argsort(columns, axis=1, kind="stable")
-    random = np.random.default_rng(seed)
-    levels = []
-    for roots in np.array_split(np.arange(n_trees, 2 * n_trees), min(n_trees, n_trees * len(y) // _ROWS_AT_ONCE + 1)):
-        draws = np.stack([np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)) for _ in roots])
-        levels.extend(_grow_levels(columns, y, sorted_rows, draws, roots, max_depth))
-    codes, features, values = map(np.concatenate, zip(*levels))
-    level_order = np.argsort(codes)
-    return pack(n_trees, features[level_order], values[level_order])
-
-
-def _best_cuts(
-    members: np.ndarray, values: np.ndarray, weight: np.ndarray, residual: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the best feature, the place of the last member left of its best cut, and whether that cut helps."""
-    starts = np.cumsum(sizes) - sizes
-    totals = np.add.reduceat(weight[members[0]], starts)
-
-    # Residuals sum to zero within a node, so one running sum serves all nodes.
-    on_left = weight.take(members).cumsum(axis=1) - (np.cumsum(totals) - totals).repeat(sizes)
-    gain = residual.take(members).cumsum(axis=1) ** 2 / np.maximum(on_left * (totals.repeat(sizes) - on_left), 1)
-    # There is no cut between equal values, nor after a node's last member.
-    gain[:, :-1] *= values[:, :-1] < values[:, 1:]
-    gain[:, starts + sizes - 1] = 0
-
-    best_here = gain.max(axis=0)
-    best = np.maximum.reduceat(best_here, starts)
-    reached = np.flatnonzero(best_here == best.repeat(sizes))
-    cuts = reached[np.searchsorted(reached, starts)]
-    return gain[:, cuts].argmax(axis=0), cuts, best > 1e-14
-
-
-def _grow_levels(
-    columns: np.ndarray, y: np.ndarray, sorted_rows: np.ndarray, draws: np.ndarray, codes: np.ndarray, max_depth: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield the codes, features and values of each level's nodes. The children of code c are 2c and 2c + 1.
-
-    A member is a row that a tree drew. `members[f]` lists them node by node, sorted by feature f.
-    """
-    (n_trees, n_rows), n_features = draws.shape, len(columns)
-    weight, label, value_of = draws.ravel().astype(np.float64), np.tile(y, n_trees), np.tile(columns, n_trees)
-    members = (sorted_rows[:, None, :] + n_rows * np.arange(n_trees)[:, None]).ravel()
-    members = members.compress(weight.take(members) > 0).reshape(n_features, -1)
-    sizes = np.count_nonzero(draws, axis=1)
-    residual, side = np.zeros(len(weight)), np.zeros(len(weight), np.int8)
-
-    for depth in range(max_depth + 1):
-        listed, starts = members[0], np.cumsum(sizes) - sizes
-        means = np.add.reduceat(weight[listed] * label[listed], starts) / np.add.reduceat(weight[listed], starts)
-        if depth == max_depth:
-            yield codes, np.full(len(codes), LEAF), means
-            return
-
-        residual[listed] = weight[listed] * (label[listed] - means.repeat(sizes))
-        values = value_of.take(members + len(weight) * np.arange(n_features)[:, None])
-        features, cuts, branches = _best_cuts(members, values, weight, residual, sizes)
-        low, high = values[features, cuts], values[features, cuts + branches]
-        thresholds = np.where((middle := low / 2 + high / 2) < high, middle, low)
-        yield codes, np.where(branches, features, LEAF), np.where(branches, thresholds, means)
-        if not branches.any():
-            return
-
-        goes_right = value_of[features.repeat(sizes), listed] > thresholds.repeat(sizes)
-        side[listed] = np.where(branches.repeat(sizes), goes_right, LEAF)
-        sides = side.take(members).ravel()
-        members = np.hstack([members.compress(sides == turn).reshape(n_features, -1) for turn in (0, 1)])
-        n_left = (cuts - starts + 1)[branches]
-        sizes = np.concatenate([n_left, sizes[branches] - n_left])
-        codes = np.concatenate([2 * codes[branches], 2 * codes[branches] + 1])
+        nodes, row_starts = np.tile(np.arange(n_trees), (len(rows), 1)), np.arange(len(rows))[:, None] * x.shape[1]
+        while not is_leaf.take(nodes).all():
+            nodes = left_child.take(nodes) + (rows.take(row_starts + asked.take(nodes)) > thresholds.take(nodes))
+        return values.take(nodes).sum(axis=1, dtype=np.float64)
+
+    return np.concatenate([descend(rows) for rows in np.array_split(x, len(x) // 2000 + 1)])

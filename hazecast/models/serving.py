@@ -5,62 +5,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.models.candidates import apply_model, load_model
-from hazecast.models.city_forests import FORESTS_SCHEMA, with_forest_prediction
-from hazecast.operators.forecast import Scorer
-from hazecast.operators.registry import PACKED_FOREST, SPARK_ML, serving_models
-from hazecast.operators.scoring import with_linear_prediction
+from hazecast.models.forests import FORESTS_SCHEMA, with_forest_prediction
+from hazecast.operators.registry import PACKED_FOREST, SPARK_ML, is_saved, pooled_models, serving_models
+from hazecast.operators.scoring import PIECE, Scorer, with_linear_prediction
 from hazecast.operators.versions import union_all
-from hazecast.settings import HORIZONS
 from hazecast.sources import filesystem
 from hazecast.sources.tables import empty_table
+from hazecast.sources.workspace import materialize
 
-# The `city` under which a model fitted over all cities is registered.
-ALL_CITIES = "*"
-
-
-def _pooled_entries(registry: DataFrame) -> DataFrame:
-    """At most one per horizon."""
-    return serving_models(registry.where(F.col("city") == ALL_CITIES))
+_FOREST_KEY = ["city", "model_horizon", "model_path"]
 
 
 def load_pooled_models(registry: DataFrame) -> dict[int, PipelineModel]:
     """Each horizon's pooled production model, from the registry and the saved files alone."""
-    entries = _pooled_entries(registry).select("horizon", "model_path").collect()
+    entries = pooled_models(registry).select("horizon", "model_path").collect()
     return {horizon: model for horizon, path in entries if (model := load_model(path))}
 
 
-def with_pooled_fallback(registry: DataFrame, locations: DataFrame) -> DataFrame:
-    """A registry in which the pooled model stands in wherever a listed city has no usable one of its own."""
-    own = serving_models(registry)
-    wanted = locations.select("city", F.explode(F.lit(list(HORIZONS))).alias("horizon"))
-    lacking = wanted.join(own, ["city", "horizon"], "left_anti")
-    return own.unionByName(lacking.join(F.broadcast(_pooled_entries(registry).drop("city")), "horizon"))
-
-
-def saved_model_scorer(registry: DataFrame) -> Scorer:
-    """A scorer for the forecasts that also applies saved models. One whose files are gone predicts null.
+def saved_model_scorer(registry: DataFrame, *, demoted: bool = False) -> Scorer:
+    """A scorer for every kind of production model, or `demoted` one too. One whose files are gone predicts null.
 
     A training run saves all its forests under one path, so the paths listed here are few, however
     many cities there are.
     """
+    if registry.where(is_saved()).isEmpty():
+        return with_linear_prediction
     spark = registry.sparkSession
-    is_saved = F.coalesce(F.col("model_format").isin(PACKED_FOREST, SPARK_ML), F.lit(False))
-    saved = serving_models(registry).where(is_saved).select("model_format", "model_path").distinct().collect()
+    models = registry if demoted else serving_models(registry)
+    saved = models.where(is_saved()).select("model_format", "model_path").distinct().collect()
     pooled = {path: load_model(path) for model_format, path in saved if model_format == SPARK_ML}
     forest_tables = [_forests_at(spark, path) for model_format, path in saved if model_format == PACKED_FOREST]
 
     def score(routed: DataFrame) -> DataFrame:
-        parts = [with_linear_prediction(routed.where(~is_saved))]
+        parts = [with_linear_prediction(routed.where(~is_saved()))]
         for path, model in pooled.items():
-            parts.append(apply_model(model, routed.where(is_saved & (F.col("model_path") == path))))
+            parts.append(apply_model(model, routed.where(is_saved() & (F.col("model_path") == path))))
         if forest_tables:
-            rows, forests = routed.where(F.col("model_format") == PACKED_FOREST), union_all(forest_tables)
-            parts.append(with_forest_prediction(rows, forests, ["city", "model_horizon", "model_path"]))
+            parts.append(_by_own_forest(routed.where(F.col("model_format") == PACKED_FOREST), union_all(forest_tables)))
         return union_all(parts)
 
     return score
 
 
+def _by_own_forest(rows: DataFrame, forests: DataFrame) -> DataFrame:
+    """Only the forests that have rows to score are shuffled, with a copy for each piece of a crowded city."""
+    keys = [*_FOREST_KEY, PIECE] if PIECE in rows.columns else _FOREST_KEY
+    wanted = materialize(rows.select(*keys).distinct(), "wanted-forests")
+    return with_forest_prediction(rows, forests.join(wanted, _FOREST_KEY), keys)
+
+
 def _forests_at(spark: SparkSession, path: str) -> DataFrame:
     exists = filesystem.exists(spark, path)
     forests = spark.read.schema(FORESTS_SCHEMA).parquet(path) if exists else empty_table(spark, FORESTS_SCHEMA)

@@ -11,7 +11,6 @@ from hazecast.functions.numbers import array_mean, zero_if_below
 from hazecast.functions.statistics import correlation
 from hazecast.operators.cities import with_settings
 from hazecast.operators.fetches import newest_successful
-from hazecast.operators.labels import with_shifted_targets
 from hazecast.operators.profiling import describe, stacked
 from hazecast.operators.series import Series
 from hazecast.operators.training_data import MODEL_KEY, prepare
@@ -27,11 +26,11 @@ TOO_FEW_TO_CORRELATE = 10
 MATCHING_GAP = 20
 
 
-def distribution_profile(history: Series) -> DataFrame:
-    """The spread of AQI, PM2.5 and the three training labels, for each city that has any US AQI."""
+def distribution_profile(labelled: Series) -> DataFrame:
+    """The spread of AQI, PM2.5 and the three shifted targets, for each city that has any US AQI."""
     is_aqi = F.col("feature") == "us_aqi"
     has_aqi = F.bool_or(is_aqi & (F.col("n_values") > 0)).over(Window.partitionBy("city"))
-    described = describe(with_shifted_targets(history), PROFILED_MEASURES).withColumn("has_aqi", has_aqi)
+    described = describe(labelled, PROFILED_MEASURES).withColumn("has_aqi", has_aqi)
     return described.where("has_aqi").select(
         "city",
         F.col("feature").alias("measure"),
@@ -45,9 +44,9 @@ def distribution_profile(history: Series) -> DataFrame:
     )
 
 
-def leakage_audit(history: Series) -> DataFrame:
+def leakage_audit(labelled: Series) -> DataFrame:
     """Each feature's correlation with the one-day label. The AQI itself, or a very close match, is suspect."""
-    inputs = stacked(prepare(history, horizons=[1]).rows, ["city", "label_source", "label"], STAND_IN_FEATURES)
+    inputs = stacked(prepare(labelled, horizons=[1]).rows, ["city", "label_source", "label"], STAND_IN_FEATURES)
     measured = F.when(F.count("*") > TOO_FEW_TO_CORRELATE, correlation(F.col("value"), F.col("label")))
     suspect = (F.col("feature") == "us_aqi") | (F.abs("correlation") > SUSPECT_CORRELATION)
     return (

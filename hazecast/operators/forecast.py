@@ -5,7 +5,6 @@ once per horizon and blends the result with the current AQI. The hourly forecast
 row on its own, then calibrates and smooths.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +14,13 @@ from hazecast.functions.aqi import alert_level, current_aqi
 from hazecast.functions.calibration import blended_forecast, damped_calibrated
 from hazecast.functions.clock import local_date, time_labels
 from hazecast.operators.cities import listed_cities
-from hazecast.operators.history import city_histories, latest_rows, recent, with_smoothed
-from hazecast.operators.scoring import aligned_models, with_linear_prediction
+from hazecast.operators.history import city_histories, latest_rows, recent, with_smoothed, within
+from hazecast.operators.scoring import Scorer, aligned_models, with_linear_prediction
 from hazecast.operators.series import Series
 from hazecast.operators.versions import newest_per
 from hazecast.schemas import NUMERIC_COLUMNS
 from hazecast.settings import HORIZONS
 
-# Adds `prediction` to feature rows that are joined to their model.
-Scorer = Callable[[DataFrame], DataFrame]
-
 LOWEST_PLAUSIBLE_TEMPERATURE = -10
 NO_DATA_MESSAGE = "There are no stored features for this city yet."
 
@@ -35,7 +31,11 @@ def three_day_forecast(
     """One row per horizon for each listed city with stored rows. A horizon without a model has no forecast."""
     latest = latest_rows(store).join(listed_cities(locations, "calibration_level", "scale_1_5"), "city")
     days = latest.withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
-    scored = score(days.join(aligned_models(registry), ["city", "horizon"], "left"))
+    return blended(score(days.join(aligned_models(registry), ["city", "horizon"], "left")))
+
+
+def blended(scored: DataFrame) -> DataFrame:
+    """Turn the `prediction` for a city's latest row into `raw_aqi`, `forecast_aqi` and its `alert_level`."""
     blend = blended_forecast(F.col("current_aqi"), F.col("raw_aqi"), F.col("calibration_level"))
     return (
         scored.withColumns({"current_aqi": current_aqi(), "raw_aqi": F.col("prediction")})
@@ -84,7 +84,7 @@ def hourly_inputs(store: DataFrame, locations: DataFrame, as_of: datetime) -> Da
     They are taken from each city's newest rows, so their number per city is bounded. Older rows
     cannot change which those are, so the scan skips them.
     """
-    coming = store.where(F.col("ts") >= as_of - timedelta(hours=1))
+    coming = within(store, start=as_of - timedelta(hours=1))
     rows = city_histories(coming, NUMERIC_COLUMNS).map(recent).rows
     plausible = rows.where((F.col("temperature_max") >= LOWEST_PLAUSIBLE_TEMPERATURE) & (F.col("humidity") > 0))
     located = plausible.join(listed_cities(locations, "zone", "calibration_level", "scale_1_5"), "city")

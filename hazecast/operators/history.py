@@ -1,5 +1,6 @@
 """Reading the feature store, whose rows are whole versions of a city and time, as one series per city."""
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hazecast import settings
 from hazecast.functions.aqi import current_aqi
+from hazecast.functions.clock import utc_date
 from hazecast.functions.numbers import median_of_three
 from hazecast.operators.series import Series, SeriesSet
 from hazecast.operators.versions import newest_per
-from hazecast.schemas import STORE_KEY, STORE_VERSION, VALUE_COLUMNS
+from hazecast.schemas import DAY, STORE_KEY, STORE_VERSION, VALUE_COLUMNS
 
 
 def current_rows(store: DataFrame) -> DataFrame:
@@ -30,6 +32,16 @@ def city_histories(store: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) ->
     return versions.map(lambda part: part.holding(current_rows(part.rows).drop(*STORE_VERSION)))
 
 
+def within(store: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The versions between inclusive bounds. Of a store that is divided by day, only those days are read."""
+    for bound, holds in ((start, operator.ge), (end, operator.le)):
+        if bound is not None:
+            store = store.where(holds(F.col("ts"), bound))
+            if DAY in store.columns:
+                store = store.where(holds(F.col(DAY), utc_date(F.lit(bound))))
+    return store
+
+
 def scan_range(
     store: DataFrame,
     start: datetime | None = None,
@@ -38,10 +50,7 @@ def scan_range(
     limit: int = 0,
 ) -> DataFrame:
     """Current rows within inclusive bounds, numbered per city. A `limit` above 0 keeps each city's oldest."""
-    if start is not None:
-        store = store.where(F.col("ts") >= start)
-    if end is not None:
-        store = store.where(F.col("ts") <= end)
+    store = within(store, start, end)
     if cities is not None:
         store = store.where(F.col("city").isin(list(cities)))
     rows = city_histories(store).map(lambda part: part.numbered("row_no")).rows
@@ -53,6 +62,12 @@ def recent(history: Series, rows: int = settings.SERVING_ROWS) -> Series:
     return history.last(rows, "recency")
 
 
+def recent_versions(store: DataFrame) -> DataFrame:
+    """A store of only the current versions of each city's newest rows."""
+    current = SeriesSet.of(store.select(*STORE_KEY, *STORE_VERSION, *VALUE_COLUMNS), ["city"], ["ts"])
+    return current.map(lambda part: recent(part.holding(current_rows(part.rows)))).rows.drop("recency")
+
+
 def recent_features(history: Series, rows: int = settings.SERVING_ROWS) -> DataFrame:
     """Each city's newest rows as they are served, with the AQI to show for each."""
     return recent(history, rows).rows.select(*STORE_KEY, "recency", current_aqi().alias("current_aqi"), *VALUE_COLUMNS)

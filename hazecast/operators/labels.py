@@ -1,6 +1,8 @@
 """Training labels: the mean AQI one, two and three days ahead, by calendar day, by rows or by clock time."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import MICROS_PER_HOUR
@@ -31,11 +33,12 @@ def rolling_mean(history: Series) -> DataFrame:
     return rows.select(*STORE_KEY, F.col("n_values").cast("int"), "mean_24")
 
 
-def with_shifted_targets(history: Series) -> Series:
+def with_shifted_targets(history: Series, counting: Sequence[str] = ()) -> Series:
     """Replace the stored targets by the means of the second, third and fourth block of 24 rows ahead.
 
     Rows are counted, not hours. A city too short for this keeps its stored targets. Adds the
-    city's `n_rows`, and `recomputed` to tell the two cases apart.
+    city's `n_rows`, `recomputed` to tell the two cases apart, and from the same pass the city's
+    number of values of each column in `counting`, as `_n_<column>`.
     """
     block_ends = {name: HOURS_PER_DAY * (horizon + 1) - 1 for horizon, name in TARGET_OF.items()}
 
@@ -43,37 +46,45 @@ def with_shifted_targets(history: Series) -> Series:
         ahead = {f"_{name}": F.lead("mean_24", end).over(window) for name, end in block_ends.items()}
         return _with_trailing_mean(rows, window).withColumns(ahead).drop("n_values", "mean_24")
 
-    shifted = history.with_neighbours(look_ahead, after=max(block_ends.values())).with_totals({"n_rows": F.count("*")})
-    rows = shifted.rows.withColumn("recomputed", F.col("n_rows") >= MIN_ROWS_TO_SHIFT_TARGETS)
-    rows = rows.withColumns({name: F.expr(f"if(recomputed, _{name}, {name})") for name in TARGETS})
-    return history.holding(rows.drop(*(f"_{name}" for name in TARGETS)))
+    counts = {f"_n_{name}": F.count(name) for name in counting}
+    shifted_counts = {f"__n_{name}": F.count(f"_{name}") for name in counting if name in TARGETS}
+    shifted = history.with_neighbours(look_ahead, after=max(block_ends.values()))
+    rows = shifted.with_totals({"n_rows": F.count("*"), **counts, **shifted_counts}).rows
+
+    # Each of these replaces the column of the same name without its first underscore.
+    replacements = [*(f"_{name}" for name in TARGETS), *shifted_counts]
+    rows = rows.withColumn("recomputed", F.col("n_rows") >= MIN_ROWS_TO_SHIFT_TARGETS)
+    rows = rows.withColumns({name[1:]: F.expr(f"if(recomputed, {name}, {name[1:]})") for name in replacements})
+    return history.holding(rows.drop(*replacements))
 
 
 def targets_by_time(history: Series) -> DataFrame:
     """Targets over the 23 hours that start 24, 48 and 72 hours after each row, null under 24 values.
 
-    Each total is the difference of two running sums, so the cost per row does not grow with the
-    density of the readings. The sums are decimals, so a spike leaves no error in later periods.
+    Time is cut into spans of that length, so a period is the rest of one span and the beginning of the next.
+    Both are running sums of the period's own values: the cost per row does not grow with the density of the
+    readings, and no value, however extreme, affects a period that it is not in.
     """
-    bounds = []
-    for horizon in HORIZONS:
-        start = horizon * HOURS_PER_DAY * MICROS_PER_HOUR
-        bounds += [start - 1, start + (HOURS_PER_DAY - 1) * MICROS_PER_HOUR]
-    values = history.rows.selectExpr(
-        "city",
-        "unix_micros(ts) AS micros",
-        "bigint(us_aqi IS NOT NULL) AS n",
-        "try_cast(us_aqi AS DECIMAL(38, 14)) AS total",
+    length = (HOURS_PER_DAY - 1) * MICROS_PER_HOUR
+
+    def mark(shift: int, horizon: int = 0, rest: str = "double(NULL)", beginning: str = "double(NULL)") -> str:
+        values = f"{rest} AS rest, {beginning} AS beginning"
+        return f"struct(unix_micros(ts) + {shift} AS at, {horizon} AS horizon, {values})"
+
+    # A value counts in its own span and, at the same offset, in the one before. Periods sort after equal values.
+    marks = [mark(0, rest="us_aqi"), mark(-length, beginning="us_aqi")]
+    marks += [mark(horizon * HOURS_PER_DAY * MICROS_PER_HOUR, horizon) for horizon in HORIZONS]
+    rows = history.rows.selectExpr(*STORE_KEY, f"inline(array({', '.join(marks)}))")
+    offset = F.pmod("at", F.lit(length))
+    rows = rows.withColumns({"span": F.col("at") - offset, "rest_order": -offset, "beginning_order": offset})
+    for part in ("rest", "beginning"):
+        counted = rows.withColumn(f"n_{part}", F.isnotnull(part).cast("long"))
+        spans = history.regrouped(counted, within=["span"], order=[f"{part}_order", "horizon"])
+        rows = spans.with_running_sums([part, f"n_{part}"]).rows
+
+    periods = rows.where("horizon > 0").withColumn("n", F.expr("n_rest + n_beginning"))
+    mean = f"if(n >= {HOURS_PER_DAY}, (rest + beginning) / n, NULL)"
+    return periods.groupBy(*STORE_KEY).agg(
+        *(F.expr(f"max(if(horizon = {horizon}, n, NULL)) AS n_d{horizon}") for horizon in HORIZONS),
+        *(F.expr(f"max(if(horizon = {horizon}, {mean}, NULL)) AS {name}") for horizon, name in TARGET_OF.items()),
     )
-    sums = history.regrouped(values, order=["micros"]).sums_until(["n", "total"], bounds)
-
-    def within(name: str, period: int) -> Column:
-        return F.col(name)[2 * period + 1] - F.col(name)[2 * period]
-
-    counts = {f"n_d{horizon}": within("n", period) for period, horizon in enumerate(HORIZONS)}
-    means = {
-        name: F.when(within("n", period) >= HOURS_PER_DAY, within("total", period).cast("double") / within("n", period))
-        for period, name in enumerate(TARGETS)
-    }
-    labelled = sums.withColumns({"ts": F.timestamp_micros("micros"), **counts, **means})
-    return labelled.select(*STORE_KEY, *counts, *means)

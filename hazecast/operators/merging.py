@@ -3,6 +3,7 @@
 An update sets some columns, even to null, and leaves the others alone. Which ones is held in a `mask`
 with one bit per value column. Updates of one key apply in the order of `fetched_at`, then `update_id`.
 They are first folded into one change per key, and that change is then applied to the stored row.
+No clock is read: a version is as new as the latest fetch that it has seen.
 """
 
 from collections.abc import Iterable, Sequence
@@ -40,19 +41,20 @@ def _with_mask(updates: DataFrame) -> DataFrame:
     return updates.withColumn("mask", F.aggregate("supplied", F.lit(0), add))
 
 
-def _fold(updates: DataFrame, column_groups: Sequence[Sequence[str]]) -> DataFrame:
+def _fold(updates: DataFrame, column_groups: Sequence[Sequence[str]], precedence: Sequence[str] = ()) -> DataFrame:
     """Per key: the last value of each column in `new_<column>`, their `mask`, `new_writes` and the `last_update`.
 
     The columns of a group are always set together. Every part is a maximum, so it combines
-    map-side, and neither repeats nor the order of arrival matter.
+    map-side, and neither repeats nor the order of arrival matter. `precedence` comes before the usual order.
     """
+    order = [*precedence, *UPDATE_ORDER]
     groups = {f"group_{at}": names for at, names in enumerate(column_groups)}
     last_of_each = (
-        F.expr(f"max(if({_sets(names[0])}, struct(fetched_at, update_id, mask, {', '.join(names)}), NULL)) AS {group}")
+        F.expr(f"max(if({_sets(names[0])}, struct({', '.join([*order, 'mask', *names])}), NULL)) AS {group}")
         for group, names in groups.items()
     )
     folded = updates.groupBy(*STORE_KEY).agg(
-        F.max(F.struct(*UPDATE_ORDER)).alias("last_update"), F.bit_or("mask").alias("mask"), *last_of_each
+        F.max(F.struct(*order)).alias("last_update"), F.bit_or("mask").alias("mask"), *last_of_each
     )
     writes = ", ".join(f"struct({group}.fetched_at, {group}.update_id, {group}.mask)" for group in groups)
     return folded.selectExpr(
@@ -69,7 +71,7 @@ def fold_updates(updates: DataFrame) -> DataFrame:
     return _fold(_with_mask(updates), [[name] for name in VALUE_COLUMNS])
 
 
-def fold_payload_rows(rows: DataFrame) -> DataFrame:
+def fold_payload_rows(rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
     """One change per key from decoded rows, each of which sets every value column it has.
 
     A columnar payload knows nothing of the 1-5 index, so it leaves a stored `aqi` alone.
@@ -77,9 +79,9 @@ def fold_payload_rows(rows: DataFrame) -> DataFrame:
     always = [name for name in VALUE_COLUMNS if name in rows.columns and name != "aqi"]
     updates = rows.withColumns({"update_id": F.col("payload_id"), "mask": F.lit(_mask_of(always))})
     if "aqi" not in rows.columns:
-        return _fold(updates, [always])
+        return _fold(updates, [always], precedence)
     with_index = F.expr(f"if(shape = 'record', mask | {_mask_of(['aqi'])}, mask)")
-    return _fold(updates.withColumn("mask", with_index), [always, ["aqi"]])
+    return _fold(updates.withColumn("mask", with_index), [always, ["aqi"]], precedence)
 
 
 def _outcome(is_new: str, differs: str) -> Column:
@@ -94,30 +96,40 @@ def _apply(paired: DataFrame) -> DataFrame:
     return paired.withColumns({"outcome": _outcome("written_at IS NULL", differs), **values})
 
 
-def _as_versions(changed: DataFrame, load_name: str, written_at: Column, update_id: Column, *extra: str) -> DataFrame:
-    """Number rows so that each follows the version it replaces. `written_at` must not be earlier than that one's."""
+def _as_versions(changed: DataFrame, load_name: str, update_id: Column) -> DataFrame:
+    """Each follows the version it replaces: it is written no earlier, and the change's `new_row_id` is greater."""
     return changed.select(
         *STORE_KEY,
-        written_at.alias("written_at"),
-        F.expr("coalesce(row_id + 1, 0) AS row_id"),
+        F.greatest("written_at", "last_update.fetched_at").alias("written_at"),
+        F.col("new_row_id").alias("row_id"),
         F.lit(load_name).alias("load_name"),
         update_id.alias("update_id"),
         "outcome",
+        "writes",
         *VALUE_COLUMNS,
-        *extra,
     )
 
 
+def _paired(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each change with its stored row. One without `writes` counts as one write of all its columns."""
+    whole_row = f"struct(written_at AS fetched_at, bigint(NULL) AS update_id, {_mask_of(VALUE_COLUMNS)} AS mask)"
+    paired = changes.join(stored, list(STORE_KEY), "left")
+    return paired.withColumn("writes", F.expr(f"coalesce(writes, array({whole_row}))"))
+
+
 def overwrite(stored: DataFrame, changes: DataFrame, load_name: str) -> DataFrame:
     """The new versions that result when changes replace stored values, however new those are.
 
     `outcome` says whether a row is `inserted`, `changed` or `unchanged`. A row that this load has
-    written before, and that has stayed so, needs no new version.
+    written before, and that has stayed so, needs no new version. Rows remember the `writes` that
+    their values stem from, by which later revisions are judged.
     """
-    merged = _apply(changes.join(stored, list(STORE_KEY), "left"))
+    merged = _apply(_paired(stored, changes))
     written_before = F.col("load_name").eqNullSafe(load_name) & F.expr("update_id <=> last_update.update_id")
     changed = merged.where(~written_before | (F.col("outcome") != "unchanged"))
-    return _as_versions(changed, load_name, F.greatest("written_at", F.now()), F.col("last_update.update_id"))
+    remains = "transform(writes, write -> struct(write.fetched_at, write.update_id, write.mask & ~mask AS mask))"
+    writes = F.expr(f"concat(filter(CAST({remains} AS {WRITES_TYPE}), write -> write.mask != 0), new_writes)")
+    return _as_versions(changed.withColumn("writes", writes), load_name, F.col("last_update.update_id"))
 
 
 def _columns_won(write: str, rivals: str, later: str) -> str:
@@ -125,15 +137,15 @@ def _columns_won(write: str, rivals: str, later: str) -> str:
     return f"({write}.mask & ~aggregate({rivals}, 0, (lost, rival) -> lost | if(rival {later} {write}, rival.mask, 0)))"
 
 
-def revise(stored: DataFrame, changes: DataFrame, load_name: str) -> DataFrame:
+def revise(stored: DataFrame, changes: DataFrame, load_name: str, *, over_adopted: bool = False) -> DataFrame:
     """Like `overwrite`, but each column keeps its latest write, so that changes may arrive in any order.
 
-    Rows remember those `writes`. A stored row without them counts as one write of all its columns at
-    its `written_at`, which an update of the same time beats.
+    Values adopted from elsewhere count as written at their row's `written_at`, which an update of the same
+    time beats. With `over_adopted`, any update beats them.
     """
-    whole_row = f"struct(written_at AS fetched_at, bigint(NULL) AS update_id, {_mask_of(VALUE_COLUMNS)} AS mask)"
-    paired = changes.join(stored, list(STORE_KEY), "left")
-    paired = paired.withColumn("writes", F.expr(f"coalesce(writes, array({whole_row}))"))
+    paired = _paired(stored, changes)
+    if over_adopted:
+        paired = paired.withColumn("writes", F.expr("filter(writes, write -> write.update_id IS NOT NULL)"))
 
     together = "array_union(writes, new_writes)"
     contest = {
@@ -143,8 +155,23 @@ def revise(stored: DataFrame, changes: DataFrame, load_name: str) -> DataFrame:
     changed = paired.withColumns(contest).where(
         "written_at IS NULL OR last_update.fetched_at > written_at OR mask != 0"
     )
-    last = F.greatest(F.expr("struct(written_at AS fetched_at, update_id)"), "last_update")
-    return _as_versions(_apply(changed), load_name, last["fetched_at"], last["update_id"], "writes")
+    return _as_versions(_apply(changed), load_name, F.array_max("writes")["update_id"])
+
+
+def count_landings(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per payload, what its rows would do if payloads were merged one at a time in the order of their ids.
+
+    A row is `outdated` if its hour has been written from a later fetch, and `inserted` if it has not been written.
+    """
+    landed = rows.selectExpr(*STORE_KEY, "payload_id", "fetched_at", "fetched_at AS newest", "~payload_id AS first")
+    last_fetch = "array_max(filter(writes, write -> write.update_id IS NOT NULL)).fetched_at"
+    known = stored.selectExpr(*STORE_KEY, "written_at", f"{last_fetch} AS last_fetch")
+    keys = SeriesSet.of(landed, STORE_KEY, ["payload_id"])
+    judged = keys.map(lambda part: part.with_running_maxima(["newest", "first"]).join(known)).rows
+    outcome = """CASE WHEN greatest(newest, last_fetch) > fetched_at THEN 'outdated'
+                      WHEN written_at IS NULL AND payload_id = ~first THEN 'inserted' ELSE 'overwritten' END"""
+    outcomes = judged.withColumn("outcome", F.expr(outcome)).groupBy("payload_id")
+    return outcomes.agg(*count_outcomes("inserted", "overwritten", "outdated"))
 
 
 def count_outcomes(*outcomes: str) -> list[Column]:

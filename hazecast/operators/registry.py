@@ -19,19 +19,26 @@ SPARK_ML = "spark_ml"
 # The `model_path` of an entry that holds its own weights, or that has no saved model at all.
 NO_FILES = ""
 
+# The `city` under which a model fitted over all cities is registered.
+ALL_CITIES = "*"
+
 
 def version_at(as_of: datetime) -> str:
     """The `model_version` of a training run. It follows from the run's time, so a rerun recognises its own work."""
     return as_of.astimezone(UTC).strftime("%Y%m%dT%H%M%SZ")
 
 
+def is_saved() -> Column:
+    return F.coalesce(F.col("model_format").isin(PACKED_FOREST, SPARK_ML), F.lit(False))
+
+
 def is_usable() -> Column:
     """Whether an entry can score rows: it points to a saved model or has a complete linear form."""
     complete = F.expr(
         """intercept IS NOT NULL AND array_size(feature_names) > 0
            AND array_size(weights) = array_size(feature_names) AND forall(weights, weight -> weight IS NOT NULL)"""
     )
-    return F.coalesce(F.col("model_format").isin(PACKED_FOREST, SPARK_ML) | complete, F.lit(False))
+    return is_saved() | F.coalesce(complete, F.lit(False))
 
 
 def in_production(registry: DataFrame) -> DataFrame:
@@ -47,6 +54,22 @@ def serving_models(registry: DataFrame) -> DataFrame:
     return in_production(registry).where(F.col("horizon").isin(*HORIZONS) & is_usable())
 
 
+def pooled_models(registry: DataFrame) -> DataFrame:
+    """The production models that were fitted over all cities: at most one per horizon."""
+    return serving_models(registry.where((F.col("city") == ALL_CITIES) & (F.col("model_format") == SPARK_ML)))
+
+
+def _pooled_for_each_city(registry: DataFrame, locations: DataFrame) -> DataFrame:
+    slots = locations.select("city", F.explode(F.lit(list(HORIZONS))).alias("horizon"))
+    return slots.join(F.broadcast(pooled_models(registry).drop("city")), "horizon")
+
+
+def with_pooled_models(registry: DataFrame, locations: DataFrame) -> DataFrame:
+    """A registry of the model that serves each city: its own usable one or the pooled one, whichever came later."""
+    offers = serving_models(registry).unionByName(_pooled_for_each_city(registry, locations))
+    return newest_per(offers, ["city", "horizon"], ["model_id"])
+
+
 def model_states(registry: DataFrame) -> DataFrame:
     """For every entry, whether it is in production, usable, and its city's newest."""
     flags = {
@@ -62,8 +85,9 @@ def model_states(registry: DataFrame) -> DataFrame:
 def staleness(
     registry: DataFrame, locations: DataFrame, as_of: datetime, max_age_hours: float = MAX_MODEL_AGE_HOURS
 ) -> DataFrame:
-    """For each listed city, whether its newest model is missing, undated or too old."""
-    trained = registry.groupBy("city").agg(F.count("*").alias("n_models"), F.max("created_at").alias("last_trained_at"))
+    """For each listed city, whether its newest model is missing, undated or too old. Pooled models count for all."""
+    models = registry.unionByName(_pooled_for_each_city(registry, locations))
+    trained = models.groupBy("city").agg(F.count("*").alias("n_models"), F.max("created_at").alias("last_trained_at"))
     age = (F.unix_micros(F.lit(as_of)) - F.unix_micros("last_trained_at")) / MICROS_PER_HOUR
     verdict = {
         "n_models": F.zeroifnull("n_models"),

@@ -1,4 +1,6 @@
-"""Scoring feature rows with the linear models held in the registry, and checking and explaining those models."""
+"""Scoring feature rows with the registry's models, and checking and explaining those models."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,35 +8,39 @@ from pyspark.sql import functions as F
 from hazecast.functions.numbers import finite, zero_if_below
 from hazecast.functions.statistics import error_metrics, rmse
 from hazecast.operators.labels import with_shifted_targets
-from hazecast.operators.registry import serving_models
+from hazecast.operators.registry import is_saved, serving_models
 from hazecast.operators.series import Series
 from hazecast.schemas import NUMERIC_COLUMNS, STORE_KEY, TARGETS
 
+# Adds `prediction` to feature rows that are joined to their model. If a model's rows may exceed
+# a task, they carry a column `PIECE` that divides them.
+Scorer = Callable[[DataFrame], DataFrame]
+PIECE = "piece"
+
 _COLUMN_NAMES = f"array({', '.join(map(repr, NUMERIC_COLUMNS))})"
+_WEIGHT = "aggregate(zip_with(feature_names, weights, (f, w) -> if(f = name, w, 0D)), 0D, (a, b) -> a + b)"
+
+# What scoring needs of a registry entry. Weights are laid out by the store's numeric columns, so names are
+# matched once per model and not once per row. `column_uses` counts how often a model names each column.
+# A name that is no column always counts as 0, so it simply drops out.
+MODEL_COLUMNS = (
+    "model_id",
+    "horizon AS model_horizon",
+    "model_format",
+    "model_path",
+    "metrics",
+    "label_source",
+    "n_train",
+    "intercept",
+    "array_size(feature_names) AS n_features",
+    f"transform({_COLUMN_NAMES}, name -> {_WEIGHT}) AS column_weights",
+    f"transform({_COLUMN_NAMES}, name -> array_size(filter(feature_names, f -> f = name))) AS column_uses",
+)
 
 
 def aligned_models(registry: DataFrame) -> DataFrame:
-    """The serving models, with weights laid out by the store's numeric columns.
-
-    Names are thus matched once per model and not once per row. `column_uses` counts how often a
-    model names each column. A name that is no column always counts as 0, so it simply drops out.
-    """
-    weight = "aggregate(zip_with(feature_names, weights, (f, w) -> if(f = name, w, 0D)), 0D, (a, b) -> a + b)"
-    return serving_models(registry).selectExpr(
-        "city",
-        "horizon",
-        "model_id",
-        "horizon AS model_horizon",
-        "model_format",
-        "model_path",
-        "metrics",
-        "label_source",
-        "n_train",
-        "intercept",
-        "array_size(feature_names) AS n_features",
-        f"transform({_COLUMN_NAMES}, name -> {weight}) AS column_weights",
-        f"transform({_COLUMN_NAMES}, name -> array_size(filter(feature_names, f -> f = name))) AS column_uses",
-    )
+    """The serving model of each city and horizon, ready to be joined to rows."""
+    return serving_models(registry).selectExpr("city", "horizon", *MODEL_COLUMNS)
 
 
 def with_linear_prediction(routed: DataFrame) -> DataFrame:
@@ -49,15 +55,19 @@ def _n_defaulted() -> Column:
     return F.expr(" - ".join(["n_features", *present]))
 
 
-def score_history(history: Series, registry: DataFrame) -> DataFrame:
+def _scored(history: Series, registry: DataFrame, score: Scorer) -> DataFrame:
+    return score(history.in_pieces(PIECE).join(aligned_models(registry), "inner").rows)
+
+
+def score_history(history: Series, registry: DataFrame, score: Scorer) -> DataFrame:
     """Every stored row under each of its city's models, with the number of inputs that counted as 0."""
-    scored = with_linear_prediction(history.join(aligned_models(registry), "inner").rows)
+    scored = _scored(history, registry, score)
     return scored.select(*STORE_KEY, "horizon", "model_id", "prediction", _n_defaulted().alias("n_defaulted"))
 
 
-def backtest(history: Series, registry: DataFrame) -> DataFrame:
+def backtest(history: Series, registry: DataFrame, score: Scorer) -> DataFrame:
     """Each model's errors over all history, beside the error of repeating the current AQI."""
-    scored = with_linear_prediction(with_shifted_targets(history).join(aligned_models(registry), "inner").rows)
+    scored = _scored(with_shifted_targets(history), registry, score)
     pairs = scored.withColumn("target", F.element_at(F.array(*TARGETS), F.col("horizon")))
     target, prediction = F.col("target"), F.col("prediction")
     return (
@@ -73,15 +83,15 @@ def backtest(history: Series, registry: DataFrame) -> DataFrame:
 
 
 def shapley_importance(history: Series, registry: DataFrame) -> DataFrame:
-    """The mean absolute Shapley value of each model input over the city's history.
+    """The mean absolute Shapley value of each input of each linear model over the city's history.
 
-    For a linear model that is the size of the weight times the column's mean absolute deviation,
+    That is the size of the weight times the column's mean absolute deviation,
     so the history is reduced to one row per city before it meets the models.
     """
     centred = history.with_totals({f"_mean_{name}": F.expr(f"avg(coalesce({name}, 0))") for name in NUMERIC_COLUMNS})
     deviations = ", ".join(f"'{name}', avg(abs(coalesce({name}, 0) - _mean_{name}))" for name in NUMERIC_COLUMNS)
     spreads = centred.rows.groupBy("city").agg(F.expr(f"map({deviations}) AS deviation"))
-    inputs = spreads.join(serving_models(registry), "city").select(
+    inputs = spreads.join(serving_models(registry).where(~is_saved()), "city").select(
         "*", F.posexplode("feature_names").alias("at", "feature")
     )
     importance = F.expr("abs(weights[at]) * coalesce(try_element_at(deviation, feature), 0D)")

@@ -13,7 +13,8 @@ An operator is written once against `Series`, and `SeriesSet.apply` runs it on b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.blocks import BLOCK, PLACE, block_by_block, exact_quantiles, in_sorted_blocks
-from hazecast.operators.crowding import Census, max_group_rows
+from hazecast.operators.crowding import Census, max_group_rows, shuffle_partitions
 from hazecast.operators.versions import union_all
-from hazecast.sources.workspace import materialize
+from hazecast.sources.workspace import cached, materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
+Aggregate = Callable[[str], Column]
 
 # A crowded group's first or last rows pass through this many tasks before they meet in one.
 _LIMIT_FAN_IN = 100
@@ -57,6 +59,10 @@ class Series:
         """Add each row's place in its group, from 1."""
         return self.with_columns({name: F.row_number().over(self._in_order()).cast("bigint")})
 
+    def in_pieces(self, name: str) -> Self:
+        """Add a number that divides each group into pieces that fit a task."""
+        return self.with_columns({name: F.lit(0)})
+
     def first(self, count: int, name: str) -> Series:
         """Keep the first rows of each group, no more than a thousand, numbered from 1."""
         return self._limited([F.asc(column) for column in self.order], count, name)
@@ -73,11 +79,13 @@ class Series:
         """Add, under each new name, the nearest earlier non-null value of a column, however far back."""
         return self.with_columns(_last_before(columns, self._in_order()))
 
-    def sums_until(self, columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
-        """For a numeric order: per row and column, the array of its sums up to the row's order plus each offset."""
-        frames = [self._in_order().rangeBetween(Window.unboundedPreceding, offset) for offset in offsets]
-        sums = (F.array(*(F.zeroifnull(F.sum(name).over(frame)) for frame in frames)).alias(name) for name in columns)
-        return self.rows.select(*self.keys, *self.order, *sums)
+    def with_running_sums(self, columns: Sequence[str]) -> Self:
+        """Replace each column by its sum up to and including the row, or 0."""
+        return self._running(columns, F.sum, lambda *sums: sum(map(F.zeroifnull, sums)))
+
+    def with_running_maxima(self, columns: Sequence[str]) -> Self:
+        """Replace each column by its greatest value up to and including the row."""
+        return self._running(columns, F.max, lambda *maxima: F.array_max(F.array(*maxima)))
 
     def with_totals(self, aggregates: Mapping[str, Column]) -> Self:
         """Add aggregates of the whole group to each of its rows."""
@@ -103,6 +111,10 @@ class Series:
     def _in_order(self, *pieces: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *pieces).orderBy(*self.order)
 
+    def _running(self, columns: Sequence[str], aggregate: Aggregate, combine: Callable[..., Column]) -> Self:
+        so_far = self._in_order().rowsBetween(Window.unboundedPreceding, 0)
+        return self.with_columns({name: combine(aggregate(name).over(so_far)) for name in columns})
+
     def _limited(self, order: list[Column], count: int, name: str) -> Series:
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
         return Series(self.rows.withColumn(name, rank).where(F.col(name) <= count), self.keys, self.order)
@@ -118,6 +130,9 @@ class SplitSeries(Series):
 
     named: Column | None = None
 
+    def in_pieces(self, name: str) -> Self:
+        return self.with_columns({name: F.pmod(F.hash(*self.order), F.lit(shuffle_partitions(self.rows.sparkSession)))})
+
     def numbered(self, name: str) -> Self:
         blocks = self._blocks()
         spans = blocks.groupBy(*self.keys, BLOCK).agg(F.count("*").alias("_size"), F.max(PLACE).alias("_end"))
@@ -144,29 +159,6 @@ class SplitSeries(Series):
         rows = block_by_block(self._join_blocks(blocks, ends, carried)).withColumns(found)
         return self.holding(rows.drop(BLOCK, PLACE, *carried))
 
-    def sums_until(self, columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
-        """Sort one probe per row and offset in among the rows, and read the running sums at the probes."""
-        (position,) = self.order
-        marks = self.rows.select("*", F.posexplode(F.lit([0, *offsets])).alias("_probe", "_offset")).selectExpr(
-            *self.keys,
-            position,
-            f"{position} + _offset AS _reach",
-            "_probe",
-            *(f"if(_probe = 0, coalesce({name}, 0), 0) AS {name}" for name in columns),
-        )
-        blocks = in_sorted_blocks(marks, [*self.keys, "_reach", "_probe"])
-        totals = blocks.groupBy(*self.keys, BLOCK).agg(*(F.sum(name).alias(name) for name in columns))
-        carried = {f"_carried_{name}": F.sum(name).over(self._across_blocks()) - F.col(name) for name in columns}
-        in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(PLACE)
-        running = {name: F.sum(name).over(in_block) + F.col(f"_carried_{name}") for name in columns}
-        probes = block_by_block(self._join_blocks(blocks, totals, carried)).withColumns(running).where("_probe > 0")
-
-        def gathered(name: str) -> Column:
-            sums = (f"max(if(_probe = {probe}, {name}, NULL))" for probe in range(1, len(offsets) + 1))
-            return F.array(*map(F.expr, sums)).alias(name)
-
-        return probes.groupBy(*self.keys, position).agg(*map(gathered, columns))
-
     def with_totals(self, aggregates: Mapping[str, Column]) -> Self:
         totals = self.rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
         return self.join(materialize(totals, "group-totals"))
@@ -185,6 +177,17 @@ class SplitSeries(Series):
     def join(self, lookup: DataFrame, how: str = "left") -> Self:
         return super().join(lookup if self.named is None else F.broadcast(lookup.where(self.named)), how)
 
+    def _running(self, columns: Sequence[str], aggregate: Aggregate, combine: Callable[..., Column]) -> Self:
+        """Combine the aggregate within the row's block with that of all earlier blocks."""
+        blocks = self._blocks()
+        totals = blocks.groupBy(*self.keys, BLOCK).agg(*(aggregate(name).alias(name) for name in columns))
+        earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+        carried = {f"_carried_{name}": aggregate(name).over(earlier) for name in columns}
+        so_far = self._in_order(BLOCK).rowsBetween(Window.unboundedPreceding, 0)
+        running = {name: combine(aggregate(name).over(so_far), F.col(f"_carried_{name}")) for name in columns}
+        rows = block_by_block(self._join_blocks(blocks, totals, carried)).withColumns(running)
+        return self.holding(rows.drop(BLOCK, PLACE, *carried))
+
     def _limited(self, order: list[Column], count: int, name: str) -> Series:
         """Every task keeps only its own best rows before the shuffle, and those are narrowed down in two steps."""
         share = F.spark_partition_id() % _LIMIT_FAN_IN
@@ -235,6 +238,12 @@ class SeriesSet:
         """Run an operator on every route and put the results together."""
         return union_all(operator(part, *args, **kwargs) for part in self.parts)
 
+    @contextmanager
+    def shared(self) -> Iterator[SeriesSet]:
+        """Compute the rows once for several operators. Ordinary groups stay where their one shuffle put them."""
+        with ExitStack() as stack:
+            yield self.map(lambda part: part.holding(stack.enter_context(cached(part.rows))))
+
     @property
     def rows(self) -> DataFrame:
         return union_all(part.rows for part in self.parts)

@@ -1,6 +1,7 @@
 """Turning city histories into labelled, gap-free rows for training, and splitting and sampling them."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ TRAINING_COLUMNS = (*FEATURES, *LABEL_CANDIDATES)
 MATRIX_COLUMNS = (*MODEL_KEY, "ts", "label_source", "label", *STAND_IN_FEATURES)
 
 MIN_LABELLED_ROWS = 10
-# One row in this many is held out for testing.
-TEST_SHARE = 5
+TEST_SHARE = 0.2
+# The tasks of a fit whose result depends on how its rows are divided. Raise it to suit the cluster.
+SHARDS = 4
 
 
 def _filled(series: Series, among: str | None = None) -> Series:
@@ -56,18 +58,23 @@ def _by_horizon(counted: Series, horizons: Sequence[int]) -> Series:
     return counted.regrouped(rows.select(*MATRIX_COLUMNS, "n_labelled"), within=["horizon"], order=["ts"])
 
 
-def _trainable(history: Series) -> Series:
-    return _with_label_counts(with_shifted_targets(history).where(F.col("n_rows") >= MIN_ROWS_TO_TRAIN))
+def with_labels(history: Series) -> Series:
+    """The history with its shifted targets, and with how many values the city has of each possible label."""
+    return with_shifted_targets(history, counting=LABEL_CANDIDATES)
 
 
-def prepare(history: Series, horizons: Sequence[int] = HORIZONS) -> Series:
-    """The training matrix. Gaps take the city's median over all its rows, labelled or not."""
-    return _by_horizon(_filled(_trainable(history)), horizons)
+def _trainable(labelled: Series) -> Series:
+    return labelled.where(F.col("n_rows") >= MIN_ROWS_TO_TRAIN)
+
+
+def prepare(labelled: Series, horizons: Sequence[int] = HORIZONS) -> Series:
+    """The training matrix of a history `with_labels`. Gaps take the city's median over all its rows."""
+    return _by_horizon(_filled(_trainable(labelled)), horizons)
 
 
 def training_matrix(store: DataFrame, horizons: Sequence[int] = HORIZONS) -> SeriesSet:
     """The store's training rows, grouped by city and horizon."""
-    return city_histories(store, TRAINING_COLUMNS).map(prepare, horizons)
+    return city_histories(store, TRAINING_COLUMNS).map(with_labels).map(prepare, horizons)
 
 
 def pooled_matrix(store: DataFrame) -> DataFrame:
@@ -81,24 +88,30 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *MODEL_KEY, "ts")
 
 
-def held_out_size() -> Column:
-    """A fifth of a row's group, rounded up."""
-    return F.ceil(F.col("n_labelled") / TEST_SHARE)
+def held_out_size(test_share: float = TEST_SHARE) -> Column:
+    """That share of a row's group, rounded up. In decimals, a fifth of 15 is exactly 3."""
+    return F.ceil(F.col("n_labelled") * Decimal(str(test_share))).cast("long")
+
+
+def with_random_split(rows: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
+    """Add `split`: `test` for about that share of the rows, `train` for the rest. This needs no shuffle."""
+    is_test = F.shiftrightunsigned(_draw(seed), 11) < test_share * 2**53
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def with_random_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add `split`: `test` for about a fifth of the rows, `train` for the rest. This needs no shuffle."""
-    return rows.withColumn("split", F.when(F.pmod(_draw(seed), F.lit(TEST_SHARE)) == 0, "test").otherwise("train"))
+def in_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """The rows in partitions whose content and order follow from their keys alone, each a fair mix of all."""
+    return rows.repartition(shards, *STORE_KEY).sortWithinPartitions(F.xxhash64(*STORE_KEY))
 
 
 def _shuffled(matrix: Series, seed: int) -> Series:
     return matrix.regrouped(matrix.rows.withColumn("_draw", _draw(seed)), order=["_draw", "ts"])
 
 
-def with_exact_split(matrix: Series, seed: int = SEED) -> Series:
-    """Number each group at random in `draw_no`, and add `split` with exactly a fifth, rounded up, as `test`."""
+def with_exact_split(matrix: Series, seed: int = SEED, test_share: float = TEST_SHARE) -> Series:
+    """Number each group at random in `draw_no`, and add `split` with exactly that share, rounded up, as `test`."""
     drawn = _shuffled(matrix, seed).numbered("draw_no").rows.drop("_draw")
-    split = F.when(F.col("draw_no") <= held_out_size(), "test").otherwise("train")
+    split = F.when(F.col("draw_no") <= held_out_size(test_share), "test").otherwise("train")
     return matrix.holding(drawn.withColumn("split", split))
 
 
@@ -107,7 +120,8 @@ def split_by_time(history: Series) -> DataFrame:
 
     The rows just before the test rows are set aside as `gap`, because their labels reach into them.
     """
-    labelled = _by_horizon(_trainable(history), HORIZONS).where("label_source = 'target'").numbered("_row_no")
+    matrix = _by_horizon(_trainable(with_labels(history)), HORIZONS)
+    labelled = matrix.where("label_source = 'target'").numbered("_row_no")
     before_test = F.col("n_labelled") - held_out_size() - F.col("_row_no")
     split = F.when(before_test < 0, "test").when(before_test < MIN_ROWS_TO_SHIFT_TARGETS - 1, "gap").otherwise("train")
     filled = _filled(labelled.with_columns({"split": split}), among="split = 'train'")

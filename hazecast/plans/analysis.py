@@ -9,7 +9,8 @@ from hazecast.jobs.service import Service
 from hazecast.operators import diagnostics, profiling
 from hazecast.operators.forecast import three_day_forecast
 from hazecast.operators.history import city_histories, current_rows, with_smoothed
-from hazecast.operators.training_data import TRAINING_COLUMNS
+from hazecast.operators.labels import with_shifted_targets
+from hazecast.operators.training_data import TRAINING_COLUMNS, with_labels
 from hazecast.plans import SNAPSHOT_DAY
 from hazecast.schemas import NUMERIC_COLUMNS
 from hazecast.sources.tables import Tables
@@ -50,12 +51,13 @@ def suppress_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each city's AQI, PM2.5 and training labels, to spot inflated or missing data."""
     histories = city_histories(Tables(spark, data_dir).feature_store, diagnostics.PROFILED_MEASURES)
-    return histories.apply(diagnostics.distribution_profile)
+    return histories.map(with_shifted_targets).apply(diagnostics.distribution_profile)
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that may give away the one-day label."""
-    return city_histories(Tables(spark, data_dir).feature_store, TRAINING_COLUMNS).apply(diagnostics.leakage_audit)
+    histories = city_histories(Tables(spark, data_dir).feature_store, TRAINING_COLUMNS)
+    return histories.map(with_labels).apply(diagnostics.leakage_audit)
 
 
 def diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:

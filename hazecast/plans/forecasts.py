@@ -1,6 +1,6 @@
 """Forecasts, alerts, reports and dashboard figures."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from hazecast.functions import aqi, calibration
 from hazecast.jobs import publishing
 from hazecast.jobs.service import Service
-from hazecast.operators import dashboard, forecast, history
+from hazecast.models.serving import saved_model_scorer
+from hazecast.operators import dashboard, forecast, history, standing
 from hazecast.operators.cities import history_with_settings
 from hazecast.plans import SNAPSHOT_TIME
 from hazecast.schemas import STORE_KEY
 from hazecast.settings import HORIZONS
 from hazecast.sources.tables import Tables
 
+FIRST_ISSUE = datetime(2024, 2, 1, 20, tzinfo=UTC)
+
 _HOUR_DETAILS = ("temperature_max", "humidity", "wind_speed", "local_date", "local_time", "day_name")
 
 
@@ -54,6 +57,15 @@ def forecast_three_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("city", "horizon", "ts", "current_aqi", "model_id", "raw_aqi", "forecast_aqi")
 
 
+def forecast_replay(
+    spark: SparkSession, data_dir: str, first: datetime = FIRST_ISSUE, last: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Each past day's three-day forecast from only what was known then, beside the AQI that followed."""
+    tables = Tables(spark, data_dir)
+    score = saved_model_scorer(tables.model_registry, demoted=True)
+    return standing.replay_forecasts(tables.feature_store, tables.model_registry, tables.locations, first, last, score)
+
+
 def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unhealthy or hazardous alert for each forecast day that reaches its city's threshold."""
     return forecast.alerts(_three_day(Tables(spark, data_dir))).select("city", "horizon", "aqi", "alert_level")

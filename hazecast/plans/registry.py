@@ -1,11 +1,13 @@
 """Evaluating training runs, keeping the model registry, and applying and checking its models."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs import run_results
 from hazecast.jobs.service import Service
+from hazecast.models.serving import saved_model_scorer
 from hazecast.operators import evaluation, forecast, registry, scoring
 from hazecast.operators.history import city_histories
 from hazecast.plans import SNAPSHOT_TIME
@@ -59,16 +61,19 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.leaderboard(Tables(spark, data_dir).model_registry)
 
 
+def _over_history(tables: Tables, operator: Callable[..., DataFrame]) -> DataFrame:
+    models = tables.model_registry
+    return city_histories(tables.feature_store, NUMERIC_COLUMNS).apply(operator, models, saved_model_scorer(models))
+
+
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row scored by each of its city's production models."""
-    tables = Tables(spark, data_dir)
-    return city_histories(tables.feature_store, NUMERIC_COLUMNS).apply(scoring.score_history, tables.model_registry)
+    return _over_history(Tables(spark, data_dir), scoring.score_history)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production models against what the AQI turned out to be, and against repeating the current AQI."""
-    tables = Tables(spark, data_dir)
-    return city_histories(tables.feature_store, NUMERIC_COLUMNS).apply(scoring.backtest, tables.model_registry)
+    return _over_history(Tables(spark, data_dir), scoring.backtest)
 
 
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:

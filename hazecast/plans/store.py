@@ -45,6 +45,21 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked_by_payload(service)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """What each refresh payload did to the store when they landed, in the order of their ids, over several runs."""
+    tables = Tables(spark, data_dir)
+    service = Service.temporary(spark).adopt(tables.feature_store)
+    ids = deliveries.named(tables.raw_payloads, "range_").select("payload_id").distinct()
+    # Just short of each boundary, so that even as few payloads as runs are shared out one each.
+    cuts = ids.agg(F.percentile_approx("payload_id", [run / runs - 1e-6 for run in range(1, runs)])).first()[0]
+    for has_landed in [*(F.col("payload_id") <= cut for cut in cuts or []), F.lit(True)]:
+        service.loader(tables.locations).refresh(tables.raw_payloads.where(has_landed))
+
+    figures = (F.count("*").alias("n_standing"), F.avg("us_aqi").alias("mean_aqi"))
+    standing = _marked_by_payload(service).groupBy("payload_id").agg(*figures)
+    return service.refreshed.read().join(standing, "payload_id", "left").fillna({"n_standing": 0})
+
+
 def backfill_features(
     spark: SparkSession, data_dir: str, first_day: date = BACKFILL_START, last_day: date = SNAPSHOT_DAY
 ) -> DataFrame:

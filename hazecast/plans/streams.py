@@ -33,10 +33,20 @@ def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, service = Tables(spark, data_dir), Service.temporary(spark)
     arrivals = replay_table(tables.feature_store, service.path("landing"), ["row_id"])
     live = LiveForecasts(spark, service.path("live"))
-    catch_up(live.follow(arrivals, tables.model_registry, tables.locations))
+    catch_up(live.follow(arrivals, lambda: tables.model_registry, tables.locations))
     return live.forecasts.current().select("city", "horizon", "ts", "row_id", "forecast_aqi", "alert_level")
 
 
+def stream_model_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-day forecasts and alerts, refreshed as both feature rows and registry entries arrive."""
+    tables, service = Tables(spark, data_dir), Service.temporary(spark)
+    features = replay_table(tables.feature_store, service.path("landing/features"), ["row_id"])
+    entries = replay_table(tables.model_registry, service.path("landing/models"), ["model_id"], batches=4)
+    live = LiveForecasts(spark, service.path("live"))
+    catch_up(live.follow_with_promotions(features, entries, tables.locations))
+    return live.forecasts.current().drop("batch_id")
+
+
 def _maintained(kind: type[DailyMeans | RollingMeans], spark: SparkSession, data_dir: str) -> DataFrame:
     service = Service.temporary(spark)
     readings = Tables(spark, data_dir).feature_store.select(*STORE_KEY, *STORE_VERSION, "us_aqi")

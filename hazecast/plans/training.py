@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import zero_if_below
-from hazecast.jobs import city_training, pooled_training, refreshing
+from hazecast.jobs import city_training, pooled_training, refreshing, tuning
 from hazecast.jobs.pooled_training import Fitted
 from hazecast.jobs.service import Service
 from hazecast.models import autoregression, candidates, pooled, recurrent, serving
 from hazecast.operators.forecast import three_day_forecast
 from hazecast.operators.history import latest_rows
-from hazecast.operators.registry import staleness
+from hazecast.operators.registry import SPARK_ML, staleness
 from hazecast.operators.training_data import MODEL_KEY, pooled_matrix, training_matrix
 from hazecast.plans import SNAPSHOT_TIME
 from hazecast.schemas import FEATURES
@@ -81,6 +81,30 @@ def train_best_per_city(spark: SparkSession, data_dir: str, as_of: datetime = SN
     return city_training.train_city_models(tables.feature_store, service.registry, service.path("city_models"), as_of)
 
 
+def train_and_serve(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The hourly forecast after daily training over all cities, whose winners then serve every city."""
+    tables = Tables(spark, data_dir)
+    service = Service.temporary(spark).adopt(registry=tables.model_registry)
+    hours = refreshing.train_and_serve(service, tables.feature_store, tables.locations, as_of)
+    is_winner = F.col("model_format").eqNullSafe(SPARK_ML)
+    return hours.select(
+        "city",
+        "ts",
+        "horizon",
+        "model_horizon",
+        F.when(~is_winner, F.col("model_id")).alias("model_id"),
+        F.when(is_winner, F.col("metrics.model")).alias("candidate"),
+        F.when(is_winner, F.col("metrics.rmse")).alias("rmse"),
+        "raw_aqi",
+        "aqi_predicted",
+    )
+
+
+def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ridge penalties and three forest depths per horizon, judged on rows later than all they were fitted on."""
+    return tuning.tune(Tables(spark, data_dir).feature_store, Service.temporary(spark).path("tuning"))
+
+
 def model_round_trip(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every city's latest row scored by each horizon's linear model, as fitted and as loaded from its files."""
     store, service = Tables(spark, data_dir).feature_store, Service.temporary(spark)

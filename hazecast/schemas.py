@@ -24,6 +24,8 @@ STAND_IN_FEATURES = (*FEATURES, "us_aqi")
 
 STORE_KEY = ("city", "ts")
 STORE_VERSION = ("written_at", "row_id")
+# The column by which written tables are divided into folders.
+DAY = "utc_date"
 
 # The columnar provider's daily arrays, by the feature each one becomes.
 DAILY_WEATHER_FIELDS = {
@@ -80,7 +82,7 @@ MODEL_REGISTRY = f"""
     model_id BIGINT, city STRING, horizon INT, model_version STRING, model_path STRING,
     created_at TIMESTAMP, promoted BOOLEAN, metrics {METRICS}, all_models_comparison ARRAY<{METRICS}>,
     feature_names ARRAY<STRING>, weights ARRAY<DOUBLE>, intercept DOUBLE,
-    model_format STRING, run_id BIGINT, label_source STRING, n_train BIGINT"""
+    model_format STRING, run_id BIGINT, label_source STRING, n_train BIGINT, registered_as STRING"""
 
 HOLDOUT_SCORES = """
     run_id BIGINT, city STRING, horizon INT, candidate STRING, ts TIMESTAMP, actual DOUBLE, predicted DOUBLE"""

@@ -4,6 +4,7 @@
 `FileArchive` holds one file per delivery, as fetchers leave them.
 """
 
+import re
 from collections.abc import Iterator
 from datetime import date
 
@@ -12,12 +13,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import parse_instant
 from hazecast.operators.deliveries import day_file_name, distinct
 from hazecast.operators.versions import newest_per
 from hazecast.sources import filesystem
 from hazecast.sources.editions import Editions, Log
 from hazecast.sources.reports import TIME_OPTIONS
 from hazecast.sources.tables import empty_table
+from hazecast.sources.workspace import materialize
 
 _CALL = "STRUCT<provider STRING, fetch_id BIGINT>"
 _ENVELOPE = f"city STRING, fetched_at TIMESTAMP, calls STRUCT<air {_CALL}, weather {_CALL}>"
@@ -89,23 +92,42 @@ class FileArchive:
         )
         self._manifest.append(files.mapInArrow(write_files, _MANIFEST))
 
-    def deliveries(self) -> DataFrame:
-        """Every JSON file in the tree. A listed file that is lost or blank has a null body.
+    def listing(self) -> DataFrame:
+        """Every JSON file in the tree and every file that the manifest lists, as deliveries without their bodies.
 
-        A file that the manifest does not list is taken as it is: under its own name, for the city
-        in its body, and as fetched when it was last modified.
+        A file that the manifest does not list is taken as it is: under its own name, and for the city and
+        fetch time in its body. Without such a time it counts as fetched when it was last modified.
         """
+        manifest, files = self._manifest.read(), self._files()
+        if files.join(manifest, "stored_as", "left_anti").isEmpty():
+            return manifest
+        stated = files.select("*", F.json_tuple("body", "city", "fetched_at").alias("city", "fetched_at"))
+        whole_seconds = F.regexp_replace("fetched_at", r"\.\d+", "")
+        unlisted = stated.select(
+            "stored_as",
+            F.xxhash64("stored_as").alias("payload_id"),
+            F.coalesce("city", "path").alias("city"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.coalesce(parse_instant(whole_seconds), "modificationTime").alias("fetched_at"),
+        )
+        return materialize(manifest.unionByName(unlisted.join(manifest, "stored_as", "left_anti")), "archive-listing")
+
+    def with_bodies(self, listed: DataFrame) -> DataFrame:
+        """Add the `body` to rows of `listing`, so that only the chosen files go on. It is null if lost or blank."""
+        listed, files = materialize(listed, "chosen-files"), self._files().select("stored_as", "body")
+        lost = listed.join(files, "stored_as", "left_anti")
+        return files.join(listed, "stored_as").unionByName(lost, allowMissingColumns=True).drop("stored_as")
+
+    def deliveries(self) -> DataFrame:
+        return self.with_bodies(self.listing()).select("payload_id", "city", "file_name", "fetched_at", "body")
+
+    def _files(self) -> DataFrame:
+        """A file's content is read only by the steps that use its `body`."""
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json")
-        files = reader.load(self.folder).selectExpr(
-            "substring_index(path, '/', -2) AS stored_as",
+        depth = len(re.findall("[^/]+", filesystem.qualified(self.spark, self.folder)))
+        return reader.load(self.folder).select(
+            F.regexp_replace("path", f"^([^/]+/+){{{depth}}}", "").alias("stored_as"),
             "path",
             "modificationTime",
-            "make_valid_utf8(string(content)) AS body",
-        )
-        return files.join(self._manifest.read(), "stored_as", "full").selectExpr(
-            "coalesce(payload_id, xxhash64(path)) AS payload_id",
-            "coalesce(city, get_json_object(body, '$.city'), path) AS city",
-            "coalesce(file_name, substring_index(path, '/', -1)) AS file_name",
-            "coalesce(fetched_at, modificationTime) AS fetched_at",
-            "body",
+            F.expr("nullif(make_valid_utf8(string(content)), '') AS body"),
         )

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from hazecast.sources import filesystem
 from hazecast.sources.tables import empty_table
+from hazecast.sources.workspace import materialized
 
 _EDITION = re.compile(r"edition=(\d+)")
 
@@ -33,7 +34,8 @@ class Editions:
 
     def complete(self) -> list[str]:
         """Paths of the finished editions, oldest first."""
-        return [path for path in map(self._path, self._numbers()) if self._is_complete(path)]
+        markers = filesystem.matching(self.spark, self.folder, "edition=*/_SUCCESS")
+        return [self._path(number) for number in sorted(int(_EDITION.match(name)[1]) for name in markers)]
 
     def latest(self) -> str | None:
         return next(filter(self._is_complete, map(self._path, reversed(self._numbers()))), None)
@@ -73,19 +75,23 @@ class Log:
         return self._editions.latest() is not None
 
     def read(self) -> DataFrame:
-        return self._read(self._editions.complete())
+        paths = self._editions.complete()
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose identity is not in the log yet."""
         return rows.join(self.read().select(*self.identity).distinct(), self.identity, "left_anti")
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add all the rows or none, and return them as written."""
-        return self._read([self._editions.publish(conform(rows, self.schema).write.format("parquet"))])
+    def append(self, rows: DataFrame) -> None:
+        """Add all the rows or none."""
+        self._editions.publish(conform(rows, self.schema).write.format("parquet"))
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Add only what is not logged yet, so that a rerun repeats nothing."""
-        return self.append(self.missing(rows))
+    def append_any(self, rows: DataFrame) -> None:
+        """Like `append`, but no rows make no edition."""
+        with materialized(conform(rows, self.schema), "additions") as additions:
+            if not additions.isEmpty():
+                self.append(additions)
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add only what is not logged yet, so that a rerun repeats nothing."""
+        self.append_any(self.missing(rows))

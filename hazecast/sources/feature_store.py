@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from hazecast import schemas
 from hazecast.functions.clock import utc_date
 from hazecast.operators import merging
-from hazecast.sources.versioned_table import DAY, VersionedTable
+from hazecast.schemas import DAY
+from hazecast.sources import filesystem
+from hazecast.sources.versioned_table import VersionedTable
 from hazecast.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
@@ -19,6 +22,9 @@ log = logging.getLogger(__name__)
 # Beyond the features, a version records the load and the update that wrote it.
 SCHEMA = f"{schemas.FEATURE_STORE}, load_name STRING, update_id BIGINT, writes {merging.WRITES_TYPE}, {DAY} DATE"
 
+# `monotonically_increasing_id` numbers each task's rows from a multiple of this.
+_ROWS_PER_TASK = 1 << 33
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -39,38 +45,67 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DAY, utc_date(F.col("ts")))
 
 
+def _extent() -> tuple[Column, Column]:
+    return F.count("*").alias("n_keys"), F.collect_set(utc_date(F.col("ts"))).alias("days")
+
+
 class FeatureStore(VersionedTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, SCHEMA, schemas.STORE_KEY, schemas.STORE_VERSION, by_day=True)
+        # Holds an empty file named after each highest row id that has been given out.
+        self._id_marks = f"{folder}/row_ids"
 
     def append(self, rows: DataFrame, *aggregates: Column) -> dict:
-        return super().append(_with_day(rows), *aggregates)
+        found = super().append(_with_day(rows), F.max("row_id").alias("last_row_id"), *aggregates)
+        if (found["last_row_id"] or 0) > (self._last_marked_id() or 0):
+            self._mark_id(found["last_row_id"])
+        return found
 
     def compact(self, versions: DataFrame | None = None) -> DataFrame:
         return super().compact(None if versions is None else _with_day(versions))
 
+    def current_for(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of a written table, and perhaps others of the same days."""
+        return self.current_around(rows.select(*self.key), *rows.agg(*_extent()).first())
+
     def upsert(self, changes: DataFrame, load_name: str) -> MergeReport:
         """Apply folded changes over whatever is stored. Repeating a load writes only what it had not written yet."""
-        return self._merge(changes.drop("new_writes"), merging.overwrite, load_name)
+        return self._merge(changes, merging.overwrite, load_name)
 
-    def revise(self, changes: DataFrame, load_name: str) -> MergeReport:
+    def revise(self, changes: DataFrame, load_name: str, *, over_adopted: bool = False) -> MergeReport:
         """Apply folded changes that may be late, repeated or out of order: each column keeps its latest write."""
-        return self._merge(changes, merging.revise, load_name)
+        return self._merge(changes, partial(merging.revise, over_adopted=over_adopted), load_name)
 
     def _merge(
         self, changes: DataFrame, new_versions: Callable[[DataFrame, DataFrame, str], DataFrame], load_name: str
     ) -> MergeReport:
         """Only the days that the changes touch are read. The calendar bounds their number, not the data."""
         touched = Observation()
-        extent = (F.count("*").alias("n_keys"), F.collect_set(utc_date(F.col("ts"))).alias("days"))
-        with materialized(changes.observe(touched, *extent), "changes") as written:
+        places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id() % _ROWS_PER_TASK}
+        placed = changes.withColumns(places).observe(touched, *_extent(), *(F.max(name).alias(name) for name in places))
+        with materialized(placed, "changes") as written:
             n_keys, days = touched.get["n_keys"], touched.get["days"]
             if not n_keys:
                 return MergeReport()
             stored = self.current_around(written.select(*self.key), n_keys, days)
-            versions = new_versions(stored, written, load_name)
+            row_id = self._reserve_ids(touched.get["task"] + 1, touched.get["place"] + 1)
+            versions = new_versions(stored, written.withColumn("new_row_id", row_id), load_name)
             counts = self.append(versions, *merging.count_outcomes("inserted", "changed"))
         inserted, changed = counts["n_inserted"], counts["n_changed"]
         report = MergeReport(inserted, changed, n_keys - inserted - changed, min(days), max(days))
         log.info("%s: %d rows inserted and %d changed, %s to %s.", load_name, inserted, changed, min(days), max(days))
         return report
+
+    def _reserve_ids(self, n_tasks: int, n_places: int) -> Column:
+        """A row id for each `task` and `place`, above all earlier ones. They are taken even if the write stops."""
+        last_id = self._last_marked_id()
+        if last_id is None:
+            last_id = self.versions().agg(F.max("row_id")).first()[0] or 0
+        self._mark_id(last_id + n_tasks * n_places)
+        return F.col("place") * n_tasks + F.col("task") + (last_id + 1)
+
+    def _last_marked_id(self) -> int | None:
+        return max(map(int, filesystem.matching(self.spark, self._id_marks, "[-0-9]*")), default=None)
+
+    def _mark_id(self, row_id: int) -> None:
+        filesystem.touch(self.spark, f"{self._id_marks}/{row_id}")

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +21,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern, relative to it."""
+    file_system, location = _locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's direct children, none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return matching(spark, folder, "*")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,9 +1,10 @@
-"""The tables that only grow: quarantined payloads, hazardous alerts and the model registry."""
+"""The tables that only grow: refreshed and quarantined payloads, hazardous alerts and the model registry."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast import schemas
+from hazecast.sources import filesystem
 from hazecast.sources.editions import Log
 
 
@@ -14,6 +15,28 @@ class Quarantine(Log):
         super().__init__(spark, folder, f"{schemas.RAW_PAYLOADS}, verdict STRING, reason STRING", ["payload_id"])
 
 
+class RefreshRecord(Log):
+    """What each refresh payload does to the store, written before it is merged. Markers say which runs finished."""
+
+    _SCHEMA = """
+        payload_id BIGINT, city STRING, run_no INT, verdict STRING,
+        n_inserted BIGINT, n_overwritten BIGINT, n_outdated BIGINT"""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, self._SCHEMA, ["payload_id"])
+        self._markers = f"{folder}/finished"
+
+    def last_run(self) -> int:
+        """Each run adds one edition."""
+        return len(self._editions.complete())
+
+    def is_finished(self, run_no: int) -> bool:
+        return run_no == 0 or filesystem.exists(self.spark, f"{self._markers}/{run_no}")
+
+    def finish(self, run_no: int) -> None:
+        filesystem.touch(self.spark, f"{self._markers}/{run_no}")
+
+
 class AlertLog(Log):
     """Hazardous alerts, once per city, forecast day and run time."""
 
@@ -22,18 +45,23 @@ class AlertLog(Log):
 
 
 class ModelRegistry(Log):
-    """Registered models, once per city, horizon and version."""
+    """Registered models, once per city, horizon and run.
+
+    A `model_version` is a label that entries from elsewhere may share. A run recognises its own entries by
+    `registered_as`, the copy of it that only `register` writes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, schemas.MODEL_REGISTRY, ["city", "horizon", "model_version"])
+        super().__init__(spark, folder, schemas.MODEL_REGISTRY, ["city", "horizon", "registered_as"])
 
-    def register(self, entries: DataFrame, *, promote: bool = True) -> DataFrame:
+    def register(self, entries: DataFrame, *, promote: bool = True) -> None:
         """Append the entries not registered yet, after all earlier ones and in the order of their runs.
 
         Save a model before registering it, so that no entry can point to nothing.
         """
         last_id = self.read().agg(F.max("model_id")).first()[0] or 0
+        entries = entries.withColumn("registered_as", F.col("model_version"))
         order = [name for name in ("run_id", *self.identity) if name in entries.columns]
         # Ids rise with the sort order across partitions, so no single task has to count through them.
         ids = {"model_id": F.monotonically_increasing_id() + (last_id + 1), "promoted": F.lit(promote)}
-        return self.append(self.missing(entries).orderBy(*order).withColumns(ids))
+        self.append_any(self.missing(entries).orderBy(*order).withColumns(ids))

@@ -1,5 +1,6 @@
 """The service's input tables: one Parquet file or folder per table, side by side in a data folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,20 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(f"STRUCT<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def only_cities(rows: DataFrame, cities: Sequence[str] | None) -> DataFrame:
+    return rows if cities is None else rows.where(F.col("city").isin(list(cities)))
+
+
 @dataclass(frozen=True)
 class Tables:
-    """Reads `<folder>/<table>.parquet` with the table's declared schema."""
+    """Reads `<folder>/<table>.parquet` with the table's declared schema, for all cities unless `cities` names some."""
 
     spark: SparkSession
     folder: str
+    cities: Sequence[str] | None = None
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)
+        return only_cities(read_table(self.spark, f"{self.folder}/{name}.parquet", schema), self.cities)
 
     @property
     def locations(self) -> DataFrame:

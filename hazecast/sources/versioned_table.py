@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from hazecast.operators.versions import narrowed_to, newest_per
+from hazecast.schemas import DAY
 from hazecast.sources import filesystem
 from hazecast.sources.editions import Editions, conform
 from hazecast.sources.tables import empty_table
-
-DAY = "utc_date"
+from hazecast.sources.workspace import materialized
 
 
 class VersionedTable:
@@ -70,6 +70,12 @@ class VersionedTable:
             self._editions.publish(writer)
         return written.get
 
+    def append_missing(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Add those of some days' rows whose keys are new. Only these days are read."""
+        with materialized(rows.join(self.versions(days), list(self.key), "left_anti"), "additions") as additions:
+            if not additions.isEmpty():
+                self.append(additions)
+
     def compact(self, versions: DataFrame | None = None) -> DataFrame:
         """Start a new edition that holds only the newest of the given versions, by default the table's own.
 

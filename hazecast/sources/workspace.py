@@ -66,3 +66,12 @@ def intermediate_tables(purpose: str) -> Iterator[Writer]:
     """Like `materialized`, for any number of copies that are all removed at the end of the block."""
     with ExitStack() as copies:
         yield lambda rows: copies.enter_context(materialized(rows, purpose))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors, partitioned as they are, for one block. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

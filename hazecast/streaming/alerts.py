@@ -1,48 +1,69 @@
-"""Refreshing three-day forecasts and alerts as feature rows arrive."""
+"""Refreshing three-day forecasts and alerts as feature rows and models arrive."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazecast.operators import forecast
-from hazecast.operators.scoring import with_linear_prediction
-from hazecast.schemas import NUMERIC_COLUMNS, STORE_VERSION
-from hazecast.sources.editions import Log
+from hazecast.functions.clock import utc_date
+from hazecast.models.serving import saved_model_scorer
+from hazecast.operators import forecast, standing
+from hazecast.schemas import DAY, NUMERIC_COLUMNS, STORE_VERSION
 from hazecast.sources.versioned_table import VersionedTable
 from hazecast.sources.workspace import materialized
 from hazecast.streaming.landing import for_each_batch, with_batch_id
 
 _ROW_ORDER = ("ts", *STORE_VERSION)
-_SOURCE_ROW = "city STRING, horizon INT, ts TIMESTAMP, row_id BIGINT"
-_FORECASTS = f"{_SOURCE_ROW}, written_at TIMESTAMP, forecast_aqi DOUBLE, alert_level STRING, batch_id BIGINT"
-_ALERTS = f"{_SOURCE_ROW}, aqi DOUBLE, forecast_date STRING, message STRING, created_at TIMESTAMP"
+_BASIS = "city STRING, horizon INT, ts TIMESTAMP, row_id BIGINT, production_id BIGINT"
+_FORECASTS = f"{_BASIS}, raw_aqi DOUBLE, forecast_aqi DOUBLE, alert_level STRING, batch_id BIGINT"
+_ALERTS = f"{_BASIS}, aqi DOUBLE, forecast_date STRING, message STRING, created_at TIMESTAMP, {DAY} DATE"
+_ALERT_KEY = ["city", "horizon", "ts", "row_id", "production_id"]
+
+_BATCHES_PER_COMPACTION = 24
 
 
 class LiveForecasts:
-    """A table of each city's standing forecasts, and a log of the hazardous ones, once per feature row."""
+    """Each city's standing forecasts, and a log of the hazardous ones, once per feature row and model.
+
+    The stream's state is one row per city, and a batch reads only the log's days that it adds to. An alert
+    is dated by the writing of its feature row, so a repeated batch logs the same.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.forecasts = VersionedTable(spark, f"{folder}/forecasts", _FORECASTS, ["city", "horizon"], ["batch_id"])
-        self.alert_log = Log(spark, f"{folder}/alerts", _ALERTS, ["city", "horizon", "ts", "row_id"])
+        self.alert_log = VersionedTable(spark, f"{folder}/alerts", _ALERTS, _ALERT_KEY, ["created_at"], by_day=True)
         self._checkpoint = f"{folder}/checkpoint"
 
-    def follow(
-        self,
-        features: DataFrame,
-        registry: DataFrame,
-        locations: DataFrame,
-        score: forecast.Scorer = with_linear_prediction,
-    ) -> DataStreamWriter:
-        """The stream's state is one row per city, its latest, and each batch rescores the cities it touches."""
+    def follow(self, features: DataFrame, registry: Callable[[], DataFrame], locations: DataFrame) -> DataStreamWriter:
+        """Rescore the cities that each batch touches, by the models that `registry` returns at that time."""
         row = F.max_by(F.struct(*_ROW_ORDER, *NUMERIC_COLUMNS), F.struct(*_ROW_ORDER))
-        latest = features.groupBy("city").agg(row.alias("row")).select("city", "row.*")
 
+        def rescore(latest: DataFrame) -> DataFrame:
+            models = registry()
+            days = forecast.three_day_forecast(latest, models, locations, saved_model_scorer(models))
+            return days.withColumn("production_id", F.col("model_id"))
+
+        return self._maintain(features.groupBy("city").agg(row.alias("row")).select("city", "row.*"), rescore)
+
+    def follow_with_promotions(self, features: DataFrame, entries: DataFrame, locations: DataFrame) -> DataStreamWriter:
+        """Take the registry as a second stream, so that a promotion alone refreshes its city's forecasts."""
+
+        def rescore(states: DataFrame) -> DataFrame:
+            return standing.forecast_from(states, locations, saved_model_scorer(standing.entries_in(states)))
+
+        return self._maintain(standing.standing(standing.arrivals(features, entries)), rescore)
+
+    def _maintain(self, states: DataFrame, rescore: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         def refresh(batch: DataFrame, batch_id: int) -> None:
             # The state is saved when the batch has been read to its end, which should happen exactly once.
             with materialized(batch, "touched-cities") as touched:
-                three_day = forecast.three_day_forecast(touched, registry, locations, score)
-                hazardous = F.count_if(F.col("alert_level") == "hazardous").alias("n_hazardous")
-                if self.forecasts.append(with_batch_id(three_day, batch_id), hazardous)["n_hazardous"]:
-                    self.alert_log.append_missing(forecast.log_entries(forecast.alerts(three_day), F.now()))
+                three_day = rescore(touched).withColumn(DAY, utc_date(F.col("ts")))
+                alert_days = F.collect_set(F.when(F.col("alert_level") == "hazardous", F.col(DAY))).alias("days")
+                if days := self.forecasts.append(with_batch_id(three_day, batch_id), alert_days)["days"]:
+                    raised = three_day.withColumn("aqi", F.col("forecast_aqi"))
+                    self.alert_log.append_missing(forecast.log_entries(raised, F.col("written_at")), days)
+            if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+                self.forecasts.compact()
 
-        return for_each_batch(latest, refresh, self._checkpoint)
+        return for_each_batch(states, refresh, self._checkpoint)

@@ -1,7 +1,8 @@
 """Daily and rolling AQI means over a stream in which hours are revised many times.
 
 A revision can lower a peak or take a value away, which no running aggregate can undo. So the readings
-are kept in a narrow table divided by day, and each batch recomputes the figures that it affects.
+are kept in a narrow table, and each batch recomputes the figures that it affects. Both tables are divided
+by day and a batch touches only its own days, so its cost does not grow with the age of the stream.
 """
 
 from abc import ABC, abstractmethod
@@ -13,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.functions.clock import SECONDS_PER_HOUR, epoch_hour, utc_date
 from hazecast.operators.labels import HOURS_PER_DAY
-from hazecast.schemas import STORE_KEY, STORE_VERSION
-from hazecast.sources.versioned_table import DAY, VersionedTable
+from hazecast.operators.versions import MAX_BROADCAST_KEYS
+from hazecast.schemas import DAY, STORE_KEY, STORE_VERSION
+from hazecast.sources.versioned_table import VersionedTable
 from hazecast.streaming.landing import for_each_batch, with_batch_id
 
 _READINGS = f"city STRING, ts TIMESTAMP, written_at TIMESTAMP, row_id BIGINT, us_aqi DOUBLE, {DAY} DATE"
@@ -28,18 +30,26 @@ class _LiveFigures(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str]):
         self.readings = VersionedTable(spark, f"{folder}/readings", _READINGS, STORE_KEY, STORE_VERSION, by_day=True)
-        self.figures = VersionedTable(spark, f"{folder}/figures", f"batch_id BIGINT, {schema}", key, ["batch_id"])
+        schema = f"batch_id BIGINT, {schema}, {DAY} DATE"
+        self.figures = VersionedTable(spark, f"{folder}/figures", schema, key, ["batch_id"], by_day=True)
         self._checkpoint = f"{folder}/checkpoint"
 
     def follow(self, features: DataFrame) -> DataStreamWriter:
         readings = features.select(*STORE_KEY, *STORE_VERSION, "us_aqi", utc_date(F.col("ts")).alias(DAY))
         return for_each_batch(readings, self._absorb, self._checkpoint)
 
+    def compact(self) -> None:
+        """Drop the superseded readings and figures. The stream must not be running."""
+        for table in (self.readings, self.figures):
+            if table.exists():
+                table.compact()
+
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         added = self.readings.append(batch, F.collect_set(DAY).alias("days"))
         days = {day + timedelta(offset) for day in added["days"] for offset in range(-self.reach, self.reach + 1)}
         touched = batch.select("city", DAY).distinct()
-        figures = self._recompute(self.readings.current_around(touched.select("city"), added["n_rows"], days), touched)
+        n_touched = touched.count() if added["n_rows"] > MAX_BROADCAST_KEYS else added["n_rows"]
+        figures = self._recompute(self.readings.current_around(touched.select("city"), n_touched, days), touched)
         self.figures.append(with_batch_id(figures, batch_id))
 
     @abstractmethod
@@ -51,11 +61,11 @@ class DailyMeans(_LiveFigures):
     """Each city's mean and peak AQI per UTC day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"city STRING, {DAY} DATE, n_rows BIGINT, n_values BIGINT, mean_aqi DOUBLE, peak_aqi DOUBLE"
+        schema = "city STRING, n_rows BIGINT, n_values BIGINT, mean_aqi DOUBLE, peak_aqi DOUBLE"
         super().__init__(spark, folder, schema, ["city", DAY])
 
     def read(self) -> DataFrame:
-        return self.figures.current().drop("batch_id")
+        return self.figures.current().select("city", DAY, "n_rows", "n_values", "mean_aqi", "peak_aqi")
 
     def _recompute(self, readings: DataFrame, touched: DataFrame) -> DataFrame:
         days = readings.groupBy("city", DAY).agg(
@@ -78,7 +88,7 @@ class RollingMeans(_LiveFigures):
 
     def read(self) -> DataFrame:
         """The periods with at least 24 values. Thinner ones are stored too, since they retract earlier means."""
-        return self.figures.current().where(F.col("n_values") >= HOURS_PER_DAY).drop("batch_id")
+        return self.figures.current().where(F.col("n_values") >= HOURS_PER_DAY).drop("batch_id", DAY)
 
     def _recompute(self, readings: DataFrame, touched: DataFrame) -> DataFrame:
         """Reduce readings to hours, then slide over the at most 48 hours that make up one day's periods.
@@ -105,4 +115,5 @@ class RollingMeans(_LiveFigures):
             F.timestamp_seconds((F.col("hour") + 1) * SECONDS_PER_HOUR).alias("period_end"),
             F.zeroifnull("n_values").alias("n_values"),
             F.try_divide("sum", "n_values").alias("mean_aqi"),
+            F.col("period_day").alias(DAY),
         )

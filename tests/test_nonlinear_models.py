@@ -1,5 +1,7 @@
 """Forests, boosted trees and the recurrent network: against brute force, and on held-out rows."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
 
-from hazecast.models import candidates, city_forests, lstm_math, packed_forest, pooled, recurrent
+from hazecast.models import candidates, lstm_math, packed_forest, pooled, recurrent, tree_math
+from hazecast.models.forests import Forest
 from hazecast.plans import training
 from hazecast.plans.training_data_sql import TRAINING_MATRIX
 from hazecast.schemas import FEATURES
@@ -36,31 +39,59 @@ def brute_force_tree(x: np.ndarray, y: np.ndarray, depth: int) -> np.ndarray:
     return predicted
 
 
+def random_rows(n_rows: int, n_bins: int, seed: int) -> tree_math.Binned:
+    dice = np.random.default_rng(seed)
+    labels = dice.integers(tree_math.LABEL_STEPS, size=n_rows).astype(float)
+    bins = dice.integers(n_bins, size=(3, n_rows), dtype=np.uint8)
+    return tree_math.Binned(bins, labels, dice.integers(2**64, size=n_rows, dtype=np.uint64))
+
+
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(n_rows=st.integers(1, 60), n_values=st.integers(1, 30), depth=st.integers(0, 6), seed=st.integers(0, 999))
-def test_a_packed_tree_is_the_greedy_tree_of_its_bootstrap_sample(n_rows, n_values, depth, seed):
-    dice = np.random.default_rng(seed + 1)
-    x, y = dice.integers(n_values, size=(n_rows, 3)).astype(float), dice.normal(100, 30, n_rows)
-    drawn = np.random.default_rng(seed).integers(n_rows, size=n_rows)
-    tree = packed_forest.grow(x, y, 1, depth, seed)
-    assert packed_forest.predict(tree, x[drawn]) == pytest.approx(brute_force_tree(x[drawn], y[drawn], depth))
+@given(n_rows=st.integers(8, 60), n_bins=st.integers(1, 30), depth=st.integers(1, 6), seed=st.integers(0, 999))
+def test_a_packed_tree_is_the_greedy_tree_of_its_bootstrap_sample(n_rows, n_bins, depth, seed):
+    rows = random_rows(n_rows, n_bins, seed)
+    drawn = np.arange(n_rows).repeat(rows.weights([0])[0])
+    nodes, thresholds = tree_math.grow_whole(rows, np.array([0]), 1, depth), np.tile(np.arange(30.0), (3, 1))
+    tree, x = packed_forest.pack(nodes, 1, thresholds, 0, tree_math.LABEL_STEPS), rows.bins.T[drawn]
+    assert packed_forest.predict([tree], x) == pytest.approx(brute_force_tree(x, rows.labels[drawn], depth))
 
 
-def test_a_packed_forest_does_not_depend_on_how_many_trees_grow_at_once(monkeypatch):
-    dice = np.random.default_rng(0)
-    x = dice.normal(size=(1500, 4))
-    y = 10 * np.sign(x[:, 0]) + x[:, 1] + dice.normal(size=1500)
-    together = packed_forest.predict(packed_forest.grow(x[:300], y[:300], 20, 2, 42), x[300:])
-    monkeypatch.setattr(packed_forest, "_ROWS_AT_ONCE", 1)
-    assert packed_forest.predict(packed_forest.grow(x[:300], y[:300], 20, 2, 42), x[300:]) == pytest.approx(together)
-    assert rmse(y[300:], together) < 0.25 * y.std()
+@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(n_rows=st.integers(2, 200), n_bins=st.integers(2, 12), depth=st.integers(1, 8), seed=st.integers(0, 999))
+def test_trees_grown_from_the_histograms_of_blocks_are_the_same_to_the_bit(n_rows, n_bins, depth, seed):
+    rows, by_levels = random_rows(n_rows, n_bins, seed), []
+    blocks = [tree_math.Binned(*(values[..., first::2].copy() for values in rows)) for first in (0, 1)]
+    for tree in range(3):
+        nodes = tree_math.root(tree, 3)
+        for level in range(depth):
+            sums = sum(tree_math.histogram(block, tree, nodes, level, n_bins) for block in blocks)
+            nodes = tree_math.grow_level(nodes, sums, level, n_bins)
+        by_levels += nodes.tolist()
+    assert sorted(by_levels) == sorted(tree_math.grow_whole(rows, np.arange(3), 3, depth).tolist())
 
 
-def test_a_spark_forest_predicts_the_same_once_packed(spark, one_horizon):
-    model = candidates.fit_random_forest(one_horizon, trees=5, depth=4)
-    scored = as_frame(candidates.apply_model(model, one_horizon))
-    packed = city_forests.pack_spark_forest(spark, model.stages[-1])
-    assert packed_forest.predict(packed, scored[list(FEATURES)].to_numpy()) == pytest.approx(list(scored.prediction))
+def test_bootstrap_weights_are_independent_poisson_draws():
+    weights = random_rows(50_000, 2, 0).weights(range(4))
+    assert weights.mean(axis=1) == pytest.approx(1, abs=0.02) and np.cov(weights) == pytest.approx(np.eye(4), abs=0.03)
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        partial(candidates.fit_random_forest, forest=Forest(trees=5, depth=5)),
+        partial(candidates.fit_boosted_trees, trees=2, depth=3),
+        partial(recurrent.fit_recurrent_network, epochs=3),
+    ],
+    ids=["forest", "boosted", "network"],
+)
+def test_a_fit_depends_neither_on_the_layout_of_its_rows_nor_on_the_session(spark, one_horizon, fit):
+    usual = candidates.apply_model(fit(one_horizon), one_horizon).toArrow()
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        model = fit(one_horizon.repartition(5).sortWithinPartitions("label"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert_same_rows(candidates.apply_model(model, one_horizon), usual)
 
 
 def test_the_network_gradient_matches_finite_differences():
@@ -72,8 +103,7 @@ def test_the_network_gradient_matches_finite_differences():
         assert rise == pytest.approx(2 * slope @ nudge, rel=1e-4)
 
 
-def test_a_network_trained_in_several_tasks_learns_and_survives_saving(one_horizon, tmp_path, monkeypatch):
-    monkeypatch.setattr(recurrent, "_MIN_ROWS_PER_TASK", 200)
+def test_a_network_trained_in_several_tasks_learns_and_survives_saving(one_horizon, tmp_path):
     model = recurrent.fit_recurrent_network(one_horizon.where("split = 'train'"), epochs=6, batch_size=16)
     model.save(str(tmp_path / "network"))
     test = one_horizon.where("split = 'test'")

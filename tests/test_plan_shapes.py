@@ -4,9 +4,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from hazecast.jobs import analysis as reports
+from hazecast.operators.forecast import hourly_inputs
+from hazecast.operators.history import scan_range
 from hazecast.plans import analysis, forecasts, ingest, store, training_data
-from tests.support import groups_limited_to, hour, store_rows
+from tests.support import groups_limited_to, hour, locations, store_rows
 from tests.toy_snapshot import BUSY
 
 
@@ -73,3 +77,21 @@ def test_a_merge_reads_only_its_days_and_broadcasts_only_few_keys(spark, service
     assert "Broadcast" not in plan
     assert "row_number(), 1, Partial" in plan
     assert all("/utc_date=2024-03-02/" in path for path in many.inputFiles())
+
+
+def test_reads_of_the_written_store_skip_other_days(spark, service, plan_of):
+    versions = service.adopt(store_rows(spark, [dict(ts=hour(12 * at)) for at in range(8)])).store.versions()
+    scan = scan_range(versions, hour(24), hour(48))
+    assert scan.count() == 3
+    assert re.search(r"PartitionFilters: .*utc_date#\d+ >= 2024-03-02.*utc_date#\d+ <= 2024-03-03", plan_of(scan))
+    inputs = hourly_inputs(versions, locations(spark, dict(city="A")), hour(48))
+    assert re.search(r"PartitionFilters: .*utc_date#\d+ >= 2024-03-02", plan_of(inputs))
+
+
+@pytest.mark.parametrize("report", [reports.explore, reports.diagnose])
+def test_a_report_reads_the_stored_values_once(spark, service, report):
+    reads = spark.sparkContext.accumulator(0)
+    watched = F.udf(lambda value: reads.add(1) or value, "double")
+    rows = store_rows(spark, [dict(us_aqi=float(at)) for at in range(30)]).withColumn("us_aqi", watched("us_aqi"))
+    report(rows, *([locations(spark)] if report is reports.diagnose else []), service.path("report")).collect()
+    assert reads.value == 30

@@ -5,13 +5,18 @@ import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from hazecast import schemas
 from hazecast.jobs import analysis, publishing
-from hazecast.operators import forecast
-from hazecast.plans import analysis_sql
+from hazecast.operators import forecast, standing
+from hazecast.operators.scoring import with_linear_prediction
+from hazecast.plans import SNAPSHOT_TIME, analysis_sql, forecasts
+from hazecast.plans.forecasts_sql import FORECAST_THREE_DAY
 from hazecast.sources import reports
 from hazecast.sources.tables import Tables
-from tests.support import assert_same_rows, expected_rows, hour, locations, records, store_rows, table, values
+from tests.support import as_frame, assert_same_rows, expected_rows, hour, locations, records, store_rows, table, values
 
 FAIR_WEATHER = dict(temperature_max=20.0, humidity=50.0)
 
@@ -129,3 +134,27 @@ def test_diagnosing_writes_both_checks(spark, toy_dir, service):
     analysis.diagnose(tables.feature_store, tables.locations, service.home)
     for name, sql in (("distribution", analysis_sql.DISTRIBUTION_PROFILE), ("leakage", analysis_sql.LEAKAGE_AUDIT)):
         assert_same_rows(spark.read.parquet(service.path(name)).drop("edition"), expected_rows(sql, toy_dir))
+
+
+def test_a_replay_equals_the_forecast_of_what_was_known_on_each_day(spark, toy_dir):
+    replay = as_frame(forecasts.forecast_replay(spark, toy_dir))
+    assert replay.issued_at.nunique() > 1
+    for issued_at in (SNAPSHOT_TIME - timedelta(days=days) for days in (0, 1, 2, 5, 30)):
+        known = f"""
+            WITH feature_store AS (FROM '{toy_dir}/feature_store.parquet' WHERE written_at <= '{issued_at}'),
+                 model_registry AS (FROM '{toy_dir}/model_registry.parquet' WHERE created_at <= '{issued_at}')"""
+        expected = as_frame(expected_rows(f"{known} FROM ({FORECAST_THREE_DAY}) WHERE forecast_aqi NOT NULL", toy_dir))
+        found = replay[replay.issued_at == issued_at].reset_index()[expected.columns]
+        pd.testing.assert_frame_equal(found, expected)
+
+
+def test_a_replay_compares_with_the_final_readings_of_the_local_day(spark):
+    readings = [(0, 0, 10.0), (15, 40, 999.0), (15, 99, 20.0), (38, 40, 40.0), (39, 40, 70.0), (45, 40, 500.0)]
+    store = store_rows(spark, [dict(ts=hour(a), written_at=hour(b), us_aqi=x, pm10=x) for a, b, x in readings])
+    models = echo_models(spark, ("A", 1), ("A", 2), ("A", 3)).withColumn("created_at", F.lit(hour(20)))
+    cities = locations(spark, dict(city="A", tz="Asia/Tokyo"))
+    replay = standing.replay_forecasts(store, models, cities, hour(20), hour(44), with_linear_prediction)
+    first_day = records(replay.where(F.col("issued_at") == hour(20)), "horizon")
+    found = [(row["raw_aqi"], row["target_date"].day, row["n_actual"], row["actual_aqi"]) for row in first_day]
+    assert found == [(10, 3, 1, 70), (10, 4, 0, None), (10, 5, 0, None)]
+    assert values(replay.where(F.col("issued_at") == hour(44)), "raw_aqi") == [500] * 3

@@ -82,13 +82,11 @@ def test_the_previous_value_is_found_however_far_back(series):
     assert found(result, "previous") == expected(lambda points, place: [None, *present(points[:place])][-1])
 
 
-def test_sums_up_to_offsets(series):
-    offsets = [-3, 0, 5, 100]
-
-    def sums(points, place):
-        return [sum(value or 0 for at, value in points if at <= points[place][0] + offset) for offset in offsets]
-
-    assert found(series.apply(lambda part: part.sums_until(["value"], offsets)), "value") == expected(sums)
+def test_running_sums_and_maxima(series):
+    sums = series.map(lambda part: part.with_running_sums(["value"])).rows
+    assert found(sums, "value") == expected(lambda points, place: sum(present(points[: place + 1])))
+    maxima = series.map(lambda part: part.with_running_maxima(["value"])).rows
+    assert found(maxima, "value") == expected(lambda points, place: max(present(points[: place + 1]), default=None))
 
 
 def test_totals_and_medians(series):

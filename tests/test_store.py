@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import date
 from itertools import permutations
 from pathlib import Path
@@ -140,6 +141,59 @@ def test_a_backfill_labels_days_with_later_raw_means_and_quarantines_bad_files_o
     ]
 
 
+def test_a_stream_after_a_batch_load_goes_by_the_times_of_fetching(spark, service):
+    loader = service.loader(locations(spark))
+    loader.load_day(deliveries(spark, day_file(1, [50, 50], fetched_at=hour(3))), FIRST_DAY)
+    newer, older = day_file(1, [300], fetched_at=hour(5)), day_file(1, [7, 7], fetched_at=hour(1))
+    loader.load_arrivals(deliveries(spark, newer | dict(payload_id=8), older | dict(payload_id=9)))
+    assert [(row["us_aqi"], row["update_id"]) for row in records(service.store.current(), "ts")] == [(300, 8), (50, 0)]
+
+
+def test_row_ids_stay_unique(spark, service):
+    store = service.adopt(store_rows(spark, [{}] * 5)).store
+    for load in range(2):
+        changes = updates(spark, *(dict(ts=hour(at), us_aqi=float(load)) for at in range(3, 20)))
+        store.upsert(changes.repartition(3), f"load {load}")
+    assert len(set(values(store.versions(), "row_id"))) == store.versions().count() == 39
+
+
+def test_a_refresh_handles_each_payload_once_even_after_a_stop(spark, service, monkeypatch):
+    loader = service.adopt(store_rows(spark, [dict(us_aqi=1.0, written_at=hour(99))])).loader(locations(spark))
+    landed = [
+        day_file(1, us_aqi, file_name="range_x.json", fetched_at=hour(fetched))
+        for fetched, us_aqi in ((5, [10, 10]), (2, [20, 20, 20]), (9, [30]))
+    ]
+    revise = FeatureStore.revise
+
+    def merge_and_stop(*arguments, **options):
+        revise(*arguments, **options)
+        raise InterruptedError
+
+    assert loader.refresh(deliveries(spark, *landed[:1])).n_payloads == 1
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FeatureStore, "revise", merge_and_stop)
+        loader.refresh(deliveries(spark, *landed[:2]))
+    assert loader.refresh(deliveries(spark, *landed)).n_payloads == 1
+
+    files = sorted(Path(service.home).rglob("*"))
+    assert loader.refresh(deliveries(spark, *landed)).n_payloads == 0
+    assert sorted(Path(service.home).rglob("*")) == files
+    assert values(service.store.current(), "us_aqi", "ts") == [30, 10, 20]
+    counts = service.refreshed.read().select("run_no", "n_inserted", "n_overwritten", "n_outdated")
+    assert sorted(map(tuple, counts.collect())) == [(1, 1, 1, 0), (2, 1, 0, 2), (3, 0, 1, 0)]
+
+
+def test_a_copied_folder_is_replayed_in_the_order_of_fetching(spark, service, tmp_path):
+    for name, us_aqi, fetched_at, modified in (("new", 90, "09:00:00.25", 1000), ("old", 10, "01:00:00", 2000)):
+        path = tmp_path / "raw" / name / "B" / "raw_2024-03-01.json"
+        path.parent.mkdir(parents=True)
+        envelope = dict(city="B", fetched_at=f"2024-03-01T{fetched_at}")
+        path.write_text(json.dumps(day_file(1, [us_aqi])["body"] | envelope))
+        os.utime(path, (modified, modified))
+    assert service.loader(locations(spark)).replay(str(tmp_path / "raw")).n_payloads == 1
+    assert values(service.store.current(), "us_aqi") == [90]
+
+
 def test_deliveries_survive_a_file_archive(spark, service):
     files = deliveries(
         spark,

@@ -1,27 +1,47 @@
 """Streams under late revisions, restarts and batches that fail halfway."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazecast import schemas
+from hazecast.concurrency import run_together
+from hazecast.plans import streams
+from hazecast.plans.streams_sql import STREAM_FORECAST_ALERTS
 from hazecast.sources.versioned_table import VersionedTable
 from hazecast.streaming.alerts import LiveForecasts
 from hazecast.streaming.features import ingest_payloads
 from hazecast.streaming.landing import catch_up, read_landing, replay_table
 from hazecast.streaming.means import DailyMeans, RollingMeans
-from tests.support import deliveries, hour, locations, records, store_rows, table, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    deliveries,
+    expected_rows,
+    hour,
+    locations,
+    records,
+    store_rows,
+    table,
+    values,
+)
+
+MODEL = dict(model_id=1, city="A", horizon=1, promoted=True, feature_names=["pm10"], weights=[1.0], intercept=0.0)
 
 
 @pytest.fixture
 def land(spark, service):
     """Put rows into the landing folder, and return a stream over that folder."""
 
-    def arrive(rows):
-        rows.coalesce(1).write.mode("append").parquet(service.path("landing"))
-        return read_landing(spark, service.path("landing"), rows.schema)
+    def arrive(rows, folder="landing"):
+        rows.coalesce(1).write.mode("append").parquet(service.path(folder))
+        return read_landing(spark, service.path(folder), rows.schema)
 
     return arrive
 
@@ -101,15 +121,78 @@ def test_a_revision_corrects_and_retracts_rolling_means_across_days(spark, servi
 
 
 def test_a_newer_row_clears_an_alert_and_a_late_one_changes_nothing(spark, service, land):
-    model = dict(model_id=1, city="A", horizon=1, promoted=True, feature_names=["pm10"], weights=[1.0], intercept=0.0)
+    models = table(spark, schemas.MODEL_REGISTRY, [MODEL])
     live, cities = LiveForecasts(spark, service.path("live")), locations(spark, dict(city="A"))
 
     def after(**row) -> tuple:
-        catch_up(live.follow(land(store_rows(spark, [row])), table(spark, schemas.MODEL_REGISTRY, [model]), cities))
+        catch_up(live.follow(land(store_rows(spark, [row])), lambda: models, cities))
         standing = records(live.forecasts.current(), "horizon")[0]
-        return standing["row_id"], standing["alert_level"], values(live.alert_log.read(), "row_id")
+        return standing["row_id"], standing["alert_level"], values(live.alert_log.versions(), "row_id")
 
     with stopping_after_a_write():
         after(row_id=1, ts=hour(5), pm10=250.0)
     assert after(row_id=2, ts=hour(4), pm10=300.0) == (1, "hazardous", [1])
     assert after(row_id=3, ts=hour(5), pm10=20.0) == (3, None, [1])
+
+
+def test_a_running_stream_picks_up_a_promotion(spark, service, land):
+    live, registry = LiveForecasts(spark, service.path("live")), service.registry
+    registry.register(table(spark, schemas.MODEL_REGISTRY, [MODEL | dict(model_version="first")]))
+    rows = land(store_rows(spark, [dict(pm10=10.0)]))
+    running = live.follow(rows, registry.read, locations(spark, dict(city="A"))).start()
+    try:
+        running.processAllAvailable()
+        registry.register(table(spark, schemas.MODEL_REGISTRY, [MODEL | dict(model_version="next", intercept=5.0)]))
+        land(store_rows(spark, [dict(ts=hour(1), pm10=10.0)]))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(live.forecasts.versions().where("horizon = 1"), "raw_aqi", "batch_id") == [10, 15]
+
+
+def test_a_promotion_alone_raises_and_clears_an_alert(spark, service, land):
+    live, cities = LiveForecasts(spark, service.path("live")), locations(spark, dict(city="A"))
+    features = land(store_rows(spark, [dict(pm10=100.0)]))
+
+    def after(*entries: dict) -> tuple:
+        models = land(table(spark, schemas.MODEL_REGISTRY, [MODEL | entry for entry in entries]), "models")
+        catch_up(live.follow_with_promotions(features, models, cities))
+        standing = records(live.forecasts.current(), "horizon")[0]
+        return standing["production_id"], standing["forecast_aqi"], values(live.alert_log.versions(), "production_id")
+
+    with stopping_after_a_write():
+        after(dict(model_id=5, intercept=150.0))
+    assert after(dict(model_id=4), dict(model_id=6, promoted=False), dict(model_id=3, horizon=None)) == (5, 250, [5])
+    assert after(dict(model_id=7, weights=None)) == (7, None, [5])
+    assert after(dict(model_id=8, horizon=None)) == (None, None, [5])
+
+
+def test_two_streams_end_where_one_batch_would(spark, toy_dir):
+    expected = expected_rows(STREAM_FORECAST_ALERTS, toy_dir)
+    assert_same_rows(streams.stream_model_promotions(spark, toy_dir).select(*expected.column_names), expected)
+
+
+def test_the_files_read_per_batch_do_not_grow_over_thirty_days(spark, service, tmp_path, monkeypatch):
+    for day in range(30):
+        row = dict(row_id=day, city="A", ts=hour(24 * day), written_at=hour(24 * day), us_aqi=300.0, pm10=300.0)
+        Path(tmp_path, "days").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(schemas.FEATURE_STORE, [row]), path := tmp_path / "days" / f"{day}.parquet")
+        os.utime(path, (day + 1, day + 1))
+
+    versions, files_read = VersionedTable.versions, []
+
+    def counted(self, days=None):
+        rows = versions(self, days)
+        files_read.extend([len(rows.inputFiles())] if days else [])
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "versions", counted)
+    rows = read_landing(spark, str(tmp_path / "days"), schemas.FEATURE_STORE, files_per_batch=1)
+    live, means = LiveForecasts(spark, service.path("live")), RollingMeans(spark, service.path("means"))
+    models, cities = table(spark, schemas.MODEL_REGISTRY, [MODEL]), locations(spark, dict(city="A", calibrate=False))
+    jobs = live.follow(rows, lambda: models, cities), means.follow(rows)
+    run_together(spark, [partial(catch_up, job) for job in jobs])
+
+    assert len(files_read) == 60 and max(files_read) == 2
+    assert live.alert_log.versions().count() == len(live.alert_log.versions().inputFiles()) == 30
+    assert len(live.forecasts.versions().inputFiles()) < 10

@@ -111,3 +111,11 @@ def test_the_pooled_profile_stays_within_its_error(spark, toy_dir):
         assert abs(row["n_distinct"] - values.nunique()) <= max(1, 0.1 * values.nunique())
         for percent in (25, 50, 75):
             assert_near_quantile(row[f"p{percent}"], values, percent / 100)
+
+
+def test_targets_by_time_equal_those_by_rows_even_around_extreme_values(spark, either_route):
+    extremes = {("A", 60): 1e30, ("B", 40): 9e23, ("B", 41): 9e23}
+    rows = [dict(city=c, ts=hour(at), us_aqi=extremes.get((c, at), at + 0.1)) for c in "AB" for at in range(130)]
+    histories, columns = city_histories(store_rows(spark, rows)), ["city", "ts", *TARGETS]
+    by_time, by_rows = histories.apply(labels.targets_by_time), histories.map(labels.with_shifted_targets).rows
+    assert_same_rows(by_time.select(*columns), by_rows.select(*columns))

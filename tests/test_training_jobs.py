@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.jobs import city_training, pooled_training, refreshing, run_results
+from hazecast.jobs.service import Service
 from hazecast.models import candidates, serving
-from hazecast.operators import evaluation, forecast
-from hazecast.operators.registry import in_production
+from hazecast.models.forests import Forest
+from hazecast.operators import evaluation, forecast, scoring
+from hazecast.operators.history import city_histories
+from hazecast.operators.registry import in_production, staleness, with_pooled_models
 from hazecast.plans import SNAPSHOT_TIME, training
 from hazecast.plans.forecasts_sql import FORECAST_THREE_DAY
 from hazecast.plans.registry_sql import MODEL_STALENESS
@@ -32,7 +35,7 @@ from tests.support import (
 )
 from tests.toy_snapshot import BUSY, QUOTED, STUCK
 
-SMALL_FOREST = partial(candidates.fit_random_forest, trees=4, depth=4)
+SMALL_FOREST = partial(candidates.fit_random_forest, forest=Forest(trees=4, depth=4))
 
 
 def json_lines(folder: str) -> list[dict]:
@@ -84,7 +87,7 @@ def test_pooled_winners_are_saved_and_served_although_a_candidate_fails(spark, t
     assert {len(document["importances"]) for document in json_lines(f"{folder}/importances")} == {13}
 
     def served() -> list[dict]:
-        models = serving.with_pooled_fallback(service.registry.read(), tables.locations)
+        models = with_pooled_models(service.registry.read(), tables.locations)
         days = forecast.three_day_forecast(
             tables.feature_store, models, tables.locations, serving.saved_model_scorer(models)
         )
@@ -124,7 +127,7 @@ def test_every_city_and_horizon_gets_the_better_of_two_models(spark, toy_dir):
 def test_city_models_are_served_and_a_rerun_trains_only_what_is_missing(spark, toy_dir, service):
     tables = Tables(spark, toy_dir)
     train = partial(
-        city_training.train_city_models, folder=service.path("models"), as_of=SNAPSHOT_TIME, trees=10, depth=6
+        city_training.train_city_models, folder=service.path("models"), as_of=SNAPSHOT_TIME, forest=Forest(10, 6)
     )
     with groups_limited_to(spark, 400):
         crowded = records(train(tables.feature_store.where(F.col("city") == BUSY), service.registry))
@@ -146,6 +149,69 @@ def test_city_models_are_served_and_a_rerun_trains_only_what_is_missing(spark, t
     assert {row["city"] for row in records(errors) if row["error"] < 8} >= {BUSY, QUOTED}
 
 
+def test_crowded_cities_get_the_same_models_and_every_model_scores_their_history(spark, toy_dir, tmp_path, caplog):
+    tables = Tables(spark, toy_dir)
+    store, outcomes = tables.feature_store, []
+    for limit in (100_000, 30):
+        service = Service(spark, str(tmp_path / str(limit)))
+        folder, forest = service.path("models"), Forest(trees=6, depth=4)
+        with groups_limited_to(spark, limit):
+            report = city_training.train_city_models(store, service.registry, folder, SNAPSHOT_TIME, forest)
+            models, histories = service.registry.read(), city_histories(store, schemas.NUMERIC_COLUMNS)
+            score = serving.saved_model_scorer(models)
+            checks = (histories.apply(check, models, score) for check in (scoring.score_history, scoring.backtest))
+            outcomes.append([report.toArrow(), *(rows.drop("model_id").toArrow() for rows in checks)])
+    for whole, split in zip(*outcomes):
+        assert_same_rows(whole, split)
+
+    report, scored, backtest = map(as_frame, outcomes[0])
+    assert scored.prediction.notna().all() and backtest.rmse.notna().all()
+    latest = as_frame(forecast.three_day_forecast(store, models, tables.locations, score).drop("prediction"))
+    latest = latest.merge(scored, on=["city", "horizon", "ts"])
+    assert "packed_forest" in set(latest.model_format)
+    assert list(latest.raw_aqi) == pytest.approx(list(latest.prediction))
+    assert None not in values(histories.apply(scoring.shapley_importance, models), "importance")
+
+    winners = report[report.selected]
+    saved = spark.read.parquet(f"{folder}/forests").select("city", "horizon").distinct()
+    assert saved.count() == sum(winners.candidate == "RandomForest")
+    assert len(json_lines(f"{folder}/metrics")) == len(json_lines(f"{folder}/importances")) == len(winners)
+    shares = [line["importances"] for line in json_lines(f"{folder}/importances") if line["model"] == "RandomForest"]
+    assert all(sum(own.values()) == pytest.approx(1) for own in shares)
+    assert "does not vary" in caplog.text and "failed" not in caplog.text
+
+
+def test_a_failed_fit_is_counted_and_the_test_share_is_an_argument(spark, service, caplog):
+    store = store_rows(spark, [dict(us_aqi=float(at), pm10=(-1) ** at * 1e200) for at in range(30)])
+    report = city_training.train_city_models(
+        store, service.registry, service.path("models"), SNAPSHOT_TIME, Forest(trees=2), test_share=0.1
+    )
+    assert [(row["candidate"], row["n_test"]) for row in records(report)] == [("RandomForest", 3)] * 3
+    assert "3 of 6 fits failed" in caplog.text
+
+
+def test_a_fresh_pooled_winner_serves_every_city_and_a_rerun_changes_nothing(spark, toy_dir, service):
+    tables, as_of = Tables(spark, toy_dir), SNAPSHOT_TIME
+    service.adopt(registry=tables.model_registry)
+    assert any(values(staleness(service.registry.read(), tables.locations, as_of), "training_due"))
+
+    contest = {"RandomForest": SMALL_FOREST}
+    run = partial(refreshing.train_and_serve, service, tables.feature_store, tables.locations, as_of, contest)
+    hours = run()
+    assert set(values(hours, "model_format")) == {"spark_ml"} and None not in values(hours, "raw_aqi")
+    assert not any(values(staleness(service.registry.read(), tables.locations, as_of), "training_due"))
+    assert_same_rows(run(), hours)
+    assert service.registry.read().count() == tables.model_registry.count() + 3
+
+
+def test_a_stored_label_cannot_pass_for_a_run(spark, service):
+    stored = dict(model_id=1, city="A", horizon=1, promoted=True, model_version="run-7")
+    score = dict(run_id=7, city="A", horizon=1, candidate="Ridge", actual=1.0, predicted=2.0)
+    service.adopt(registry=table(spark, schemas.MODEL_REGISTRY, [stored]))
+    run_results.register_run_winners(table(spark, schemas.HOLDOUT_SCORES, [score]), service.registry, SNAPSHOT_TIME)
+    assert values(in_production(service.registry.read()), "run_id") == [7]
+
+
 def test_only_stale_cities_are_retrained_before_forecasting(spark, toy_dir):
     result = as_frame(training.retrain_and_forecast(spark, toy_dir))
     before = as_frame(expected_rows(FORECAST_THREE_DAY, toy_dir))
