@@ -182,7 +182,7 @@ def test_crowded_cities_get_the_same_models_and_every_model_scores_their_history
 
 
 def test_a_failed_fit_is_counted_and_the_test_share_is_an_argument(spark, service, caplog):
-    store = store_rows(spark, [dict(us_aqi=float(at), pm10=(-1) ** at * 1e200) for at in range(30)])
+    store = store_rows(spark, [dict(us_aqi=float(at), pm10=1.7e308) for at in range(30)])
     report = city_training.train_city_models(
         store, service.registry, service.path("models"), SNAPSHOT_TIME, Forest(trees=2), test_share=0.1
     )
