@@ -129,7 +129,7 @@ def split_blocks(html: str) -> list[Block]:
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
             runs.append(text)
-            if not text.isspace():
+            if text and not text.isspace():
                 block_flags = flags if block_flags is None else block_flags & flags
                 link_chars += len(text.strip()) if flags & LINK else 0
         if not tag:

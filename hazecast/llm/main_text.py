@@ -34,6 +34,7 @@ ship_with_tasks(__name__)
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]{1,255})"
 _BROADCAST_SUBSTRINGS = 4_000_000
 _REMEMBERED_PAGES = 200_000
+_MAX_SHARD_BYTES = 16 << 20
 
 # How widely a host repeats a substring.
 _RARE, _COMMON, _PERVASIVE = range(3)
@@ -59,7 +60,7 @@ class Repetition:
         return F.when(reaches(*self.pervasive), _PERVASIVE).when(reaches(*self.common), _COMMON).otherwise(_RARE)
 
 
-def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_bytes: int = 2 << 20) -> DataFrame:
+def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_pages: int = 256) -> DataFrame:
     """One row per row of `page_id`, `url` and `html`: `page_id`, `url`, `text`, `n_chars` and `template_chars`.
 
     The text is the kept blocks in page order, one per line. `template_chars` counts the characters of all blocks
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_b
     pages = pages.select(
         id_of("page_id").alias("page_id"), url.alias("url"), host.alias("host"), text_of("html").alias("html")
     )
-    templates = find_templates(pages.where("host != ''"), rule, shard_bytes)
+    templates = find_templates(pages.where("host != ''"), rule, shard_pages)
     longest = templates.agg(F.max(F.size("substrings"))).first()[0] or 1
     pages = lookup(pages, templates, "host", "left", load="n_rows", room=_BROADCAST_SUBSTRINGS // (longest + 32))
 
@@ -93,13 +94,13 @@ def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_b
     return pages.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT, template_chars BIGINT")
 
 
-def find_templates(pages: DataFrame, rule: Repetition, shard_bytes: int) -> DataFrame:
+def find_templates(pages: DataFrame, rule: Repetition, shard_pages: int) -> DataFrame:
     """Per `host` that has a template: the sorted hashes of its `substrings`, their `levels`, and its `n_rows`.
 
     Each substring is on a fixed share of the host's pages, so a template is never much longer than a page.
     """
     with intermediate_tables("host-templates") as written:
-        n_shards = F.floor(F.sum(F.octet_length("html")) / shard_bytes) + 1
+        n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / _MAX_SHARD_BYTES))
         hosts = written(pages.groupBy("host").agg(n_shards.alias("n_shards"), F.count("*").alias("n_rows")))
         counts = _count_substrings(pages, hosts, rule, rule.common[1] / 2, written)
 
@@ -126,11 +127,11 @@ def _distinct_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             seen.clear()
         streams = []
         for page in part.to_pylist():
-            stream = " ".join(map(_tokens_of, split_blocks(page["html"])))
+            stream = " ".join(map(_tokens_of, split_blocks(page.pop("html"))))
             key = xxhash.xxh3_128_intdigest(f"{page['host']} {stream}".encode())
             if stream and key not in seen:
                 seen.add(key)
-                streams.append({"host": page["host"], "shard": key % page["n_shards"], "stream": stream})
+                streams.append({**page, "shard": key % page["n_shards"], "stream": stream})
         if streams:
             yield pa.RecordBatch.from_pylist(streams)
 
@@ -141,10 +142,11 @@ def _count_substrings(pages: DataFrame, hosts: DataFrame, rule: Repetition, shar
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         streams = set()
         for batch in batches:
-            host = batch["host"][0]
+            host, n_shards = batch["host"][0], batch["n_shards"][0].as_py()
             streams.update(batch["stream"].to_pylist())
         tokens, bounds = word_hashes(pa.array(list(streams), pa.large_string()))
-        unreported = max(0, math.ceil(share * len(streams)) - 1)
+        # Most hosts have a few pages. In a host's only shard, too small a count is known to be final.
+        unreported = max(rule.common[0] if n_shards == 1 else 1, math.ceil(share * len(streams))) - 1
         positions, n_pages = shared_substrings(tokens, bounds, rule.min_tokens, unreported + 1)
         hashes = sequence_hashes(windows(tokens, rule.min_tokens)[positions]).view(np.int64)
         # A last row without a substring stands for the shard as a whole.
@@ -159,7 +161,8 @@ def _count_substrings(pages: DataFrame, hosts: DataFrame, rule: Repetition, shar
         )
 
     streams = lookup(pages, hosts, "host", load="n_rows").select("host", "n_shards", "html")
-    shards = streams.mapInArrow(_distinct_streams, "host STRING, shard BIGINT, stream STRING").groupBy("host", "shard")
+    streams = streams.mapInArrow(_distinct_streams, "host STRING, n_shards BIGINT, shard BIGINT, stream STRING")
+    shards = streams.groupBy("host", "shard")
     found = shards.applyInArrow(search_shard, "host STRING, substring BIGINT, n_pages BIGINT, unreported BIGINT")
     sums = written(found.groupBy("host", "substring").agg(*(F.sum(n).alias(n) for n in ("n_pages", "unreported"))))
 
