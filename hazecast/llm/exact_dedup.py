@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import group_slices, group_starts
 from hazecast.llm.columns import id_of, text_key
-from hazecast.llm.joins import lookup, with_copies
+from hazecast.llm.joins import kept_rows, lookup
 from hazecast.models.shipping import ship_with_tasks
 from hazecast.sources.workspace import materialize
 
@@ -169,8 +169,4 @@ def drop_exact_copies(
 ) -> DataFrame:
     """Exactly one whole row of `docs` for each distinct text, also where rows are repeated or lack an id."""
     copies = find_exact_copies(docs, keep, id_column, text_column).where("group_size > 1")
-    decisions = copies.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
-        F.count("*").alias("n_rows"), F.max("kept").cast("long").alias("copies")
-    )
-    key = F.struct(id_of(id_column).alias("doc_id"), text_key(text_column).alias("text_key"))
-    return with_copies(docs, key, decisions)
+    return kept_rows(docs, copies, id_column, text_column)

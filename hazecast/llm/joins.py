@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.columns import id_of, text_key
 from hazecast.sources.workspace import materialize
 
 BROADCAST_ROWS_SETTING = "spark.hazecast.maxBroadcastRows"
@@ -61,3 +62,12 @@ def with_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
         rivals = lookup(keyed, repeated, "key", load="n_rows", room=KEYS_FOR_TEXTS).groupBy("key", "copies")
         chosen = chosen.unionByName(rivals.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).drop("key"))
     return repeat_rows(chosen, "copies").select("row.*")
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows of `docs` without those whose `doc_id` and `text_key` are not `kept`. Of repeated rows, one stays."""
+    decisions = verdicts.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
+        F.count("*").alias("n_rows"), F.max("kept").cast("long").alias("copies")
+    )
+    key = F.struct(id_of(id_column).alias("doc_id"), text_key(text_column).alias("text_key"))
+    return with_copies(docs, key, decisions)

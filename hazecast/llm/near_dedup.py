@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.batches import as_lists, as_matrix, slices, whole_groups
 from hazecast.llm.columns import id_of, text_key, text_of
 from hazecast.llm.components import connected_components
-from hazecast.llm.joins import KEYS_FOR_TEXTS, lookup, with_copies
+from hazecast.llm.joins import KEYS_FOR_TEXTS, kept_rows, lookup, repeat_rows
 from hazecast.llm.odd_sketch import Similarity, sketch_distances
 from hazecast.models.shipping import ship_with_tasks
 from hazecast.sources.workspace import Writer, intermediate_tables, materialize
@@ -82,12 +82,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The whole rows of `docs` that have the smallest id of their group. Of repeated rows, one stays."""
-    found = find_near_duplicates(docs, similarity, id_column, text_column)
-    decisions = found.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(
-        F.count("*").alias("n_rows"), F.max("kept").cast("long").alias("copies")
-    )
-    key = F.struct(id_of(id_column).alias("doc_id"), text_key(text_column).alias("text_key"))
-    return with_copies(docs, key, decisions)
+    return kept_rows(docs, find_near_duplicates(docs, similarity, id_column, text_column), id_column, text_column)
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,8 +161,8 @@ def _seats_in_divided_buckets(members: DataFrame, labels: DataFrame, block_seats
 
     inside, outer, inner = F.col("label") == F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
     members = members.withColumn("own", F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer)))
-    others = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)
-    seats = members.withColumn("other", F.explode(others)).where("other != own")
+    members = members.withColumn("n_others", F.when(inside, outer).otherwise(outer + inner))
+    seats = repeat_rows(members, "n_others", "other").where("other != own")
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     return seats.select(tile.alias("tile"), "band", "doc_id", "label")
 

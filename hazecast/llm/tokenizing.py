@@ -4,6 +4,7 @@ import json
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ class Vocabulary:
     """A tokenizer as plain values that can be broadcast, so that executors need no copy of its file."""
 
     definition: str
+    added_tokens: list[str]
     byte_ranks: dict[bytes, int] | None
 
     @classmethod
@@ -40,18 +42,19 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(tokenizer.to_str(), _byte_ranks(tokenizer))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        return cls(tokenizer.to_str(), added, _byte_ranks(tokenizer))
 
     def encoder(self) -> Encoder:
         """The ids are those of `Tokenizer.encode(text, add_special_tokens=False)`."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        if self.byte_ranks:
-            return _WordByWord(tokenizer, self.byte_ranks)
-        return lambda texts: [_encode_whole(tokenizer, text) for text in texts.to_pylist()]
+        tokenizer = cache(lambda: Tokenizer.from_str(self.definition))
 
+        def encode_whole(text: str) -> np.ndarray:
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
 
-def _encode_whole(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        if self.byte_ranks:
+            return _WordByWord(self, encode_whole)
+        return lambda texts: list(map(encode_whole, texts.to_pylist()))
 
 
 def _byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
@@ -78,12 +81,15 @@ def _byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
 
 
 class _WordByWord:
-    """Cuts texts before each space that a visible character follows. No byte-level token spans such a cut."""
+    """Cuts texts before each space that a visible character follows. No byte-level token spans such a cut.
+
+    The rare texts that contain an added token are encoded whole.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, byte_ranks: dict[bytes, int]):
-        self._tokenizer = tokenizer
+    def __init__(self, vocabulary: Vocabulary, encode_whole: Callable[[str], np.ndarray]):
+        self._added_tokens, self._encode_whole = vocabulary.added_tokens, encode_whole
         self._merger = tiktoken.Encoding(
-            "words", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=byte_ranks, special_tokens={}
+            "words", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=vocabulary.byte_ranks, special_tokens={}
         )
         self._known: dict[str, bytes] = {}
 
@@ -95,9 +101,9 @@ class _WordByWord:
         bounds, data = _bounds_and_bytes(ids_by_word)
         ids = np.split(data[: bounds[-1]].view(np.uint32), bounds[first_words[1:]] // 4)
 
-        for added in self._tokenizer.get_added_tokens_decoder().values():
-            for row in pc.indices_nonzero(pc.match_substring(texts, added.content)).to_pylist():
-                ids[row] = _encode_whole(self._tokenizer, texts[row].as_py())
+        for added in self._added_tokens:
+            for row in pc.indices_nonzero(pc.match_substring(texts, added)).to_pylist():
+                ids[row] = self._encode_whole(texts[row].as_py())
         return ids
 
     def _ids_of(self, words: list[str]) -> pa.Array:

@@ -28,8 +28,8 @@ def test_rows_are_repeated_any_number_of_times(spark):
 
 def test_copies_count_for_all_rows_of_a_key(spark):
     docs = documents(spark, [dict(doc_id=doc_id, text="x") for doc_id in (1, 2, 3, 3, 3, 4, 4, 5)])
-    decisions = spark.createDataFrame([(1, 1, 0), (2, 1, 3), (3, 3, 2), (4, 2, 0)], "key LONG, n_rows LONG, copies LONG")
-    result = with_copies(docs, F.col("doc_id"), decisions)
+    decisions = [(1, 1, 0), (2, 1, 3), (3, 3, 2), (4, 2, 0)]
+    result = with_copies(docs, F.col("doc_id"), spark.createDataFrame(decisions, "key LONG, n_rows LONG, copies LONG"))
     assert result.columns == docs.columns
     assert tally(result, "doc_id") == {(2,): 3, (3,): 2, (5,): 1}
 

@@ -54,9 +54,8 @@ def test_odd_rows_and_sources_in_a_deep_tree(spark, large_tables):
 
 def test_short_and_long_documents_have_the_same_chance_on_any_partitioning(spark):
     docs = documents(spark, [dict(text="w " * (1 + 19 * (at % 2)), source="s") for at in range(4000)])
-    first, second = (
-        as_frame(words_taken(plan_mix(rows, fixed_weights({"s": 1}), budget=0.3))) for rows in (docs, docs.repartition(7))
-    )
+    plans = (plan_mix(rows, fixed_weights({"s": 1}), budget=0.3) for rows in (docs, docs.repartition(7)))
+    first, second = (as_frame(words_taken(plan)) for plan in plans)
     assert first.equals(second)
     assert list(first.groupby("size").copies.mean()) == pytest.approx([0.3, 0.3], abs=0.035)
     assert first.taken.sum() == pytest.approx(0.3 * 42_000, abs=10)
