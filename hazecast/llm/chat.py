@@ -8,21 +8,22 @@ Everything here is a Spark SQL expression. A conversation is handled in parts of
 numbers, so even a runaway one never has to fit a task or a row.
 """
 
-import operator
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.columns import id_of, text_of
-from hazecast.sources.workspace import intermediate_tables, materialize
+from hazecast.llm.joins import lookup
+from hazecast.sources.workspace import Writer, intermediate_tables, materialize
 
 TURNS_PER_PART = 1024
 
 _PART = ["conversation", "part"]
 _LAST_PART = (1 << 63) - 1
+_HALVES = ("high", "low")
+_PREFIXES = "array<struct<position: bigint, high: bigint, low: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -88,36 +89,49 @@ def _normalized(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _running(
-    turns: DataFrame, values: dict[str, Column], total: Callable[[str], Column], combine: Callable[..., Column]
-) -> DataFrame:
-    """Add running totals along each conversation, from those within a part and those of the parts before it."""
-    turns = turns.withColumns(values)
-    earlier_parts = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    by_part = turns.groupBy(*_PART).agg(*(total(name).alias(name) for name in values))
-    carried = by_part.select(*_PART, *(total(name).over(earlier_parts).alias(f"carried_{name}") for name in values))
+def _prefixes(*carried: Column) -> Column:
+    """The rolling hash at each turn of a part, going on from the hash that the parts before it end with.
+
+    Each turn is hashed with its position, so the XOR of these 128 bits depends on the order of the turns.
+    """
+
+    def roll(prefixes: Column, digest: Column) -> Column:
+        last = F.element_at(prefixes, -1)
+        position = last["position"] + 1
+        halves = (last[name].bitwiseXOR(F.xxhash64(F.lit(name), position, digest)).alias(name) for name in _HALVES)
+        return F.array_append(prefixes, F.struct(position.alias("position"), *halves))
+
+    start = F.array(F.struct(F.zeroifnull("n_before"), *carried)).cast(_PREFIXES)
+    return F.slice(F.aggregate("digests", start, roll), 2, F.size("digests"))
 
-    so_far = Window.partitionBy(*_PART).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: combine(total(name).over(so_far), F.zeroifnull(f"carried_{name}")) for name in values}
-    return turns.join(carried, _PART).withColumns(totals).select(*turns.columns)
+
+def _with_rolling_hashes(parts: DataFrame, written: Writer) -> DataFrame:
+    """Add `prefixes` and the `next_part`. Only the few conversations of several parts have anything to pass on."""
+    parts = parts.withColumn("key", F.struct(*_PART))
+    in_order = Window.partitionBy("conversation").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_one_of_several = "n_before IS NOT NULL OR next_part IS NOT NULL"
+
+    n_before, next_part = F.sum(F.size("digests")).over(earlier), F.lead("part").over(in_order)
+    places = parts.select("key", n_before.alias("n_before"), next_part.alias("next_part"))
+    parts = lookup(parts, written(places.where(is_one_of_several)), "key", "left")
+
+    alone = parts.where(is_one_of_several).withColumn("own", F.element_at(_prefixes(F.lit(0), F.lit(0)), -1))
+    carried = alone.select("key", *(F.bit_xor(f"own.{name}").over(earlier).alias(name) for name in _HALVES))
+    return lookup(parts, written(carried), "key", "left").withColumn("prefixes", _prefixes(*map(F.zeroifnull, _HALVES)))
 
 
 def _parts_of_maximal_conversations(turns: DataFrame) -> DataFrame:
     with intermediate_tables("turn-hashes") as written:
-        digests = written(turns.select(*_PART, "turn", "digest").distinct())
-        numbered = written(_running(digests, {"position": F.lit(1)}, F.sum, operator.add))
-        # Each turn is hashed with its position, so the XOR of these 128 bits depends on the order of turns.
-        halves = {name: F.xxhash64(F.lit(name), "position", "digest") for name in ("high", "low")}
-        rolled = _running(numbered, halves, F.bit_xor, lambda own, carried: own.bitwiseXOR(carried))
-        prefixes = written(rolled.select(*_PART, F.struct("position", "high", "low").alias("prefix")))
-
-        ends = prefixes.groupBy(*_PART).agg(F.max("prefix").alias("whole"))
-        ends = written(ends.withColumn("whole", F.max("whole").over(Window.partitionBy("conversation"))))
-        continued = prefixes.join(ends, _PART).where("prefix != whole").select(F.col("prefix").alias("whole"))
-        distinct = ends.select("conversation", "whole").distinct().groupBy("whole")
-        distinct = distinct.agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
+        digests = F.sort_array(F.collect_set(F.struct("turn", "digest")))["digest"]
+        parts = written(turns.groupBy(*_PART).agg(digests.alias("digests")))
+        rolled = _with_rolling_hashes(parts, written)
+
+        continued = rolled.selectExpr("explode(slice(prefixes, 1, size(digests) - int(next_part IS NULL))) AS whole")
+        equal = rolled.where("next_part IS NULL").groupBy(F.element_at("prefixes", -1).alias("whole"))
+        distinct = equal.agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
         maximal = distinct.join(continued.distinct(), "whole", "left_anti").drop("whole")
-        return materialize(ends.select(*_PART).join(maximal, "conversation"), "maximal-conversations")
+        return materialize(parts.select(*_PART).join(maximal, "conversation"), "maximal-conversations")
 
 
 def _loss_spans(rendered: Column) -> Column:
