@@ -33,8 +33,8 @@ SEQUENCES = """
         doc_id: BIGINT, start: BIGINT, length: BIGINT, n_prompt: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>
 """
 
-_BYTES_TOKENIZED_AT_ONCE = 4 << 20
-_TOKENS_PER_BATCH = 1 << 20
+_BYTES_TOKENIZED_AT_ONCE = 2 << 20
+_TOKENS_PER_BATCH = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -94,6 +94,9 @@ def pack_examples(
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCES))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker still holds pages that earlier tasks freed, and the cache of words cannot use those.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         sequences = pack(_tokenized(batches, vocabulary.value.encoder(), end_id), limits, pool_size)
         numbered = enumerate(sequences, start=TaskContext.get().partitionId() << 32)
         for some in batched(numbered, max(1, _TOKENS_PER_BATCH // max(limits.tokens, 256))):
