@@ -11,7 +11,7 @@ from hazecast.models.serving import saved_model_scorer
 from hazecast.operators import forecast, standing
 from hazecast.schemas import DAY, NUMERIC_COLUMNS, STORE_VERSION
 from hazecast.sources.versioned_table import VersionedTable
-from hazecast.sources.workspace import materialized
+from hazecast.sources.workspace import intermediate_tables
 from hazecast.streaming.landing import for_each_batch, with_batch_id
 
 _ROW_ORDER = ("ts", *STORE_VERSION)
@@ -19,6 +19,7 @@ _BASIS = "city STRING, horizon INT, ts TIMESTAMP, row_id BIGINT, production_id B
 _FORECASTS = f"{_BASIS}, raw_aqi DOUBLE, forecast_aqi DOUBLE, alert_level STRING, batch_id BIGINT"
 _ALERTS = f"{_BASIS}, aqi DOUBLE, forecast_date STRING, message STRING, created_at TIMESTAMP, {DAY} DATE"
 _ALERT_KEY = ["city", "horizon", "ts", "row_id", "production_id"]
+_SCORED = [*_ALERT_KEY, "written_at", "raw_aqi", "forecast_aqi", "alert_level"]
 
 _BATCHES_PER_COMPACTION = 24
 
@@ -57,8 +58,8 @@ class LiveForecasts:
     def _maintain(self, states: DataFrame, rescore: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         def refresh(batch: DataFrame, batch_id: int) -> None:
             # The state is saved when the batch has been read to its end, which should happen exactly once.
-            with materialized(batch, "touched-cities") as touched:
-                three_day = rescore(touched).withColumn(DAY, utc_date(F.col("ts")))
+            with intermediate_tables("live-forecasts") as written:
+                three_day = written(rescore(written(batch)).select(*_SCORED)).withColumn(DAY, utc_date(F.col("ts")))
                 alert_days = F.collect_set(F.when(F.col("alert_level") == "hazardous", F.col(DAY))).alias("days")
                 if days := self.forecasts.append(with_batch_id(three_day, batch_id), alert_days)["days"]:
                     raised = three_day.withColumn("aqi", F.col("forecast_aqi"))
