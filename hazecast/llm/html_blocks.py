@@ -10,8 +10,8 @@ from hazecast.models.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# What the enclosing elements say of a block, as bits.
-ARTICLE, MAIN, FURNITURE, HEADER, HEADING, LINK, HIDDEN = (1 << bit for bit in range(7))
+# What the enclosing elements say of a block, as bits. A panel is furniture of a kind that may wrap a whole page.
+ARTICLE, MAIN, FURNITURE, PANEL, HEADER, HEADING, LINK, HIDDEN = (1 << bit for bit in range(8))
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -38,8 +38,9 @@ _FLAGS_BY_ELEMENT = {
     "article": ARTICLE,
     "main": MAIN,
     "header": HEADER,
+    "form": PANEL,
     **dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING),
-    **dict.fromkeys("aside dialog footer form menu nav".split(), FURNITURE),
+    **dict.fromkeys("aside dialog footer menu nav".split(), FURNITURE),
     **dict.fromkeys("audio button canvas datalist label object option select svg template video".split(), HIDDEN),
 }
 _FLAGS_BY_ROLE = {
@@ -50,11 +51,12 @@ _FLAGS_BY_ROLE = {
 # Words in a class or id that name the parts around an article, and those that only describe a page's state.
 _FLAGS_BY_WORD = {
     **dict.fromkeys("header masthead".split(), HEADER),
+    **dict.fromkeys("sidebar widget".split(), PANEL),
     **dict.fromkeys(
         "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
         "consent cookie cookies copyright disqus footer gdpr menu modal nav navbar navigation newsletter notice pager "
-        "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-        "toolbar topbar widget".split(),
+        "pagination popup promo related replies reply share sharing signup social sponsor sponsored subscribe "
+        "toolbar topbar".split(),
         FURNITURE,
     ),
 }
@@ -62,12 +64,16 @@ _STATE_WORDS = frozenset("category has is layout no tag with without".split())
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries, the tag that precedes it, and its characters inside links."""
+    """A run of text between two block boundaries, the tag that precedes it, and its characters inside links.
+
+    `panel` numbers the outermost panel that it lies in, and is 0 outside all panels.
+    """
 
     text: str
     tag: str
     flags: int
     link_chars: int
+    panel: int
 
 
 def _flags_of(name: str, attribute_text: str) -> int:
@@ -96,6 +102,7 @@ class _OpenElements:
 
     def __init__(self):
         self.names, self.flags, self._n_open = [""], [0], Counter()
+        self.n_panels = 0
 
     def open(self, name: str, own_flags: int) -> None:
         if self.names[-1] == name and name in _SELF_CLOSED:
@@ -103,9 +110,13 @@ class _OpenElements:
         elif name not in _INLINE and not self.flags[-1] & HIDDEN:
             self.close("p")
         flags = self.flags[-1] | own_flags
+        if own_flags & self.flags[-1] & PANEL:
+            flags |= FURNITURE
+        elif own_flags & PANEL:
+            self.n_panels += 1
         self.names.append(name)
         # The main element is content even inside a page-wide form or a wrapper named after its sidebar.
-        self.flags.append(flags & ~(FURNITURE | HEADER) if own_flags & MAIN else flags)
+        self.flags.append(flags & ~(FURNITURE | PANEL | HEADER) if own_flags & MAIN else flags)
         self._n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -122,6 +133,11 @@ def split_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space collapsed."""
     blocks, elements = [], _OpenElements()
     runs, link_chars, block_flags, block_tag = [], 0, None, ""
+
+    def finished_block() -> Block:
+        panel = elements.n_panels if block_flags & PANEL else 0
+        return Block(" ".join("".join(runs).split()), block_tag, block_flags, link_chars, panel)
+
     parts = _MARKUP.split(html)
     for text, tag, attribute_text in zip_longest(parts[::4], parts[2::4], parts[3::4]):
         flags = elements.flags[-1]
@@ -138,12 +154,12 @@ def split_blocks(html: str) -> list[Block]:
         name = tag.lstrip("/").lower()
         if name not in _INLINE and not flags & HIDDEN:
             if block_flags is not None:
-                blocks.append(Block(" ".join("".join(runs).split()), block_tag, block_flags, link_chars))
+                blocks.append(finished_block())
             runs, link_chars, block_flags, block_tag = [], 0, None, name
         if tag[0] == "/":
             elements.close(name)
         elif name not in _VOID and not attribute_text.endswith((" /", '"/', "'/")) and attribute_text != "/":
             elements.open(name, _flags_of(name, attribute_text) if attribute_text else _FLAGS_BY_ELEMENT.get(name, 0))
     if block_flags is not None:
-        blocks.append(Block(" ".join("".join(runs).split()), block_tag, block_flags, link_chars))
+        blocks.append(finished_block())
     return blocks

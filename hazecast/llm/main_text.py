@@ -11,6 +11,7 @@ full, so the result does not depend on the shards.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -35,6 +36,7 @@ _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]{1,255})"
 _BROADCAST_SUBSTRINGS = 4_000_000
 _REMEMBERED_PAGES = 200_000
 _MAX_SHARD_BYTES = 16 << 20
+_WRAPPED_SHARE = 0.9
 
 # How widely a host repeats a substring.
 _RARE, _COMMON, _PERVASIVE = range(3)
@@ -210,13 +212,28 @@ def _is_furniture(block: Block) -> bool:
     return bool(block.flags & FURNITURE or block.flags & HEADER and not is_title)
 
 
+def _wrapping_panel(blocks: list[Block]) -> int:
+    """The panel that holds a title or an article, furniture of its own and nearly all of the prose, or else 0."""
+    if not any(block.panel for block in blocks):
+        return 0
+    prose, titled, furnished = Counter(), set(), set()
+    for block in blocks:
+        if _is_furniture(block):
+            furnished.add(block.panel)
+        else:
+            prose[block.panel] += len(block.text) - block.link_chars
+            if block.tag == "h1" or block.flags & ARTICLE:
+                titled.add(block.panel)
+    return min((panel for panel in titled & furnished if prose[panel] >= _WRAPPED_SHARE * prose.total()), default=0)
+
+
 def _content(blocks: list[Block], levels: list[int]) -> list[Block]:
     def size(some: list[tuple[Block, int]]) -> int:
         return sum(len(block.text) for block, _ in some)
 
-    rated = list(zip(blocks, levels))
+    rated, wrapper = list(zip(blocks, levels)), _wrapping_panel(blocks)
+    candidates = [pair for pair in rated if pair[0].panel in (0, wrapper) and not _is_furniture(pair[0])]
     # If everything looks like furniture, an unclosed menu or a misnamed wrapper has swallowed the article.
-    candidates = [pair for pair in rated if not _is_furniture(pair[0])]
     candidates = candidates or [pair for pair in rated if pair[0].flags & ARTICLE]
 
     if marked := [pair for pair in candidates if pair[0].flags & (ARTICLE | MAIN)]:
