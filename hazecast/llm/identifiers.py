@@ -4,7 +4,8 @@ Whatever numeral is written, the result is a valid value of the same kind, lengt
 """
 
 from abc import ABC, abstractmethod
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from hazecast.llm.feistel import bind
 
 # A number stands by itself: it is not part of a word, a decimal or a longer dotted number.
 _BEFORE, _AFTER = r"(?<![\w+])(?<!\d[.])", r"(?!\w|[.]\d)"
+# A time of day may follow a date at once.
+_AFTER_DATE = r"(?![^\WT]|[.]\d)"
 
 
 def _all(value: Column, pattern: str) -> Column:
@@ -196,7 +199,7 @@ class Date(Format):
     _FIRST_DAY, _RADIX = date(1900, 1, 1), 270
 
     def __init__(self, layout: str, pattern: str):
-        self._layout, self.pattern = layout, _BEFORE + pattern + r"(?![^\WT]|[.]\d)"
+        self._layout, self.pattern = layout, _BEFORE + pattern + _AFTER_DATE
 
     def _day(self, value: Column) -> Column:
         year, month, day = (
@@ -219,6 +222,48 @@ class Date(Format):
         return F.format_string(layout, F.year(day), F.month(day), F.day(day))
 
 
+class DayFirstDate(Format):
+    """Dates like 31/12/1984, which cannot be read month first. They move among the given `days` of the `years`.
+
+    Such a pseudonym is again no month-first date, so it differs from that of the same day in other layouts.
+    `radix` must divide the number of these dates.
+    """
+
+    kind = "date"
+    pattern = _BEFORE + r"\d\d/\d\d/\d{4}" + _AFTER_DATE
+
+    def __init__(self, days: Sequence[date], years: range, radix: int):
+        self._days, self._years, self._radix = [f"{day:%d/%m}" for day in days], years, radix
+
+    def _all_days(self) -> Column:
+        return F.split(F.lit(" ".join(self._days)), " ")
+
+    def _place_in_year(self, value: Column) -> Column:
+        return F.array_position(self._all_days(), F.substring(value, 1, 5)).cast("int") - 1
+
+    def _years_passed(self, value: Column) -> Column:
+        return F.substring(value, 7, 4).cast("int") - self._years.start
+
+    def is_valid(self, value: Column) -> Column:
+        passed, years = self._years_passed(value), self._years
+        return (self._place_in_year(value) >= 0) & passed.between(0, years[-1] - years[0]) & (passed % years.step == 0)
+
+    def symbols(self, value: Column) -> Column:
+        year = (self._years_passed(value) / self._years.step).cast("int")
+        number = year * len(self._days) + self._place_in_year(value)
+        return bind(number, lambda n: F.array((n / self._radix).cast("int"), n % self._radix))
+
+    def radices(self, value: Column) -> Column:
+        return F.lit([len(self._years) * len(self._days) // self._radix, self._radix])
+
+    def write(self, value: Column, symbols: Column) -> Column:
+        number = symbols[0] * self._radix + symbols[1]
+        year = self._years.start + (number / len(self._days)).cast("int") * self._years.step
+        return F.format_string("%s/%d", self._all_days()[number % len(self._days)], year)
+
+
+_COMMON_YEAR = [date(1900, 1, 1) + timedelta(days) for days in range(365)]
+
 # Where two could begin at the same place, the earlier one counts.
 FORMATS = (
     Email(),
@@ -230,4 +275,7 @@ FORMATS = (
     Date("yyyy-MM-dd", r"\d{4}-\d\d-\d\d"),
     Date("dd.MM.yyyy", r"\d\d[.]\d\d[.]\d{4}"),
     Date("MM/dd/yyyy", r"\d\d/\d\d/\d{4}"),
+    Date("yyyy/MM/dd", r"\d{4}/\d\d/\d\d"),
+    DayFirstDate([day for day in _COMMON_YEAR if day.day > 12], range(1900, 2100), radix=200),
+    DayFirstDate([date(1904, 2, 29)], range(1904, 2100, 4), radix=7),
 )

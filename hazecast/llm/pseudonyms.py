@@ -45,7 +45,7 @@ def rewritten(text: Column, secret: str, formats: Sequence[Format] = FORMATS, re
     if not secret:
         raise ValueError("Pseudonyms need a secret.")
     key = hashlib.sha256(secret.encode()).hexdigest()
-    pattern = "|".join(form.pattern for form in formats)
+    pattern = "|".join(dict.fromkeys(form.pattern for form in formats))
 
     def assemble(gaps: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0)
