@@ -182,6 +182,18 @@ def rate_documents(docs: DataFrame, ranker: Ranker, id_column: str = "doc_id", t
     return docs.select(id_of(id_column).alias("doc_id"), ranker.strength(text_column).alias("strength"))
 
 
+def drop_weakest(docs: DataFrame, ranker: Ranker, share: float, text_column: str = "text") -> DataFrame:
+    """The rows of `docs`, whole, without the weakest `share` of them. Texts are rated twice and never shuffled.
+
+    Documents that tie at the cut, repeated rows among them, all stay. A null text is rated as the empty one,
+    and an empty table gives an empty result.
+    """
+    if not 0 <= share <= 1:
+        raise ValueError("The share to drop must lie between 0 and 1.")
+    strength = ranker.strength(text_column)
+    return docs.where(strength > Distribution.of(docs.select(strength.alias("strength"))).quantile(share))
+
+
 def chance_of_good(cut: float, min_chance: float = 0.5) -> Column:
     """A score from 0 to 1 for a `strength`: its odds against a document at the cut, which scores `min_chance`."""
     return 1 / (1 + (1 - min_chance) / min_chance * F.exp(cut - F.col("strength")))
