@@ -8,6 +8,9 @@ blocks that the markup itself marks as such, or that are mostly links, go as wel
 A large host is dealt over shards of bounded size, and their counts are added up. A shard reports only substrings
 that are frequent in it. Wherever the unreported counts could change a decision, the host is counted again in
 full, so the result does not depend on the shards.
+
+A host may have many layouts, none of them on a large share of its pages. So outside marked articles a fixed number
+of pages is enough. Those substrings are all counted, and joined to their pages one by one, however many there are.
 """
 
 import math
@@ -37,9 +40,12 @@ _BROADCAST_SUBSTRINGS = 4_000_000
 _REMEMBERED_PAGES = 200_000
 _MAX_SHARD_BYTES = 16 << 20
 _WRAPPED_SHARE = 0.9
+_OUTSIDE = "host STRING, page BINARY, content BINARY, substrings ARRAY<BIGINT>, n_prose BIGINT"
 
 # How widely a host repeats a substring.
 _RARE, _COMMON, _PERVASIVE = range(3)
+# Whether a block is in a marked article, could be the article of a page that marks none, or neither.
+_MARKED, _PROSE, _OTHER = range(3)
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,8 @@ class Repetition:
     """When a substring of `min_tokens` words and tags is template, as a least number and share of a host's pages.
 
     Articles quote and copy each other, so inside one that is marked as such it takes `pervasive` repetition.
+    Outside, `layout_pages` pages are enough on a host of any size. An unmarked page does not count towards them if
+    such repeats are more than the share `copied` of its prose, for then it is one of many copies of an article.
     A block goes if the template covers the share `coverage` of its tokens.
     """
 
@@ -54,6 +62,8 @@ class Repetition:
     common: tuple[int, float] = (2, 0.5)
     pervasive: tuple[int, float] = (6, 0.8)
     coverage: float = 0.7
+    layout_pages: int = 20
+    copied: float = 0.8
 
     def level(self, n_pages: Column, host_pages: Column) -> Column:
         def reaches(least: int, share: float) -> Column:
@@ -76,9 +86,9 @@ def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_p
     pages = pages.select(
         id_of("page_id").alias("page_id"), url.alias("url"), host.alias("host"), text_of("html").alias("html")
     )
-    templates = find_templates(pages.where("host != ''"), rule, shard_pages)
-    longest = templates.agg(F.max(F.size("substrings"))).first()[0] or 1
-    pages = lookup(pages, templates, "host", "left", load="n_rows", room=_BROADCAST_SUBSTRINGS // (longest + 32))
+    pages = _with_substrings(pages, find_templates(pages.where("host != ''"), rule, shard_pages), "host", "substrings")
+    pages = pages.withColumn("page", F.unhex(F.sha2(F.concat_ws(" ", "host", "html"), 256)))
+    pages = _with_substrings(pages, find_layouts(pages.where("host != ''"), rule), "page", "layout")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["html"])):
@@ -96,6 +106,11 @@ def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_p
     return pages.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT, template_chars BIGINT")
 
 
+def _with_substrings(pages: DataFrame, table: DataFrame, key: str, hashes: str) -> DataFrame:
+    longest = table.agg(F.max(F.size(hashes))).first()[0] or 1
+    return lookup(pages, table, key, "left", load="n_rows", room=_BROADCAST_SUBSTRINGS // (longest + 32)).drop("n_rows")
+
+
 def find_templates(pages: DataFrame, rule: Repetition, shard_pages: int) -> DataFrame:
     """Per `host` that has a template: the sorted hashes of its `substrings`, their `levels`, and its `n_rows`.
 
@@ -117,6 +132,83 @@ def find_templates(pages: DataFrame, rule: Repetition, shard_pages: int) -> Data
         return materialize(templates.join(hosts.select("host", "n_rows"), "host"), "templates")
 
 
+def find_layouts(pages: DataFrame, rule: Repetition) -> DataFrame:
+    """Per `page` that has a `layout` beyond its host's template: the sorted hashes of that, and its `n_rows`."""
+
+    def occurrences(rows: DataFrame, *columns: str) -> DataFrame:
+        rows = rows.select("host", *columns, F.posexplode("substrings").alias("place", "substring"))
+        return rows.select(F.struct("host", "substring").alias("key"), "place", *columns)
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        return occurrences(rows).groupBy("key").count().where(F.col("count") >= rule.layout_pages)
+
+    def outside_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["html"])):
+            if found := list(_outside_articles(part, rule)):
+                yield pa.RecordBatch.from_pylist(found)
+
+    with intermediate_tables("page-layouts") as written:
+        outside = written(pages.drop("page_id", "url").mapInArrow(outside_articles, _OUTSIDE))
+        distinct = outside.drop("page").dropDuplicates(["content"])
+        repeated = written(frequent(distinct))
+
+        prose = occurrences(distinct, "content", "n_prose").where("place < n_prose")
+        repeats = lookup(prose, repeated, "key", load="count").groupBy("content", "n_prose").count()
+        copies = repeats.where(F.col("count") > rule.copied * F.col("n_prose"))
+        layouts = written(frequent(distinct.join(copies, "content", "left_anti")))
+
+        own = outside.groupBy("host", "page").agg(
+            F.first("substrings").alias("substrings"), F.count("*").alias("n_rows")
+        )
+        found = lookup(occurrences(own, "page", "n_rows"), layouts, "key", load="count").groupBy("page", "n_rows")
+        return materialize(found.agg(F.sort_array(F.collect_list("key.substring")).alias("layout")), "layouts")
+
+
+def _outside_articles(pages: pa.RecordBatch, rule: Repetition) -> Iterator[dict]:
+    """Each page's distinct `substrings` that reach outside its marked article and are not in its host's template.
+
+    On a page without such an article, the first `n_prose` of them lie in the blocks that could be one.
+    """
+    blocks_by_page, streams, kinds = [split_blocks(html) for html in pages["html"].to_pylist()], [], []
+    for blocks in blocks_by_page:
+        own_kinds = _kinds_of(blocks)
+        kinds += own_kinds
+        for block, kind in zip(blocks, own_kinds):
+            streams.append(_ends(_tokens_of(block), rule.min_tokens) if kind == _MARKED else _tokens_of(block))
+    hashes, bounds = _substring_hashes(streams, rule)
+    kinds = np.array(kinds, np.int8).repeat(np.diff(bounds))
+    in_article, in_prose = (_throughout(kinds == kind, rule.min_tokens) for kind in (_MARKED, _PROSE))
+
+    known = zip(pages["host"].to_pylist(), pages["page"].to_pylist(), pages["substrings"], pages["levels"])
+    for (blocks, _, span), (host, page, *template) in zip(_page_spans(blocks_by_page, bounds, rule), known):
+        places = span.start + np.flatnonzero(~in_article[span])
+        places = places[_template_levels(hashes[places], *template) == _RARE]
+        first = set(hashes[places[in_prose[places]]].tolist())
+        if substrings := [*first, *set(hashes[places].tolist()) - first]:
+            content = xxhash.xxh3_128_digest(" ".join([host, *map(_tokens_of, blocks)]).encode())
+            yield {"host": host, "page": page, "content": content, "substrings": substrings, "n_prose": len(first)}
+
+
+def _kinds_of(blocks: list[Block]) -> list[int]:
+    candidates, kinds = _candidates(blocks), [_OTHER] * len(blocks)
+    marked = [at for at in candidates if blocks[at].flags & (ARTICLE | MAIN)]
+    for at in marked or (at for at in candidates if _is_prose(blocks[at])):
+        kinds[at] = _MARKED if marked else _PROSE
+    return kinds
+
+
+def _ends(stream: str, n_tokens: int) -> str:
+    """The first and the last `n_tokens`. No substring of that length reaches further into a block from outside."""
+    *first, rest = stream.split(" ", n_tokens)
+    return " ".join([*first, *rest.rsplit(" ", n_tokens)[-n_tokens:]])
+
+
+def _throughout(holds: np.ndarray, width: int) -> np.ndarray:
+    """For each run of `width` values, whether all are true."""
+    runs = windows(holds, width)
+    return np.logical_and.reduce([runs[:, place] for place in range(width)])
+
+
 def _tokens_of(block: Block) -> str:
     return f"<{block.tag}> {block.text}"
 
@@ -179,20 +271,41 @@ def _count_substrings(pages: DataFrame, hosts: DataFrame, rule: Repetition, shar
     )
 
 
+def _substring_hashes(streams: list[str], rule: Repetition) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the substring that starts at each token, and the bounds of the streams among the tokens."""
+    tokens, bounds = word_hashes(pa.array(streams, pa.large_string()))
+    return sequence_hashes(windows(tokens, rule.min_tokens)).view(np.int64), bounds
+
+
+def _page_spans(
+    blocks_by_page: list[list[Block]], bounds: np.ndarray, rule: Repetition
+) -> Iterator[tuple[list[Block], np.ndarray, slice]]:
+    """Each page's blocks, their bounds among its own tokens, and the range of the substrings that lie within it."""
+    for blocks, (first, last) in zip(blocks_by_page, pairwise(np.cumsum([0, *map(len, blocks_by_page)]))):
+        start, end = bounds[first], max(bounds[first], bounds[last] - rule.min_tokens + 1)
+        yield blocks, bounds[first : last + 1] - start, slice(start, end)
+
+
+def _template_levels(hashes: np.ndarray, substrings: pa.ListScalar, levels: pa.ListScalar) -> np.ndarray:
+    if not substrings.is_valid:
+        return np.full(len(hashes), _RARE)
+    template = substrings.values.to_numpy()
+    places = template[:-1].searchsorted(hashes)
+    return np.where(template[places] == hashes, levels.values.to_numpy()[places], _RARE)
+
+
 def _main_texts(pages: pa.RecordBatch, rule: Repetition) -> Iterator[tuple[str, int]]:
     blocks_by_page = [split_blocks(html) for html in pages["html"].to_pylist()]
-    streams = [_tokens_of(block) for blocks in blocks_by_page for block in blocks]
-    tokens, bounds = word_hashes(pa.array(streams, pa.large_string()))
-    hashes = sequence_hashes(windows(tokens, rule.min_tokens)).view(np.int64)
-
-    spans = pairwise(np.cumsum([0, *map(len, blocks_by_page)]))
-    for blocks, (first, last), substrings, levels in zip(blocks_by_page, spans, pages["substrings"], pages["levels"]):
-        own_bounds, block_levels = bounds[first : last + 1], [_RARE] * len(blocks)
-        if substrings.is_valid and own_bounds[-1] - own_bounds[0] >= rule.min_tokens:
-            own, template = hashes[own_bounds[0] : own_bounds[-1] - rule.min_tokens + 1], substrings.values.to_numpy()
-            places = np.searchsorted(template, own) % len(template)
-            found = np.where(template[places] == own, levels.values.to_numpy()[places], _RARE)
-            block_levels = _levels_of_blocks(found, own_bounds - own_bounds[0], rule)
+    hashes, bounds = _substring_hashes([_tokens_of(block) for blocks in blocks_by_page for block in blocks], rule)
+
+    known = zip(pages["layout"], pages["substrings"], pages["levels"])
+    for (blocks, own_bounds, span), (layout, *template) in zip(_page_spans(blocks_by_page, bounds, rule), known):
+        own = hashes[span]
+        found = _template_levels(own, *template)
+        if layout.is_valid:
+            layout = layout.values.to_numpy()
+            found[(found == _RARE) & (layout.take(layout.searchsorted(own), mode="clip") == own)] = _COMMON
+        block_levels = _levels_of_blocks(found, own_bounds, rule) if found.any() else [_RARE] * len(blocks)
         template_chars = sum(len(block.text) for block, level in zip(blocks, block_levels) if level)
         yield "\n".join(block.text for block in _content(blocks, block_levels)), template_chars
 
@@ -227,21 +340,29 @@ def _wrapping_panel(blocks: list[Block]) -> int:
     return min((panel for panel in titled & furnished if prose[panel] >= _WRAPPED_SHARE * prose.total()), default=0)
 
 
+def _is_prose(block: Block) -> bool:
+    return 2 * block.link_chars < len(block.text)
+
+
+def _candidates(blocks: list[Block]) -> list[int]:
+    """The places of the blocks that the markup does not rule out."""
+    wrapper = _wrapping_panel(blocks)
+    candidates = [at for at, block in enumerate(blocks) if block.panel in (0, wrapper) and not _is_furniture(block)]
+    # If everything looks like furniture, an unclosed menu or a misnamed wrapper has swallowed the article.
+    return candidates or [at for at, block in enumerate(blocks) if block.flags & ARTICLE]
+
+
 def _content(blocks: list[Block], levels: list[int]) -> list[Block]:
     def size(some: list[tuple[Block, int]]) -> int:
         return sum(len(block.text) for block, _ in some)
 
-    rated, wrapper = list(zip(blocks, levels)), _wrapping_panel(blocks)
-    candidates = [pair for pair in rated if pair[0].panel in (0, wrapper) and not _is_furniture(pair[0])]
-    # If everything looks like furniture, an unclosed menu or a misnamed wrapper has swallowed the article.
-    candidates = candidates or [pair for pair in rated if pair[0].flags & ARTICLE]
-
+    candidates = [(blocks[at], levels[at]) for at in _candidates(blocks)]
     if marked := [pair for pair in candidates if pair[0].flags & (ARTICLE | MAIN)]:
         marked = [pair for pair in marked if pair[0].flags & ARTICLE] or marked
         unique = [pair for pair in marked if pair[1] < _PERVASIVE]
         # An article that is mostly repeats is one of many copies, not a template.
         kept = unique if 2 * size(unique) >= size(marked) else marked
     else:
-        prose = [pair for pair in candidates if 2 * pair[0].link_chars < len(pair[0].text) and pair[1] < _PERVASIVE]
+        prose = [pair for pair in candidates if _is_prose(pair[0]) and pair[1] < _PERVASIVE]
         kept = [pair for pair in prose if pair[1] == _RARE] or prose
     return [block for block, _ in kept]
