@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import sequence_hashes, slices, windows
 from hazecast.models.shipping import ship_with_tasks
-from hazecast.sources.workspace import Writer
+from hazecast.sources.workspace import Writer, materialize
 
 ship_with_tasks(__name__)
 
@@ -117,6 +117,34 @@ class CharacterModel:
         return probability
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """A model that stays in the written table of `weights`, which it shares with those of the other corpora."""
+
+    corpus: int
+    weights: DataFrame
+    alphabet_size: int
+
+
+def models_of(weights: pa.Table, corpora: Sequence[int], alphabet_size: int) -> list[CharacterModel]:
+    """The model of each corpus, from rows of `corpus`, `is_backoff`, `hash` and `value`."""
+
+    def model(own: pa.Table) -> CharacterModel:
+        parts = (own.filter(pc.field("is_backoff") == is_backoff) for is_backoff in (False, True))
+        return CharacterModel(*(SortedTable.of(part["hash"], part["value"]) for part in parts), alphabet_size)
+
+    return [model(weights.filter(pc.field("corpus") == corpus)) for corpus in corpora]
+
+
+def needed_hashes(texts: Sequence[str], order: int) -> np.ndarray:
+    """The distinct hashes of all n-grams and contexts that a model looks up to score these texts."""
+    hashes = [np.empty(0, np.uint64)]
+    for distinct, _, _ in character_grams(texts, order):
+        for length in range(1, order + 1):
+            hashes += [np.unique(sequence_hashes(distinct[:, -length:end])) for end in (None, -1)]
+    return np.unique(np.concatenate(hashes)).view(np.int64)
+
+
 def cross_entropies(models: Sequence[CharacterModel], texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Bits per symbol, with a row per text and a column per model, and each text's number of symbols."""
     bits, n_symbols = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
@@ -130,38 +158,39 @@ def cross_entropies(models: Sequence[CharacterModel], texts: list[str], order: i
     return bits / np.maximum(n_symbols, 1)[:, None], n_symbols
 
 
-def estimate_models(counts: DataFrame, order: int, max_entries: int, written: Writer) -> dict[int, CharacterModel]:
-    """One model per `corpus` of `count_grams`, with at most `max_entries` n-grams in all of them together.
+def estimate_models(
+    counts: DataFrame, order: int, max_entries: int, written: Writer
+) -> dict[int, CharacterModel] | dict[int, StoredModel]:
+    """One model per `corpus` of `count_grams`, with every n-gram.
 
-    All counts enter the estimate. If there are more n-grams, those that are rarest in their corpus are pruned
-    afterwards, and their mass passes to the next shorter context.
+    They are collected if they have at most `max_entries` n-grams together, and otherwise stay in a table.
     """
     entries = written(_counts_of_every_order(counts, order))
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     # One row per corpus and order.
     totals = entries.groupBy("corpus", "length").agg(
-        ((once + 1) / (once + 2 * twice + 2)).alias("discount"), F.sum("occurrences").alias("corpus_size")
+        ((once + 1) / (once + 2 * twice + 2)).alias("discount"), F.count("*").alias("n_entries")
     )
-    rarity = F.floor(8 * F.log2(F.col("corpus_size") / F.col("occurrences")))
-    entries = entries.join(F.broadcast(written(totals)), ["corpus", "length"]).withColumn("rarity", rarity)
+    totals = written(totals)
+    sizes = dict(totals.groupBy("corpus").sum("n_entries").collect())
+    alphabet_size = entries.where("length = 1").select("gram").distinct().count() + 1
 
-    histogram = np.array(sorted(entries.groupBy("rarity").count().collect()), np.int64).reshape(-1, 2)
-    is_kept = F.col("rarity") <= int(histogram[np.cumsum(histogram[:, 1]) <= max_entries, 0].max(initial=-1))
     # A context has no more n-grams than there are characters.
     context = Window.partitionBy("corpus", F.expr("left(gram, length - 1)"))
     total, discount = F.sum("n").over(context), F.col("discount")
-    kept_mass = F.sum(F.when(is_kept, F.col("n"))).over(context) - discount * F.count_if(is_kept).over(context)
-    weighted = entries.withColumns({"share": (F.col("n") - discount) / total, "backoff": 1 - kept_mass / total})
-    hashed = weighted.where(is_kept).select("corpus", "share", "backoff", "length", "gram")
-    table = hashed.mapInArrow(_hash, "corpus INT, share DOUBLE, backoff DOUBLE, gram BIGINT, context BIGINT").toArrow()
-
-    alphabet_size = entries.where("length = 1").select("gram").distinct().count() + 1
-    models = {}
-    for corpus in pc.unique(table["corpus"]).to_pylist():
-        own = table.filter(pc.field("corpus") == corpus)
-        shares, backoffs = SortedTable.of(own["gram"], own["share"]), SortedTable.of(own["context"], own["backoff"])
-        models[corpus] = CharacterModel(shares, backoffs, alphabet_size)
-    return models
+    weighted = entries.join(F.broadcast(totals), ["corpus", "length"]).withColumns(
+        {"share": (F.col("n") - discount) / total, "backoff": discount * F.count("*").over(context) / total}
+    )
+    hashed = weighted.select("corpus", "share", "backoff", "length", "gram")
+    hashed = written(hashed.mapInArrow(_hash, "corpus INT, share DOUBLE, backoff DOUBLE, gram BIGINT, context BIGINT"))
+    shares = hashed.selectExpr("corpus", "false AS is_backoff", "gram AS hash", "float(share) AS value")
+    backoffs = hashed.selectExpr("corpus", "true AS is_backoff", "context AS hash", "float(backoff) AS value")
+    weights = shares.unionByName(backoffs.distinct())
+
+    if sum(sizes.values()) <= max_entries:
+        return dict(zip(sizes, models_of(weights.toArrow(), list(sizes), alphabet_size)))
+    weights = materialize(weights, "language-weights")
+    return {corpus: StoredModel(corpus, weights, alphabet_size) for corpus in sizes}
 
 
 def _counts_of_every_order(counts: DataFrame, order: int) -> DataFrame:

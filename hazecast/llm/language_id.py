@@ -3,6 +3,9 @@
 The limit is calibrated per language on texts that trial models have not seen. It lies halfway between what these
 texts cost under their own language and under the nearest other, which is what an unknown language would cost.
 It is raised where more than the tolerated share of them would be rejected.
+
+Models keep every n-gram. Small ones are broadcast. Larger ones stay in a table, and each block of texts is joined to
+the part of them that it needs, which gives the same verdicts.
 """
 
 from collections.abc import Iterator
@@ -15,9 +18,19 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import slices
 from hazecast.llm.columns import text_of
-from hazecast.llm.kneser_ney import SYMBOLS_AT_ONCE, CharacterModel, count_grams, cross_entropies, estimate_models
+from hazecast.llm.joins import KEYS_FOR_TEXTS, lookup
+from hazecast.llm.kneser_ney import (
+    SYMBOLS_AT_ONCE,
+    CharacterModel,
+    StoredModel,
+    count_grams,
+    cross_entropies,
+    estimate_models,
+    models_of,
+    needed_hashes,
+)
 from hazecast.models.shipping import broadcast, ship_with_tasks
-from hazecast.sources.workspace import intermediate_tables
+from hazecast.sources.workspace import intermediate_tables, materialize
 
 ship_with_tasks(__name__)
 
@@ -29,16 +42,27 @@ _VERDICT = "lang STRING, score DOUBLE, cross_entropy DOUBLE, runner_up DOUBLE, r
 # One text in so many is withheld from the trial models. It is chosen by content, so its copies are withheld too.
 _CALIBRATION_FOLDS = 10
 
+_BLOCK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Per language, in order of name: its model and the most bits per symbol at which a text is accepted."""
 
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | dict[str, StoredModel]
     limits: dict[str, float]
     order: int
 
+    @property
+    def is_stored(self) -> bool:
+        return any(isinstance(model, StoredModel) for model in self.models.values())
+
+    def _require_collected(self) -> None:
+        if self.is_stored:
+            raise ValueError("Models with more than max_entries n-grams stay in a table. Use with_verdicts.")
+
     def judge(self, texts: list[str]) -> pa.StructArray:
+        self._require_collected()
         entropies, n_symbols = cross_entropies(list(self.models.values()), texts, self.order)
         # Guessing symbols evenly is the rival of last resort, and the only answer without any model.
         guessing = np.log2(max((model.alphabet_size for model in self.models.values()), default=1))
@@ -68,7 +92,10 @@ class LanguageIdentifier:
         Every symbol of a text counts, however long it is. A text that is null or has no letter is `und` and
         rejected. Any other gets a learned language, the first by name in a tie, even if it is rejected. If no
         language was learned, all are `und` and only those without a letter are rejected.
+
+        A column can only use collected models. `with_verdicts` takes models of any size.
         """
+        self._require_collected()
         # Its size is bounded by `max_entries`.
         shared = broadcast(spark, self)
 
@@ -79,6 +106,40 @@ class LanguageIdentifier:
 
         return F.arrow_udf(identify, _VERDICT)(text_of(text_column))
 
+    def with_verdicts(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """Every row of `docs`, whole, as the struct `row`, beside the `verdict` on its text."""
+        row = F.struct("*").alias("row")
+        if not self.is_stored:
+            return docs.select(row, self.verdict(docs.sparkSession, text_column).alias("verdict"))
+        key = F.unhex(F.sha2(text_of(text_column), 256)).alias("key")
+        verdicts = self._joined_verdicts(docs.select(key, text_of(text_column).alias("text")))
+        judged = lookup(docs.select(key, row), verdicts, "key", load="n_rows", room=KEYS_FOR_TEXTS)
+        return judged.select("row", "verdict")
+
+    def _joined_verdicts(self, texts: DataFrame) -> DataFrame:
+        """A written table with the `verdict` and the `n_rows` of each distinct `key` and `text`."""
+        names, corpora = list(self.models), [model.corpus for model in self.models.values()]
+        weights, alphabet_size = self.models[names[0]].weights, self.models[names[0]].alphabet_size
+        limits, order = self.limits, self.order
+
+        def ask(block: pa.Table) -> pa.Table:
+            hashes = needed_hashes(block["text"].to_pylist(), order)
+            return pa.table({"block": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
+
+        def identify(block: pa.Table, found: pa.Table) -> pa.Table:
+            own = LanguageIdentifier(dict(zip(names, models_of(found, corpora, alphabet_size))), limits, order)
+            return block.select(["key", "n_rows"]).append_column("verdict", own.judge(block["text"].to_pylist()))
+
+        with intermediate_tables("language-blocks") as written:
+            texts = written(texts.groupBy("key", "text").agg(F.count("*").alias("n_rows")))
+            n_bytes = texts.agg(F.sum(F.octet_length("text") + F.octet_length("key"))).first()[0] or 0
+            blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), n_bytes // _BLOCK_BYTES + 1)).groupBy("block")
+            # A block asks for each hash once, so even the commonest n-gram is a small part of the join.
+            asked = blocks.applyInArrow(ask, "block BIGINT, hash BIGINT")
+            found = asked.join(weights.where(F.col("corpus").isin(corpora)), "hash").groupBy("block")
+            schema = f"key BINARY, n_rows BIGINT, verdict STRUCT<{_VERDICT}>"
+            return materialize(blocks.cogroup(found).applyInArrow(identify, schema), "language-verdicts")
+
 
 def train_language_identifier(
     docs: DataFrame,
@@ -91,7 +152,8 @@ def train_language_identifier(
     """Learn from the whole text of every row that has a language.
 
     Rows without a language or a letter teach nothing, repeated rows count again, other columns are ignored, and
-    an empty table gives an identifier that knows no language. `max_entries` bounds the n-grams that are kept.
+    an empty table gives an identifier that knows no language. Every n-gram is kept: `max_entries` only bounds how
+    many are collected and broadcast, and changes no verdict.
     """
     texts = docs.select(F.col(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
     texts = texts.where("lang IS NOT NULL")
@@ -118,7 +180,7 @@ def train_language_identifier(
 
 def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, false_rejections: float) -> dict[str, float]:
     """The limit of each language that has unseen texts. Any other language rejects nothing."""
-    judged = unseen.select(F.col("lang").alias("label"), trial.verdict(unseen.sparkSession).alias("verdict"))
+    judged = trial.with_verdicts(unseen).selectExpr("row.lang AS label", "verdict")
 
     def quantile(field: str, fraction: float) -> Column:
         # Rounding bounds the number of distinct values that an exact percentile holds.
@@ -132,4 +194,4 @@ def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, false_rejections: f
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier, text_column: str = "text") -> DataFrame:
     """The rows of `docs`, whole and repeated ones too, whose text is accepted as one of the learned languages."""
-    return docs.where(~identifier.verdict(docs.sparkSession, text_column)["rejected"])
+    return identifier.with_verdicts(docs, text_column).where("NOT verdict.rejected").select("row.*")

@@ -103,10 +103,10 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language. A quarter of them are held out of training, for measuring it."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(4, 2)
-    verdict = train_language_identifier(docs.where(~held_out)).verdict(spark)
-    judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-    return judged.selectExpr(
-        "doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.cross_entropy", "verdict.rejected"
+    identifier = train_language_identifier(docs.where(~held_out))
+    judged = identifier.with_verdicts(docs.select("doc_id", "text")).select("row.doc_id", "verdict.*")
+    return judged.select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "cross_entropy", "rejected"
     )
 
 

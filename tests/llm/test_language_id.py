@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hazecast.llm import kneser_ney, queries
+from hazecast.llm import kneser_ney, language_id, queries
 from hazecast.llm.language_id import drop_rejected, train_language_identifier
 from hazecast.sources.workspace import intermediate_tables
 from tests.llm.support import documents, generated, prose, tally
@@ -51,14 +51,31 @@ def test_cross_entropy_follows_the_textbook_in_stretches_of_any_length(spark, mo
         assert bits[1:3, 0] == pytest.approx(expected, rel=1e-6) and n_symbols.tolist() == [0, 13, 3, 0]
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
-    model, alphabet = fitted(spark, 25), {*"".join(TRAINING_TEXTS), "?"}
-    assert 0 < len(model.shares.hashes) <= 25
+def test_a_model_beyond_the_bound_keeps_every_gram_and_is_a_distribution(spark):
+    stored, alphabet = fitted(spark, 25), {*"".join(TRAINING_TEXTS), "?"}
+    (model,) = kneser_ney.models_of(stored.weights.toArrow(), [0], stored.alphabet_size)
+    every_gram = {gram[start:] for text in TRAINING_TEXTS for gram in trigrams(text) for start in range(3)}
+    assert len(model.shares.hashes) == len(every_gram) > 25
     for context in ("th", "at", "  ", "zz"):
         grams = np.array([[ord(symbol) for symbol in context + last] for last in alphabet], np.uint32)
         assert model.probabilities(grams).sum() == pytest.approx(1)
 
 
+def test_a_tiny_bound_gives_the_same_verdicts(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(language_id, "_BLOCK_BYTES", 1000)
+    training = [dict(text=prose(40, at, SYLLABLES[lang]), lang=lang) for lang in ("aa", "bb") for at in range(80)]
+    whole, tiny = (train_language_identifier(documents(spark, training), max_entries=n) for n in (100_000, 25))
+    assert tiny.limits == whole.limits and tiny.is_stored and not whole.is_stored
+
+    texts = [prose(3 * at, f"new {at}", syllables) for syllables in SYLLABLES.values() for at in range(10)]
+    docs = documents(spark, [None, "12 😀", "漢字", *texts, *[dict(doc_id=None, text=texts[9])] * 9])
+    expected, found = (tally(one.with_verdicts(docs), "row.doc_id", "verdict.*") for one in (whole, tiny))
+    assert found == expected and found.total() == 42
+    kept = drop_rejected(docs, tiny)
+    assert kept.columns == docs.columns and tally(kept, "doc_id") == tally(drop_rejected(docs, whole), "doc_id")
+    assert tally(tiny.with_verdicts(documents(spark, ["123"])), "verdict.lang") == {("und",): 1}
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark):
     labels = {row["doc_id"]: row["lang"] for row in generated("documents")}
     found = records(queries.languages(spark, snapshot("sf0.01")))
