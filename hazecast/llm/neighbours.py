@@ -5,6 +5,7 @@ goes with it to all other shards, so their tests abandon candidates from the sta
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,16 @@ from pyspark.sql import functions as F
 from hazecast.llm.batches import as_matrix, group_starts
 from hazecast.llm.dimension_scan import Leaders, scan_list
 from hazecast.llm.joins import lookup
-from hazecast.llm.vector_index import ROWS_AT_ONCE, Layout, VectorIndex, draw, in_steps, stored_vectors, usable_vectors
+from hazecast.llm.vector_index import (
+    ROWS_AT_ONCE,
+    InvertedFile,
+    Layout,
+    VectorIndex,
+    draw,
+    in_steps,
+    stored_vectors,
+    usable_vectors,
+)
 from hazecast.models.shipping import ship_with_tasks
 from hazecast.operators.crowding import shuffle_partitions
 from hazecast.settings import SEED
@@ -43,10 +53,20 @@ def search(
     Unless `probes` says how many lists a query scans, that is measured: it is the fewest that reach `recall` on
     a sample of the queries. A query scans more if those hold fewer than `k` others, so it gets `k` results or all.
     Ties go to the smaller id, and rows with the query's own id are no candidates. A repeated query row is answered
-    each time. Queries that are not `usable_vectors` of the index's length get no rows, and neither does any query
-    of an empty index. Other columns are ignored.
+    each time. A query's candidates are the vectors of its own length. It gets no rows if there are none, or if it
+    is not among the `usable_vectors`. Other columns are ignored.
     """
-    queries = usable_vectors(queries, id_column, vector_column).where(F.size("vector") == index.dimension)
+    queries = usable_vectors(queries, id_column, vector_column)
+    found = (
+        _search_file(file, queries.where(F.size("vector") == dimension), k, recall, probes, caution)
+        for dimension, file in index.files.items()
+    )
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search_file(
+    index: InvertedFile, queries: DataFrame, k: int, recall: float, probes: int | None, caution: float
+) -> DataFrame:
     with intermediate_tables("neighbours") as written:
         queries = written(queries.withColumn("query", F.monotonically_increasing_id()))
         layout, n_probes = index.layout, probes or probes_for_recall(index, queries, k, recall)
@@ -68,7 +88,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float, n_trials: int = 256) -> int:
+def probes_for_recall(index: InvertedFile, queries: DataFrame, k: int, recall: float, n_trials: int = 256) -> int:
     """The fewest lists that hold the share `recall` of the true neighbours of `n_trials` queries, by brute force."""
     trials = draw(queries, n_trials, queries.count(), SEED)
     if not len(trials):
@@ -129,7 +149,7 @@ def _visits(queries: pa.RecordBatch, layout: Layout, n_probes: int, k: int) -> p
 
 
 def _scan(
-    index: VectorIndex, visits: DataFrame, queries: DataFrame, k: int, caution: float, written: Writer
+    index: InvertedFile, visits: DataFrame, queries: DataFrame, k: int, caution: float, written: Writer
 ) -> DataFrame:
     """Per visit, the k best of the shard that reach the query's `floor`. A busy shard is scanned in many tasks."""
     layout = index.layout

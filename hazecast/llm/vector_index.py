@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,19 +90,28 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """`lists` is a written table with one row for each list's part of each shard."""
+class InvertedFile:
+    """The vectors of one length. `lists` is a written table with one row for each list's part of each shard."""
 
     layout: Broadcast[Layout]
     lists: DataFrame
 
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """An inverted file for each length, since only vectors of equal length have an inner product."""
+
+    files: dict[int, InvertedFile]
+
     @property
-    def dimension(self) -> int:
-        return len(self.layout.value.codebook.rotation)
+    def lists(self) -> DataFrame:
+        """The lists of all files, each with its `dimension`."""
+        tables = (file.lists.withColumn("dimension", F.lit(dimension)) for dimension, file in self.files.items())
+        return reduce(DataFrame.unionByName, tables)
 
 
 def stored_vectors(row: dict) -> Vectors:
-    """The members in one row of `VectorIndex.lists`."""
+    """The members in one row of `InvertedFile.lists`."""
     ids = np.frombuffer(row["ids"], np.int64)
     blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in row["blocks"]]
     return Vectors(ids, np.frombuffer(row["originals"]).reshape(len(ids), -1), np.frombuffer(row["norms"]), blocks)
@@ -116,18 +126,24 @@ def build_index(
     shard_values: int = 2_000_000,
     seed: int = SEED,
 ) -> VectorIndex:
-    """Index every usable vector of the most common length, the shorter in a tie. Repeated rows are each indexed.
+    """Index every usable vector, those of each length by themselves. Repeated rows are each indexed.
 
     The centroids are fitted on a sample of at most `sample_values` numbers, which also bounds their own size.
     There are about as many lists as the root of the number of rows, as far as the sample can support them.
     A shard holds about `shard_values` numbers. Without usable vectors the index is empty.
     """
-    spark = rows.sparkSession
     vectors = usable_vectors(rows, id_column, vector_column)
-    lengths = vectors.groupBy(F.size("vector").alias("dimension")).count()
-    dimension, n_rows = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-    vectors = vectors.where(F.size("vector") == dimension)
+    files = {}
+    for dimension, n_rows in sorted(vectors.groupBy(F.size("vector")).count().collect()) or [(1, 0)]:
+        own = vectors.where(F.size("vector") == dimension)
+        files[dimension] = _build_file(own, dimension, n_rows, block_width, sample_values, shard_values, seed)
+    return VectorIndex(files)
+
 
+def _build_file(
+    vectors: DataFrame, dimension: int, n_rows: int, block_width: int, sample_values: int, shard_values: int, seed: int
+) -> InvertedFile:
+    spark = vectors.sparkSession
     sample = draw(vectors, max(1, sample_values // dimension), n_rows, seed)
     sample = as_matrix(sample["vector"]) if len(sample) else np.ones((1, dimension))
     n_lists = max(1, min(math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_LIST))
@@ -154,7 +170,7 @@ def build_index(
         placed = assigned.join(F.broadcast(spark.createDataFrame(extents)), "list")
         placed = placed.withColumn("shard", F.expr(f"(first + pmod(xxhash64(id), size)) DIV {shard_rows}"))
         lists = materialize(placed.groupBy("shard", "list").applyInArrow(store, _LISTS), "vector-index")
-    return VectorIndex(broadcast(spark, Layout(codebook.value, sizes, shard_rows)), lists)
+    return InvertedFile(broadcast(spark, Layout(codebook.value, sizes, shard_rows)), lists)
 
 
 def draw(vectors: DataFrame, n_wanted: int, n_rows: int, seed: int) -> pa.Table:

@@ -67,6 +67,14 @@ def test_far_candidates_are_abandoned_before_their_later_blocks_are_read():
     assert Counted.rows_read < 0.1 * 3 * 1000
 
 
+def test_vectors_of_each_length_find_their_own_neighbours(spark):
+    narrow = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, -1.0])]
+    wide = [(3, [1.0, 2.0, 3.0]), (4, [1.0, 0.0, 1.0])]
+    rows = embeddings(spark, [*narrow, *wide])
+    found = records(search(build_index(rows), rows, 1).select("query_id", "vec_id", "score"), "query_id")
+    assert [tuple(row.values()) for row in found] == [(0, 2, 3), (1, 2, 5), (2, 1, 5), (3, 4, 4), (4, 3, 4)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 0.0]), (2, [2.0, 1.0]), (1, [2.0, -1.0]), (3, [-1e30, 0.0]), (4, [0.0, 1.0]), (4, [0.0, 1.0])]
