@@ -16,7 +16,8 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row copies repeat n_rows size label kept keep_id digest text_key score verdict strength corpus part "
-    "host shard tile bucket weight target id vector list query rank spans prompt conversation position"
+    "host shard tile bucket weight target id vector list query rank spans prompt conversation position "
+    "filter filters node home norm count n_links component_id runs found n_words whitened"
 ).split()
 
 
