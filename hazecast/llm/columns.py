@@ -1,6 +1,6 @@
-"""How every operator reads a document's id and text, whatever other columns the table has."""
+"""How every operator reads a row's id, text or vector, whatever other columns the table has."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.models.shipping import ship_with_tasks
@@ -25,6 +25,13 @@ def text_key(name: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def vector_of(rows: DataFrame, name: str) -> Column:
+    """The vector, or null if it is empty or holds a null or non-finite value. Floats stay floats, to save space."""
+    is_single = rows.select(name).dtypes[0][1] == "array<float>"
+    vector = F.col(name).cast("array<float>" if is_single else "array<double>")
+    return F.when((F.size(vector) > 0) & F.forall(vector, lambda value: F.abs(value) < float("inf")), vector)
+
+
 def uniform(*parts: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on `parts`, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(1 << 53)
