@@ -35,8 +35,8 @@ def group_slices(keys: np.ndarray) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*group_starts(keys).tolist(), len(keys)])]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
-    """Cut batches that are sorted by `key` anew so that none ends inside a group, and list each one's groups.
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Cut batches that are sorted by `keys` anew so that none ends inside a group, and list each one's groups.
 
     For very many small groups this is much cheaper than `applyInArrow`, which sends every group by itself.
     """
@@ -45,7 +45,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
         if unfinished is not None:
             batch = pa.concat_batches([unfinished, batch])
         if batch.num_rows:
-            *groups, last = group_slices(batch[key].to_numpy())
+            *groups, last = group_slices(np.rec.fromarrays([batch[key].to_numpy() for key in keys]))
             unfinished = batch[last]
             if groups:
                 yield batch[: last.start], groups

@@ -15,10 +15,13 @@ from hazecast.llm.near_dedup import drop_near_duplicates
 from hazecast.llm.neighbours import search
 from hazecast.llm.odd_sketch import Similarity
 from hazecast.llm.packing import Limits, pack_examples
+from hazecast.llm.periodic_runs import MIN_WORDS, collapse_periodic_runs
 from hazecast.llm.pseudonyms import rewritten
 from hazecast.llm.quality import drop_weakest, fit_ranker
 from hazecast.llm.queries import SECRET_SETTING
+from hazecast.llm.vector_dedup import Closeness, drop_near_vectors
 from hazecast.llm.vector_index import build_index
+from hazecast.llm.whitening import fit_whitening, whiten
 from hazecast.session import build_session
 from hazecast.sources import filesystem
 
@@ -46,6 +49,11 @@ def drop_near_copies(docs: DataFrame, options: Options) -> DataFrame:
     return drop_near_duplicates(docs, Similarity(options.threshold, options.shingle_words))
 
 
+def collapse_loops(docs: DataFrame, options: Options) -> DataFrame:
+    """Cut every stretch of words that repeat back to back down to one period. All other columns stay as they are."""
+    return collapse_periodic_runs(docs, options.min_words)
+
+
 def keep_best(docs: DataFrame, options: Options) -> DataFrame:
     """Learn quality from preferences between some of the documents, and drop the weakest."""
     ranker = fit_ranker(docs, docs.sparkSession.read.parquet(options.preferences))
@@ -71,6 +79,17 @@ def find_neighbours(vectors: DataFrame, options: Options) -> DataFrame:
     return search(build_index(vectors), queries, options.k, recall=options.recall)
 
 
+def drop_near_embeddings(vectors: DataFrame, options: Options) -> DataFrame:
+    """Keep one row (vec_id, embedding) of each group of vectors that point nearly the same way."""
+    return drop_near_vectors(vectors, Closeness(options.cosine, options.miss))
+
+
+def whiten_embeddings(vectors: DataFrame, options: Options) -> DataFrame:
+    """Replace each embedding by its leading principal components, uncorrelated and of variance 1."""
+    fitted = vectors.sparkSession.read.parquet(options.fit_on) if options.fit_on else vectors
+    return whiten(vectors, fit_whitening(fitted, options.components), output_column="embedding")
+
+
 def mix(docs: DataFrame, options: Options) -> DataFrame:
     """Leave out or repeat documents until each source has its share of the words."""
     return mix_sources(docs, fixed_weights(dict(options.weights)), options.budget, options.max_epochs)
@@ -103,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     command(keep_languages)("--examples", help="table of text and lang (default: the input)")
     command(drop_copies)("--keep", choices=("smallest", "largest"), default="smallest", help="which id stays")
     command(pseudonymize)("--restore", action="store_true", help="turn pseudonyms back")
+    command(collapse_loops)("--min-words", type=int, default=MIN_WORDS, help="shorter repetitions stay")
 
     option = command(drop_near_copies)
     option("--threshold", type=float, default=Similarity.threshold, help="least Jaccard similarity of a link")
@@ -117,6 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     option("-k", type=int, default=20, help="neighbours per query")
     option("--recall", type=float, default=0.97, help="share of the true neighbours to aim for")
 
+    option = command(drop_near_embeddings)
+    option("--cosine", type=float, default=Closeness.cosine, help="least cosine of a link")
+    option("--miss", type=float, default=Closeness.miss, help="chance to miss a pair exactly at that cosine")
+
+    option = command(whiten_embeddings)
+    option("--components", type=int, required=True, help="length of the whitened vectors")
+    option("--fit-on", help="table of embeddings that gives the mean and the components (default: the input)")
+
     option = command(mix)
     option("--weights", type=_weight, nargs="+", required=True, metavar="SOURCE=WEIGHT", help="other sources go")
     option("--budget", type=float, default=1.0, help="words to take, as a multiple of all words")

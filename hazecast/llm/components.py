@@ -71,10 +71,15 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not pairs:
         return
     ids, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(ids))
+    yield pa.record_batch({"id": ids, "label": ids[smallest_reachable(ends.reshape(2, -1), len(ids))]})
+
+
+def smallest_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Components within one task. Nodes are numbered from 0, and each column of `ends` is a link."""
+    roots = np.arange(n_nodes)
     while (ends[0] != ends[1]).any():
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         ends = roots[ends]
-    yield pa.record_batch({"id": ids, "label": ids[roots]})
+    return roots

@@ -16,6 +16,7 @@ from hazecast.llm.neighbours import search
 from hazecast.llm.odd_sketch import Similarity
 from hazecast.llm.packing import Limits, pack_examples
 from hazecast.llm.pseudonyms import pseudonymize
+from hazecast.llm.vector_dedup import Closeness, find_near_vectors
 from hazecast.llm.vector_index import build_index
 from hazecast.sources.workspace import materialize
 
@@ -113,3 +114,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for its personal identifiers, under the session's secret."""
     return pseudonymize(read(spark, data_dir, "documents"), spark.conf.get(SECRET_SETTING, DEMONSTRATION_SECRET))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of links and its group of near copies, linked at a cosine of 0.9."""
+    return find_near_vectors(read(spark, data_dir, "embeddings"), Closeness(cosine=0.9)).drop("vector_key")

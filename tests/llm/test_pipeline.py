@@ -21,6 +21,7 @@ PLANS = (
     queries.formatted_chats,
     queries.languages,
     queries.pseudonymized_texts,
+    queries.near_vectors,
 )
 
 
