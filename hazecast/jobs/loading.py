@@ -118,7 +118,7 @@ class FeatureLoader:
 
     def replay(self, archive_folder: str, cities: Sequence[str] | None = None, *, save: bool = True) -> Load | Preview:
         """Restore the store from every day file of an archive, in the order in which they were fetched."""
-        archive = FileArchive(self.store.spark, archive_folder)
+        archive = FileArchive(self.store.spark, archive_folder).scan()
         chosen = files.newest_of_each_file(files.named(only_cities(archive.listing(), cities), "raw_"), self.locations)
         return self._load("replay", archive.with_bodies(chosen), _features, save)
 

@@ -5,15 +5,14 @@
 """
 
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import parse_instant
+from hazecast.operators.crowding import shuffle_partitions
 from hazecast.operators.deliveries import day_file_name, distinct
 from hazecast.operators.versions import newest_per
 from hazecast.sources import filesystem
@@ -26,7 +25,9 @@ _CALL = "STRUCT<provider STRING, fetch_id BIGINT>"
 _ENVELOPE = f"city STRING, fetched_at TIMESTAMP, calls STRUCT<air {_CALL}, weather {_CALL}>"
 _LINES = "value STRING, edition INT, fetch_date DATE"
 _MANIFEST = "stored_as STRING, payload_id BIGINT, city STRING, file_name STRING, fetched_at TIMESTAMP"
-_FILES_PER_FOLDER = 1000
+_FILES_PER_SHELF = 1000
+# Spark lists more than 32 folders in a task each. With fewer shelves, that would be a task per delivery.
+_MIN_SHELVES = 40
 
 
 class DayArchive:
@@ -68,29 +69,51 @@ class FileArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._editions = Editions(spark, f"{folder}/deliveries")
         self._manifest = Log(spark, f"{folder}/manifest", _MANIFEST, ["payload_id"])
 
     def add(self, deliveries: DataFrame) -> None:
-        """Have the executors write each delivery as a file. A retried task rewrites the same files."""
-        # Hadoop and Arrow name the scheme of S3 differently.
-        root = filesystem.qualified(self.spark, self.folder).replace("s3a://", "s3://", 1)
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = FileSystem.from_uri(root)
-            for batch in batches:
-                names = batch["stored_as"].to_pylist()
-                for subfolder in {name.rpartition("/")[0] for name in names}:
-                    file_system.create_dir(f"{base}/{subfolder}")
-                for name, body in zip(names, batch["body"].to_pylist()):
-                    with file_system.open_output_stream(f"{base}/{name}") as file:
-                        file.write((body or "").encode())
-                yield batch.drop_columns("body")
-
-        stored_as = F.expr(f"format_string('%d/delivery_%d.json', payload_id DIV {_FILES_PER_FOLDER}, payload_id)")
-        files = self._manifest.missing(distinct(deliveries)).select(
-            stored_as.alias("stored_as"), "payload_id", "city", "file_name", "fetched_at", "body"
+        """Write each new delivery as a file, on any file system that the session can reach.
+
+        Spark names its files itself, so each delivery gets a folder, and those are dealt over shelves. The manifest
+        is written last, and a rerun takes up whatever it does not list.
+        """
+        new = self._manifest.missing(distinct(deliveries))
+        if not (n_new := new.count()):
+            return
+        new = new.withColumn("shelf", F.pmod(F.xxhash64("payload_id"), max(_MIN_SHELVES, n_new // _FILES_PER_SHELF)))
+        bodies = new.selectExpr("shelf", "payload_id", "coalesce(body, '') AS body")
+        writer = bodies.repartition(shuffle_partitions(self.spark), "shelf").write.partitionBy("shelf", "payload_id")
+        edition = self._editions.publish(writer.format("text").option("compression", "none"))
+        stored_as = f"{edition.removeprefix(f'{self.folder}/')}/shelf=%d/payload_id=%d"
+        self._manifest.append(new.withColumn("stored_as", F.format_string(stored_as, "shelf", "payload_id")))
+
+    def scan(self) -> "ArchiveScan":
+        """List the tree. This is the costly step on an object store, and all that follows works from its result."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.option("pathGlobFilter", "{*.json,part-*.txt}").load(self.folder)
+        depth = len(re.findall("[^/]+", filesystem.qualified(self.spark, self.folder)))
+        # Spark's text writer has ended each of its files with a line break.
+        content = "if(endswith(path, '.json'), content, substring(content, 1, length(content) - 1))"
+        files = files.select(
+            F.regexp_replace("path", rf"^([^/]+/+){{{depth}}}|/part-[^/]*\.txt$", "").alias("stored_as"),
+            "path",
+            "modificationTime",
+            F.expr(f"nullif(make_valid_utf8(string({content})), '') AS body"),
         )
-        self._manifest.append(files.mapInArrow(write_files, _MANIFEST))
+        return ArchiveScan(self._manifest.read(), files)
+
+    def deliveries(self) -> DataFrame:
+        scan = self.scan()
+        return scan.with_bodies(scan.listing()).select("payload_id", "city", "file_name", "fetched_at", "body")
+
+
+@dataclass(frozen=True)
+class ArchiveScan:
+    """A `FileArchive` as it stood when it was listed. A file is read only by the steps that use its `body`."""
+
+    manifest: DataFrame
+    files: DataFrame
 
     def listing(self) -> DataFrame:
         """Every JSON file in the tree and every file that the manifest lists, as deliveries without their bodies.
@@ -98,10 +121,10 @@ class FileArchive:
         A file that the manifest does not list is taken as it is: under its own name, and for the city and
         fetch time in its body. Without such a time it counts as fetched when it was last modified.
         """
-        manifest, files = self._manifest.read(), self._files()
-        if files.join(manifest, "stored_as", "left_anti").isEmpty():
-            return manifest
-        stated = files.select("*", F.json_tuple("body", "city", "fetched_at").alias("city", "fetched_at"))
+        loose = self.files.where(F.col("path").endswith(".json"))
+        if loose.isEmpty():
+            return self.manifest
+        stated = loose.select("*", F.json_tuple("body", "city", "fetched_at").alias("city", "fetched_at"))
         whole_seconds = F.regexp_replace("fetched_at", r"\.\d+", "")
         unlisted = stated.select(
             "stored_as",
@@ -109,25 +132,11 @@ class FileArchive:
             F.coalesce("city", "path").alias("city"),
             F.substring_index("path", "/", -1).alias("file_name"),
             F.coalesce(parse_instant(whole_seconds), "modificationTime").alias("fetched_at"),
-        )
-        return materialize(manifest.unionByName(unlisted.join(manifest, "stored_as", "left_anti")), "archive-listing")
+        ).join(self.manifest, "stored_as", "left_anti")
+        return materialize(self.manifest.unionByName(unlisted), "archive-listing")
 
     def with_bodies(self, listed: DataFrame) -> DataFrame:
         """Add the `body` to rows of `listing`, so that only the chosen files go on. It is null if lost or blank."""
-        listed, files = materialize(listed, "chosen-files"), self._files().select("stored_as", "body")
+        listed, files = materialize(listed, "chosen-files"), self.files.select("stored_as", "body")
         lost = listed.join(files, "stored_as", "left_anti")
         return files.join(listed, "stored_as").unionByName(lost, allowMissingColumns=True).drop("stored_as")
-
-    def deliveries(self) -> DataFrame:
-        return self.with_bodies(self.listing()).select("payload_id", "city", "file_name", "fetched_at", "body")
-
-    def _files(self) -> DataFrame:
-        """A file's content is read only by the steps that use its `body`."""
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json")
-        depth = len(re.findall("[^/]+", filesystem.qualified(self.spark, self.folder)))
-        return reader.load(self.folder).select(
-            F.regexp_replace("path", f"^([^/]+/+){{{depth}}}", "").alias("stored_as"),
-            "path",
-            "modificationTime",
-            F.expr("nullif(make_valid_utf8(string(content)), '') AS body"),
-        )

@@ -15,6 +15,7 @@ from hazecast.operators.history import scan_range
 from hazecast.operators.merging import fold_updates
 from hazecast.sources import reports
 from hazecast.sources.archive import FileArchive
+from hazecast.sources.editions import Log
 from hazecast.sources.feature_store import FeatureStore, MergeReport
 from tests.support import assert_same_rows, deliveries, hour, locations, records, store_rows, table, values
 
@@ -207,6 +208,31 @@ def test_deliveries_survive_a_file_archive(spark, service):
     assert_same_rows(archive.deliveries(), files)
 
 
+def test_an_archive_on_a_path_that_only_spark_can_open_is_listed_once(spark, service, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./shared", tmp_path.as_uri())
+    archive, scans, scan = FileArchive(spark, "viewfs://archives/shared/raw"), [], FileArchive.scan
+    archive.add(deliveries(spark, day_file(1, [10, 20]), day_file(2, [30])))
+    written = [json.loads(path.read_text()) for path in tmp_path.glob("raw/deliveries/**/part-*")]
+    assert len(written) == 2 and day_file(2, [30])["body"] in written
+
+    monkeypatch.setattr(FileArchive, "scan", lambda self: scans.append(self) or scan(self))
+    service.loader(locations(spark)).replay(archive.folder)
+    assert values(service.store.current(), "us_aqi", "ts") == [10, 20, 30] and len(scans) == 1
+
+
+def test_files_of_a_write_that_stopped_before_its_manifest_do_not_count(spark, service, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    archive, files = FileArchive(spark, service.path("raw")), deliveries(spark, day_file(1, [10]), day_file(2, [20]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Log, "append", stop)
+        archive.add(files)
+    assert archive.deliveries().isEmpty()
+    archive.add(files)
+    assert_same_rows(archive.deliveries(), files)
+
+
 def test_a_plain_folder_of_files_can_be_replayed(spark, service, tmp_path):
     folder = tmp_path / "raw"
     folder.mkdir()
