@@ -1,4 +1,4 @@
-"""The jobs that publish forecasts: JSON documents, the CSV report and the alert log."""
+"""The jobs that publish forecasts as JSON documents, a CSV report and alerts, and that rebuild past ones."""
 
 from datetime import datetime
 
@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.jobs.service import Service
-from hazecast.models.serving import saved_model_scorer
-from hazecast.operators import dashboard, forecast
+from hazecast.models.serving import SavedModels, has_saved_models
+from hazecast.operators import dashboard, forecast, standing
 from hazecast.operators.history import recent_versions
-from hazecast.operators.registry import with_pooled_models
+from hazecast.operators.registry import ALL_CITIES, for_each_city
+from hazecast.operators.scoring import with_linear_prediction
 from hazecast.settings import HORIZONS
 from hazecast.sources import reports
 from hazecast.sources.logs import AlertLog
-from hazecast.sources.workspace import intermediate_tables
+from hazecast.sources.workspace import intermediate_tables, materialize
 
 _DAYS = [f"day_{day}" for day in HORIZONS]
 
@@ -60,8 +61,8 @@ def publish_all(service: Service, locations: DataFrame, as_of: datetime) -> None
     with intermediate_tables("publishing") as written:
         # Nothing that is published looks further back, so the whole history is read only once.
         store = written(recent_versions(service.store.versions()))
-        models = written(with_pooled_models(service.registry.read(), locations))
-        score = saved_model_scorer(models)
+        models, score = service.load_models(locations)
+        models = written(models)
         three_day = forecast.three_day_forecast(store, models, locations, score)
         publish_documents(three_day, locations, service.path("forecasts"), service.alert_log, as_of)
         hourly = written(forecast.hourly_forecast(store, models, locations, as_of, score))
@@ -69,3 +70,17 @@ def publish_all(service: Service, locations: DataFrame, as_of: datetime) -> None
         publish_report(hourly, service.path("report"))
         reports.publish(dashboard.snapshot(recent, hourly, models, locations), service.path("dashboard"), "parquet")
         reports.publish(dashboard.timeline(recent, hourly, locations), service.path("timeline"), "parquet")
+
+
+def replay(store: DataFrame, registry: DataFrame, locations: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The daily forecasts from `first` to `last`, each by the own or pooled models of its time.
+
+    Only models that served a listed city on one of those days are loaded, and a lost one gives no forecast.
+    """
+    if not has_saved_models(registry):
+        return standing.replay_forecasts(store, registry, locations, first, last, with_linear_prediction)
+    pooled = standing.in_production_between(registry.where(F.col("city") == ALL_CITIES), first, last)
+    entries = registry.join(locations, "city", "left_semi").unionByName(for_each_city(pooled, locations))
+    served = materialize(standing.in_production_between(entries, first, last), "served-models")
+    saved = SavedModels(served)
+    return standing.replay_forecasts(store, saved.marked(served), locations, first, last, saved.score)

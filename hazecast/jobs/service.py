@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.concurrency import run_together
 from hazecast.jobs.loading import FeatureLoader
+from hazecast.models.serving import Serving, load_production
+from hazecast.operators.registry import with_pooled_models
 from hazecast.sources.archive import DayArchive
 from hazecast.sources.feature_store import FeatureStore
 from hazecast.sources.logs import AlertLog, ModelRegistry, Quarantine, RefreshRecord
@@ -65,3 +67,7 @@ class Service:
 
     def loader(self, locations: DataFrame) -> FeatureLoader:
         return FeatureLoader(self.store, self.quarantine, self.refreshed, locations, self.home)
+
+    def load_models(self, locations: DataFrame) -> Serving:
+        """What serves the listed cities now, by the written registry and the saved files alone."""
+        return load_production(with_pooled_models(self.registry.read(), locations))

@@ -1,26 +1,22 @@
 """The candidate models that are fitted over all cities at once. Each is a Spark ML `PipelineModel`."""
 
 import logging
-from base64 import b64decode, b64encode
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import TypeVar
 
-import numpy as np
-import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hazecast.models.forests import Forest, fit_forests
-from hazecast.models.packed_forest import predict
+from hazecast.models.forests import Forest
 from hazecast.models.ridge import fit_ridge
-from hazecast.operators.training_data import SHARDS, in_shards
+from hazecast.operators.training_data import in_shards
 from hazecast.schemas import FEATURES
 from hazecast.settings import SEED
 
@@ -31,6 +27,9 @@ T = TypeVar("T")
 # Fits one horizon's training rows.
 Candidate = Callable[[DataFrame], PipelineModel]
 
+# The histograms that a task fills in one pass over its rows. Several tasks share an executor's memory.
+_HISTOGRAM_MEGABYTES = 32
+
 
 class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Adds `prediction`, an intercept plus a weighted sum of the input columns."""
@@ -47,26 +46,6 @@ class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultPara
         return dataset.withColumn("prediction", F.expr(" + ".join([f"{self.getOrDefault('intercept')!r}D", *terms])))
 
 
-class ForestScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds `prediction` by a packed forest."""
-
-    parts = Param(Params._dummy(), "parts", "the packed trees, in Base64", TypeConverters.toListString)
-    gains = Param(Params._dummy(), "gains", "the squared error removed per input column", TypeConverters.toListFloat)
-
-    def __init__(self, **parameters):
-        super().__init__()
-        self._set(**parameters)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        parts = list(map(b64decode, self.getOrDefault("parts")))
-
-        @F.pandas_udf("double")
-        def score(inputs: pd.DataFrame) -> pd.Series:
-            return pd.Series(predict(parts, np.ascontiguousarray(inputs, np.float64)))
-
-        return dataset.withColumn("prediction", score(F.struct(*self.getInputCols())))
-
-
 def linear_model(fitted: Row, features: Sequence[str] = FEATURES) -> PipelineModel:
     """A row of `fit_ridge` as a model that is applied, saved and loaded like the others."""
     return PipelineModel([LinearScorer(inputCols=features, weights=fitted.weights, intercept=fitted.intercept)])
@@ -77,12 +56,25 @@ def fit_linear(train: DataFrame, features: Sequence[str] = FEATURES, alpha: floa
     return linear_model(fitted, features)
 
 
+def _fit_in_shards(train: DataFrame, features: Sequence[str], *stages: Estimator | Transformer) -> PipelineModel:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return Pipeline(stages=[assembler, *stages]).fit(in_shards(train).select("label", *features))
+
+
 def fit_random_forest(train: DataFrame, features: Sequence[str] = FEATURES, forest: Forest = Forest()) -> PipelineModel:
-    """The same forest as a single city gets. Its number of trees and its depth bound what is collected."""
-    parts = fit_forests(train, ["horizon"], features, F.lit(train.count()), forest).select("forest", "gains").collect()
-    packed, gains = zip(*sorted(parts))
-    encoded = [b64encode(part).decode() for part in packed]
-    return PipelineModel([ForestScorer(inputCols=features, parts=encoded, gains=np.sum(gains, axis=0))])
+    """Spark ML's forest over all rows. Not even rounding takes its predictions beyond the range of their labels."""
+    regressor = RandomForestRegressor(
+        numTrees=forest.trees,
+        maxDepth=forest.depth,
+        maxBins=forest.bins,
+        featureSubsetStrategy="all",
+        seed=forest.seed,
+        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+        predictionCol="mean",
+    )
+    least, greatest = train.agg(F.min("label"), F.max("label")).first()
+    bounded = f"SELECT *, least(greatest(mean, {least!r}D), {greatest!r}D) AS prediction FROM __THIS__"
+    return _fit_in_shards(train, features, regressor, SQLTransformer(statement=bounded))
 
 
 def fit_boosted_trees(
@@ -92,20 +84,17 @@ def fit_boosted_trees(
     depth: int = 6,
     bins: int = 32,
     seed: int = SEED,
-    shards: int = SHARDS,
 ) -> PipelineModel:
-    """Spark ML draws its cut points partition by partition, so the rows are first dealt into stated `shards`."""
     regressor = GBTRegressor(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=0.3, seed=seed)
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regressor]
-    return Pipeline(stages=stages).fit(in_shards(train, shards).select("label", *features))
+    return _fit_in_shards(train, features, regressor)
 
 
-def standard_candidates(seed: int = SEED, shards: int = SHARDS) -> dict[str, Candidate]:
+def standard_candidates(seed: int = SEED) -> dict[str, Candidate]:
     """In the order that decides a tie."""
     return {
         "Ridge": fit_linear,
         "RandomForest": partial(fit_random_forest, forest=Forest(seed=seed)),
-        "GBT": partial(fit_boosted_trees, seed=seed, shards=shards),
+        "GBT": partial(fit_boosted_trees, seed=seed),
     }
 
 
@@ -113,21 +102,6 @@ def feature_names(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
-def importances(model: PipelineModel) -> dict[str, float] | None:
-    """Absolute weights for a linear model, shares of the squared error removed for trees, otherwise None."""
-    predictor = model.stages[-1]
-    if isinstance(predictor, LinearScorer):
-        values = [abs(weight) for weight in predictor.getOrDefault("weights")]
-    elif isinstance(predictor, ForestScorer):
-        gains = predictor.getOrDefault("gains")
-        values = [gain / (sum(gains) or 1) for gain in gains]
-    elif hasattr(predictor, "featureImportances"):
-        values = predictor.featureImportances.toArray().tolist()
-    else:
-        return None
-    return dict(zip(feature_names(model), values))
-
-
 def apply_model(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add `prediction` to stored rows, null without a model. Gaps count as 0 but stay null in the result."""
     if model is None:

@@ -1,4 +1,4 @@
-"""A random forest for every group of rows, by one algorithm whatever the number and the size of the groups.
+"""A random forest for every city and horizon. Spark ML fits one model at a time, and these number many thousands.
 
 Features are binned at their group's exact quantiles, and a row's bootstrap weights follow from its key. A group
 that fits a task is sent to one, or to a few that share its trees. The crowded groups all grow together, a level

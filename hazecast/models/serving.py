@@ -1,19 +1,54 @@
-"""Serving from a registry that the training jobs have written, whatever kind of model won."""
+"""Serving from a registry that the training jobs have written, whatever kind of model won.
+
+Saved files can go missing or decay. So models are checked before any row is routed to them, and one that does not
+load counts as none: it gives no scores, and the one-day model takes over its hours in the hourly forecast.
+"""
+
+import logging
+from collections.abc import Callable
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.concurrency import run_together
 from hazecast.models.candidates import apply_model, load_model
 from hazecast.models.forests import FORESTS_SCHEMA, with_forest_prediction
-from hazecast.operators.registry import PACKED_FOREST, SPARK_ML, is_saved, pooled_models, serving_models
+from hazecast.operators.registry import LOST, PACKED_FOREST, SPARK_ML, in_production, is_saved, pooled_models
 from hazecast.operators.scoring import PIECE, Scorer, with_linear_prediction
 from hazecast.operators.versions import union_all
+from hazecast.settings import HORIZONS
 from hazecast.sources import filesystem
 from hazecast.sources.tables import empty_table
-from hazecast.sources.workspace import materialize
+from hazecast.sources.workspace import materialize, materialized
+
+log = logging.getLogger(__name__)
 
 _FOREST_KEY = ["city", "model_horizon", "model_path"]
+# A pooled forest takes tens of megabytes, so no more are kept in memory than can be in production together.
+_MODELS_HELD = len(HORIZONS)
+
+
+class Serving(NamedTuple):
+    """A registry in which no lost model is usable, and the scorer for all that are."""
+
+    registry: DataFrame
+    score: Scorer
+
+
+def load_production(registry: DataFrame) -> Serving:
+    """Check and load the production models. Demoted ones are never touched."""
+    if not has_saved_models(registry):
+        return Serving(registry, with_linear_prediction)
+    production = in_production(registry)
+    saved = SavedModels(production)
+    return Serving(saved.marked(production), saved.score)
+
+
+def has_saved_models(registry: DataFrame) -> bool:
+    return not registry.where(is_saved()).isEmpty()
 
 
 def load_pooled_models(registry: DataFrame) -> dict[int, PipelineModel]:
@@ -22,29 +57,68 @@ def load_pooled_models(registry: DataFrame) -> dict[int, PipelineModel]:
     return {horizon: model for horizon, path in entries if (model := load_model(path))}
 
 
-def saved_model_scorer(registry: DataFrame, *, demoted: bool = False) -> Scorer:
-    """A scorer for every kind of production model, or `demoted` one too. One whose files are gone predicts null.
+def forest_checksum() -> Column:
+    """Over the parts of one forest. It is registered with the model, and differs if any part is missing or changed."""
+    return F.bit_xor(F.xxhash64("forest"))
 
-    A training run saves all its forests under one path, so the paths listed here are few, however
-    many cities there are.
+
+class SavedModels:
+    """The models that some registry entries have saved, as far as they still load.
+
+    A training run saves all its cities' forests under one path, so the paths are few however many cities there are.
+    Those forests stay a table, and are checked and applied by joins.
     """
-    if registry.where(is_saved()).isEmpty():
-        return with_linear_prediction
-    spark = registry.sparkSession
-    models = registry if demoted else serving_models(registry)
-    saved = models.where(is_saved()).select("model_format", "model_path").distinct().collect()
-    pooled = {path: load_model(path) for model_format, path in saved if model_format == SPARK_ML}
-    forest_tables = [_forests_at(spark, path) for model_format, path in saved if model_format == PACKED_FOREST]
-
-    def score(routed: DataFrame) -> DataFrame:
+
+    def __init__(self, entries: DataFrame):
+        spark, saved = entries.sparkSession, entries.where(is_saved())
+        paths = sorted(saved.select("model_format", "model_path").distinct().collect())
+        pooled = [path for model_format, path in paths if model_format == SPARK_ML]
+        tables = [_forests_at(spark, path) for model_format, path in paths if model_format == PACKED_FOREST]
+
+        self._load: Callable[[str], PipelineModel | None] = lru_cache(_MODELS_HELD)(load_model)
+        loads = run_together(spark, (partial(self._loads, path) for path in pooled), _MODELS_HELD)
+        self._pooled = [path for path, has_loaded in zip(pooled, loads) if has_loaded]
+        self._forests = union_all(tables) if tables else None
+        self._lost = self._find_lost(saved) if tables or not all(loads) else None
+
+    def marked(self, entries: DataFrame) -> DataFrame:
+        """These entries, with `LOST` as the format of those whose model did not load."""
+        if self._lost is None:
+            return entries
+        model_format = F.when(F.col("_is_lost"), LOST).otherwise(F.col("model_format"))
+        return entries.join(self._lost, "model_id", "left").withColumn("model_format", model_format).drop("_is_lost")
+
+    def score(self, routed: DataFrame) -> DataFrame:
+        """Add `prediction` to rows that are joined to one of the usable models, or to none."""
         parts = [with_linear_prediction(routed.where(~is_saved()))]
-        for path, model in pooled.items():
-            parts.append(apply_model(model, routed.where(is_saved() & (F.col("model_path") == path))))
-        if forest_tables:
-            parts.append(_by_own_forest(routed.where(F.col("model_format") == PACKED_FOREST), union_all(forest_tables)))
+        parts += self._by_pooled_models(routed.where(F.col("model_format") == SPARK_ML))
+        if self._forests is not None:
+            parts.append(_by_own_forest(routed.where(F.col("model_format") == PACKED_FOREST), self._forests))
         return union_all(parts)
 
-    return score
+    def _loads(self, path: str) -> bool:
+        return self._load(path) is not None
+
+    def _find_lost(self, saved: DataFrame) -> DataFrame | None:
+        lost = saved.where(~F.col("model_path").isin(self._pooled)).withColumnRenamed("horizon", "model_horizon")
+        if self._forests is not None:
+            found = self._forests.groupBy(*_FOREST_KEY).agg(forest_checksum().alias("found"))
+            lost = lost.join(found, _FOREST_KEY, "left").where("found IS NULL OR found != checksum")
+        lost = lost.select("model_id", F.lit(True).alias("_is_lost")).distinct()
+        if not (n_lost := lost.count()):
+            return None
+        log.warning("The saved files of %d models are missing or unreadable, so they count as no model.", n_lost)
+        return materialize(lost, "lost-models")
+
+    def _by_pooled_models(self, rows: DataFrame) -> list[DataFrame]:
+        def scored(rows: DataFrame, path: str) -> DataFrame:
+            return apply_model(self._load(path), rows.where(F.col("model_path") == path))
+
+        if len(self._pooled) <= _MODELS_HELD:
+            return [scored(rows, path) for path in self._pooled]
+        # Once its scores are written, a model can make room for the next.
+        with materialized(rows, "routed-rows") as rows:
+            return [materialize(scored(rows, path), "scores") for path in self._pooled]
 
 
 def _by_own_forest(rows: DataFrame, forests: DataFrame) -> DataFrame:
@@ -55,6 +129,7 @@ def _by_own_forest(rows: DataFrame, forests: DataFrame) -> DataFrame:
 
 
 def _forests_at(spark: SparkSession, path: str) -> DataFrame:
-    exists = filesystem.exists(spark, path)
-    forests = spark.read.schema(FORESTS_SCHEMA).parquet(path) if exists else empty_table(spark, FORESTS_SCHEMA)
+    """A bad file loses only the forests that have a part in it."""
+    reader = spark.read.schema(FORESTS_SCHEMA).option("ignoreCorruptFiles", True)
+    forests = reader.parquet(path) if filesystem.exists(spark, path) else empty_table(spark, FORESTS_SCHEMA)
     return forests.withColumnRenamed("horizon", "model_horizon").withColumn("model_path", F.lit(path))

@@ -11,6 +11,7 @@ from hazecast import settings
 from hazecast.functions.aqi import current_aqi
 from hazecast.functions.clock import utc_date
 from hazecast.functions.numbers import median_of_three
+from hazecast.operators.crowding import Census
 from hazecast.operators.series import Series, SeriesSet
 from hazecast.operators.versions import newest_per
 from hazecast.schemas import DAY, STORE_KEY, STORE_VERSION, VALUE_COLUMNS
@@ -32,6 +33,12 @@ def city_histories(store: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) ->
     return versions.map(lambda part: part.holding(current_rows(part.rows).drop(*STORE_VERSION)))
 
 
+def of_cities(store: DataFrame, cities: DataFrame) -> DataFrame:
+    """The versions of the cities that a table names, any number of times."""
+    wanted = cities.select("city").distinct()
+    return Census.of(store, ["city"]).join(store, wanted, ["city"], ["ts", "row_id"], "inner")
+
+
 def within(store: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The versions between inclusive bounds. Of a store that is divided by day, only those days are read."""
     for bound, holds in ((start, operator.ge), (end, operator.le)):

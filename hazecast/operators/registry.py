@@ -16,6 +16,8 @@ from hazecast.settings import HORIZONS, MAX_MODEL_AGE_HOURS
 # Values of `model_format` for models whose parameters lie under `model_path`. Other entries hold their weights.
 PACKED_FOREST = "packed_forest"
 SPARK_ML = "spark_ml"
+# Never written: it replaces either of these once the saved files have failed to load.
+LOST = "lost"
 # The `model_path` of an entry that holds its own weights, or that has no saved model at all.
 NO_FILES = ""
 
@@ -59,15 +61,25 @@ def pooled_models(registry: DataFrame) -> DataFrame:
     return serving_models(registry.where((F.col("city") == ALL_CITIES) & (F.col("model_format") == SPARK_ML)))
 
 
-def _pooled_for_each_city(registry: DataFrame, locations: DataFrame) -> DataFrame:
-    slots = locations.select("city", F.explode(F.lit(list(HORIZONS))).alias("horizon"))
-    return slots.join(F.broadcast(pooled_models(registry).drop("city")), "horizon")
+def _slots(locations: DataFrame) -> DataFrame:
+    return locations.select("city", F.explode(F.lit(list(HORIZONS))).alias("horizon"))
+
+
+def for_each_city(pooled: DataFrame, locations: DataFrame) -> DataFrame:
+    """A few pooled entries, at most one per horizon and day, as if every listed city had registered them."""
+    return _slots(locations).join(F.broadcast(pooled.drop("city")), "horizon")
 
 
 def with_pooled_models(registry: DataFrame, locations: DataFrame) -> DataFrame:
-    """A registry of the model that serves each city: its own usable one or the pooled one, whichever came later."""
-    offers = serving_models(registry).unionByName(_pooled_for_each_city(registry, locations))
-    return newest_per(offers, ["city", "horizon"], ["model_id"])
+    """The listed cities' entries and the pooled models as theirs too, so that the later promotion is in production."""
+    return registry.join(locations, "city", "left_semi").unionByName(for_each_city(pooled_models(registry), locations))
+
+
+def model_health(registry: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each listed city and horizon, its production model and whether that is `ok`, `lost` or `missing`."""
+    status = F.when(is_usable(), "ok").otherwise("lost")
+    production = in_production(registry).select("city", "horizon", "model_id", status.alias("status"))
+    return _slots(locations).join(production, ["city", "horizon"], "left").fillna({"status": "missing"})
 
 
 def model_states(registry: DataFrame) -> DataFrame:
@@ -86,7 +98,7 @@ def staleness(
     registry: DataFrame, locations: DataFrame, as_of: datetime, max_age_hours: float = MAX_MODEL_AGE_HOURS
 ) -> DataFrame:
     """For each listed city, whether its newest model is missing, undated or too old. Pooled models count for all."""
-    models = registry.unionByName(_pooled_for_each_city(registry, locations))
+    models = registry.unionByName(for_each_city(pooled_models(registry), locations))
     trained = models.groupBy("city").agg(F.count("*").alias("n_models"), F.max("created_at").alias("last_trained_at"))
     age = (F.unix_micros(F.lit(as_of)) - F.unix_micros("last_trained_at")) / MICROS_PER_HOUR
     verdict = {

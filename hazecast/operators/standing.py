@@ -3,6 +3,7 @@
 Each part of that is a maximum, so it can be kept by a stream, or accumulated over past days, in any order.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -46,13 +47,19 @@ def entries_in(states: DataFrame) -> DataFrame:
     return states.select("city", F.inline(F.array_compact(F.array(*_PROMOTIONS))))
 
 
-def forecast_from(states: DataFrame, locations: DataFrame, score: Scorer) -> DataFrame:
-    """The three-day forecast for each `standing` row of a listed city with features, and its `production_id`."""
+def forecast_from(
+    states: DataFrame, locations: DataFrame, score: Scorer, marked: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The three-day forecast for each `standing` row of a listed city with features, and its `production_id`.
+
+    `marked` marks the lost models, unless that was done before their entries arrived.
+    """
     keys = [name for name in states.columns if name not in _PARTS]
     promotions = ", ".join(f"struct({horizon} AS horizon, promotion_{horizon} AS entry)" for horizon in HORIZONS)
     days = states.where("row IS NOT NULL").selectExpr(*keys, "row", "withdrawal", f"inline(array({promotions}))")
     entry = F.expr("if(entry.model_id < withdrawal.model_id, NULL, entry)")
     days = days.select(F.struct(*keys, "horizon", "row.*").alias("day"), entry.alias("entry")).select("day", "entry.*")
+    days = marked(days) if marked else days
 
     model = F.when(is_usable(), F.struct(*map(F.expr, MODEL_COLUMNS)))
     routed = days.select("day.*", F.col("model_id").alias("production_id"), model.alias("model"))
@@ -60,6 +67,27 @@ def forecast_from(states: DataFrame, locations: DataFrame, score: Scorer) -> Dat
     return blended(score(routed.select("*", "model.*").drop("model")))
 
 
+def _with_first_issue(rows: DataFrame, known: str, first: datetime, last: datetime) -> DataFrame:
+    """The rows that any daily issue from `first` to `last` knows, with the number of the first such `issue`."""
+    if first > last:
+        raise ValueError(f"The replay starts at {first}, after its end at {last}.")
+    waited = (F.unix_micros(known) - F.unix_micros(F.lit(first))) / (HOURS_PER_DAY * MICROS_PER_HOUR)
+    in_time = rows.where(F.col(known) <= first + timedelta(days=(last - first).days))
+    return in_time.withColumn("issue", F.greatest(F.ceil(waited), F.lit(0)))
+
+
+def in_production_between(registry: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The entries that were in production at any daily issue from `first` to `last`. No other one affects a replay.
+
+    A demotion is final, so these are the ones in production at the first issue that knew them.
+    """
+    promoted = _with_first_issue(registry.where("promoted"), "created_at", first, last)
+    of_horizon = F.max("model_id").over(Window.partitionBy("city", "horizon").orderBy("issue"))
+    withdrawal = F.max(F.expr("if(horizon IS NULL, model_id, NULL)")).over(Window.partitionBy("city").orderBy("issue"))
+    ranked = promoted.withColumn("_last_id", F.greatest(of_horizon, withdrawal))
+    return ranked.where("model_id = _last_id").select(*registry.columns)
+
+
 def replay_forecasts(
     store: DataFrame, registry: DataFrame, locations: DataFrame, first: datetime, last: datetime, score: Scorer
 ) -> DataFrame:
@@ -68,12 +96,8 @@ def replay_forecasts(
     Each rests only on the rows written and the models created by then. History is reduced to one row per city and
     day before it is accumulated, so the cost does not multiply with the number of days.
     """
-    if first > last:
-        raise ValueError(f"The replay starts at {first}, after its end at {last}.")
     n_days = (last - first).days + 1
-    waited = (F.unix_micros("known") - F.unix_micros(F.lit(first))) / (HOURS_PER_DAY * MICROS_PER_HOUR)
-    known = arrivals(store, registry).where(F.col("known") <= first + timedelta(days=n_days - 1))
-    news = standing(known.withColumn("issue", F.greatest(F.ceil(waited), F.lit(0))), "issue")
+    news = standing(_with_first_issue(arrivals(store, registry), "known", first, last), "issue")
 
     so_far = Window.partitionBy("city").orderBy("issue")
     states = news.withColumns({name: F.max(name).over(so_far) for name in _PARTS})

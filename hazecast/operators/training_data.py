@@ -1,5 +1,6 @@
 """Turning city histories into labelled, gap-free rows for training, and splitting and sampling them."""
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -20,8 +21,10 @@ MATRIX_COLUMNS = (*MODEL_KEY, "ts", "label_source", "label", *STAND_IN_FEATURES)
 
 MIN_LABELLED_ROWS = 10
 TEST_SHARE = 0.2
-# The tasks of a fit whose result depends on how its rows are divided. Raise it to suit the cluster.
-SHARDS = 4
+
+# The number of tasks of a fit over all cities. Left unset, it follows from the number of rows.
+SHARDS_SETTING = "spark.hazecast.trainingShards"
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 10_000, 2_000_000
 
 
 def _filled(series: Series, among: str | None = None) -> Series:
@@ -69,7 +72,7 @@ def _trainable(labelled: Series) -> Series:
 
 def prepare(labelled: Series, horizons: Sequence[int] = HORIZONS) -> Series:
     """The training matrix of a history `with_labels`. Gaps take the city's median over all its rows."""
-    return _by_horizon(_filled(_trainable(labelled)), horizons)
+    return _by_horizon(_filled(_trainable(labelled)), sorted(set(horizons)))
 
 
 def training_matrix(store: DataFrame, horizons: Sequence[int] = HORIZONS) -> SeriesSet:
@@ -77,9 +80,9 @@ def training_matrix(store: DataFrame, horizons: Sequence[int] = HORIZONS) -> Ser
     return city_histories(store, TRAINING_COLUMNS).map(with_labels).map(prepare, horizons)
 
 
-def pooled_matrix(store: DataFrame) -> DataFrame:
+def pooled_matrix(store: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """The rows with true future labels, for fitting one model per horizon over all cities."""
-    rows = training_matrix(store).rows.where("label_source = 'target'")
+    rows = training_matrix(store, horizons).rows.where("label_source = 'target'")
     return rows.select(*MODEL_KEY, "ts", "label", *FEATURES)
 
 
@@ -99,8 +102,17 @@ def with_random_split(rows: DataFrame, seed: int = SEED, test_share: float = TES
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def in_shards(rows: DataFrame, shards: int) -> DataFrame:
-    """The rows in partitions whose content and order follow from their keys alone, each a fair mix of all."""
+def default_shards(n_rows: int) -> int:
+    """Every shard sends as many statistics as any other, so shards grow in size as well as in number, up to a limit."""
+    return math.ceil(max(1, math.sqrt(n_rows / _MIN_SHARD_ROWS), n_rows / _MAX_SHARD_ROWS))
+
+
+def in_shards(rows: DataFrame) -> DataFrame:
+    """The rows in partitions whose content and order follow from their keys alone, each a fair mix of all.
+
+    Spark ML draws its samples partition by partition. On these, a fit depends neither on files nor on the cluster.
+    """
+    shards = int(rows.sparkSession.conf.get(SHARDS_SETTING, "0")) or default_shards(rows.count())
     return rows.repartition(shards, *STORE_KEY).sortWithinPartitions(F.xxhash64(*STORE_KEY))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hazecast.functions import aqi, calibration
 from hazecast.jobs import publishing
 from hazecast.jobs.service import Service
-from hazecast.models.serving import saved_model_scorer
-from hazecast.operators import dashboard, forecast, history, standing
+from hazecast.models.serving import load_production
+from hazecast.operators import dashboard, forecast, history
 from hazecast.operators.cities import history_with_settings
 from hazecast.plans import SNAPSHOT_TIME
 from hazecast.schemas import STORE_KEY
@@ -22,11 +22,13 @@ _HOUR_DETAILS = ("temperature_max", "humidity", "wind_speed", "local_date", "loc
 
 
 def _three_day(tables: Tables) -> DataFrame:
-    return forecast.three_day_forecast(tables.feature_store, tables.model_registry, tables.locations)
+    models, score = load_production(tables.model_registry)
+    return forecast.three_day_forecast(tables.feature_store, models, tables.locations, score)
 
 
 def _hourly(tables: Tables, as_of: datetime) -> DataFrame:
-    return forecast.hourly_forecast(tables.feature_store, tables.model_registry, tables.locations, as_of)
+    models, score = load_production(tables.model_registry)
+    return forecast.hourly_forecast(tables.feature_store, models, tables.locations, as_of, score)
 
 
 def calibrate_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,7 @@ def forecast_replay(
 ) -> DataFrame:
     """Each past day's three-day forecast from only what was known then, beside the AQI that followed."""
     tables = Tables(spark, data_dir)
-    score = saved_model_scorer(tables.model_registry, demoted=True)
-    return standing.replay_forecasts(tables.feature_store, tables.model_registry, tables.locations, first, last, score)
+    return publishing.replay(tables.feature_store, tables.model_registry, tables.locations, first, last)
 
 
 def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs import run_results
 from hazecast.jobs.service import Service
-from hazecast.models.serving import saved_model_scorer
+from hazecast.models.serving import SavedModels, load_production
 from hazecast.operators import evaluation, forecast, registry, scoring
 from hazecast.operators.history import city_histories
 from hazecast.plans import SNAPSHOT_TIME
@@ -41,12 +41,13 @@ def register_model(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
 
 def production_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every registered model, whether it is in production, can be used, and is its city's newest."""
-    return registry.model_states(Tables(spark, data_dir).model_registry)
+    entries = Tables(spark, data_dir).model_registry
+    return registry.model_states(SavedModels(entries).marked(entries))
 
 
 def route_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model that serves each city and horizon in the hourly forecast, and whether it is a stand-in."""
-    routes = forecast.route_models(Tables(spark, data_dir).model_registry)
+    routes = forecast.route_models(load_production(Tables(spark, data_dir).model_registry).registry)
     return routes.selectExpr("city", "horizon", "model_id", "model_horizon != horizon AS stands_in")
 
 
@@ -62,8 +63,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _over_history(tables: Tables, operator: Callable[..., DataFrame]) -> DataFrame:
-    models = tables.model_registry
-    return city_histories(tables.feature_store, NUMERIC_COLUMNS).apply(operator, models, saved_model_scorer(models))
+    models, score = load_production(tables.model_registry)
+    return city_histories(tables.feature_store, NUMERIC_COLUMNS).apply(operator, models, score)
 
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.concurrency import run_together
 from hazecast.functions.numbers import zero_if_below
-from hazecast.jobs import city_training, pooled_training, refreshing, tuning
-from hazecast.jobs.pooled_training import Fitted
+from hazecast.jobs import city_training, pooled_training, refreshing, repairing, tuning
 from hazecast.jobs.service import Service
 from hazecast.models import autoregression, candidates, pooled, recurrent, serving
 from hazecast.operators.forecast import three_day_forecast
@@ -67,18 +68,32 @@ def train_ridge_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("weight", zero_if_below(F.col("weight"), _NEGLIGIBLE_WEIGHT))
 
 
-def train_all_horizons(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def train_all_horizons(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
     """Daily training over all cities: three candidates per horizon, of which the best is saved and promoted."""
     service = Service.temporary(spark)
-    store = Tables(spark, data_dir).feature_store
-    return pooled_training.train_pooled_models(store, service.registry, service.path("pooled"), as_of)
+    store, folder = Tables(spark, data_dir).feature_store, service.path("pooled")
+    return pooled_training.train_pooled_models(store, service.registry, folder, as_of, horizons=horizons)
 
 
-def train_best_per_city(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def train_best_per_city(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
     """Daily training city by city: two candidates per horizon, of which the better is saved and promoted."""
     tables = Tables(spark, data_dir)
     service = Service.temporary(spark).adopt(registry=tables.model_registry)
-    return city_training.train_city_models(tables.feature_store, service.registry, service.path("city_models"), as_of)
+    store, folder = tables.feature_store, service.path("city_models")
+    return city_training.train_city_models(store, service.registry, folder, as_of, horizons=horizons)
+
+
+def repair_production_models(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
+    """Each listed city's horizons before and after retraining those whose production model is missing or lost."""
+    tables = Tables(spark, data_dir)
+    service = Service.temporary(spark).adopt(registry=tables.model_registry)
+    return repairing.repair_models(service, tables.feature_store, tables.locations, as_of, horizons)
 
 
 def train_and_serve(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -109,8 +124,9 @@ def model_round_trip(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     """Every city's latest row scored by each horizon's linear model, as fitted and as loaded from its files."""
     store, service = Tables(spark, data_dir).feature_store, Service.temporary(spark)
     fitted = pooled.fit_linear_models(pooled_matrix(store))
-    to_save = [Fitted(horizon, "Ridge", model) for horizon, model in fitted.items()]
-    pooled_training.save_and_promote(to_save, service.registry, service.path("pooled/models"), as_of)
+    for horizon, model in fitted.items():
+        saved = pooled_training.save(spark, horizon, "Ridge", model, service.path("pooled/models"), as_of)
+        pooled_training.promote(saved, service.registry, as_of)
     loaded = serving.load_pooled_models(service.registry.read())
 
     latest = materialize(latest_rows(store).select("city", "ts", *FEATURES), "latest-rows")
@@ -132,8 +148,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         "Ridge": pooled.fit_linear_models(rows),
         "RandomForest": pooled.fit_each_horizon(rows, candidates.fit_random_forest),
     }
-    models = [Fitted(horizon, name, model) for name, fitted in kinds.items() for horizon, model in fitted.items()]
-    published = pooled_training.publish_importances(spark, models, Service.temporary(spark).path("importances"))
+    service = Service.temporary(spark)
+    save = partial(pooled_training.save, spark, folder=service.path("models"), as_of=SNAPSHOT_TIME)
+    saves = (partial(save, horizon, name, model) for name, own in kinds.items() for horizon, model in own.items())
+    published = pooled_training.publish_importances(spark, run_together(spark, saves), service.path("importances"))
     by_feature = published.select("horizon", "model", F.explode("importances").alias("feature", "importance"))
     side_by_side = by_feature.groupBy("horizon", "feature").pivot("model", list(kinds)).max("importance")
     return side_by_side.select(
@@ -167,8 +185,8 @@ def retrain_and_forecast(spark: SparkSession, data_dir: str, as_of: datetime = S
     service = Service.temporary(spark).adopt(registry=tables.model_registry)
     stale = staleness(tables.model_registry, tables.locations, as_of).where("training_due")
     refreshing.retrain(service, tables.feature_store, stale, as_of)
-    models = service.registry.read()
-    days = three_day_forecast(tables.feature_store, models, tables.locations, serving.saved_model_scorer(models))
+    models, score = serving.load_production(service.registry.read())
+    days = three_day_forecast(tables.feature_store, models, tables.locations, score)
     return days.selectExpr(
         *MODEL_KEY,
         "ts",

@@ -1,6 +1,7 @@
 """Expected results of `hazecast.plans.training`, in DuckDB's SQL, as far as they need no fitted model."""
 
-from hazecast.plans.registry_sql import MODEL_STALENESS
+from hazecast.plans.forecasts_sql import FORECAST_HOURLY
+from hazecast.plans.registry_sql import MODEL_STALENESS, PRODUCTION_ENTRIES
 from hazecast.plans.store_sql import (
     BACKFILL_ROWS,
     DATA_SUFFICIENCY,
@@ -10,7 +11,7 @@ from hazecast.plans.store_sql import (
     after_writes,
     payload_writes,
 )
-from hazecast.plans.training_data_sql import prepared_rows, trainable
+from hazecast.plans.training_data_sql import TRAINING_MATRIX, prepared_rows, trainable
 
 _REFRESH_WRITES = [
     STORED_WRITES,
@@ -32,3 +33,21 @@ MASTER_REFRESH = f"""
 # The store that a cold start builds, and the rows it trains on.
 COLD_START_ROWS = after_writes([payload_writes(BACKFILL_ROWS)], LOADED)
 COLD_START_MATRIX = prepared_rows(trainable(COLD_START_ROWS))
+
+# A repair's report, without the columns that describe the new models.
+REPAIR_FINDINGS = f"""
+    WITH pairs AS (
+        SELECT city, horizon, model_id,
+               CASE WHEN usable THEN 'ok' WHEN NOT usable THEN 'lost' ELSE 'missing' END AS status,
+               status != 'ok' AND is_trainable IS NOT NULL AS retrained, status = 'ok' OR retrained AS is_sound
+        FROM (SELECT city, unnest([1, 2, 3]) AS horizon FROM locations)
+        LEFT JOIN ({PRODUCTION_ENTRIES}) USING (city, horizon)
+        LEFT JOIN (SELECT DISTINCT city, horizon, true AS is_trainable FROM ({TRAINING_MATRIX})) USING (city, horizon))
+    SELECT city, horizon, model_id, status, retrained,
+           CASE WHEN status = 'ok' THEN horizon WHEN had_day_one THEN 1 END AS serving_before,
+           CASE WHEN is_sound THEN horizon WHEN has_day_one THEN 1 END AS serving_after,
+           coalesce(n_hours, 0) AS n_hours, mean_before
+    FROM pairs
+    JOIN (SELECT city, status = 'ok' AS had_day_one, is_sound AS has_day_one FROM pairs WHERE horizon = 1) USING (city)
+    LEFT JOIN (SELECT city, horizon, count(*) AS n_hours, avg(raw_aqi) AS mean_before
+               FROM ({FORECAST_HOURLY}) GROUP BY city, horizon) USING (city, horizon)"""

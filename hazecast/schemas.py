@@ -82,7 +82,7 @@ MODEL_REGISTRY = f"""
     model_id BIGINT, city STRING, horizon INT, model_version STRING, model_path STRING,
     created_at TIMESTAMP, promoted BOOLEAN, metrics {METRICS}, all_models_comparison ARRAY<{METRICS}>,
     feature_names ARRAY<STRING>, weights ARRAY<DOUBLE>, intercept DOUBLE,
-    model_format STRING, run_id BIGINT, label_source STRING, n_train BIGINT, registered_as STRING"""
+    model_format STRING, run_id BIGINT, label_source STRING, n_train BIGINT, registered_as STRING, checksum BIGINT"""
 
 HOLDOUT_SCORES = """
     run_id BIGINT, city STRING, horizon INT, candidate STRING, ts TIMESTAMP, actual DOUBLE, predicted DOUBLE"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.functions.clock import utc_date
-from hazecast.models.serving import saved_model_scorer
+from hazecast.models.serving import SavedModels, load_production
 from hazecast.operators import forecast, standing
 from hazecast.schemas import DAY, NUMERIC_COLUMNS, STORE_VERSION
 from hazecast.sources.versioned_table import VersionedTable
@@ -41,8 +41,8 @@ class LiveForecasts:
         row = F.max_by(F.struct(*_ROW_ORDER, *NUMERIC_COLUMNS), F.struct(*_ROW_ORDER))
 
         def rescore(latest: DataFrame) -> DataFrame:
-            models = registry()
-            days = forecast.three_day_forecast(latest, models, locations, saved_model_scorer(models))
+            models, score = load_production(registry())
+            days = forecast.three_day_forecast(latest, models, locations, score)
             return days.withColumn("production_id", F.col("model_id"))
 
         return self._maintain(features.groupBy("city").agg(row.alias("row")).select("city", "row.*"), rescore)
@@ -51,7 +51,8 @@ class LiveForecasts:
         """Take the registry as a second stream, so that a promotion alone refreshes its city's forecasts."""
 
         def rescore(states: DataFrame) -> DataFrame:
-            return standing.forecast_from(states, locations, saved_model_scorer(standing.entries_in(states)))
+            saved = SavedModels(standing.entries_in(states))
+            return standing.forecast_from(states, locations, saved.score, saved.marked)
 
         return self._maintain(standing.standing(standing.arrivals(features, entries)), rescore)
 

@@ -7,10 +7,14 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from hazecast.models import candidates, lstm_math, packed_forest, pooled, recurrent, tree_math
 from hazecast.models.forests import Forest
+from hazecast.models.importance import importances
+from hazecast.operators.training_data import SHARDS_SETTING, default_shards
 from hazecast.plans import training
 from hazecast.plans.training_data_sql import TRAINING_MATRIX
 from hazecast.schemas import FEATURES
@@ -94,6 +98,65 @@ def test_a_fit_depends_neither_on_the_layout_of_its_rows_nor_on_the_session(spar
     assert_same_rows(candidates.apply_model(model, one_horizon), usual)
 
 
+def test_shards_grow_with_the_rows_and_stay_bounded_in_size():
+    assert [default_shards(n_rows) for n_rows in (0, 20_000, 1_000_000, 10**8, 10**12)] == [1, 2, 10, 100, 500_000]
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [partial(candidates.fit_random_forest, forest=Forest(2, 2)), partial(candidates.fit_boosted_trees, trees=1)],
+    ids=["forest", "boosted"],
+)
+def test_the_session_can_set_the_number_of_tasks_of_a_fit(spark, one_horizon, fit, request):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    spark.conf.set(SHARDS_SETTING, 11)
+    context.setJobGroup(request.node.name, "a fit")
+    try:
+        fit(one_horizon)
+    finally:
+        spark.conf.unset(SHARDS_SETTING)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(request.node.name)))
+    assert tracker.getStageInfo(max(last_job.stageIds)).numTasks == 11
+
+
+def bit_rows(spark, label: str):
+    """Forty rows with every mix of the bits a and b, and a constant c."""
+    columns = ("'A' AS city", "timestamp_seconds(id) AS ts", "id % 2 AS a", "id DIV 2 % 2 AS b", "1 AS c")
+    return spark.range(40).selectExpr(*columns, f"double({label}) AS label")
+
+
+@pytest.mark.parametrize(("label", "expected"), [("4 * a + 2 * b", [0.8, 0.2, 0]), ("7", [0, 0, 0])])
+def test_trees_on_all_rows_share_out_the_variance_of_independent_features(spark, tmp_path, label, expected):
+    forest = RandomForestRegressor(numTrees=2, bootstrap=False, featureSubsetStrategy="all")
+    model = Pipeline(stages=[VectorAssembler(inputCols=[*"abc"], outputCol="features"), forest])
+    model = model.fit(bit_rows(spark, label))
+    model.save(f"{tmp_path}/forest")
+    assert list(importances(spark, model, f"{tmp_path}/forest").values()) == pytest.approx(expected)
+
+
+def test_trees_count_by_the_error_that_they_remove(spark, tmp_path):
+    model = candidates.fit_random_forest(bit_rows(spark, "if(id = 0, 500, b)"), "abc", Forest(trees=12, depth=2))
+    model.save(f"{tmp_path}/forest")
+    forest, removed = model.stages[1], np.zeros(3)
+    assert isinstance(forest, RandomForestRegressionModel) and forest.getFeatureSubsetStrategy() == "all"
+
+    saved = pd.read_parquet(next(tmp_path.glob("forest/stages/1_*/data")))
+    nodes = {(tree, node["id"]): node for tree, node in zip(saved.treeID, saved.nodeData)}
+
+    def squared_error(tree: int, node_id: int) -> float:
+        weight, total, squares = nodes[tree, node_id]["impurityStats"]
+        return squares - total**2 / weight
+
+    for (tree, node_id), node in nodes.items():
+        if node["leftChild"] >= 0:
+            remaining = squared_error(tree, node["leftChild"]) + squared_error(tree, node["rightChild"])
+            removed[node["split"]["featureIndex"]] += squared_error(tree, node_id) - remaining
+    shares = list(importances(spark, model, f"{tmp_path}/forest").values())
+    assert shares == pytest.approx(removed / removed.sum())
+    assert shares != pytest.approx(forest.featureImportances.toArray(), abs=0.01)
+
+
 def test_the_network_gradient_matches_finite_differences():
     dice = np.random.default_rng(0)
     x, y, weights = dice.normal(size=(9, 4)), dice.normal(size=9), lstm_math.initial_weights(4, 0)

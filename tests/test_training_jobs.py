@@ -16,7 +16,7 @@ from hazecast.models import candidates, serving
 from hazecast.models.forests import Forest
 from hazecast.operators import evaluation, forecast, scoring
 from hazecast.operators.history import city_histories
-from hazecast.operators.registry import in_production, staleness, with_pooled_models
+from hazecast.operators.registry import in_production, staleness
 from hazecast.plans import SNAPSHOT_TIME, training
 from hazecast.plans.forecasts_sql import FORECAST_THREE_DAY
 from hazecast.plans.registry_sql import MODEL_STALENESS
@@ -87,10 +87,8 @@ def test_pooled_winners_are_saved_and_served_although_a_candidate_fails(spark, t
     assert {len(document["importances"]) for document in json_lines(f"{folder}/importances")} == {13}
 
     def served() -> list[dict]:
-        models = with_pooled_models(service.registry.read(), tables.locations)
-        days = forecast.three_day_forecast(
-            tables.feature_store, models, tables.locations, serving.saved_model_scorer(models)
-        )
+        models, score = service.load_models(tables.locations)
+        days = forecast.three_day_forecast(tables.feature_store, models, tables.locations, score)
         return records(days.select("horizon", "raw_aqi"))
 
     assert all(20 < row["raw_aqi"] < 220 for row in served())
@@ -100,6 +98,39 @@ def test_pooled_winners_are_saved_and_served_although_a_candidate_fails(spark, t
     assert {(row["horizon"], row["raw_aqi"] is None) for row in served()} == {(1, False), (2, True), (3, False)}
 
 
+def test_horizons_are_trained_by_themselves_and_never_twice(spark, toy_dir, service, monkeypatch):
+    store, fitted, save = Tables(spark, toy_dir).feature_store, [], pooled_training.save
+
+    def counted(rows):
+        fitted.append(rows.first().horizon)
+        return candidates.fit_linear(rows)
+
+    def failing_for_day_three(spark, horizon, *rest):
+        if horizon == 3:
+            raise OSError("made up for the test")
+        return save(spark, horizon, *rest)
+
+    def train(horizons: list[int], as_of=SNAPSHOT_TIME) -> tuple[list[dict], list[int]]:
+        fitted.clear()
+        report = pooled_training.train_pooled_models(
+            store, service.registry, service.path("pooled"), as_of, {"Ridge": counted}, horizons=horizons
+        )
+        return records(report, "horizon"), sorted(fitted)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pooled_training, "save", failing_for_day_three)
+        (second_day,), tried = train([2, 3])
+    assert tried == [2, 3] and values(service.registry.read(), "horizon") == [2]
+
+    report, tried = train([1, 2, 3])
+    assert tried == [1, 3] and report[1] == second_day and train([1, 2, 3]) == (report, [])
+
+    tomorrow = SNAPSHOT_TIME + timedelta(days=1)
+    assert train([1], tomorrow) == ([pytest.approx(report[0])], [1])
+    production = in_production(service.registry.read())
+    assert values(production, "created_at", "horizon") == [tomorrow, SNAPSHOT_TIME, SNAPSHOT_TIME]
+
+
 def test_a_flat_label_is_warned_about_and_an_untrainable_horizon_left_out(spark, service, caplog):
     store = store_rows(spark, [dict(us_aqi=60.0)] * 100)
     contest = {"Ridge": candidates.fit_linear}
@@ -140,10 +171,8 @@ def test_city_models_are_served_and_a_rerun_trains_only_what_is_missing(spark, t
     assert len(entries) == expected_rows(TARGET_VARIANCE_CHECK, toy_dir).num_rows == entries.model_id.nunique()
     assert set(entries.model_format) == {None, "packed_forest"}
 
-    as_of, registry = SNAPSHOT_TIME - timedelta(days=6), service.registry.read()
-    hours = forecast.hourly_forecast(
-        tables.feature_store, registry, tables.locations, as_of, serving.saved_model_scorer(registry)
-    )
+    as_of, (registry, score) = SNAPSHOT_TIME - timedelta(days=6), service.load_models(tables.locations)
+    hours = forecast.hourly_forecast(tables.feature_store, registry, tables.locations, as_of, score)
     labelled = hours.join(training.pooled_matrix(tables.feature_store), ["city", "horizon", "ts"])
     errors = labelled.groupBy("city").agg(F.median(F.abs(F.col("raw_aqi") - F.col("label"))).alias("error"))
     assert {row["city"] for row in records(errors) if row["error"] < 8} >= {BUSY, QUOTED}
@@ -157,8 +186,8 @@ def test_crowded_cities_get_the_same_models_and_every_model_scores_their_history
         folder, forest = service.path("models"), Forest(trees=6, depth=4)
         with groups_limited_to(spark, limit):
             report = city_training.train_city_models(store, service.registry, folder, SNAPSHOT_TIME, forest)
-            models, histories = service.registry.read(), city_histories(store, schemas.NUMERIC_COLUMNS)
-            score = serving.saved_model_scorer(models)
+            histories = city_histories(store, schemas.NUMERIC_COLUMNS)
+            models, score = serving.load_production(service.registry.read())
             checks = (histories.apply(check, models, score) for check in (scoring.score_history, scoring.backtest))
             outcomes.append([report.toArrow(), *(rows.drop("model_id").toArrow() for rows in checks)])
     for whole, split in zip(*outcomes):
