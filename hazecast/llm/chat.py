@@ -4,26 +4,28 @@ A service that logs the whole conversation at every request leaves each dialogue
 snapshots. Every turn gets a rolling hash of all turns up to it. A conversation whose last hash occurs earlier
 in another one is a prefix of it, and an anti-join removes it. Only hashes are shuffled for that.
 
-Everything here is a Spark SQL expression. A conversation is handled in parts of `turns_per_part` consecutive turn
-numbers, so even a runaway one never has to fit a task or a row.
+Everything here is a Spark SQL expression. A rolling hash is a running sum, so a runaway conversation can be hashed
+in many tasks.
 """
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.columns import id_of, text_of
-from hazecast.llm.joins import lookup
-from hazecast.sources.workspace import Writer, intermediate_tables, materialize
+from hazecast.llm.joins import KEYS_FOR_TEXTS, lookup
+from hazecast.operators.series import Series, SeriesSet
+from hazecast.sources.workspace import materialize, materialized
 
-TURNS_PER_PART = 1024
+MAX_ROW_CHARS = 1 << 24
 
-_PART = ["conversation", "part"]
-_LAST_PART = (1 << 63) - 1
-_HALVES = ("high", "low")
-_PREFIXES = "array<struct<position: bigint, high: bigint, low: bigint>>"
+# Neither is ever null, so the conversation without an id matches itself in joins.
+_CONVERSATION = ["has_id", "number"]
+_ORDER = ["is_unnumbered", "turn", "digest"]
+# Four sums of 32-bit terms make a 128-bit hash that cannot overflow.
+_SUMS = [f"sum_{quarter}" for quarter in range(4)]
 
 
 @dataclass(frozen=True)
@@ -42,105 +44,75 @@ class Template:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: Template = Template(), max_row_chars: int = MAX_ROW_CHARS
 ) -> DataFrame:
-    """Render the maximal conversations among rows of `conv_id`, `turn`, `role` and `text`.
+    """Render the maximal conversations among rows of `conv_id`, `turn`, `role` and `text`, one row for each.
 
     Returns `conv_id`, `part`, `n_turns`, `n_copies` (how many logs hold exactly this conversation), `text`, and
-    `loss_spans`, the half-open ranges of code points that the trained role wrote, end marker included. There is
-    one row per conversation and part; the parts' texts in order are the whole conversation.
+    `loss_spans`, the half-open ranges of code points that the trained role wrote, end marker included. `part` is 0.
+    Only a conversation too long for a row goes on in further parts: a turn's `part` is the number of characters
+    before it, divided by `max_row_chars`.
 
-    Turn numbers give only the order: gaps do not matter, a null one comes last, and ties go by a digest of role
-    and text. Repeated rows count once. Of equal conversations the smallest id stays. A null role is `unknown`, a
-    null text is empty, and rows without a `conv_id` form one conversation. Texts of any length are kept whole,
+    Turn numbers give only the order: gaps do not matter, null ones come last, and ties, however many, go by a digest
+    of role and text. Repeated rows count once. Of equal conversations the smallest id stays. A null role is `unknown`,
+    a null text is empty, and rows without a `conv_id` form one conversation. Texts of any length are kept whole,
     other columns are ignored, and an empty table gives an empty result.
     """
-    turns = _normalized(turns, turns_per_part)
-    kept = _parts_of_maximal_conversations(turns)
-    messages = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = turns.groupBy(*_PART).agg(messages.alias("messages")).join(kept, _PART)
-
-    def render(message: Column) -> Column:
-        head = F.concat(F.lit(template.start), template.defused(message["role"]), F.lit("\n"))
-        body = F.concat(template.defused(message["text"]), F.lit(template.end))
-        trained = message["role"] == template.trained_role
-        return F.struct(head.alias("head"), body.alias("body"), trained.alias("trained"))
-
-    return parts.withColumn("rendered", F.transform("messages", render)).select(
-        "conversation.conv_id",
-        F.nullif("part", F.lit(_LAST_PART)).alias("part"),
-        F.size("messages").alias("n_turns"),
-        "n_copies",
-        F.expr(r"array_join(transform(rendered, turn -> concat(turn.head, turn.body, '\n')), '')").alias("text"),
-        _loss_spans(F.col("rendered")).alias("loss_spans"),
-    )
+    turns, key = _rendered(turns, template), F.struct(*_CONVERSATION, *_ORDER).alias("key")
+    with materialized(SeriesSet.of(turns.drop("text"), _CONVERSATION, _ORDER).apply(_rolled), "turn-hashes") as rolled:
+        rolled = rolled.withColumn("part", F.expr(f"(end - n_chars) DIV {max_row_chars}"))
+        kept = materialize(_outlines(rolled).join(_maximal(rolled), _CONVERSATION), "maximal-conversations")
+        overflow = materialize(rolled.where("part > 0").select(key, "part"), "overflowing-turns")
+
+    placed = lookup(turns.select("*", key), overflow, "key", "left", room=KEYS_FOR_TEXTS).fillna({"part": 0})
+    text = F.array_join(F.sort_array(F.collect_set(F.struct(*_ORDER, "text")))["text"], "")
+    parts = placed.groupBy(*_CONVERSATION, "part").agg(text.alias("text")).join(kept, [*_CONVERSATION, "part"])
+    return parts.selectExpr("if(has_id, number, NULL) AS conv_id", "part", "n_turns", "n_copies", "text", "loss_spans")
 
 
-def _normalized(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _rendered(turns: DataFrame, template: Template) -> DataFrame:
+    """Each turn's `text` in the template, its `n_chars`, and `n_trained` of them before the last if it bears loss."""
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_of("text")
-    return turns.select(
-        # As a struct, a null id matches itself in joins.
-        F.struct(id_of("conv_id").alias("conv_id")).alias("conversation"),
-        F.expr(f"coalesce(CAST(turn AS BIGINT) DIV {turns_per_part}, {_LAST_PART})").alias("part"),
+    rows = turns.select(
+        id_of("conv_id").isNotNull().alias("has_id"),
+        F.zeroifnull(id_of("conv_id")).alias("number"),
+        id_of("turn").isNull().alias("is_unnumbered"),
         id_of("turn").alias("turn"),
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.concat(F.lit(template.start), template.defused(role), F.lit("\n")).alias("head"),
+        F.concat(template.defused(text), F.lit(template.end)).alias("body"),
+        (role == template.trained_role).alias("is_trained"),
     )
+    sizes = ("length(head) + length(body) + 1 AS n_chars", "if(is_trained, length(body), NULL) AS n_trained")
+    return rows.selectExpr(*_CONVERSATION, *_ORDER, r"concat(head, body, '\n') AS text", *sizes)
 
 
-def _prefixes(*carried: Column) -> Column:
-    """The rolling hash at each turn of a part, going on from the hash that the parts before it end with.
+def _rolled(conversations: Series) -> DataFrame:
+    """Each distinct turn with the hash of the `prefix` that it completes, and the `end` of its text in the whole.
 
-    Each turn is hashed with its position, so the XOR of these 128 bits depends on the order of the turns.
+    A turn is hashed with its position, so the sums depend on the order of the turns.
     """
-
-    def roll(prefixes: Column, digest: Column) -> Column:
-        last = F.element_at(prefixes, -1)
-        position = last["position"] + 1
-        halves = (last[name].bitwiseXOR(F.xxhash64(F.lit(name), position, digest)).alias(name) for name in _HALVES)
-        return F.array_append(prefixes, F.struct(position.alias("position"), *halves))
-
-    start = F.array(F.struct(F.zeroifnull("n_before"), *carried)).cast(_PREFIXES)
-    return F.slice(F.aggregate("digests", start, roll), 2, F.size("digests"))
-
-
-def _with_rolling_hashes(parts: DataFrame, written: Writer) -> DataFrame:
-    """Add `prefixes` and the `next_part`. Only the few conversations of several parts have anything to pass on."""
-    parts = parts.withColumn("key", F.struct(*_PART))
-    in_order = Window.partitionBy("conversation").orderBy("part")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    is_one_of_several = "n_before IS NOT NULL OR next_part IS NOT NULL"
-
-    n_before, next_part = F.sum(F.size("digests")).over(earlier), F.lead("part").over(in_order)
-    places = parts.select("key", n_before.alias("n_before"), next_part.alias("next_part"))
-    parts = lookup(parts, written(places.where(is_one_of_several)), "key", "left")
-
-    alone = parts.where(is_one_of_several).withColumn("own", F.element_at(_prefixes(F.lit(0), F.lit(0)), -1))
-    carried = alone.select("key", *(F.bit_xor(f"own.{name}").over(earlier).alias(name) for name in _HALVES))
-    return lookup(parts, written(carried), "key", "left").withColumn("prefixes", _prefixes(*map(F.zeroifnull, _HALVES)))
-
-
-def _parts_of_maximal_conversations(turns: DataFrame) -> DataFrame:
-    with intermediate_tables("turn-hashes") as written:
-        digests = F.sort_array(F.collect_set(F.struct("turn", "digest")))["digest"]
-        parts = written(turns.groupBy(*_PART).agg(digests.alias("digests")))
-        rolled = _with_rolling_hashes(parts, written)
-
-        continued = rolled.selectExpr("explode(slice(prefixes, 1, size(digests) - int(next_part IS NULL))) AS whole")
-        equal = rolled.where("next_part IS NULL").groupBy(F.element_at("prefixes", -1).alias("whole"))
-        distinct = equal.agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
-        maximal = distinct.join(continued.distinct(), "whole", "left_anti").drop("whole")
-        return materialize(parts.select(*_PART).join(maximal, "conversation"), "maximal-conversations")
-
-
-def _loss_spans(rendered: Column) -> Column:
-    def advance(before: Column, turn: Column) -> Column:
-        start = before["at"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        with_span = F.array_append(before["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["trained"], with_span).otherwise(before["spans"])
-        return F.struct((end + 1).alias("at"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
-    return F.aggregate(rendered, nothing, advance)["spans"]
+    turns = conversations.holding(conversations.rows.distinct()).numbered("position")
+    terms = {name: F.shiftright(F.xxhash64(F.lit(name), "position", "digest"), 32) for name in _SUMS}
+    summed = turns.with_columns({**terms, "end": F.col("n_chars")}).with_running_sums([*_SUMS, "end"])
+    rows = summed.with_totals({"n_turns": F.count("*")}).rows.withColumn("is_last", F.expr("position = n_turns"))
+    prefix = F.struct("position", *_SUMS).alias("prefix")
+    return rows.select(*_CONVERSATION, *_ORDER, "n_chars", "n_trained", "end", "is_last", prefix)
+
+
+def _maximal(rolled: DataFrame) -> DataFrame:
+    equal = rolled.where("is_last").groupBy("prefix")
+    distinct = equal.agg(F.min(F.struct(*_CONVERSATION)).alias("first"), F.count("*").alias("n_copies"))
+    continued = rolled.where("NOT is_last").select("prefix").distinct()
+    return distinct.join(continued, "prefix", "left_anti").select("first.*", "n_copies")
+
+
+def _outlines(rolled: DataFrame) -> DataFrame:
+    """Each part's `n_turns` and `loss_spans`."""
+    parts = rolled.groupBy(*_CONVERSATION, "part").agg(
+        F.expr("int(count(*)) AS n_turns"),
+        F.expr("min(end - n_chars) AS origin"),
+        F.expr("sort_array(collect_list(struct(end - 1 AS stop, n_trained)) FILTER (WHERE n_trained >= 0)) AS spans"),
+    )
+    span = "struct(int(span.stop - span.n_trained - origin) AS start, int(span.stop - origin) AS end)"
+    return parts.selectExpr(*_CONVERSATION, "part", "n_turns", f"transform(spans, span -> {span}) AS loss_spans")
