@@ -11,7 +11,8 @@ from hazecast.models.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 # What the enclosing elements say of a block, as bits. A panel is furniture of a kind that may wrap a whole page.
-ARTICLE, MAIN, FURNITURE, PANEL, HEADER, HEADING, LINK, HIDDEN = (1 << bit for bit in range(8))
+# A suspect's name merely contains a word for furniture, as those of "related-work" and "comments-open" do.
+ARTICLE, MAIN, FURNITURE, PANEL, HEADER, HEADING, LINK, HIDDEN, CODE, SUSPECT = (1 << bit for bit in range(10))
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -39,6 +40,7 @@ _FLAGS_BY_ELEMENT = {
     "main": MAIN,
     "header": HEADER,
     "form": PANEL,
+    **dict.fromkeys("code pre".split(), CODE),
     **dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING),
     **dict.fromkeys("aside dialog footer menu nav".split(), FURNITURE),
     **dict.fromkeys("audio button canvas datalist label object option select svg template video".split(), HIDDEN),
@@ -61,12 +63,18 @@ _FLAGS_BY_WORD = {
     ),
 }
 _STATE_WORDS = frozenset("category has is layout no tag with without".split())
+# Words for places and containers, which leave the meaning of a name as it is.
+_NEUTRAL_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form global icons inline "
+    "inner item items left link links list main media mobile outer page panel post posts primary reader right "
+    "secondary section side site slot stories text thread top unit user wrap wrapper".split()
+)
 
 
 class Block(NamedTuple):
     """A run of text between two block boundaries, the tag that precedes it, and its characters inside links.
 
-    `panel` numbers the outermost panel that it lies in, and is 0 outside all panels.
+    `panel` numbers the outermost panel that it lies in, and `suspect` the innermost suspect. Outside all they are 0.
     """
 
     text: str
@@ -74,6 +82,7 @@ class Block(NamedTuple):
     flags: int
     link_chars: int
     panel: int
+    suspect: int
 
 
 def _flags_of(name: str, attribute_text: str) -> int:
@@ -91,9 +100,13 @@ def _flags_of(name: str, attribute_text: str) -> int:
     # The id of a heading repeats its words and says nothing of its role.
     for label in f"{attributes.get('class', '')} {'' if flags & HEADING else attributes.get('id', '')}".split():
         words = [word.lower() for word in _WORD_IN_NAME.findall(label)]
-        if _STATE_WORDS.isdisjoint(words):
+        if not _STATE_WORDS.isdisjoint(words) or _FLAGS_BY_WORD.keys().isdisjoint(words):
+            continue
+        if all(word in _FLAGS_BY_WORD or word in _NEUTRAL_WORDS for word in words):
             for word in words:
                 flags |= _FLAGS_BY_WORD.get(word, 0)
+        elif not flags & (ARTICLE | MAIN | HEADING):
+            flags |= SUSPECT
     return flags
 
 
@@ -102,7 +115,7 @@ class _OpenElements:
 
     def __init__(self):
         self.names, self.flags, self._n_open = [""], [0], Counter()
-        self.n_panels = 0
+        self.suspects, self.n_panels, self._n_suspects = [0], 0, 0
 
     def open(self, name: str, own_flags: int) -> None:
         if self.names[-1] == name and name in _SELF_CLOSED:
@@ -114,6 +127,8 @@ class _OpenElements:
             flags |= FURNITURE
         elif own_flags & PANEL:
             self.n_panels += 1
+        self._n_suspects += bool(own_flags & SUSPECT)
+        self.suspects.append(self._n_suspects if own_flags & SUSPECT else self.suspects[-1])
         self.names.append(name)
         # The main element is content even inside a page-wide form or a wrapper named after its sidebar.
         self.flags.append(flags & ~(FURNITURE | PANEL | HEADER) if own_flags & MAIN else flags)
@@ -126,17 +141,22 @@ class _OpenElements:
             while closed != name:
                 closed = self.names.pop()
                 self.flags.pop()
+                self.suspects.pop()
                 self._n_open[closed] -= 1
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded and white space collapsed."""
+    """The page's blocks in order, with character references decoded and white space collapsed.
+
+    Furniture in the middle of other text, such as an advert in a paragraph, is left out.
+    """
     blocks, elements = [], _OpenElements()
-    runs, link_chars, block_flags, block_tag = [], 0, None, ""
+    runs, link_chars, block_flags, block_tag, suspect = [], 0, None, "", 0
 
     def finished_block() -> Block:
         panel = elements.n_panels if block_flags & PANEL else 0
-        return Block(" ".join("".join(runs).split()), block_tag, block_flags, link_chars, panel)
+        text = "".join([run for run, own in runs if own & CODE or not own & ~block_flags & FURNITURE])
+        return Block(" ".join(text.split()), block_tag, block_flags, link_chars, panel, suspect)
 
     parts = _MARKUP.split(html)
     for text, tag, attribute_text in zip_longest(parts[::4], parts[2::4], parts[3::4]):
@@ -144,8 +164,9 @@ def split_blocks(html: str) -> list[Block]:
         if text and not flags & HIDDEN:
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
-            runs.append(text)
+            runs.append((text, flags))
             if text and not text.isspace():
+                suspect = elements.suspects[-1] if block_flags is None else min(suspect, elements.suspects[-1])
                 block_flags = flags if block_flags is None else block_flags & flags
                 link_chars += len(text.strip()) if flags & LINK else 0
         if not tag:

@@ -40,6 +40,7 @@ _BROADCAST_SUBSTRINGS = 4_000_000
 _REMEMBERED_PAGES = 200_000
 _MAX_SHARD_BYTES = 16 << 20
 _WRAPPED_SHARE = 0.9
+_PARAGRAPH_CHARS = 200
 _OUTSIDE = "host STRING, page BINARY, content BINARY, substrings ARRAY<BIGINT>, n_prose BIGINT"
 
 # How widely a host repeats a substring.
@@ -352,13 +353,25 @@ def _candidates(blocks: list[Block]) -> list[int]:
     return candidates or [at for at, block in enumerate(blocks) if block.flags & ARTICLE]
 
 
+def _without_suspects(candidates: list[tuple[Block, int]]) -> list[tuple[Block, int]]:
+    """A suspect stays if it has a paragraph, or as much other prose, that the host does not repeat."""
+    unique = Counter({0: _PARAGRAPH_CHARS})
+    for block, level in candidates:
+        if block.suspect and _is_prose(block) and level < (_PERVASIVE if block.flags & (ARTICLE | MAIN) else _COMMON):
+            unique[block.suspect] += _PARAGRAPH_CHARS if block.tag == "p" else len(block.text)
+    return [pair for pair in candidates if unique[pair[0].suspect] >= _PARAGRAPH_CHARS] or candidates
+
+
 def _content(blocks: list[Block], levels: list[int]) -> list[Block]:
     def size(some: list[tuple[Block, int]]) -> int:
         return sum(len(block.text) for block, _ in some)
 
-    candidates = [(blocks[at], levels[at]) for at in _candidates(blocks)]
+    candidates = _without_suspects([(blocks[at], levels[at]) for at in _candidates(blocks)])
     if marked := [pair for pair in candidates if pair[0].flags & (ARTICLE | MAIN)]:
-        marked = [pair for pair in marked if pair[0].flags & ARTICLE] or marked
+        articles, rest = ([pair for pair in marked if pair[0].flags & ARTICLE == flag] for flag in (ARTICLE, 0))
+        # Beside more unique prose in the main element, an article element is only a teaser.
+        is_teaser = size(articles) < size([pair for pair in rest if _is_prose(pair[0]) and pair[1] == _RARE])
+        marked = rest if is_teaser else articles or rest
         unique = [pair for pair in marked if pair[1] < _PERVASIVE]
         # An article that is mostly repeats is one of many copies, not a template.
         kept = unique if 2 * size(unique) >= size(marked) else marked
