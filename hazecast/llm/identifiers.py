@@ -1,11 +1,13 @@
 """The formats of personal identifiers: how each is found, validated, read as a numeral and written again.
 
-Whatever numeral is written, the result is a valid value of the same kind, length and punctuation.
+Whatever numeral is written, the result is a valid value of the same kind and punctuation. Its length stays
+the same too, but for the name of a month.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +48,15 @@ class Format(ABC):
     kind: str
     pattern: str
 
+    @property
+    def search_pattern(self) -> str:
+        """Finds a value together with the neighbouring words that only its check can tell from it."""
+        return self.pattern
+
+    def readings(self, found: Column) -> Column | None:
+        """The values that a match of `search_pattern` may hold, likeliest first, if it can be more than a value."""
+        return None
+
     def is_valid(self, value: Column) -> Column:
         return F.lit(True)
 
@@ -61,27 +72,60 @@ class Format(ABC):
         """The value with other symbols in it."""
 
 
-class Email(Format):
-    """ASCII letters and digits of the mailbox change, keeping their class and case. The domain stays."""
+class _Spelled(Format):
+    """Each character that `_changing` finds moves within its alphabet, given by its first and last character."""
 
-    kind = "email"
-    pattern = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:[.][\p{L}\p{N}-]{1,63}+){1,8}+"
-    _SYMBOL = "[A-Za-z0-9](?=.*@)"
+    _alphabets: tuple[str, ...]
+    _changing: str
 
-    @staticmethod
-    def _first_of_class(character: Column) -> Column:
-        return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
+    def _alphabet_of(self, character: Column) -> Column:
+        alphabets = F.split(F.lit(" ".join(self._alphabets)), " ")
+        return F.array_max(F.filter(alphabets, lambda alphabet: F.ascii(alphabet) <= F.ascii(character)))
 
     def symbols(self, value: Column) -> Column:
-        return F.transform(_all(value, self._SYMBOL), lambda one: F.ascii(one) - self._first_of_class(one))
+        return F.transform(_all(value, self._changing), lambda one: F.ascii(one) - F.ascii(self._alphabet_of(one)))
 
     def radices(self, value: Column) -> Column:
-        return F.transform(_all(value, self._SYMBOL), lambda one: F.when(one >= "A", 26).otherwise(10))
+        alphabets = F.transform(_all(value, self._changing), self._alphabet_of)
+        return F.transform(alphabets, lambda own: F.ascii(F.reverse(own)) - F.ascii(own) + 1)
 
     def write(self, value: Column, symbols: Column) -> Column:
-        characters = _all(value, self._SYMBOL)
-        characters = F.zip_with(characters, symbols, lambda old, new: F.char(self._first_of_class(old) + new))
-        return _refill(value, self._SYMBOL, characters)
+        def spelled(old: Column, new: Column) -> Column:
+            return F.format_string("%c", F.ascii(self._alphabet_of(old)) + new)
+
+        return _refill(value, self._changing, F.zip_with(_all(value, self._changing), symbols, spelled))
+
+
+class Email(_Spelled):
+    """The letters and digits of the mailbox change, each within its script. The domain stays.
+
+    Scripts that are written without spaces are no part of a mailbox, since it could not be told where it begins.
+    """
+
+    kind = "email"
+    _IN_MAILBOX = r"[\w.%+\-[\u00C0-\u0DFF\u1E00-\u1FFF&&[\p{L}\p{M}]]]"
+    pattern = rf"(?<!{_IN_MAILBOX}){_IN_MAILBOX}" + r"{1,64}+@[\p{L}\p{N}-]{1,63}+(?:[.][\p{L}\p{N}-]{1,63}+){1,8}+"
+    # Digits, and Latin, Greek, Cyrillic, Hebrew, Arabic and Devanagari letters.
+    _alphabets = (
+        *"09 AZ az ÀÖ ØÞ ßö øÿ Āſ Ạỹ ΑΡ ΣΩ άώ АЯ ая ѐџ".split(),
+        *("\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a", "\u0905\u0939"),
+    )
+    _changing = f"[{''.join(map('-'.join, _alphabets))}](?=.*@)"
+
+
+class Ipv6Address(_Spelled):
+    """Global, private and link-local addresses. The first group, which tells these apart, stays."""
+
+    kind = "ipv6"
+    _GROUP = r"(?::\p{XDigit}{1,4})"
+    pattern = (
+        _BEFORE
+        + r"(?i:[23]\p{XDigit}{3}(?!::)|f[cd]\p{XDigit}{2}|fe80)"
+        + rf"(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
+        + _AFTER
+    )
+    _alphabets = ("09", "AF", "af")
+    _changing = r"(?<=.{4})\p{XDigit}"
 
 
 class Iban(Format):
@@ -96,6 +140,9 @@ class Iban(Format):
         numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
         return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
 
+    def readings(self, found: Column) -> Column:
+        return F.array(*(F.substring_index(found, " ", n_groups) for n_groups in range(9, 3, -1)))
+
     def is_valid(self, value: Column) -> Column:
         return (self._remainder(value) == 1) & F.substring(value, 3, 2).between("02", "98")
 
@@ -112,6 +159,16 @@ class Card(Format):
 
     kind = "card"
     pattern = _BEFORE + r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _AFTER
+    # Five to seven groups hold one card at most. A year before four more groups is no part of it.
+    search_pattern = (
+        _BEFORE
+        + r"(?!20\d\d [2-6]\d{3}(?: \d{4}){3})"
+        + pattern.removeprefix(_BEFORE)
+        + r"(?:(?:[ -]\d{4}){1,3}(?!\w|[-./]\d| \d{4}))?"
+    )
+
+    def readings(self, found: Column) -> Column:
+        return F.regexp_extract_all(found, F.lit(f"(?=({self.pattern}))"), 1)
 
     @staticmethod
     def _luhn(digits: Column) -> Column:
@@ -155,7 +212,7 @@ class Phone(Format):
     kind = "phone"
     pattern = (
         _BEFORE
-        + r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+        + r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}(?:[.-]\d{4}| \d{4}(?![-/]\d| \d{4}))"
         + r"|\+1(?:[ ().-]{0,2}\d){10}|\+[2-9](?:[ ().-]{0,2}\d){7,14}(?![-/]\d))"
         + _AFTER
     )
@@ -192,90 +249,97 @@ class IpAddress(Format):
         return _refill(value, r"\d+", F.zip_with(_numbers(value), symbols, lambda old, new: self._lowest(old) + new))
 
 
-class Date(Format):
-    """Real days of 1900 to mid-2099 in one layout. A day has the same pseudonym in all layouts."""
-
-    kind = "date"
-    _FIRST_DAY, _RADIX = date(1900, 1, 1), 270
-
-    def __init__(self, layout: str, pattern: str):
-        self._layout, self.pattern = layout, _BEFORE + pattern + _AFTER_DATE
-
-    def _day(self, value: Column) -> Column:
-        year, month, day = (
-            F.substring(value, self._layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")
-        )
-        return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(self._FIRST_DAY))
-
-    def is_valid(self, value: Column) -> Column:
-        return self._day(value).between(0, self._RADIX**2 - 1)
-
-    def symbols(self, value: Column) -> Column:
-        return bind(self._day(value), lambda day: F.array((day / self._RADIX).cast("int"), day % self._RADIX))
+def _kinds_of_day() -> list[str]:
+    """The days of a leap year as numbers like 1231, in groups that look alike in every layout. 29 February is alone."""
 
-    def radices(self, value: Column) -> Column:
-        return F.lit([self._RADIX, self._RADIX])
+    def looks(day: date) -> tuple[bool, ...]:
+        return day.month < 10, day.day < 10, day.day <= 12, (day.month, day.day) == (2, 29)
 
-    def write(self, value: Column, symbols: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY), symbols[0] * self._RADIX + symbols[1])
-        layout = self._layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
-        return F.format_string(layout, F.year(day), F.month(day), F.day(day))
+    days = sorted((date(2000, 1, 1) + timedelta(at) for at in range(366)), key=looks)
+    return [" ".join(f"{day:%m%d}" for day in own) for _, own in groupby(days, looks)]
 
 
-class DayFirstDate(Format):
-    """Dates like 31/12/1984, which cannot be read month first. They move among the given `days` of the `years`.
+class Date(Format):
+    """Real days of 1900 to 2099. A day has the same pseudonym in all layouts.
 
-    Such a pseudonym is again no month-first date, so it differs from that of the same day in other layouts.
-    `radix` must divide the number of these dates.
+    A date like 03/04/1984 is read month first, and one like 31/12/1984 day first. So that its pseudonym is read the
+    same way and needs the same padding, a day moves only among those that look alike, in any year.
     """
 
     kind = "date"
-    pattern = _BEFORE + r"\d\d/\d\d/\d{4}" + _AFTER_DATE
+    _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+    pattern = (
+        _BEFORE
+        + r"(?:\d{4}(?:-\d\d-|/\d\d/)\d\d|(?:\d\d[.]\d\d[.]|\d\d?/\d\d?/|\d\d?-\d\d?-"
+        + rf"|\d\d? (?:{_MONTHS}) |(?:{_MONTHS}) \d\d?, )\d{{4}})"
+        + _AFTER_DATE
+    )
+    _YEARS, _LEAP_YEARS, _LEAP_DAY = range(1900, 2100), range(1904, 2100, 4), 229
+    # The 49 leap years are a numeral of two places.
+    _LEAP_RADIX = 7
+
+    def _month_names(self) -> Column:
+        return F.split(F.lit(self._MONTHS), "[|]")
+
+    @staticmethod
+    def _order(value: Column) -> Column:
+        is_month_first = value.rlike(r"^(?:[A-Z]|(?:0?\d|1[0-2])[-/])")
+        return F.split(F.when(value.rlike(r"^\d{4}"), "y m d").when(is_month_first, "m d y").otherwise("d m y"), " ")
 
-    def __init__(self, days: Sequence[date], years: range, radix: int):
-        self._days, self._years, self._radix = [f"{day:%d/%m}" for day in days], years, radix
+    def _read(self, value: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+        """Apply a function to the year, the day as a number like 1231, and the days that look alike."""
 
-    def _all_days(self) -> Column:
-        return F.split(F.lit(" ".join(self._days)), " ")
+        def number(field: Column) -> Column:
+            return F.coalesce(field.try_cast("int"), F.array_position(self._month_names(), field).cast("int"))
 
-    def _place_in_year(self, value: Column) -> Column:
-        return F.array_position(self._all_days(), F.substring(value, 1, 5)).cast("int") - 1
+        def with_fields(fields: Column) -> Column:
+            day = 100 * fields["m"] + fields["d"]
+            kinds = F.array(*(F.split(F.lit(days), " ") for days in _kinds_of_day())).cast("array<array<int>>")
+            return use(fields["y"], day, F.flatten(F.filter(kinds, lambda days: F.array_contains(days, day))))
 
-    def _years_passed(self, value: Column) -> Column:
-        return F.substring(value, 7, 4).cast("int") - self._years.start
+        return bind(F.map_from_arrays(self._order(value), F.transform(_all(value, r"\w+"), number)), with_fields)
 
     def is_valid(self, value: Column) -> Column:
-        passed, years = self._years_passed(value), self._years
-        return (self._place_in_year(value) >= 0) & passed.between(0, years[-1] - years[0]) & (passed % years.step == 0)
+        def exists(year: Column, day: Column, alike: Column) -> Column:
+            is_leap_year = (year >= self._LEAP_YEARS.start) & (year % 4 == 0)
+            in_range = year.between(self._YEARS[0], self._YEARS[-1])
+            return in_range & (F.size(alike) > 0) & ((day != self._LEAP_DAY) | is_leap_year)
+
+        return self._read(value, exists)
 
     def symbols(self, value: Column) -> Column:
-        year = (self._years_passed(value) / self._years.step).cast("int")
-        number = year * len(self._days) + self._place_in_year(value)
-        return bind(number, lambda n: F.array((n / self._radix).cast("int"), n % self._radix))
+        def places(year: Column, day: Column, alike: Column) -> Column:
+            leap = (year - self._LEAP_YEARS.start) / 4
+            usual = F.array(year - self._YEARS.start, F.array_position(alike, day) - 1)
+            on_leap_day = F.array(leap / self._LEAP_RADIX, leap % self._LEAP_RADIX)
+            return F.when(day == self._LEAP_DAY, on_leap_day).otherwise(usual).cast("array<int>")
+
+        return self._read(value, places)
 
     def radices(self, value: Column) -> Column:
-        return F.lit([len(self._years) * len(self._days) // self._radix, self._radix])
+        def sizes(_: Column, day: Column, alike: Column) -> Column:
+            usual = F.array(F.lit(len(self._YEARS)), F.size(alike))
+            return F.when(day == self._LEAP_DAY, F.lit([self._LEAP_RADIX] * 2)).otherwise(usual)
+
+        return self._read(value, sizes)
 
     def write(self, value: Column, symbols: Column) -> Column:
-        number = symbols[0] * self._radix + symbols[1]
-        year = self._years.start + (number / len(self._days)).cast("int") * self._years.step
-        return F.format_string("%s/%d", self._all_days()[number % len(self._days)], year)
+        def moved(_: Column, day: Column, alike: Column) -> Column:
+            """As a number like 19841231."""
+            leap_year = self._LEAP_YEARS.start + 4 * (symbols[0] * self._LEAP_RADIX + symbols[1])
+            usual = 10_000 * (self._YEARS.start + symbols[0]) + alike[symbols[1]]
+            return F.when(day == self._LEAP_DAY, 10_000 * leap_year + day).otherwise(usual)
+
+        def spelled(new: Column) -> Column:
+            def field(old: Column, name: Column) -> Column:
+                number = F.when(name == "y", new / 10_000).when(name == "m", new / 100 % 100).otherwise(new % 100)
+                in_digits = F.lpad(number.cast("int").cast("string"), F.length(old), "0")
+                return F.when(old >= "A", self._month_names()[number.cast("int") - 1]).otherwise(in_digits)
+
+            return _refill(value, r"\w+", F.zip_with(_all(value, r"\w+"), self._order(value), field))
 
+        return bind(self._read(value, moved), spelled)
 
-_COMMON_YEAR = [date(1900, 1, 1) + timedelta(days) for days in range(365)]
 
 # Where two could begin at the same place, the earlier one counts.
-FORMATS = (
-    Email(),
-    Iban(),
-    Card(),
-    SocialSecurityNumber(),
-    Phone(),
-    IpAddress(),
-    Date("yyyy-MM-dd", r"\d{4}-\d\d-\d\d"),
-    Date("dd.MM.yyyy", r"\d\d[.]\d\d[.]\d{4}"),
-    Date("MM/dd/yyyy", r"\d\d/\d\d/\d{4}"),
-    Date("yyyy/MM/dd", r"\d{4}/\d\d/\d\d"),
-    DayFirstDate([day for day in _COMMON_YEAR if day.day > 12], range(1900, 2100), radix=200),
-    DayFirstDate([date(1904, 2, 29)], range(1904, 2100, 4), radix=7),
-)
+FORMATS = (Email(), Iban(), Card(), SocialSecurityNumber(), Phone(), IpAddress(), Ipv6Address(), Date())

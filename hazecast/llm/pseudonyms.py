@@ -27,8 +27,9 @@ def pseudonymize(
 ) -> DataFrame:
     """One row per input row: `doc_id`, the new `text`, `n_replaced`, and the `spans` that were replaced.
 
-    A span has a `kind` and a half-open range of code points, the same before and after. Values that fail their
-    check, such as a wrong Luhn digit or 30 February, stay as they are. `restore` turns pseudonyms back.
+    A span has a `kind` and a half-open range of code points in the new text. Values that fail their check, such as
+    a wrong Luhn digit or 30 February, stay as they are. `restore` turns pseudonyms back. It can go wrong only for a
+    card or IBAN amid further groups of digits, if its pseudonym happens to pass the check together with those.
 
     Texts of any length are searched whole. A null text stays null, and it and an empty one have no spans. Repeated
     rows and null ids pass through, other columns are ignored, and an empty table gives an empty result.
@@ -45,11 +46,11 @@ def rewritten(text: Column, secret: str, formats: Sequence[Format] = FORMATS, re
     if not secret:
         raise ValueError("Pseudonyms need a secret.")
     key = hashlib.sha256(secret.encode()).hexdigest()
-    pattern = "|".join(dict.fromkeys(form.pattern for form in formats))
+    pattern = "|".join(form.search_pattern for form in formats)
 
     def assemble(gaps: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-        found = F.transform(matches, lambda value: _replace(value, key, formats, restore))
+        found = F.transform(matches, lambda match: _replace_within(match, key, formats, restore))
         return bind(found, lambda values: _outcome(interleave(gaps, values["value"]), _spans(gaps, values)))
 
     unchanged = _outcome(text, F.array().cast(_SPANS))
@@ -60,12 +61,33 @@ def _outcome(text: Column, spans: Column) -> Column:
     return F.struct(text.alias("text"), spans.alias("spans"))
 
 
+def _holds(form: Format, value: Column) -> Column:
+    return F.when(value.rlike(f"^(?:{form.pattern})$"), form.is_valid(value))
+
+
+def _replace_within(match: Column, key: str, formats: Sequence[Format], restore: bool) -> Column:
+    """Like `_replace` for the first valid reading of a match, with how many characters are `before` and `after` it."""
+
+    def first_valid(form: Format) -> Column:
+        return F.get(F.filter(form.readings(match), lambda value: _holds(form, value)), 0)
+
+    def replace(value: Column) -> Column:
+        before = F.instr(match, value) - 1
+        margins = before.alias("before"), (F.length(match) - before - F.length(value)).alias("after")
+
+        def put_back(new: Column) -> Column:
+            whole = F.overlay(match, new["value"], before + 1, F.length(value))
+            return F.struct(new["kind"].alias("kind"), whole.alias("value"), *margins)
+
+        return bind(_replace(value, key, formats, restore), put_back)
+
+    ambiguous = [form for form in formats if form.readings(match) is not None]
+    return bind(F.coalesce(*map(first_valid, ambiguous), match), replace)
+
+
 def _replace(value: Column, key: str, formats: Sequence[Format], restore: bool) -> Column:
     """A struct of a match's `kind` and its pseudonym, or of null and the match itself if it is not valid."""
-    checks = (
-        F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), number))
-        for number, form in enumerate(formats)
-    )
+    checks = (F.when(_holds(form, value), number) for number, form in enumerate(formats))
 
     def in_format(number: Column) -> Column:
         def ask(question: Callable[[Format], Column]) -> Column:
@@ -95,7 +117,7 @@ def _spans(gaps: Column, values: Column) -> Column:
             def span(found: Column, place: Column) -> Column:
                 whole_blocks = total(F.slice(sums, 1, (place / block).cast("int")))
                 end = whole_blocks + total(F.slice(steps, place - place % block + 1, place % block + 1))
-                start = end - F.length(found["value"])
+                start, end = end - F.length(found["value"]) + found["before"], end - found["after"]
                 return F.struct(found["kind"].alias("kind"), start.alias("start"), end.alias("end"))
 
             return F.filter(F.transform(values, span), lambda one: one["kind"].isNotNull())

@@ -1,5 +1,6 @@
 """Each corpus operator with its production settings, over a whole table of a data folder."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from hazecast.llm.vector_dedup import Closeness, find_near_vectors
 from hazecast.llm.vector_index import build_index
 from hazecast.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MIX = {"weighting": repeating_weights((5, 2, 1)), "budget": 1.5, "max_epochs": 2}
 SEQUENCE_LIMITS = Limits(tokens=1024, segments=64, loss_tokens=1024, max_gap=8)
 MIN_QUALITY = 0.3
@@ -113,7 +116,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for its personal identifiers, under the session's secret."""
-    return pseudonymize(read(spark, data_dir, "documents"), spark.conf.get(SECRET_SETTING, DEMONSTRATION_SECRET))
+    if not (secret := spark.conf.get(SECRET_SETTING, None)):
+        log.warning("%s is not set, so anyone can turn these pseudonyms back.", SECRET_SETTING)
+    return pseudonymize(read(spark, data_dir, "documents"), secret or DEMONSTRATION_SECRET)
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
