@@ -85,6 +85,21 @@ def test_neighbours_of_queries_from_another_table(run, saved):
     assert sorted((row["rank"], row["vec_id"]) for row in found) == [(1, 5), (2, 4)]
 
 
+def test_loops_are_collapsed_in_place(run):
+    assert run("collapse-loops", [DOCS[0], DOCS[1] | dict(text="so " * 6)], "--min-words", "6") == [
+        DOCS[0],
+        DOCS[1] | dict(text="so "),
+    ]
+
+
+def test_embeddings_are_deduplicated_and_whitened(run):
+    vectors = [dict(vec_id=at, embedding=own) for at, own in enumerate([[3.0, 0.0], [5.0, 0.1], [-1.0, 0.0]])]
+    distinct = run("drop-near-embeddings", vectors)
+    assert distinct == vectors[::2]
+    whitened = run("whiten-embeddings", distinct, "--components", "1")
+    assert [row["embedding"] for row in whitened] == [pytest.approx([1]), pytest.approx([-1])]
+
+
 def test_nothing_is_overwritten(spark, saved):
     with pytest.raises(SystemExit, match="exists already"):
         main(["drop-copies", saved(DOCS), saved(DOCS)], spark)

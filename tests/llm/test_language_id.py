@@ -27,11 +27,11 @@ def trigrams(text: str) -> list[str]:
     return [f"  {text} "[at : at + 3] for at in range(len(text) + 1)]
 
 
-def textbook_probability(gram: str) -> float:
-    counts = {3: Counter(seen for text in TRAINING_TEXTS for seen in trigrams(text))}
+def textbook_probability(gram: str, texts: list[str] = TRAINING_TEXTS, n_symbols: int | None = None) -> float:
+    counts = {3: Counter(seen for text in texts for seen in trigrams(text))}
     for order in (2, 1):
         counts[order] = Counter(longer[1:] for longer in counts[order + 1])
-    probability = 1 / (len(counts[1]) + 1)
+    probability = 1 / ((n_symbols or len(counts[1])) + 1)
     for order in (1, 2, 3):
         frequencies = Counter(counts[order].values())
         discount = (frequencies[1] + 1) / (frequencies[1] + 2 * frequencies[2] + 2)
@@ -51,6 +51,22 @@ def test_cross_entropy_follows_the_textbook_in_stretches_of_any_length(spark, mo
         assert bits[1:3, 0] == pytest.approx(expected, rel=1e-6) and n_symbols.tolist() == [0, 13, 3, 0]
 
 
+def test_the_language_with_the_lowest_textbook_cross_entropy_wins(spark):
+    corpora = {lang: [prose(8, at, SYLLABLES[lang]) for at in range(6)] for lang in ("aa", "bb")}
+    training = documents(spark, [dict(text=text, lang=lang) for lang, own in corpora.items() for text in own])
+    n_symbols = len({symbol for own in corpora.values() for symbol in "".join(own)})
+    texts = [prose(2, at, f"{SYLLABLES['aa']} {SYLLABLES['bb']}") for at in range(20)]
+    for text, verdict in zip(texts, train_language_identifier(training, order=3).judge(texts).to_pylist()):
+        (lowest, lang), (other, _) = sorted(
+            (np.mean([-math.log2(textbook_probability(gram, own, n_symbols)) for gram in trigrams(text)]), lang)
+            for lang, own in corpora.items()
+        )
+        rivals = other, math.log2(n_symbols + 1)
+        odds_against = sum(2 ** ((lowest - bits) * math.sqrt(len(text) + 2)) for bits in rivals)
+        assert verdict["lang"] == lang and verdict["cross_entropy"] == pytest.approx(lowest)
+        assert verdict["score"] == pytest.approx(1 / (1 + odds_against), rel=1e-4)
+
+
 def test_a_model_beyond_the_bound_keeps_every_gram_and_is_a_distribution(spark):
     stored, alphabet = fitted(spark, 25), {*"".join(TRAINING_TEXTS), "?"}
     (model,) = kneser_ney.models_of(stored.weights.toArrow(), [0], stored.alphabet_size)

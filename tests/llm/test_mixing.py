@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.llm import queries
+from hazecast.llm.columns import text_key, uniform
 from hazecast.llm.mixing import fixed_weights, mix_sources, plan_mix, repeating_weights, words_taken
 from tests.llm.support import documents, generated, tally, words
 from tests.support import as_frame, records, snapshot
@@ -61,6 +63,35 @@ def test_short_and_long_documents_have_the_same_chance_on_any_partitioning(spark
     assert first.taken.sum() == pytest.approx(0.3 * 42_000, abs=10)
 
 
+def plain_pivotal_rounding(units: list[dict], chance: float, fan_in: int) -> list[int]:
+    """Each unit's copies. A duel moves as many words as it can, one way or the other, at fair odds."""
+    mass = {unit["doc_id"]: chance * unit["size"] for unit in units}
+    undecided = [(unit["draw"] % -(-len(units) // fan_in), unit) for unit in units]
+    for level in range(len(units[0]["coins"])):
+        holders = {}
+        for node, rival in sorted(undecided, key=lambda entry: entry[1]["draw"]):
+            if (holder := holders.setdefault(node, rival)) is rival:
+                continue
+            a, b = holder["doc_id"], rival["doc_id"]
+            gain, loss = min(holder["size"] - mass[a], mass[b]), min(mass[a], rival["size"] - mass[b])
+            holder_gains = rival["coins"][level] * (gain + loss) < loss
+            gainer, giver, moved = (holder, rival, gain) if holder_gains else (rival, holder, loss)
+            mass[gainer["doc_id"]] += moved
+            mass[giver["doc_id"]] -= moved
+            holders[node] = giver if mass[gainer["doc_id"]] == gainer["size"] else gainer
+        undecided = [(node // fan_in, unit) for node, unit in holders.items()]
+    return [int(2 * mass[unit["doc_id"]] > unit["size"]) for unit in units]
+
+
+def test_the_tree_matches_plain_pivotal_rounding_with_the_same_coins(spark):
+    docs = documents(spark, [dict(text="w " * (1 + at * at % 23), source="s") for at in range(120)])
+    draw = F.xxhash64("doc_id", text_key("text"), F.lit(7))
+    coins = F.array(*(uniform(draw, F.lit(level)) for level in range(3)))
+    units = docs.select("doc_id", (F.length("text") / 2).alias("size"), draw.alias("draw"), coins.alias("coins"))
+    found = records(plan_mix(docs, fixed_weights({"s": 1}), budget=0.375, seed=7, fan_in=5), "doc_id")
+    assert [row["copies"] for row in found] == plain_pivotal_rounding(records(units, "doc_id"), 0.375, 5)
+
+
 def test_mixing_repeats_and_drops_whole_rows(spark):
     counts = {"rare": 5, "common": 40, "unwanted": 5}
     docs = documents(spark, [dict(text="a b", source=source) for source, n in counts.items() for _ in range(n)])

@@ -18,6 +18,28 @@ def test_the_fit_recovers_planted_weights_from_noisy_preferences():
     assert weights == pytest.approx(planted, abs=0.06)
 
 
+def test_the_fit_matches_plain_gradient_descent():
+    differences, weights = np.random.default_rng(0).normal(0.3, size=(200, 4)), np.zeros(4)
+    for _ in range(2000):
+        weights += (differences / (1 + np.exp(differences @ weights))[:, None]).mean(axis=0) - 0.01 * weights
+    assert quality.bradley_terry(differences, 0.01) == pytest.approx(weights, abs=1e-6)
+
+
+def test_the_cut_is_the_cheapest_of_all(spark):
+    dice = np.random.default_rng(0)
+    strengths = dice.normal(size=300).round(1)
+    good = strengths + dice.normal(size=300) > 0
+    rated = spark.createDataFrame(enumerate(strengths.tolist()), "doc_id LONG, strength DOUBLE")
+    labels = spark.createDataFrame(enumerate(good.tolist()), "doc_id LONG, good BOOLEAN")
+    corpus = quality.Distribution.of(rated)
+
+    def cost(cut: float) -> float:
+        return 0.7 * sum(good & (strengths < cut)) + 0.3 * sum(~good & (strengths >= cut))
+
+    found = corpus.quantile(quality.share_to_drop(rated, corpus, labels, min_chance=0.3))
+    assert cost(found) == pytest.approx(min(map(cost, strengths)))
+
+
 def test_the_query_is_accurate_on_held_out_labels_and_never_sees_them(spark, tmp_path):
     found = records(queries.quality_scores(spark, snapshot("sf0.01")), "doc_id")
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)
