@@ -1,6 +1,7 @@
 """Working through Arrow batches inside a task: bounded slices, whole groups, and hashed words."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -18,9 +19,32 @@ _STEP, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D04
 _BYTES_PER_ROW = 256
 
 
-def slices(texts: pa.Array, n_bytes: int = 1 << 20) -> list[slice]:
-    """Consecutive ranges of rows that hold about `n_bytes` each. No text is cut."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+def releasing_memory[T](task: Callable[[Iterator[T]], Iterator[T]]) -> Callable[[Iterator[T]], Iterator[T]]:
+    """Hand freed pages back to the system between the batches of a task and at its end.
+
+    Workers are reused. Otherwise each would keep the peaks of both of its allocators through all later stages.
+    """
+
+    def release() -> None:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    def one_by_one(batches: Iterator[T]) -> Iterator[T]:
+        for batch in batches:
+            release()
+            yield batch
+
+    @wraps(task)
+    def run(batches: Iterator[T]) -> Iterator[T]:
+        yield from task(one_by_one(batches))
+        release()
+
+    return run
+
+
+def slices(texts: pa.Array, n_bytes: int = 1 << 20, beside: Iterable[pa.Array] = ()) -> list[slice]:
+    """Consecutive ranges of rows that hold about `n_bytes` each, with the columns `beside`. No text is cut."""
+    sizes = sum(pc.binary_length(own).to_numpy().astype(np.int64) for own in (texts, *beside)) + _BYTES_PER_ROW
     return group_slices((np.cumsum(sizes) - sizes) // n_bytes)
 
 

@@ -11,13 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import sequence_hashes, slices, windows
+from hazecast.llm.batches import releasing_memory, sequence_hashes, slices, windows
 from hazecast.models.shipping import ship_with_tasks
 from hazecast.sources.workspace import Writer, materialize
 
 ship_with_tasks(__name__)
 
-SYMBOLS_AT_ONCE = 2 << 20
+SYMBOLS_AT_ONCE = 1 << 20
 
 _SPACE = ord(" ")
 
@@ -68,6 +68,7 @@ def character_grams(texts: Sequence[str], order: int) -> Iterator[Grams]:
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """How often, as `n`, each `gram` of this order occurs in the `text` of each integer `corpus`."""
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for corpus in pc.unique(batch["corpus"]):

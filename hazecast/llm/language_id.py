@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import slices
+from hazecast.llm.batches import releasing_memory, slices
 from hazecast.llm.columns import text_of
 from hazecast.llm.joins import KEYS_FOR_TEXTS, lookup
 from hazecast.llm.kneser_ney import (
@@ -99,6 +99,7 @@ class LanguageIdentifier:
         # Its size is bounded by `max_entries`.
         shared = broadcast(spark, self)
 
+        @releasing_memory
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 parts = (texts[rows].to_pylist() for rows in slices(texts, SYMBOLS_AT_ONCE))

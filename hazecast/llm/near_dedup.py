@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import as_lists, as_matrix, slices, whole_groups
+from hazecast.llm.batches import as_lists, as_matrix, releasing_memory, slices, whole_groups
 from hazecast.llm.columns import id_of, text_key, text_of
 from hazecast.llm.components import connected_components
 from hazecast.llm.joins import KEYS_FOR_TEXTS, kept_rows, lookup, repeat_rows
@@ -86,6 +86,7 @@ def drop_near_duplicates(
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             sets = similarity.shingle_sets(part["text"])
@@ -212,11 +213,13 @@ class _Verifier:
         """Confirmed links that connect whatever can be connected within each `tile`."""
         similarity = self.similarity
 
+        @releasing_memory
         def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, tiles in whole_groups(batches, "tile"):
                 has_partner = [pairs.any(axis=1) for pairs in _candidates(batch, tiles, similarity)]
                 yield batch.filter(np.concatenate(has_partner))
 
+        @releasing_memory
         def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, tiles in whole_groups(batches, "tile"):
                 texts, ids = batch["text"], batch["doc_id"].to_numpy()

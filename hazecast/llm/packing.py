@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazecast.llm.batches import slices
+from hazecast.llm.batches import releasing_memory, slices
 from hazecast.llm.columns import id_of, text_of
 from hazecast.llm.tokenizing import Encoder, Vocabulary
 from hazecast.models.shipping import broadcast, ship_with_tasks
@@ -93,10 +93,8 @@ def pack_examples(
     vocabulary = broadcast(examples.sparkSession, Vocabulary.from_file(tokenizer_path))
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCES))
 
+    @releasing_memory
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A reused worker still holds pages that earlier tasks freed, and the cache of words cannot use those.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
         sequences = pack(_tokenized(batches, vocabulary.value.encoder(), end_id), limits, pool_size)
         numbered = enumerate(sequences, start=TaskContext.get().partitionId() << 32)
         for some in batched(numbered, max(1, _TOKENS_PER_BATCH // max(limits.tokens, 256))):
@@ -109,10 +107,12 @@ def pack_examples(
 
 def _tokenized(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], np.uint32)
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _BYTES_TOKENIZED_AT_ONCE)):
-        for doc_id, prompt, text in zip(part["doc_id"].to_pylist(), encode(part["prompt"]), encode(part["text"])):
-            ids = np.concatenate([prompt, text, end])
-            yield Piece(doc_id, len(ids), 0, len(prompt), ids)
+    for batch in batches:
+        for part in (batch[rows] for rows in slices(batch["text"], _BYTES_TOKENIZED_AT_ONCE, [batch["prompt"]])):
+            encoded = encode(pa.concat_arrays([part["prompt"], part["text"]]))
+            for doc_id, prompt, text in zip(part["doc_id"].to_pylist(), encoded, encoded[len(part) :]):
+                ids = np.concatenate([prompt, text, end])
+                yield Piece(doc_id, len(ids), 0, len(prompt), ids)
 
 
 def _sequence_row(sequence_id: int, pieces: list[Piece]) -> dict:

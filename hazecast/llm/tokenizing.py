@@ -26,7 +26,7 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_CACHED_WORDS = 600_000
+_CACHE_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -91,13 +91,14 @@ class _WordByWord:
         self._merger = tiktoken.Encoding(
             "words", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=vocabulary.byte_ranks, special_tokens={}
         )
-        self._known: dict[str, bytes] = {}
+        # As two arrays, the cache takes a fifth of the memory of a dictionary.
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         texts = texts.cast(pa.large_string())
         words, first_words = _cut_into_words(texts)
         encoded = pc.dictionary_encode(words)
-        ids_by_word = self._ids_of(encoded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(encoded.indices)
+        ids_by_word = self._ids_of(encoded.dictionary).take(encoded.indices)
         bounds, data = _bounds_and_bytes(ids_by_word)
         ids = np.split(data[: bounds[-1]].view(np.uint32), bounds[first_words[1:]] // 4)
 
@@ -106,12 +107,22 @@ class _WordByWord:
                 ids[row] = self._encode_whole(texts[row].as_py())
         return ids
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        known, encode = self._known, self._merger.encode_ordinary
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        ids = [known.get(word) or known.setdefault(word, array("I", encode(word)).tobytes()) for word in words]
-        return pa.array(ids, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A cache that has grown too large starts again from these."""
+        asked = pc.index_in(self._known, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        merged = map(self._merger.encode_ordinary, new.to_numpy(zero_copy_only=False))
+        new_ids = pa.array([array("I", ids).tobytes() for ids in merged], pa.large_binary())
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = self._known_ids.take(places)
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._known, self._known_ids = words, ids
+        return ids
 
 
 def _bounds_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

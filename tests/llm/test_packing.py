@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hazecast.llm import queries
+from hazecast.llm import queries, tokenizing
 from hazecast.llm.packing import Limits, Piece, pack, pack_examples
 from hazecast.llm.tokenizing import Vocabulary
 from tests.llm.support import documents, generated, prose
@@ -44,6 +44,12 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoder(pa.array(texts)[1:])] == list(map(ids_of, texts[1:]))
 
 
+def test_a_cache_that_keeps_starting_again_gives_the_same_ids(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 5000)
+    for text in (prose(60, at % 7) for at in range(30)):
+        assert encoder(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_another_kind_of_tokenizer_encodes_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     (ids,) = Vocabulary.from_file(path).encoder()(pa.array(["Some  Words"]))
@@ -70,6 +76,31 @@ def test_every_id_is_packed_once_within_all_limits(sizes, limits):
             assert len(pieces[at]) == 1
 
 
+def plain_dot_product_packing(demands: list[tuple], capacity: tuple) -> list[list[int]]:
+    scarcity = [sum(column) / len(demands) / limit for column, limit in zip(zip(*demands), capacity)]
+    waiting, sequences = list(range(len(demands))), []
+
+    def alignment(at: int) -> float:
+        terms = zip(scarcity, demands[at], room, capacity)
+        return sum(weight * need * left / limit**2 for weight, need, left, limit in terms)
+
+    while waiting:
+        room = capacity
+        sequences.append([])
+        while fitting := [at for at in waiting if all(need <= left for need, left in zip(demands[at], room))]:
+            sequences[-1].append(best := max(fitting, key=alignment))
+            waiting.remove(best)
+            room = [left - need for need, left in zip(demands[best], room)]
+    return sequences
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_placement_matches_a_plain_dot_product_packer(seed):
+    examples = [example(at, *sizes) for at, sizes in enumerate(np.random.default_rng(seed).integers(1, 90, (150, 2)))]
+    found = [[piece.doc_id for piece in own] for own in pack(examples, Limits(401, 6, 173), pool_size=200)]
+    assert found == plain_dot_product_packing([piece.demand for piece in examples], (401, 6, 173))
+
+
 def test_the_dot_product_pairs_long_prompts_with_long_answers():
     examples = [example(at, 45, 5) for at in range(10)] + [example(at, 5, 45) for at in range(10, 20)]
     sequences = pack(examples, Limits(tokens=100, segments=4, loss_tokens=50), pool_size=100)
@@ -95,13 +126,14 @@ def test_the_query_covers_every_document_with_little_padding(spark, ids_of):
 def test_odd_rows_and_prompts(spark, ids_of):
     rows = [(0, None), (1, ""), (2, "twice"), (2, "twice"), (None, "no id"), (3, prose(30_000, 0))]
     docs = documents(spark, [dict(doc_id=doc_id, text=text) for doc_id, text in rows])
-    docs = docs.withColumn("question", F.when(F.col("doc_id") == 2, "Say it:"))
+    question = "Say it: " * 20_000
+    docs = docs.withColumn("question", F.when(F.col("doc_id") == 2, question))
     found, n_prompt = Counter(), 0
     for sequence in records(pack_examples(docs, queries.tokenizer_file(), end_id=7, prompt_column="question")):
         ids = np.frombuffer(sequence["token_ids"], "<u4").tolist()
         n_prompt += len(ids) - sequence["n_loss_tokens"]
         for part in sequence["segments"]:
             found.update((part["doc_id"], part["start"] + at, ids[part["offset"] + at]) for at in range(part["length"]))
-    whole = ((doc_id, [*ids_of("Say it:" * (doc_id == 2)), *ids_of(text), 7]) for doc_id, text in rows)
+    whole = ((doc_id, [*ids_of(question * (doc_id == 2)), *ids_of(text), 7]) for doc_id, text in rows)
     assert found == Counter((doc_id, at, token) for doc_id, ids in whole for at, token in enumerate(ids))
-    assert n_prompt == 2 * len(ids_of("Say it:"))
+    assert n_prompt == 2 * len(ids_of(question))
