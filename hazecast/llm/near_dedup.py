@@ -8,6 +8,9 @@ it has seats. There are two sittings:
    costs a few seats per document and joins nearly all of any group of copies, however large.
 2. In each bucket whose members are still not all connected, those outside its largest component meet every
    other member, block by block. So no bucket is capped and no link that could matter is skipped.
+
+Documents made from one template fill large buckets without ever connecting. So the outsiders of large buckets first
+count the shingles that no other of them has. Two that both have too many cannot be similar, and need not meet.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,8 @@ ship_with_tasks(__name__)
 
 # A long document takes one more seat of its block for every so many shingles, which bounds a tile's memory.
 _SHINGLES_PER_SEAT = 4096
+# For up to this many blocks of outsiders, meeting each other is cheaper than counting their shingles.
+_UNSCREENED_BLOCKS = 1
 
 _SKETCHES = (
     "doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, set_key BINARY, sketch ARRAY<BIGINT>, bands ARRAY<BIGINT>"
@@ -63,7 +68,7 @@ def find_near_duplicates(
         verifier = _Verifier.of(choices.select("doc_id"), distinct, texts, similarity, written)
 
         labels = connected_components(verifier.links(_seats_by_choice(choices, block_seats)), written)
-        late_links = verifier.links(_seats_in_divided_buckets(members, labels, block_seats, written))
+        late_links = verifier.links(_seats_in_divided_buckets(members, labels, verifier, block_seats, written))
         links = labels.selectExpr("id AS a", "label AS b").unionByName(late_links).unionByName(copy_links)
         labels = connected_components(links.where("a != b"), written).withColumnRenamed("id", "doc_id")
 
@@ -147,10 +152,8 @@ def _seats_by_choice(choices: DataFrame, block_seats: int) -> DataFrame:
     return seats.selectExpr("tile", "0 AS band", "doc_id", "doc_id AS label")
 
 
-def _seats_in_divided_buckets(members: DataFrame, labels: DataFrame, block_seats: int, written: Writer) -> DataFrame:
-    """A bucket's first blocks hold its outsiders and the rest its largest component. A tile is two blocks."""
-    members = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    members = written(members.selectExpr("bucket", "band", "doc_id", "seats", "coalesce(label, doc_id) AS label"))
+def _divided_buckets(members: DataFrame, block_seats: int) -> DataFrame:
+    """The buckets with several labels: the `largest` of these, and the blocks that it and the others need."""
     parts = members.groupBy("bucket", "label").agg(F.sum("seats").alias("seats"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("seats", "label"))["label"].alias("largest"),
@@ -158,9 +161,28 @@ def _seats_in_divided_buckets(members: DataFrame, labels: DataFrame, block_seats
         F.ceil(F.max("seats") / block_seats).alias("inner_blocks"),
         F.sum("seats").alias("bucket_seats"),
     )
-    members = lookup(members, written(buckets.where("outer_blocks > 0")), "bucket", load="bucket_seats")
+    return buckets.where("outer_blocks > 0")
+
 
-    inside, outer, inner = F.col("label") == F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
+def _seats_in_divided_buckets(
+    members: DataFrame, labels: DataFrame, verifier: "_Verifier", block_seats: int, written: Writer
+) -> DataFrame:
+    """A bucket's first blocks hold its outsiders and the rest its largest label. A tile is two blocks.
+
+    Members with one label need not meet. They are a component, or else loners, whose label is null.
+    """
+    members = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    members = written(members.selectExpr("bucket", "band", "doc_id", "seats", "coalesce(label, doc_id) AS label"))
+    buckets = written(_divided_buckets(members, block_seats))
+    inside, outer, inner = F.col("label").eqNullSafe(F.col("largest")), F.col("outer_blocks"), F.col("inner_blocks")
+    if not (large := buckets.where(outer > _UNSCREENED_BLOCKS)).isEmpty():
+        outsiders = lookup(members, large, "bucket", load="bucket_seats").where(~inside).select("doc_id").distinct()
+        loners = verifier.loners(written(outsiders)).withColumn("is_loner", F.lit(True))
+        members = members.join(written(loners), "doc_id", "left")
+        members = written(members.withColumn("label", F.expr("if(is_loner, NULL, label)")))
+        buckets = written(_divided_buckets(members, block_seats))
+
+    members = lookup(members, buckets, "bucket", load="bucket_seats")
     members = members.withColumn("own", F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer)))
     members = members.withColumn("n_others", F.when(inside, outer).otherwise(outer + inner))
     seats = repeat_rows(members, "n_others", "other").where("other != own")
@@ -169,9 +191,10 @@ def _seats_in_divided_buckets(members: DataFrame, labels: DataFrame, block_seats
 
 
 def _candidates(seats: pa.RecordBatch, tiles: list[slice], similarity: Similarity) -> Iterator[np.ndarray]:
-    """Per tile, which seats are not yet connected and look alike. A pair is left to the first band it shares."""
+    """Per tile, which seats have different labels and look alike. A pair is left to the first band it shares."""
     sketches, bands = as_matrix(seats["sketch"]), as_matrix(seats["bands"])
-    labels, band = seats["label"].to_numpy(), seats["band"].to_numpy()
+    labels = seats["label"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    band = seats["band"].to_numpy()
     for tile in tiles:
         earlier = bands[tile, : band[tile.start]]
         is_new = (labels[tile, None] != labels[tile]) & (earlier[:, None] != earlier).all(axis=2)
@@ -209,6 +232,32 @@ class _Verifier:
         sketches, texts = (lookup(rows, ids, "doc_id", room=KEYS_FOR_TEXTS) for rows in (sketches, texts))
         return cls(written(sketches), written(texts.dropDuplicates(["doc_id", "text_key"])), similarity)
 
+    def loners(self, ids: DataFrame) -> DataFrame:
+        """Those of these documents that would miss the threshold with one that has as large a share of own shingles.
+
+        Own shingles are in none of the others. Of two loners, the one with fewer shared shingles bounds their
+        intersection, and the own shingles of both enlarge their union. So no two of them are linked.
+        """
+        similarity, text = self.similarity, ("doc_id", "text_key", "n_shingles")
+
+        @releasing_memory
+        def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+                sets = similarity.shingle_sets(part["text"])
+                sizes = np.array([len(own) for own in sets])
+                holders = part.select(["doc_id", "text_key"]).append_column("n_shingles", sizes)
+                holders = holders.take(np.arange(len(sets)).repeat(sizes))
+                yield holders.append_column("shingle", np.concatenate(sets).view(np.int64))
+
+        texts = lookup(self.texts, ids, "doc_id", room=KEYS_FOR_TEXTS)
+        held = texts.mapInArrow(shingles, "doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, shingle BIGINT")
+        holders = held.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in text))
+        own = holders.where("n = 1").groupBy(*text).agg(F.count("*").alias("n_own"))
+        judged = texts.join(own, ["doc_id", "text_key"], "left")
+        may_link = similarity.reached(F.expr("n_shingles - n_own"), F.expr("n_shingles + n_own"))
+        verdicts = judged.groupBy("doc_id").agg(F.bool_and(may_link.eqNullSafe(False)).alias("is_loner"))
+        return verdicts.where("is_loner").select("doc_id")
+
     def links(self, seats: DataFrame) -> DataFrame:
         """Confirmed links that connect whatever can be connected within each `tile`."""
         similarity = self.similarity

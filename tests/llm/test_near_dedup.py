@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hazecast.llm import queries, queries_sql
+from hazecast.llm import near_dedup, queries, queries_sql
 from hazecast.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from hazecast.llm.odd_sketch import Similarity, sketch_distances
 from tests.llm.support import documents, prose, tally, words
@@ -63,6 +63,22 @@ def test_crowded_buckets_in_small_tiles_lose_no_link(spark, large_tables):
     assert tally(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_a_family_below_the_threshold_takes_few_seats_and_loses_no_link(spark, monkeypatch):
+    texts = [f"{numbered_words(0, 170)} {numbered_words(at, at + 30)}" for at in range(1000, 61_000, 100)]
+    texts += [f"{texts[7]} more", f"{numbered_words(0, 170)} {numbered_words(1900, 1925)}"]
+    n_seats, links = [], near_dedup._Verifier.links
+
+    def counted(verifier, seats):
+        n_seats.append(seats.count())
+        return links(verifier, seats)
+
+    monkeypatch.setattr(near_dedup._Verifier, "links", counted)
+    rule, expected = Similarity(0.85), brute_force(texts, 85)
+    found = find_near_duplicates(documents(spark, texts), rule, block_seats=16)
+    assert tally(found, "doc_id", "n_shingles", "component_id") == expected
+    assert len({label for *_, label in expected}) == 600 and n_seats[1] < len(texts) * rule.banding[0]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     cases = [
         (0, None, 0, 0),
