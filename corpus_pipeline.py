@@ -2,8 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows of those documents, with all their columns.
+
+Every stage reads texts of any length whole and gives an empty table for an empty one. Further columns never affect a
+decision and pass through unchanged, whatever their names. Each stage says how it treats nulls and repeated rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.llm.exact_dedup import drop_exact_copies
@@ -13,31 +18,49 @@ from hazecast.llm.near_dedup import drop_near_duplicates
 from hazecast.llm.odd_sketch import Similarity
 from hazecast.llm.packing import pack_examples
 from hazecast.llm.queries import MIX, SEQUENCE_LIMITS, read, tokenizer_file
-from hazecast.sources.workspace import materialize
+from hazecast.sources.workspace import materialize, materialized
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them."""
+    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them.
+
+    A text that is null, empty or has no letter goes. A row without a label teaches nothing, but is judged like any
+    other. A tie between languages keeps the text if the first by name accepts it. Repeated rows and null ids stay.
+    """
     return drop_rejected(docs, train_language_identifier(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, the one with the smallest id stays."""
+    """Of identical texts, the one with the smallest id stays.
+
+    A null text equals the empty one. Of repeated rows one stays, and a row without an id stays only if no copy has one.
+    """
     return drop_exact_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by a similarity of 0.8 or more of five-word shingles, the smallest id stays."""
+    """Of documents connected by a similarity of 0.8 or more of five-word shingles, the smallest id stays.
+
+    A row without an id, or whose text is null or has no word, is connected to nothing. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words. A repeat keeps its id."""
+    """Leave out or repeat documents until each source has its share of the words. A repeat keeps its id.
+
+    Null is a source and an id like any other. A text that is null or has no word is never taken. Repeated rows each
+    count towards their source's size, and ties are broken by a hash of id and text, so reruns agree.
+    """
     return mix_sources(docs, **MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of at most 1,024 token ids, with the pieces of documents that it holds."""
+    """One row per sequence of at most 1,024 token ids, with the pieces of documents that it holds.
+
+    A null or empty text is the end token alone. Repeated rows are each packed, null ids are carried along, and of
+    pieces that fit equally well the earlier is taken.
+    """
     return pack_examples(docs, tokenizer_file(), SEQUENCE_LIMITS)
 
 
@@ -51,8 +74,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet to the shared folder."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written as Parquet to the shared folder, and removed once the next has been written.
+    """
+    docs, (*filters, (last_name, last_stage)) = read(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as latest:
+        for name, stage in filters:
+            with latest.pop_all():
+                docs = latest.enter_context(materialized(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
