@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hazecast.llm import queries
+from hazecast.sources import filesystem
+from hazecast.sources.workspace import materialize
 from tests.llm.support import documents, prose, tally
-from tests.support import records, snapshot
+from tests.support import records, snapshot, values
 
 PLANS = (
     corpus_pipeline.run,
@@ -25,20 +27,31 @@ PLANS = (
 )
 
 
+def run_watched(spark, docs, folder, monkeypatch) -> tuple:
+    """A copy of what each stage was given, and the last one's result. The stages' own tables must be gone by then."""
+    docs.write.parquet(str(folder / "documents.parquet"))
+    inputs, files = [], []
+
+    def watched(stage):
+        def run(spark, docs, folder):
+            inputs.append(materialize(docs, "watched"))
+            files.append(docs.inputFiles()[0])
+            return stage(spark, docs, folder)
+
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    sequences = corpus_pipeline.run(spark, str(folder))
+    assert [filesystem.exists(spark, path) for path in files] == [True, False, False, False, False]
+    return inputs, sequences
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     clean = [dict(text=prose(100, at), lang="aa", source="abc"[at % 3]) for at in range(90)]
     foreign = [dict(text=prose(100, 0, "oq ith wex ulm fa ju")), dict(text=None)]
     copies = [clean[1], clean[2] | dict(doc_id=2), clean[3] | dict(text=f"{clean[3]['text']} tako")]
     docs = documents(spark, [*clean, *foreign, *copies])
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-
-    inputs = []
-
-    def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs) or stage(spark, docs, folder)
-
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    sequences = corpus_pipeline.run(spark, str(tmp_path))
+    inputs, sequences = run_watched(spark, docs, tmp_path, monkeypatch)
 
     assert all(rows.columns == docs.columns for rows in inputs)
     _, accepted, distinct, unlike, mixed = (sorted(row["doc_id"] for row in records(rows)) for rows in inputs)
@@ -49,6 +62,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert sorted(row["doc_id"] for row in records(first_pieces)) == mixed
 
 
+def test_each_stage_has_an_answer_for_odd_rows(spark):
+    twice = dict(doc_id=3, text=prose(50, 1))
+    rows = [dict(text=None), dict(text=""), dict(text=prose(100_000, 0), lang="aa"), twice, twice]
+    docs = documents(spark, [*rows, dict(doc_id=None, text=prose(50, 2))])
+    with ThreadPoolExecutor(5) as pool:
+        *kept, sequences = pool.map(lambda stage: stage[1](spark, docs, ""), corpus_pipeline.STAGES)
+
+    assert all(rows.columns == docs.columns for rows in kept)
+    accepted, distinct, unlike, mixed = (values(rows, "doc_id", "doc_id") for rows in kept)
+    assert (accepted, distinct, unlike) == ([2, 3, 3, None], [0, 2, 3, None], [0, 1, 2, 3, None])
+    assert set(mixed) == {2, 3, None}
+    first_pieces = sequences.select(F.inline("segments")).where("start = 0")
+    assert values(first_pieces, "doc_id", "doc_id") == [0, 1, 2, 3, 3, None]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for name in ("documents", "labels", "embeddings", "pages", "conversations"):
         queries.read(spark, snapshot("sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
