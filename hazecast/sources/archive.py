@@ -79,7 +79,7 @@ class FileArchive:
         is written last, and a rerun takes up whatever it does not list.
         """
         new = self._manifest.missing(distinct(deliveries))
-        if not (n_new := new.count()):
+        if not (n_new := new.count()) and self._manifest.exists():
             return
         new = new.withColumn("shelf", F.pmod(F.xxhash64("payload_id"), max(_MIN_SHELVES, n_new // _FILES_PER_SHELF)))
         bodies = new.selectExpr("shelf", "payload_id", "coalesce(body, '') AS body")
