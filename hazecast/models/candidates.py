@@ -1,5 +1,6 @@
 """The candidate models that are fitted over all cities at once. Each is a Spark ML `PipelineModel`."""
 
+import gc
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -28,7 +29,7 @@ T = TypeVar("T")
 Candidate = Callable[[DataFrame], PipelineModel]
 
 # The histograms that a task fills in one pass over its rows. Several tasks share an executor's memory.
-_HISTOGRAM_MEGABYTES = 32
+_HISTOGRAM_MEGABYTES = 16
 
 
 class LinearScorer(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -63,6 +64,8 @@ def _fit_in_shards(train: DataFrame, features: Sequence[str], *stages: Estimator
 
 def fit_random_forest(train: DataFrame, features: Sequence[str] = FEATURES, forest: Forest = Forest()) -> PipelineModel:
     """Spark ML's forest over all rows. Not even rounding takes its predictions beyond the range of their labels."""
+    # Earlier forests stay on the JVM's heap until Python has collected the cycles that their handles lie in.
+    gc.collect()
     regressor = RandomForestRegressor(
         numTrees=forest.trees,
         maxDepth=forest.depth,

@@ -8,7 +8,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.concurrency import run_together
 from hazecast.functions.numbers import zero_if_below
 from hazecast.jobs import city_training, pooled_training, refreshing, repairing, tuning
 from hazecast.jobs.service import Service
@@ -150,8 +149,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     service = Service.temporary(spark)
     save = partial(pooled_training.save, spark, folder=service.path("models"), as_of=SNAPSHOT_TIME)
-    saves = (partial(save, horizon, name, model) for name, own in kinds.items() for horizon, model in own.items())
-    published = pooled_training.publish_importances(spark, run_together(spark, saves), service.path("importances"))
+    saved = [save(horizon, name, model) for name, fitted in kinds.items() for horizon, model in fitted.items()]
+    published = pooled_training.publish_importances(spark, saved, service.path("importances"))
     by_feature = published.select("horizon", "model", F.explode("importances").alias("feature", "importance"))
     side_by_side = by_feature.groupBy("horizon", "feature").pivot("model", list(kinds)).max("importance")
     return side_by_side.select(

@@ -107,17 +107,15 @@ def test_shards_grow_with_the_rows_and_stay_bounded_in_size():
     [partial(candidates.fit_random_forest, forest=Forest(2, 2)), partial(candidates.fit_boosted_trees, trees=1)],
     ids=["forest", "boosted"],
 )
-def test_the_session_can_set_the_number_of_tasks_of_a_fit(spark, one_horizon, fit, request):
-    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+def test_the_session_can_set_the_number_of_tasks_of_a_fit(spark, one_horizon, fit, monkeypatch):
+    given, fit_pipeline = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda pipeline, rows: given.append(rows) or fit_pipeline(pipeline, rows))
     spark.conf.set(SHARDS_SETTING, 11)
-    context.setJobGroup(request.node.name, "a fit")
     try:
         fit(one_horizon)
     finally:
         spark.conf.unset(SHARDS_SETTING)
-        context.setLocalProperty("spark.jobGroup.id", None)
-    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(request.node.name)))
-    assert tracker.getStageInfo(max(last_job.stageIds)).numTasks == 11
+    assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in given] == [(11, one_horizon.count())]
 
 
 def bit_rows(spark, label: str):
