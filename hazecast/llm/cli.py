@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.batches import use_small_batches
 from hazecast.llm.chat import format_conversations
 from hazecast.llm.exact_dedup import drop_exact_copies
 from hazecast.llm.language_id import drop_rejected, train_language_identifier
@@ -169,4 +170,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     # Most of the work is done before the write would notice this.
     if filesystem.exists(spark, options.output):
         raise SystemExit(f"{options.output} exists already, and nothing is overwritten.")
+    use_small_batches(spark)
     options.run(spark.read.parquet(options.input), options).write.parquet(options.output)
