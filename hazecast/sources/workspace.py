@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import chain, count
 
@@ -12,8 +12,12 @@ from hazecast.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for long texts and arrays. A reader unpacks a whole row group at once, so these are kept small.
+WIDE_ROWS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 # Writes rows out and returns the written copy.
 Writer = Callable[[DataFrame], DataFrame]
+Options = Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,31 +45,31 @@ def unused_path(spark: SparkSession, path: str) -> str:
     return next(candidate for candidate in attempts if not filesystem.exists(spark, candidate))
 
 
-def _written_copy(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+def _written_copy(rows: DataFrame, folder: str, partition_by: Sequence[str], options: Options) -> DataFrame:
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), options: Options = None) -> DataFrame:
     """Compute rows once and go on from a written copy, which a lost executor cannot take with it."""
-    return _written_copy(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+    return _written_copy(rows, scratch_folder(rows.sparkSession, purpose), partition_by, options)
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, purpose: str, options: Options = None) -> Iterator[DataFrame]:
     """Like `materialize`, for jobs that run on and on: the copy is removed at the end of the block."""
     folder = scratch_folder(rows.sparkSession, purpose)
     try:
-        yield _written_copy(rows, folder)
+        yield _written_copy(rows, folder, (), options)
     finally:
         filesystem.remove_temporary_folder(rows.sparkSession, folder)
 
 
 @contextmanager
-def intermediate_tables(purpose: str) -> Iterator[Writer]:
+def intermediate_tables(purpose: str, options: Options = None) -> Iterator[Writer]:
     """Like `materialized`, for any number of copies that are all removed at the end of the block."""
     with ExitStack() as copies:
-        yield lambda rows: copies.enter_context(materialized(rows, purpose))
+        yield lambda rows: copies.enter_context(materialized(rows, purpose, options))
 
 
 @contextmanager
