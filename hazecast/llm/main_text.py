@@ -1,324 +1,114 @@
 """The main text of web pages: what is left when the substrings that a host repeats from page to page are removed.
 
-The token streams of a host's distinct pages are concatenated, and a suffix array finds the long substrings that
-many of them share. Blocks that these cover are the host's template, and the unique runs remain. Repetition cannot
-reveal what changes with every page, such as adverts and comments, nor anything on a host with a single page, so
-blocks that the markup itself marks as such, or that are mostly links, go as well.
-
-A large host is dealt over shards of bounded size, and their counts are added up. A shard reports only substrings
-that are frequent in it. Wherever the unreported counts could change a decision, the host is counted again in
-full, so the result does not depend on the shards.
-
-A host may have many layouts, none of them on a large share of its pages. So outside marked articles a fixed number
-of pages is enough. Those substrings are all counted, and joined to their pages one by one, however many there are.
+Each page is parsed once, into a stream of tags and words. A suffix array over the streams of a host finds the long
+substrings that its pages share (`host_repeats`). Blocks that these cover are the host's template, and the unique runs
+remain. Repetition cannot reveal what changes with every page, such as adverts and comments, nor anything on a host
+with a single page, so blocks that the markup itself marks as such, or that are mostly links, go as well.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import sequence_hashes, slices, windows, word_hashes
+from hazecast.llm.batches import slices
 from hazecast.llm.columns import id_of, text_of
+from hazecast.llm.host_repeats import COMMON, MARKED, OTHER, PERVASIVE, PROSE, RARE, Repetition, covered_blocks
 from hazecast.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING, MAIN, Block, split_blocks
 from hazecast.llm.joins import lookup
-from hazecast.llm.suffix_array import shared_substrings
 from hazecast.models.shipping import ship_with_tasks
-from hazecast.sources.workspace import Writer, intermediate_tables, materialize
+from hazecast.sources.workspace import WIDE_ROWS, materialize
 
 ship_with_tasks(__name__)
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]{1,255})"
-_BROADCAST_SUBSTRINGS = 4_000_000
+_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_KEY = 64
 _REMEMBERED_PAGES = 200_000
-_MAX_SHARD_BYTES = 16 << 20
 _WRAPPED_SHARE = 0.9
 _PARAGRAPH_CHARS = 200
-_OUTSIDE = "host STRING, page BINARY, content BINARY, substrings ARRAY<BIGINT>, n_prose BIGINT"
-
-# How widely a host repeats a substring.
-_RARE, _COMMON, _PERVASIVE = range(3)
-# Whether a block is in a marked article, could be the article of a page that marks none, or neither.
-_MARKED, _PROSE, _OTHER = range(3)
-
-
-@dataclass(frozen=True)
-class Repetition:
-    """When a substring of `min_tokens` words and tags is template, as a least number and share of a host's pages.
-
-    Articles quote and copy each other, so inside one that is marked as such it takes `pervasive` repetition.
-    Outside, `layout_pages` pages are enough on a host of any size. An unmarked page does not count towards them if
-    such repeats are more than the share `copied` of its prose, for then it is one of many copies of an article.
-    A block goes if the template covers the share `coverage` of its tokens.
-    """
+_PARSED = """
+    page_id BIGINT, url STRING, host BIGINT,
+    content BINARY, is_first BOOLEAN, stream STRING, n_bytes BIGINT, kinds BINARY, marks BINARY"""
+_TEXTS = "page_id BIGINT, url STRING, text STRING, n_chars BIGINT, template_chars BIGINT"
 
-    min_tokens: int = 6
-    common: tuple[int, float] = (2, 0.5)
-    pervasive: tuple[int, float] = (6, 0.8)
-    coverage: float = 0.7
-    layout_pages: int = 20
-    copied: float = 0.8
 
-    def level(self, n_pages: Column, host_pages: Column) -> Column:
-        def reaches(least: int, share: float) -> Column:
-            return (n_pages >= least) & (n_pages >= share * host_pages)
-
-        return F.when(reaches(*self.pervasive), _PERVASIVE).when(reaches(*self.common), _COMMON).otherwise(_RARE)
-
-
-def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_pages: int = 256) -> DataFrame:
+def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_pages: int = 512) -> DataFrame:
     """One row per row of `page_id`, `url` and `html`: `page_id`, `url`, `text`, `n_chars` and `template_chars`.
 
     The text is the kept blocks in page order, one per line. `template_chars` counts the characters of all blocks
     that the host's repeats cover. Pages of any length are read whole, and broken markup is tolerated. A null or
-    empty page has the empty text. Pages with the same visible content, repeated rows among them, count once
+    empty page has the empty text. Pages with the same blocks in the same roles, repeated rows among them, count once
     towards repetition, and each gets its text. A page whose URL is null or has no host is judged by its markup
     alone. Null ids pass through, other columns are ignored, and an empty table gives an empty result.
     """
-    url = F.col("url").cast("string")
-    host = F.lower(F.regexp_extract(text_of("url"), _HOST, 1))
+    name = F.lower(F.regexp_extract(text_of("url"), _HOST, 1))
     pages = pages.select(
-        id_of("page_id").alias("page_id"), url.alias("url"), host.alias("host"), text_of("html").alias("html")
+        id_of("page_id").alias("page_id"),
+        F.col("url").cast("string").alias("url"),
+        F.when(name != "", F.xxhash64(name)).alias("host"),
+        text_of("html").alias("html"),
     )
-    pages = _with_substrings(pages, find_templates(pages.where("host != ''"), rule, shard_pages), "host", "substrings")
-    pages = pages.withColumn("page", F.unhex(F.sha2(F.concat_ws(" ", "host", "html"), 256)))
-    pages = _with_substrings(pages, find_layouts(pages.where("host != ''"), rule), "page", "layout")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["html"])):
-            texts, template_chars = zip(*_main_texts(part, rule))
-            yield pa.record_batch(
-                {
-                    "page_id": part["page_id"],
-                    "url": part["url"],
-                    "text": list(texts),
-                    "n_chars": [len(text) for text in texts],
-                    "template_chars": list(template_chars),
-                }
-            )
-
-    return pages.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT, template_chars BIGINT")
-
-
-def _with_substrings(pages: DataFrame, table: DataFrame, key: str, hashes: str) -> DataFrame:
-    longest = table.agg(F.max(F.size(hashes))).first()[0] or 1
-    return lookup(pages, table, key, "left", load="n_rows", room=_BROADCAST_SUBSTRINGS // (longest + 32)).drop("n_rows")
-
-
-def find_templates(pages: DataFrame, rule: Repetition, shard_pages: int) -> DataFrame:
-    """Per `host` that has a template: the sorted hashes of its `substrings`, their `levels`, and its `n_rows`.
-
-    Each substring is on a fixed share of the host's pages, so a template is never much longer than a page.
-    """
-    with intermediate_tables("host-templates") as written:
-        n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / _MAX_SHARD_BYTES))
-        hosts = written(pages.groupBy("host").agg(n_shards.alias("n_shards"), F.count("*").alias("n_rows")))
-        counts = _count_substrings(pages, hosts, rule, rule.common[1] / 2, written)
-
-        doubtful = written(counts.where("level != highest_level").select("host").distinct())
-        if not doubtful.isEmpty():
-            recounts = _count_substrings(pages, written(hosts.join(doubtful, "host")), rule, 0, written)
-            counts = counts.join(doubtful, "host", "left_anti").unionByName(recounts)
-
-        entries = F.sort_array(F.collect_list(F.struct("substring", "level")))
-        templates = counts.where(F.col("level") > _RARE).groupBy("host").agg(entries.alias("entries"))
-        templates = templates.selectExpr("host", "entries.substring AS substrings", "entries.level AS levels")
-        return materialize(templates.join(hosts.select("host", "n_rows"), "host"), "templates")
-
-
-def find_layouts(pages: DataFrame, rule: Repetition) -> DataFrame:
-    """Per `page` that has a `layout` beyond its host's template: the sorted hashes of that, and its `n_rows`."""
-
-    def occurrences(rows: DataFrame, *columns: str) -> DataFrame:
-        rows = rows.select("host", *columns, F.posexplode("substrings").alias("place", "substring"))
-        return rows.select(F.struct("host", "substring").alias("key"), "place", *columns)
-
-    def frequent(rows: DataFrame) -> DataFrame:
-        return occurrences(rows).groupBy("key").count().where(F.col("count") >= rule.layout_pages)
-
-    def outside_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["html"])):
-            if found := list(_outside_articles(part, rule)):
-                yield pa.RecordBatch.from_pylist(found)
-
-    with intermediate_tables("page-layouts") as written:
-        outside = written(pages.drop("page_id", "url").mapInArrow(outside_articles, _OUTSIDE))
-        distinct = outside.drop("page").dropDuplicates(["content"])
-        repeated = written(frequent(distinct))
+    parsed = materialize(pages.mapInArrow(_parse, _PARSED), "parsed-pages", options=WIDE_ROWS)
+    covered = covered_blocks(parsed.where("host IS NOT NULL AND n_bytes > 0 AND is_first"), rule, shard_pages)
 
-        prose = occurrences(distinct, "content", "n_prose").where("place < n_prose")
-        repeats = lookup(prose, repeated, "key", load="count").groupBy("content", "n_prose").count()
-        copies = repeats.where(F.col("count") > rule.copied * F.col("n_prose"))
-        layouts = written(frequent(distinct.join(copies, "content", "left_anti")))
+    longest = covered.agg(F.max(F.length("levels"))).first()[0] or 0
+    blocks = parsed.select("page_id", "url", "content", "stream", "marks")
+    judged = lookup(blocks, covered, "content", "left", room=_BROADCAST_BYTES // (longest + _BYTES_PER_KEY))
+    return judged.mapInArrow(_main_texts, _TEXTS)
 
-        own = outside.groupBy("host", "page").agg(
-            F.first("substrings").alias("substrings"), F.count("*").alias("n_rows")
-        )
-        found = lookup(occurrences(own, "page", "n_rows"), layouts, "key", load="count").groupBy("page", "n_rows")
-        return materialize(found.agg(F.sort_array(F.collect_list("key.substring")).alias("layout")), "layouts")
 
-
-def _outside_articles(pages: pa.RecordBatch, rule: Repetition) -> Iterator[dict]:
-    """Each page's distinct `substrings` that reach outside its marked article and are not in its host's template.
-
-    On a page without such an article, the first `n_prose` of them lie in the blocks that could be one.
-    """
-    blocks_by_page, streams, kinds = [split_blocks(html) for html in pages["html"].to_pylist()], [], []
-    for blocks in blocks_by_page:
-        own_kinds = _kinds_of(blocks)
-        kinds += own_kinds
-        for block, kind in zip(blocks, own_kinds):
-            streams.append(_ends(_tokens_of(block), rule.min_tokens) if kind == _MARKED else _tokens_of(block))
-    hashes, bounds = _substring_hashes(streams, rule)
-    kinds = np.array(kinds, np.int8).repeat(np.diff(bounds))
-    in_article, in_prose = (_throughout(kinds == kind, rule.min_tokens) for kind in (_MARKED, _PROSE))
-
-    known = zip(pages["host"].to_pylist(), pages["page"].to_pylist(), pages["substrings"], pages["levels"])
-    for (blocks, _, span), (host, page, *template) in zip(_page_spans(blocks_by_page, bounds, rule), known):
-        places = span.start + np.flatnonzero(~in_article[span])
-        places = places[_template_levels(hashes[places], *template) == _RARE]
-        first = set(hashes[places[in_prose[places]]].tolist())
-        if substrings := [*first, *set(hashes[places].tolist()) - first]:
-            content = xxhash.xxh3_128_digest(" ".join([host, *map(_tokens_of, blocks)]).encode())
-            yield {"host": host, "page": page, "content": content, "substrings": substrings, "n_prose": len(first)}
-
-
-def _kinds_of(blocks: list[Block]) -> list[int]:
-    candidates, kinds = _candidates(blocks), [_OTHER] * len(blocks)
-    marked = [at for at in candidates if blocks[at].flags & (ARTICLE | MAIN)]
-    for at in marked or (at for at in candidates if _is_prose(blocks[at])):
-        kinds[at] = _MARKED if marked else _PROSE
-    return kinds
-
-
-def _ends(stream: str, n_tokens: int) -> str:
-    """The first and the last `n_tokens`. No substring of that length reaches further into a block from outside."""
-    *first, rest = stream.split(" ", n_tokens)
-    return " ".join([*first, *rest.rsplit(" ", n_tokens)[-n_tokens:]])
-
-
-def _throughout(holds: np.ndarray, width: int) -> np.ndarray:
-    """For each run of `width` values, whether all are true."""
-    runs = windows(holds, width)
-    return np.logical_and.reduce([runs[:, place] for place in range(width)])
-
-
-def _tokens_of(block: Block) -> str:
-    return f"<{block.tag}> {block.text}"
-
-
-def _distinct_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages as token streams. Copies get the same shard, and a task sends only one of them."""
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages as blocks. Only the first of a task's copies needs to be searched, so a flood of them is not shuffled."""
     seen = set()
     for part in (batch[rows] for batch in batches for rows in slices(batch["html"])):
         if len(seen) > _REMEMBERED_PAGES:
             seen.clear()
-        streams = []
-        for page in part.to_pylist():
-            stream = " ".join(map(_tokens_of, split_blocks(page.pop("html"))))
-            key = xxhash.xxh3_128_intdigest(f"{page['host']} {stream}".encode())
-            if stream and key not in seen:
-                seen.add(key)
-                streams.append({**page, "shard": key % page["n_shards"], "stream": stream})
-        if streams:
-            yield pa.RecordBatch.from_pylist(streams)
-
-
-def _count_substrings(pages: DataFrame, hosts: DataFrame, rule: Repetition, share: float, written: Writer) -> DataFrame:
-    """The substrings on at least `share` of a shard's pages, with their sure `level` and their `highest_level`."""
-
-    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = set()
-        for batch in batches:
-            host, n_shards = batch["host"][0], batch["n_shards"][0].as_py()
-            streams.update(batch["stream"].to_pylist())
-        tokens, bounds = word_hashes(pa.array(list(streams), pa.large_string()))
-        # Most hosts have a few pages. In a host's only shard, too small a count is known to be final.
-        unreported = max(rule.common[0] if n_shards == 1 else 1, math.ceil(share * len(streams))) - 1
-        positions, n_pages = shared_substrings(tokens, bounds, rule.min_tokens, unreported + 1)
-        hashes = sequence_hashes(windows(tokens, rule.min_tokens)[positions]).view(np.int64)
-        # A last row without a substring stands for the shard as a whole.
-        n_rows = len(hashes) + 1
-        yield pa.record_batch(
-            {
-                "host": pa.repeat(host, n_rows),
-                "substring": pa.array(np.append(hashes, 0), mask=np.arange(n_rows) == len(hashes)),
-                "n_pages": np.append(n_pages, len(streams)),
-                "unreported": np.full(n_rows, unreported),
-            }
-        )
-
-    streams = lookup(pages, hosts, "host", load="n_rows").select("host", "n_shards", "html")
-    streams = streams.mapInArrow(_distinct_streams, "host STRING, n_shards BIGINT, shard BIGINT, stream STRING")
-    shards = streams.groupBy("host", "shard")
-    found = shards.applyInArrow(search_shard, "host STRING, substring BIGINT, n_pages BIGINT, unreported BIGINT")
-    sums = written(found.groupBy("host", "substring").agg(*(F.sum(n).alias(n) for n in ("n_pages", "unreported"))))
-
-    totals = sums.where("substring IS NULL").selectExpr("host", "n_pages AS host_pages", "unreported AS slack")
-    counts = lookup(sums.where("substring IS NOT NULL"), totals, "host")
-    at_least, at_most = F.col("n_pages"), F.expr("n_pages + slack - unreported")
-    return counts.select(
-        "host",
-        "substring",
-        rule.level(at_least, F.col("host_pages")).alias("level"),
-        rule.level(at_most, F.col("host_pages")).alias("highest_level"),
-    )
-
+        parsed = []
+        for host, html in zip(part["host"].to_pylist(), part["html"].to_pylist()):
+            blocks = split_blocks(html)
+            (stream, marks), kinds = _packed(blocks), bytes(_kinds_of(blocks))
+            content = xxhash.xxh3_128_digest(f"{host} {stream}".encode() + kinds)
+            parsed.append((content, content not in seen, stream, len(stream.encode()), kinds, marks))
+            seen.add(content)
+        columns = dict(zip(("content", "is_first", "stream", "n_bytes", "kinds", "marks"), map(list, zip(*parsed))))
+        yield pa.record_batch({name: part[name] for name in ("page_id", "url", "host")} | columns)
 
-def _substring_hashes(streams: list[str], rule: Repetition) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the substring that starts at each token, and the bounds of the streams among the tokens."""
-    tokens, bounds = word_hashes(pa.array(streams, pa.large_string()))
-    return sequence_hashes(windows(tokens, rule.min_tokens)).view(np.int64), bounds
 
+def _packed(blocks: list[Block]) -> tuple[str, bytes]:
+    """The stream of tokens, with a block's tag and words on each line, and the blocks' numeric fields."""
+    stream = "\n".join([f"<{block.tag}> {block.text}" for block in blocks])
+    return stream, np.array([block[2:] for block in blocks], "<i4").tobytes()
 
-def _page_spans(
-    blocks_by_page: list[list[Block]], bounds: np.ndarray, rule: Repetition
-) -> Iterator[tuple[list[Block], np.ndarray, slice]]:
-    """Each page's blocks, their bounds among its own tokens, and the range of the substrings that lie within it."""
-    for blocks, (first, last) in zip(blocks_by_page, pairwise(np.cumsum([0, *map(len, blocks_by_page)]))):
-        start, end = bounds[first], max(bounds[first], bounds[last] - rule.min_tokens + 1)
-        yield blocks, bounds[first : last + 1] - start, slice(start, end)
 
+def _unpacked(stream: str, marks: bytes) -> list[Block]:
+    lines = (line.partition("> ") for line in stream.split("\n"))
+    numbers = np.frombuffer(marks, "<i4").reshape(-1, len(Block._fields) - 2).tolist()
+    return [Block(text, tag[1:], *own) for (tag, _, text), own in zip(lines, numbers)]
 
-def _template_levels(hashes: np.ndarray, substrings: pa.ListScalar, levels: pa.ListScalar) -> np.ndarray:
-    if not substrings.is_valid:
-        return np.full(len(hashes), _RARE)
-    template = substrings.values.to_numpy()
-    places = template[:-1].searchsorted(hashes)
-    return np.where(template[places] == hashes, levels.values.to_numpy()[places], _RARE)
 
+def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (batch[rows] for batch in batches for rows in slices(batch["stream"])):
+        texts, template_chars = [], []
+        for stream, marks, levels in zip(*(part[name].to_pylist() for name in ("stream", "marks", "levels"))):
+            blocks = _unpacked(stream, marks)
+            levels = list(levels or [RARE] * len(blocks))
+            texts.append("\n".join(block.text for block in _content(blocks, levels)))
+            template_chars.append(sum(len(block.text) for block, level in zip(blocks, levels) if level > RARE))
+        found = {"text": texts, "n_chars": list(map(len, texts)), "template_chars": template_chars}
+        yield pa.record_batch({"page_id": part["page_id"], "url": part["url"], **found})
 
-def _main_texts(pages: pa.RecordBatch, rule: Repetition) -> Iterator[tuple[str, int]]:
-    blocks_by_page = [split_blocks(html) for html in pages["html"].to_pylist()]
-    hashes, bounds = _substring_hashes([_tokens_of(block) for blocks in blocks_by_page for block in blocks], rule)
 
-    known = zip(pages["layout"], pages["substrings"], pages["levels"])
-    for (blocks, own_bounds, span), (layout, *template) in zip(_page_spans(blocks_by_page, bounds, rule), known):
-        own = hashes[span]
-        found = _template_levels(own, *template)
-        if layout.is_valid:
-            layout = layout.values.to_numpy()
-            found[(found == _RARE) & (layout.take(layout.searchsorted(own), mode="clip") == own)] = _COMMON
-        block_levels = _levels_of_blocks(found, own_bounds, rule) if found.any() else [_RARE] * len(blocks)
-        template_chars = sum(len(block.text) for block, level in zip(blocks, block_levels) if level)
-        yield "\n".join(block.text for block in _content(blocks, block_levels)), template_chars
-
-
-def _levels_of_blocks(found: np.ndarray, bounds: np.ndarray, rule: Repetition) -> list[int]:
-    """The highest level at which each block is covered, from the level of the substring that starts at each token."""
-    needed, levels = rule.coverage * np.diff(bounds), np.zeros(len(bounds) - 1, int)
-    for level in (_COMMON, _PERVASIVE):
-        covered = np.zeros(bounds[-1], int)
-        covered[np.flatnonzero(found >= level)[:, None] + np.arange(rule.min_tokens)] = 1
-        levels += np.add.reduceat(covered, bounds[:-1]) >= needed
-    return levels.tolist()
+def _kinds_of(blocks: list[Block]) -> list[int]:
+    candidates, kinds = _candidates(blocks), [OTHER] * len(blocks)
+    marked = [at for at in candidates if blocks[at].flags & (ARTICLE | MAIN)]
+    for at in marked or (at for at in candidates if _is_prose(blocks[at])):
+        kinds[at] = MARKED if marked else PROSE
+    return kinds
 
 
 def _is_furniture(block: Block) -> bool:
@@ -357,7 +147,7 @@ def _without_suspects(candidates: list[tuple[Block, int]]) -> list[tuple[Block,
     """A suspect stays if it has a paragraph, or as much other prose, that the host does not repeat."""
     unique = Counter({0: _PARAGRAPH_CHARS})
     for block, level in candidates:
-        if block.suspect and _is_prose(block) and level < (_PERVASIVE if block.flags & (ARTICLE | MAIN) else _COMMON):
+        if block.suspect and _is_prose(block) and level < (PERVASIVE if block.flags & (ARTICLE | MAIN) else COMMON):
             unique[block.suspect] += _PARAGRAPH_CHARS if block.tag == "p" else len(block.text)
     return [pair for pair in candidates if unique[pair[0].suspect] >= _PARAGRAPH_CHARS] or candidates
 
@@ -370,12 +160,12 @@ def _content(blocks: list[Block], levels: list[int]) -> list[Block]:
     if marked := [pair for pair in candidates if pair[0].flags & (ARTICLE | MAIN)]:
         articles, rest = ([pair for pair in marked if pair[0].flags & ARTICLE == flag] for flag in (ARTICLE, 0))
         # Beside more unique prose in the main element, an article element is only a teaser.
-        is_teaser = size(articles) < size([pair for pair in rest if _is_prose(pair[0]) and pair[1] == _RARE])
+        is_teaser = size(articles) < size([pair for pair in rest if _is_prose(pair[0]) and pair[1] == RARE])
         marked = rest if is_teaser else articles or rest
-        unique = [pair for pair in marked if pair[1] < _PERVASIVE]
+        unique = [pair for pair in marked if pair[1] < PERVASIVE]
         # An article that is mostly repeats is one of many copies, not a template.
         kept = unique if 2 * size(unique) >= size(marked) else marked
     else:
-        prose = [pair for pair in candidates if _is_prose(pair[0]) and pair[1] < _PERVASIVE]
-        kept = [pair for pair in prose if pair[1] == _RARE] or prose
+        prose = [pair for pair in candidates if _is_prose(pair[0]) and pair[1] < PERVASIVE]
+        kept = [pair for pair in prose if pair[1] == RARE] or prose
     return [block for block, _ in kept]

@@ -30,22 +30,22 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         sorted_depth += step
 
 
-def shared_substrings(
-    tokens: np.ndarray, bounds: np.ndarray, length: int, min_streams: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each substring of `length` tokens that is in at least `min_streams` streams, and in how many.
+def substring_intervals(
+    tokens: np.ndarray, bounds: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted suffixes whose first `length` tokens lie in one stream: their positions, intervals and streams.
 
-    Stream i is `tokens[bounds[i]:bounds[i + 1]]`. No substring crosses a bound, and repeats within a stream
-    count once. A longer shared substring appears as all its parts of this length.
+    Stream i is `tokens[bounds[i]:bounds[i + 1]]`. The intervals are numbered from 0, one for each distinct substring.
+    A longer shared substring appears as all its parts of this length.
     """
     positions, intervals = suffix_array(tokens, length)
-    large_enough = np.bincount(intervals)[intervals] >= min_streams
-    positions, intervals = positions[large_enough], intervals[large_enough]
-    streams = np.searchsorted(bounds, positions, side="right") - 1
+    streams = np.arange(len(bounds) - 1).repeat(np.diff(bounds))[positions]
     inside = positions + length <= bounds[streams + 1]
-    positions, intervals, streams = positions[inside], intervals[inside], streams[inside]
+    return positions[inside], np.cumsum(np.diff(intervals[inside], prepend=-1) > 0) - 1, streams[inside]
 
-    n_streams = np.bincount(np.unique(intervals * len(bounds) + streams) // len(bounds))
-    firsts = group_starts(intervals)
-    firsts = firsts[n_streams[intervals[firsts]] >= min_streams]
-    return positions[firsts], n_streams[intervals[firsts]]
+
+def count_streams(intervals: np.ndarray, streams: np.ndarray, n_intervals: int) -> np.ndarray:
+    """In how many streams each interval has one of these suffixes. Repeats within a stream count once."""
+    n_streams = streams.max(initial=0) + 1
+    pairs = np.sort(intervals.astype(np.int64) * n_streams + streams)
+    return np.bincount(pairs[group_starts(pairs)] // n_streams, minlength=n_intervals)
