@@ -1,7 +1,8 @@
 """Interpolated Kneser-Ney models of characters (Chen and Goodman, 1999), counted by Spark and kept in sorted arrays."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 from unicodedata import category
 
@@ -20,6 +21,8 @@ ship_with_tasks(__name__)
 SYMBOLS_AT_ONCE = 1 << 20
 
 _SPACE = ord(" ")
+# Bits are rounded to such steps. Their sums are then exact, and do not depend on the order of adding.
+_STEPS_PER_BIT = 1 << 24
 
 
 class Grams(NamedTuple):
@@ -29,6 +32,12 @@ class Grams(NamedTuple):
     gram_at: np.ndarray
     text_at: np.ndarray
 
+    def only(self, wanted: np.ndarray) -> "Grams":
+        """The places of the wanted ones among the distinct n-grams."""
+        places = wanted[self.gram_at]
+        numbers = np.cumsum(wanted, dtype=np.int32) - 1
+        return Grams(self.distinct[wanted], numbers[self.gram_at[places]], self.text_at[places])
+
 
 def character_grams(texts: Sequence[str], order: int) -> Iterator[Grams]:
     """The n-gram that ends at every symbol of every text that has a letter, in stretches of bounded length.
@@ -94,21 +103,35 @@ class SortedTable(NamedTuple):
         distinct, places = np.unique(hashes.to_numpy().view(np.uint64), return_index=True)
         return cls(distinct, values.to_numpy()[places].astype(np.float32))
 
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+    def get(self, hashes: np.ndarray, default: float | np.ndarray) -> np.ndarray:
         if not len(self.hashes):
             return np.full(len(hashes), default)
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
+class JoinedTables(NamedTuple):
+    """Two tables with different hashes, read as one."""
+
+    first: SortedTable
+    second: SortedTable
+
+    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        return self.first.get(hashes, self.second.get(hashes, default))
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """The discounted share that each n-gram has of its context, and what each context leaves to the shorter one."""
 
-    shares: SortedTable
-    backoffs: SortedTable
+    shares: SortedTable | JoinedTables
+    backoffs: SortedTable | JoinedTables
     alphabet_size: int
 
+    def joined_with(self, rest: "CharacterModel") -> "CharacterModel":
+        shares, backoffs = JoinedTables(self.shares, rest.shares), JoinedTables(self.backoffs, rest.backoffs)
+        return CharacterModel(shares, backoffs, self.alphabet_size)
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each row's last symbol after the others."""
         probability = np.full(len(grams), 1 / self.alphabet_size)
@@ -120,11 +143,18 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class StoredModel:
-    """A model that stays in the written table of `weights`, which it shares with those of the other corpora."""
+    """A model that stays in the written table of `weights`, which it shares with those of the other corpora.
+
+    Only its `frequent` part is collected. For the hashes in that part, the weights of all corpora are collected.
+    """
 
     corpus: int
     weights: DataFrame
-    alphabet_size: int
+    frequent: CharacterModel
+
+    @property
+    def alphabet_size(self) -> int:
+        return self.frequent.alphabet_size
 
 
 def models_of(weights: pa.Table, corpora: Sequence[int], alphabet_size: int) -> list[CharacterModel]:
@@ -137,25 +167,36 @@ def models_of(weights: pa.Table, corpora: Sequence[int], alphabet_size: int) ->
     return [model(weights.filter(pc.field("corpus") == corpus)) for corpus in corpora]
 
 
-def needed_hashes(texts: Sequence[str], order: int) -> np.ndarray:
-    """The distinct hashes of all n-grams and contexts that a model looks up to score these texts."""
-    hashes = [np.empty(0, np.uint64)]
-    for distinct, _, _ in character_grams(texts, order):
-        for length in range(1, order + 1):
-            hashes += [np.unique(sequence_hashes(distinct[:, -length:end])) for end in (None, -1)]
-    return np.unique(np.concatenate(hashes)).view(np.int64)
+def known_hashes(models: Iterable[CharacterModel]) -> SortedTable:
+    """True for each hash that any of the models has a weight for."""
+    hashes = np.unique(np.concatenate([table.hashes for model in models for table in (model.shares, model.backoffs)]))
+    return SortedTable(hashes, np.ones(len(hashes), bool))
 
 
-def cross_entropies(models: Sequence[CharacterModel], texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol, with a row per text and a column per model, and each text's number of symbols."""
-    bits, n_symbols = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
-    for distinct, gram_at, text_at in character_grams(texts, order):
-        counts = np.diff(np.searchsorted(text_at, np.arange(len(texts) + 1, dtype=np.int32)))
+def needed_hashes(grams: np.ndarray) -> np.ndarray:
+    """One row per n-gram, with the hashes of all the n-grams and contexts that a model looks up to score it."""
+    lengths = range(1, grams.shape[1] + 1)
+    return np.column_stack([sequence_hashes(grams[:, -length:end]) for length in lengths for end in (None, -1)])
+
+
+def total_bits(
+    models: Sequence[CharacterModel], stretches: Iterable[Grams], n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of these places, with a row per text and a column per model, and each text's number of places."""
+    bits, n_symbols = np.zeros((n_texts, len(models))), np.zeros(n_texts, np.int64)
+    for distinct, gram_at, text_at in stretches:
+        counts = np.diff(np.searchsorted(text_at, np.arange(n_texts + 1, dtype=np.int32)))
         present, gram_at = counts > 0, gram_at.astype(np.int64)
         n_symbols += counts
         for column, model in enumerate(models):
-            surprise = -np.log2(model.probabilities(distinct))
+            surprise = np.rint(-np.log2(model.probabilities(distinct)) * _STEPS_PER_BIT) / _STEPS_PER_BIT
             bits[present, column] += np.add.reduceat(surprise.take(gram_at), (np.cumsum(counts) - counts)[present])
+    return bits, n_symbols
+
+
+def cross_entropies(models: Sequence[CharacterModel], texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits per symbol, with a row per text and a column per model, and each text's number of symbols."""
+    bits, n_symbols = total_bits(models, character_grams(texts, order), len(texts))
     return bits / np.maximum(n_symbols, 1)[:, None], n_symbols
 
 
@@ -164,7 +205,8 @@ def estimate_models(
 ) -> dict[int, CharacterModel] | dict[int, StoredModel]:
     """One model per `corpus` of `count_grams`, with every n-gram.
 
-    They are collected if they have at most `max_entries` n-grams together, and otherwise stay in a table.
+    They are collected if they have at most `max_entries` n-grams together. Otherwise they stay in a table, and at
+    most that many of their most frequent weights are collected.
     """
     entries = written(_counts_of_every_order(counts, order))
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
@@ -182,8 +224,9 @@ def estimate_models(
     weighted = entries.join(F.broadcast(totals), ["corpus", "length"]).withColumns(
         {"share": (F.col("n") - discount) / total, "backoff": discount * F.count("*").over(context) / total}
     )
-    hashed = weighted.select("corpus", "share", "backoff", "length", "gram")
-    hashed = written(hashed.mapInArrow(_hash, "corpus INT, share DOUBLE, backoff DOUBLE, gram BIGINT, context BIGINT"))
+    hashed = weighted.select("corpus", "occurrences", "share", "backoff", "length", "gram")
+    schema = "corpus INT, occurrences BIGINT, share DOUBLE, backoff DOUBLE, gram BIGINT, context BIGINT"
+    hashed = written(hashed.mapInArrow(_hash, schema))
     shares = hashed.selectExpr("corpus", "false AS is_backoff", "gram AS hash", "float(share) AS value")
     backoffs = hashed.selectExpr("corpus", "true AS is_backoff", "context AS hash", "float(backoff) AS value")
     weights = shares.unionByName(backoffs.distinct())
@@ -191,7 +234,19 @@ def estimate_models(
     if sum(sizes.values()) <= max_entries:
         return dict(zip(sizes, models_of(weights.toArrow(), list(sizes), alphabet_size)))
     weights = materialize(weights, "language-weights")
-    return {corpus: StoredModel(corpus, weights, alphabet_size) for corpus in sizes}
+    frequent = models_of(_frequent_weights(weights, hashed, max_entries, written), list(sizes), alphabet_size)
+    return {corpus: StoredModel(corpus, weights, part) for corpus, part in zip(sizes, frequent)}
+
+
+def _frequent_weights(weights: DataFrame, entries: DataFrame, max_weights: int, written: Writer) -> pa.Table:
+    """All weights of the hashes that the corpus looks up most often, as far down as `max_weights` allows."""
+    uses = entries.select(F.explode(F.array("gram", "context")).alias("hash"), "occurrences")
+    # Frequencies fall into about 500 bands at most.
+    bands = uses.groupBy("hash").agg(F.floor(8 * F.log2(F.sum("occurrences"))).alias("band"))
+    banded = written(weights.join(bands, "hash"))
+    bands, sizes = zip(*sorted(banded.groupBy("band").count().collect(), reverse=True))
+    fitting = [band for band, total in zip(bands, accumulate(sizes)) if total <= max_weights]
+    return banded.where(F.col("band").isin(fitting)).toArrow()
 
 
 def _counts_of_every_order(counts: DataFrame, order: int) -> DataFrame:

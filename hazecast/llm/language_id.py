@@ -4,8 +4,8 @@ The limit is calibrated per language on texts that trial models have not seen. I
 texts cost under their own language and under the nearest other, which is what an unknown language would cost.
 It is raised where more than the tolerated share of them would be rejected.
 
-Models keep every n-gram. Small ones are broadcast. Larger ones stay in a table, and each block of texts is joined to
-the part of them that it needs, which gives the same verdicts.
+Models keep every n-gram. Small ones are broadcast. Of larger ones only the frequent part is, and the rare n-grams
+of the texts are joined to the rest, which gives the same verdicts. No text is shuffled to be scored.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import releasing_memory, slices
+from hazecast.llm.batches import as_matrix, releasing_memory, slices
 from hazecast.llm.columns import text_of
 from hazecast.llm.joins import KEYS_FOR_TEXTS, lookup
 from hazecast.llm.kneser_ney import (
@@ -26,11 +26,10 @@ from hazecast.llm.kneser_ney import (
     count_grams,
     cross_entropies,
     estimate_models,
-    models_of,
-    needed_hashes,
 )
+from hazecast.llm.stored_scoring import stored_cross_entropies
 from hazecast.models.shipping import broadcast, ship_with_tasks
-from hazecast.sources.workspace import intermediate_tables, materialize
+from hazecast.sources.workspace import WIDE_ROWS, intermediate_tables, materialize
 
 ship_with_tasks(__name__)
 
@@ -63,12 +62,14 @@ class LanguageIdentifier:
 
     def judge(self, texts: list[str]) -> pa.StructArray:
         self._require_collected()
-        entropies, n_symbols = cross_entropies(list(self.models.values()), texts, self.order)
+        return self._decide(*cross_entropies(list(self.models.values()), texts, self.order))
+
+    def _decide(self, entropies: np.ndarray, n_symbols: np.ndarray) -> pa.StructArray:
         # Guessing symbols evenly is the rival of last resort, and the only answer without any model.
         guessing = np.log2(max((model.alphabet_size for model in self.models.values()), default=1))
-        entropies = np.column_stack([entropies, np.full(len(texts), guessing)])
+        entropies = np.column_stack([entropies, np.full(len(entropies), guessing)])
         best = entropies[:, : max(1, len(self.models))].argmin(axis=1)
-        lowest = entropies[np.arange(len(texts)), best]
+        lowest = entropies[np.arange(len(entropies)), best]
         rivals = np.where(np.arange(entropies.shape[1]) == best[:, None], np.inf, entropies)
 
         # Symbols of one text are far from independent, so evidence grows only with the root of their number.
@@ -119,27 +120,20 @@ class LanguageIdentifier:
 
     def _joined_verdicts(self, texts: DataFrame) -> DataFrame:
         """A written table with the `verdict` and the `n_rows` of each distinct `key` and `text`."""
-        names, corpora = list(self.models), [model.corpus for model in self.models.values()]
-        weights, alphabet_size = self.models[names[0]].weights, self.models[names[0]].alphabet_size
-        limits, order = self.limits, self.order
-
-        def ask(block: pa.Table) -> pa.Table:
-            hashes = needed_hashes(block["text"].to_pylist(), order)
-            return pa.table({"block": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
-
-        def identify(block: pa.Table, found: pa.Table) -> pa.Table:
-            own = LanguageIdentifier(dict(zip(names, models_of(found, corpora, alphabet_size))), limits, order)
-            return block.select(["key", "n_rows"]).append_column("verdict", own.judge(block["text"].to_pylist()))
-
-        with intermediate_tables("language-blocks") as written:
-            texts = written(texts.groupBy("key", "text").agg(F.count("*").alias("n_rows")))
-            n_bytes = texts.agg(F.sum(F.octet_length("text") + F.octet_length("key"))).first()[0] or 0
-            blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), n_bytes // _BLOCK_BYTES + 1)).groupBy("block")
-            # A block asks for each hash once, so even the commonest n-gram is a small part of the join.
-            asked = blocks.applyInArrow(ask, "block BIGINT, hash BIGINT")
-            found = asked.join(weights.where(F.col("corpus").isin(corpora)), "hash").groupBy("block")
-            schema = f"key BINARY, n_rows BIGINT, verdict STRUCT<{_VERDICT}>"
-            return materialize(blocks.cogroup(found).applyInArrow(identify, schema), "language-verdicts")
+        frequent = replace(self, models={name: model.frequent for name, model in self.models.items()})
+        # Its size is bounded by `max_entries`.
+        shared = broadcast(texts.sparkSession, frequent)
+
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                verdicts = shared.value._decide(as_matrix(batch["entropies"]), batch["n_symbols"].to_numpy())
+                yield batch.select(["key"]).append_column("verdict", verdicts)
+
+        with intermediate_tables("language-blocks", WIDE_ROWS) as written:
+            scored = stored_cross_entropies(list(self.models.values()), texts, self.order, _BLOCK_BYTES, written)
+            verdicts = scored.mapInArrow(decide, f"key BINARY, verdict STRUCT<{_VERDICT}>").groupBy("key")
+            verdicts = verdicts.agg(F.count("*").alias("n_rows"), F.first("verdict").alias("verdict"))
+            return materialize(verdicts, "language-verdicts")
 
 
 def train_language_identifier(

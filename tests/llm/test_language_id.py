@@ -77,11 +77,14 @@ def test_a_model_beyond_the_bound_keeps_every_gram_and_is_a_distribution(spark):
         assert model.probabilities(grams).sum() == pytest.approx(1)
 
 
-def test_a_tiny_bound_gives_the_same_verdicts(spark, large_tables, monkeypatch):
+@pytest.mark.parametrize("bound", [0, 25, 900])
+def test_a_tiny_bound_gives_the_same_verdicts(spark, large_tables, monkeypatch, bound):
     monkeypatch.setattr(language_id, "_BLOCK_BYTES", 1000)
     training = [dict(text=prose(40, at, SYLLABLES[lang]), lang=lang) for lang in ("aa", "bb") for at in range(80)]
-    whole, tiny = (train_language_identifier(documents(spark, training), max_entries=n) for n in (100_000, 25))
+    whole, tiny = (train_language_identifier(documents(spark, training), max_entries=n) for n in (100_000, bound))
     assert tiny.limits == whole.limits and tiny.is_stored and not whole.is_stored
+    collected = [table for model in tiny.models.values() for table in (model.frequent.shares, model.frequent.backoffs)]
+    assert min(bound, 1) <= sum(len(table.hashes) for table in collected) <= bound
 
     texts = [prose(3 * at, f"new {at}", syllables) for syllables in SYLLABLES.values() for at in range(10)]
     docs = documents(spark, [None, "12 😀", "漢字", *texts, *[dict(doc_id=None, text=texts[9])] * 9])
