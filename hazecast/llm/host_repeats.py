@@ -34,7 +34,7 @@ RARE, COMMON, PERVASIVE = range(3)
 # Whether a block is in a marked article, could be the article of a page that marks none, or neither.
 MARKED, PROSE, OTHER = range(3)
 
-_SHARD_BYTES = 1 << 20
+_SHARD_BYTES = 4 << 20
 _SHARDS = """
     host BIGINT, shard BIGINT, unreported BIGINT, n_pages ARRAY<INT>, n_outside ARRAY<INT>,
     contents ARRAY<BINARY>, n_prose ARRAY<BIGINT>, page_bounds ARRAY<BIGINT>, block_bounds ARRAY<BIGINT>,
@@ -137,11 +137,12 @@ class _Shard(NamedTuple):
         return pa.record_batch({name: [value] for name, value in (head | counts | self._asdict()).items()})
 
 
-def covered_blocks(pages: DataFrame, rule: Repetition, shard_pages: int) -> DataFrame:
+def covered_blocks(pages: DataFrame, sizes: DataFrame, rule: Repetition, shard_pages: int) -> DataFrame:
     """A written table with the `levels` of the blocks, a byte each, of every `content` that has a covered block.
 
-    `pages` is a written table of the `host` as a number, a key of host and `content`, the `stream` of tokens with one
-    line per block, its `n_bytes`, and the `kinds` of the blocks, a byte each. Rows with equal content count once.
+    `pages` has the `host` as a number, a key of host and `content`, the `stream` of tokens with one line per block, and
+    the `kinds` of the blocks, a byte each. Rows with equal content count once. The shards are planned from `sizes`,
+    which has the `host` and the rough `n_bytes` of each page.
     """
 
     def discount_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +159,7 @@ def covered_blocks(pages: DataFrame, rule: Repetition, shard_pages: int) -> Data
 
     with intermediate_tables("host-repeats", WIDE_ROWS) as written:
         n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum("n_bytes") / _SHARD_BYTES))
-        hosts = pages.groupBy("host").agg(n_shards.alias("n_shards"), F.count("*").alias("n_rows"))
+        hosts = sizes.groupBy("host").agg(n_shards.alias("n_shards"), F.count("*").alias("n_rows"))
         hosts = written(hosts.where(F.col("n_rows") >= rule.fewest_pages))
         shards = written(_sorted_shards(pages, hosts, rule, rule.pervasive[1] / 2))
         repeats = _merged_intervals(shards, rule, written)

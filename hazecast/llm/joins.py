@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm.columns import id_of, text_key
@@ -16,6 +16,11 @@ BUSY_KEYS = 16_384
 _REPEATS_AT_ONCE = 4096
 
 
+def broadcast_room(spark: SparkSession, room: int) -> int:
+    """How many rows may be broadcast: `room`, unless the session allows fewer."""
+    return max(1, min(room, int(spark.conf.get(BROADCAST_ROWS_SETTING, str(room)))))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", load: str | None = None, room: int = BUSY_KEYS
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def lookup(
     If the table is larger, those are the keys with more than a `room`-th of all rows, which then skip the
     shuffle. `load` names the table's column that says how many rows have the key; without it they are counted.
     """
-    room = max(1, min(room, int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(room)))))
+    room = broadcast_room(rows.sparkSession, room)
     if table.count() <= room:
         return rows.join(F.broadcast(table), key, how)
 

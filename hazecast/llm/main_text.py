@@ -1,9 +1,12 @@
 """The main text of web pages: what is left when the substrings that a host repeats from page to page are removed.
 
-Each page is parsed once, into a stream of tags and words. A suffix array over the streams of a host finds the long
+Each page is parsed into a stream of tags and words. A suffix array over the streams of a host finds the long
 substrings that its pages share (`host_repeats`). Blocks that these cover are the host's template, and the unique runs
 remain. Repetition cannot reveal what changes with every page, such as adverts and comments, nor anything on a host
 with a single page, so blocks that the markup itself marks as such, or that are mostly links, go as well.
+
+A page is parsed for the search and again for its text. Keeping the streams beside their shuffled copy would take
+half as much disk again.
 """
 
 from collections import Counter
@@ -19,7 +22,7 @@ from hazecast.llm.batches import slices
 from hazecast.llm.columns import id_of, text_of
 from hazecast.llm.host_repeats import COMMON, MARKED, OTHER, PERVASIVE, PROSE, RARE, Repetition, covered_blocks
 from hazecast.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING, MAIN, Block, split_blocks
-from hazecast.llm.joins import lookup
+from hazecast.llm.joins import broadcast_room, lookup
 from hazecast.models.shipping import ship_with_tasks
 from hazecast.sources.workspace import WIDE_ROWS, materialize
 
@@ -33,7 +36,7 @@ _WRAPPED_SHARE = 0.9
 _PARAGRAPH_CHARS = 200
 _PARSED = """
     page_id BIGINT, url STRING, host BIGINT,
-    content BINARY, is_first BOOLEAN, stream STRING, n_bytes BIGINT, kinds BINARY, marks BINARY"""
+    content BINARY, is_first BOOLEAN, stream STRING, kinds BINARY, marks BINARY"""
 _TEXTS = "page_id BIGINT, url STRING, text STRING, n_chars BIGINT, template_chars BIGINT"
 
 
@@ -53,13 +56,17 @@ def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_p
         F.when(name != "", F.xxhash64(name)).alias("host"),
         text_of("html").alias("html"),
     )
-    parsed = materialize(pages.mapInArrow(_parse, _PARSED), "parsed-pages", options=WIDE_ROWS)
-    covered = covered_blocks(parsed.where("host IS NOT NULL AND n_bytes > 0 AND is_first"), rule, shard_pages)
+    parsed = pages.mapInArrow(_parse, _PARSED)
+    sizes = pages.where("host IS NOT NULL").select("host", F.octet_length("html").alias("n_bytes"))
+    covered = covered_blocks(parsed.where("host IS NOT NULL AND stream != '' AND is_first"), sizes, rule, shard_pages)
 
-    longest = covered.agg(F.max(F.length("levels"))).first()[0] or 0
+    n_covered, longest = covered.agg(F.count("*"), F.max(F.length("levels"))).first()
+    room = broadcast_room(pages.sparkSession, _BROADCAST_BYTES // ((longest or 0) + _BYTES_PER_KEY))
     blocks = parsed.select("page_id", "url", "content", "stream", "marks")
-    judged = lookup(blocks, covered, "content", "left", room=_BROADCAST_BYTES // (longest + _BYTES_PER_KEY))
-    return judged.mapInArrow(_main_texts, _TEXTS)
+    if n_covered > room:
+        # A join that sets busy keys apart reads its rows more than once.
+        blocks = materialize(blocks, "parsed-pages", options=WIDE_ROWS)
+    return lookup(blocks, covered, "content", "left", room=room).mapInArrow(_main_texts, _TEXTS)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,9 +80,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = split_blocks(html)
             (stream, marks), kinds = _packed(blocks), bytes(_kinds_of(blocks))
             content = xxhash.xxh3_128_digest(f"{host} {stream}".encode() + kinds)
-            parsed.append((content, content not in seen, stream, len(stream.encode()), kinds, marks))
+            parsed.append((content, content not in seen, stream, kinds, marks))
             seen.add(content)
-        columns = dict(zip(("content", "is_first", "stream", "n_bytes", "kinds", "marks"), map(list, zip(*parsed))))
+        columns = dict(zip(("content", "is_first", "stream", "kinds", "marks"), map(list, zip(*parsed))))
         yield pa.record_batch({name: part[name] for name in ("page_id", "url", "host")} | columns)
 
 
