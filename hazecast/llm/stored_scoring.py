@@ -2,7 +2,7 @@
 
 A few n-grams make up most of any text, so the broadcast frequent part of the models scores most places where the text
 lies. A block of texts writes down these partial sums and its remaining places. The hashes that those need are joined
-to the table of weights, once per block, and the sums are completed.
+to the table of weights, once for a whole bundle of blocks, and the sums are completed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,9 +29,10 @@ from hazecast.sources.workspace import Writer
 
 ship_with_tasks(__name__)
 
+_BUNDLE_BYTES = 64 << 20
 _BLOCKS = """
     keys ARRAY<BINARY>, bits ARRAY<DOUBLE>, n_symbols ARRAY<BIGINT>, hashes ARRAY<BIGINT>,
-    rest ARRAY<STRUCT<distinct BINARY, gram_at BINARY, text_at BINARY>>"""
+    rest ARRAY<STRUCT<distinct BINARY, gram_at BINARY, text_at BINARY>>, number BIGINT"""
 
 
 def stored_cross_entropies(
@@ -45,23 +46,24 @@ def stored_cross_entropies(
 
     @releasing_memory
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_bytes = 0
         for block in (batch[rows] for batch in batches for rows in slices(batch["text"], block_bytes)):
-            row = _partial_sums(block["text"].to_pylist(), frequent.value, known.value, order)
-            yield pa.record_batch({"keys": [block["key"].to_pylist()]} | row)
+            sums = _partial_sums(block["text"].to_pylist(), frequent.value, known.value, order)
+            row = pa.record_batch({"keys": [block["key"].to_pylist()]} | sums)
+            yield row.append_column("number", pa.array([n_bytes // _BUNDLE_BYTES]))
+            n_bytes += row.nbytes
 
-    def complete(block: pa.Table, found: pa.Table) -> pa.Table:
-        keys, bits, n_symbols, rest = (block[name][0].values for name in ("keys", "bits", "n_symbols", "rest"))
+    def complete(bundle: pa.Table, found: pa.Table) -> pa.Table:
         whole = list(map(CharacterModel.joined_with, frequent.value, models_of(found, corpora, alphabet_size)))
-        more_bits, more_symbols = total_bits(whole, (_read(order, **own) for own in rest.to_pylist()), len(keys))
-        n_symbols = n_symbols.to_numpy() + more_symbols
-        entropies = (bits.to_numpy().reshape(more_bits.shape) + more_bits) / np.maximum(n_symbols, 1)[:, None]
-        return pa.table({"key": keys, "n_symbols": n_symbols, "entropies": as_lists(entropies)})
-
-    blocks = written(texts.mapInArrow(begin, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
-    # A block asks for each hash once, and never for a frequent one, so no hash is a large part of the join.
-    asked = blocks.select("block", F.explode("hashes").alias("hash"))
+        rows = zip(*(bundle[name] for name in ("keys", "bits", "n_symbols", "rest")))
+        return pa.concat_tables(_completed(whole, order, *(field.values for field in row)) for row in rows)
+
+    bundle = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("number")
+    blocks = written(texts.mapInArrow(begin, _BLOCKS).withColumn("bundle", bundle))
+    # A bundle asks for each hash once, and never for a frequent one, so no hash is a large part of the join.
+    asked = blocks.select("bundle", F.explode("hashes").alias("hash")).distinct()
     found = asked.hint("merge").join(models[0].weights.where(F.col("corpus").isin(corpora)), "hash")
-    answered = blocks.drop("hashes").groupBy("block").cogroup(found.withColumnRenamed("block", "to").groupBy("to"))
+    answered = blocks.drop("hashes").groupBy("bundle").cogroup(found.withColumnRenamed("bundle", "to").groupBy("to"))
     return answered.applyInArrow(complete, "key BINARY, n_symbols BIGINT, entropies ARRAY<DOUBLE>")
 
 
@@ -86,6 +88,14 @@ def _partial_sums(texts: list[str], models: Sequence[CharacterModel], known: Sor
     }
 
 
-def _read(order: int, distinct: bytes, gram_at: bytes, text_at: bytes) -> Grams:
-    places = (np.frombuffer(field, np.int32) for field in (gram_at, text_at))
-    return Grams(np.frombuffer(distinct, np.uint32).reshape(-1, order), *places)
+def _completed(
+    models: Sequence[CharacterModel], order: int, keys: pa.Array, bits: pa.Array, n_symbols: pa.Array, rest: pa.Array
+) -> pa.Table:
+    def stretch(distinct: bytes, gram_at: bytes, text_at: bytes) -> Grams:
+        places = (np.frombuffer(field, np.int32) for field in (gram_at, text_at))
+        return Grams(np.frombuffer(distinct, np.uint32).reshape(-1, order), *places)
+
+    more_bits, more_symbols = total_bits(models, (stretch(**own) for own in rest.to_pylist()), len(keys))
+    all_symbols = n_symbols.to_numpy() + more_symbols
+    entropies = (bits.to_numpy().reshape(more_bits.shape) + more_bits) / np.maximum(all_symbols, 1)[:, None]
+    return pa.table({"key": keys, "n_symbols": all_symbols, "entropies": as_lists(entropies)})
