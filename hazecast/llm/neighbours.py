@@ -4,37 +4,23 @@ Queries travel to the shards in blocks. Each visits the shard of its nearest lis
 goes with it to all other shards, so their tests abandon candidates from the start and few results are shuffled.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import as_matrix, group_starts
 from hazecast.llm.dimension_scan import Leaders, scan_list
-from hazecast.llm.joins import lookup
-from hazecast.llm.vector_index import (
-    ROWS_AT_ONCE,
-    InvertedFile,
-    Layout,
-    VectorIndex,
-    draw,
-    in_steps,
-    stored_vectors,
-    usable_vectors,
-)
+from hazecast.llm.probing import Probes, best_per_query, probed_lists, probes_for_recall, visit_in_blocks
+from hazecast.llm.vector_index import InvertedFile, VectorIndex, stored_vectors, usable_vectors
 from hazecast.models.shipping import ship_with_tasks
-from hazecast.operators.crowding import shuffle_partitions
-from hazecast.settings import SEED
 from hazecast.sources.workspace import Writer, intermediate_tables, materialize
 
 ship_with_tasks(__name__)
 
 _QUERIES_PER_BLOCK = 2048
-_VISITS = "query BIGINT, shard BIGINT, lists ARRAY<INT>, is_first BOOLEAN"
 _FOUND = "query BIGINT, query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
@@ -69,83 +55,21 @@ def _search_file(
 ) -> DataFrame:
     with intermediate_tables("neighbours") as written:
         queries = written(queries.withColumn("query", F.monotonically_increasing_id()))
-        layout, n_probes = index.layout, probes or probes_for_recall(index, queries, k, recall)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_visits(part, layout.value, n_probes, k) for part in in_steps(batches))
-
-        visits = written(queries.mapInArrow(route, _VISITS))
+        reach = Probes(probes, probes) if probes else probes_for_recall(index, queries, k, recall)
+        visits = written(_visits(probed_lists(index, queries, reach, k, written)))
         unbounded = queries.withColumn("floor", F.lit(None).cast("double"))
         first = written(_scan(index, visits.where("is_first"), unbounded, k, caution, written))
         floors = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         others = _scan(index, visits.where("NOT is_first"), queries.join(floors, "query", "left"), k, caution, written)
-        best = _best(first.unionByName(others), k).select("query_id", "rank", "vec_id", "score")
+        best = best_per_query(first.unionByName(others), k).select("query_id", "rank", "vec_id", "score")
         return materialize(best, "nearest")
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
-def probes_for_recall(index: InvertedFile, queries: DataFrame, k: int, recall: float, n_trials: int = 256) -> int:
-    """The fewest lists that hold the share `recall` of the true neighbours of `n_trials` queries, by brute force."""
-    trials = draw(queries, n_trials, queries.count(), SEED)
-    if not len(trials):
-        return 1
-    ids, vectors = trials["id"].to_numpy(), as_matrix(trials["vector"])
-
-    def exhaustive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best_scores = np.full((len(ids), k), -np.inf)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            members = stored_vectors({**row, "blocks": []})
-            for start in range(0, len(members.ids), ROWS_AT_ONCE):
-                some = members.take(slice(start, start + ROWS_AT_ONCE))
-                scores = np.where(ids[:, None] == some.ids, -np.inf, vectors @ some.originals.T)
-                scores = np.hstack([best_scores, scores])
-                places = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-                best_scores = np.take_along_axis(scores, places, axis=1)
-                is_new = (places >= k) & (best_scores > -np.inf)
-                found = {"query": is_new.nonzero()[0], "vec_id": some.ids[places[is_new] - k]}
-                lists = np.full(is_new.sum(), row["list"])
-                yield pa.record_batch({**found, "score": best_scores[is_new], "list": lists})
-
-    found = index.lists.drop("blocks").mapInArrow(exhaustive, "query BIGINT, vec_id BIGINT, score DOUBLE, list BIGINT")
-    truth = _best(found, k).toArrow()
-    if not len(truth):
-        return 1
-    turns = _lists_by_affinity(vectors, index.layout.value).argsort(axis=1)
-    return int(np.quantile(turns[truth["query"].to_numpy(), truth["list"].to_numpy()], recall, method="higher")) + 1
-
-
-def _lists_by_affinity(vectors: np.ndarray, layout: Layout) -> np.ndarray:
-    return np.argsort(-layout.codebook.affinities(vectors), axis=1, kind="stable")
-
-
-def _visits(queries: pa.RecordBatch, layout: Layout, n_probes: int, k: int) -> pa.RecordBatch:
+def _visits(probed: DataFrame) -> DataFrame:
     """One row per query and shard that it must visit, with the lists to scan there."""
-    ordered = _lists_by_affinity(as_matrix(queries["vector"]), layout)
-    sizes = layout.list_sizes[ordered]
-    wanted = (np.arange(ordered.shape[1]) < n_probes) | (np.cumsum(sizes, axis=1) - sizes <= k)
-    rows, turns = np.nonzero(wanted & (sizes > 0))
-    lists = ordered[rows, turns]
-
-    first_shards, n_shards = layout.shards_of(lists)
-    shards = (first_shards - np.cumsum(n_shards) + n_shards).repeat(n_shards) + np.arange(n_shards.sum())
-    rows, lists = rows.repeat(n_shards), lists.repeat(n_shards)
-    is_first = shards == shards[np.searchsorted(rows, rows)]
-
-    order = np.lexsort((shards, rows))
-    starts = group_starts((rows * (shards.max(initial=0) + 1) + shards)[order])
-    heads, offsets = order[starts], np.append(starts, len(order)).astype(np.int32)
-    return pa.record_batch(
-        {
-            "query": queries["query"].take(rows[heads]),
-            "shard": shards[heads],
-            "lists": pa.ListArray.from_arrays(offsets, lists[order].astype(np.int32)),
-            "is_first": is_first[heads],
-        }
-    )
+    parts = probed.withColumn("shard", F.explode(F.sequence("first_shard", "last_shard")))
+    is_first = F.expr("bool_or(turn = 1 AND shard = first_shard)")
+    return parts.groupBy("query", "shard").agg(F.collect_list("list").alias("lists"), is_first.alias("is_first"))
 
 
 def _scan(
@@ -165,14 +89,4 @@ def _scan(
         found = {"vec_id": leaders.ids[rows, places], "score": leaders.scores[rows, places]}
         return pa.table({"query": visitors["query"].take(rows), "query_id": asking.ids[rows], **found})
 
-    n_blocks = F.ceil(F.count("*") / _QUERIES_PER_BLOCK)
-    demand = written(visits.groupBy("shard").agg(n_blocks.alias("n_blocks")))
-    visitors = lookup(visits, demand, "shard", load="n_blocks").join(queries, "query")
-    visitors = visitors.withColumn("block", F.pmod(F.xxhash64("query"), "n_blocks"))
-    blocks = demand.select("shard", F.explode(F.expr("sequence(0L, n_blocks - 1)")).alias("block"))
-    # The work is all computation, so the number of tasks is fixed rather than adapted to the few bytes.
-    visitors, lists = (
-        side.repartition(shuffle_partitions(queries.sparkSession), "shard", "block").groupBy("shard", "block")
-        for side in (visitors, index.lists.join(blocks, "shard"))
-    )
-    return visitors.cogroup(lists).applyInArrow(scan_shard, _FOUND)
+    return visit_in_blocks(visits, queries, index.lists, "shard", _QUERIES_PER_BLOCK, scan_shard, _FOUND, written)

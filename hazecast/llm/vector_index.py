@@ -8,23 +8,28 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import as_matrix
+from hazecast.llm.batches import as_lists, as_matrix
+from hazecast.llm.centroids import (
+    ROWS_AT_ONCE,
+    SAMPLE_ROWS_PER_CENTROID,
+    directions_of,
+    norms_of,
+    spherical_means,
+    split_cells,
+)
 from hazecast.llm.columns import id_of
 from hazecast.llm.dimension_scan import Vectors
+from hazecast.llm.joins import lookup
 from hazecast.models.shipping import broadcast, ship_with_tasks
 from hazecast.settings import SEED
-from hazecast.sources.workspace import materialize, materialized
+from hazecast.sources.workspace import intermediate_tables, materialize
 
 ship_with_tasks(__name__)
 
-ROWS_AT_ONCE = 512
-
 _MIN_SHARDS = 8
-_SAMPLE_ROWS_PER_LIST = 16
-_KMEANS_STEPS = 10
 _LISTS = "shard BIGINT, list INT, ids BINARY, originals BINARY, norms BINARY, blocks ARRAY<BINARY>"
 
 
@@ -35,40 +40,25 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return vectors.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    """Scaled first, so that no square overflows or vanishes."""
-    largest = np.abs(vectors).max(axis=1)
-    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
-
-
 @dataclass(frozen=True)
 class Codebook:
-    """The unit centroid of each list, and the rotation."""
+    """The unit centroid of each cell, and the rotation."""
 
     centroids: np.ndarray
     rotation: np.ndarray
     block_width: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, block_width: int, seed: int) -> "Codebook":
-        """Spherical k-means, started from the first rows of a sample in random order."""
-        directions = (sample / _norms(sample)[:, None]).astype(np.float32)
-        centroids = directions[:n_lists].copy()
-        parts = np.array_split(directions, math.ceil(len(directions) / ROWS_AT_ONCE))
-        for _ in range(_KMEANS_STEPS):
-            sums = np.zeros_like(centroids)
-            np.add.at(sums, np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts]), directions)
-            lengths = np.linalg.norm(sums, axis=1)
-            centroids[lengths > 0] = sums[lengths > 0] / lengths[lengths > 0, None]
+    def fit(cls, sample: np.ndarray, n_cells: int, block_width: int, seed: int) -> "Codebook":
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((sample.shape[1],) * 2))
-        return cls(centroids, rotation, block_width)
+        return cls(spherical_means(sample, n_cells), rotation, block_width)
 
     def affinities(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors / _norms(vectors)[:, None]).astype(np.float32) @ self.centroids.T
+        return directions_of(vectors) @ self.centroids.T
 
     def encode(self, rows: pa.Table) -> Vectors:
         originals = as_matrix(rows["vector"])
-        norms = _norms(originals)
+        norms = norms_of(originals)
         rotated = (originals / norms[:, None] @ self.rotation).astype(np.float32)
         blocks = np.hsplit(rotated, range(self.block_width, rotated.shape[1], self.block_width))
         return Vectors(rows["id"].to_numpy(), originals, norms, [np.ascontiguousarray(block) for block in blocks])
@@ -76,24 +66,46 @@ class Codebook:
 
 @dataclass(frozen=True)
 class Layout:
-    """The lists lie end to end and are cut into equal shards, so small lists share one and a crowded list has many."""
+    """The lists are numbered cell by cell, and every `section_lists` of them form a section of the directory."""
 
     codebook: Codebook
-    list_sizes: np.ndarray
-    shard_rows: int
+    cell_sizes: np.ndarray
+    section_lists: int
+
+    @property
+    def n_lists(self) -> np.ndarray:
+        """Per cell, so that a list holds about the root of the number of all rows."""
+        shares = np.rint(self.cell_sizes / math.sqrt(max(1, self.cell_sizes.sum())))
+        return np.maximum(shares, self.cell_sizes > 0).astype(np.int64)
 
-    def shards_of(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first shard of each of these non-empty lists, and how many it lies in."""
-        ends = np.cumsum(self.list_sizes)[lists]
-        first = (ends - self.list_sizes[lists]) // self.shard_rows
-        return first, (ends - 1) // self.shard_rows - first + 1
+    def cells_of(self, lists: np.ndarray) -> np.ndarray:
+        return np.searchsorted(np.cumsum(self.n_lists), lists, side="right")
+
+    def sections_of(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first section of each of these non-empty cells, and how many it lies in."""
+        ends = np.cumsum(self.n_lists)[cells]
+        first = (ends - self.n_lists[cells]) // self.section_lists
+        return first, (ends - 1) // self.section_lists - first + 1
+
+    def cell_table(self) -> pa.Table:
+        """Where the rows and lists of each non-empty cell begin, and how many it has."""
+        sizes, n_lists = self.cell_sizes, self.n_lists
+        rows = {"first_row": np.cumsum(sizes) - sizes, "n_rows": sizes}
+        lists = {"first_list": np.cumsum(n_lists) - n_lists, "n_lists": n_lists}
+        cells = {"cell": np.arange(len(sizes), dtype=np.int32), "cell_centroid": as_lists(self.codebook.centroids)}
+        return pa.table({**cells, **rows, **lists}).take(np.flatnonzero(sizes))
 
 
 @dataclass(frozen=True)
 class InvertedFile:
-    """The vectors of one length. `lists` is a written table with one row for each list's part of each shard."""
+    """The vectors of one length, in two written tables.
+
+    The lists lie end to end and are cut into equal shards, so small lists share one and a crowded list has many.
+    `directory` has each list's centroid, size and shards, and `lists` one row for each list's part of each shard.
+    """
 
     layout: Broadcast[Layout]
+    directory: DataFrame
     lists: DataFrame
 
 
@@ -128,8 +140,9 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable vector, those of each length by themselves. Repeated rows are each indexed.
 
-    The centroids are fitted on a sample of at most `sample_values` numbers, which also bounds their own size.
-    There are about as many lists as the root of the number of rows, as far as the sample can support them.
+    There are about as many lists as the root of the number of rows, at any size. They are found in two levels, cells
+    and then each cell's lists. Every fit takes a sample of at most `sample_values` numbers, which also bounds the
+    centroids that are broadcast or lie in one task.
     A shard holds about `shard_values` numbers. Without usable vectors the index is empty.
     """
     vectors = usable_vectors(rows, id_column, vector_column)
@@ -146,13 +159,15 @@ def _build_file(
     spark = vectors.sparkSession
     sample = draw(vectors, max(1, sample_values // dimension), n_rows, seed)
     sample = as_matrix(sample["vector"]) if len(sample) else np.ones((1, dimension))
-    n_lists = max(1, min(math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    codebook = broadcast(spark, Codebook.fit(sample, n_lists, block_width, seed))
+    most_centroids = max(1, sample_values // dimension // SAMPLE_ROWS_PER_CENTROID)
+    n_cells = max(1, min(math.isqrt(n_rows), len(sample) // SAMPLE_ROWS_PER_CENTROID))
+    shard_rows = max(1, min(shard_values // dimension, math.ceil(n_rows / _MIN_SHARDS)))
+    codebook = broadcast(spark, Codebook.fit(sample, n_cells, block_width, seed))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_steps(batches):
             nearest = codebook.value.affinities(as_matrix(part["vector"])).argmax(axis=1)
-            yield part.append_column("list", pa.array(nearest, pa.int32()))
+            yield part.append_column("cell", pa.array(nearest, pa.int32()))
 
     def store(members: pa.Table) -> pa.Table:
         *arrays, blocks = codebook.value.encode(members.sort_by("id"))
@@ -160,17 +175,37 @@ def _build_file(
         keys = {name: members[name][:1] for name in ("shard", "list")}
         return pa.table({**keys, **row, "blocks": [[block.tobytes() for block in blocks]]})
 
-    assigned = vectors.mapInArrow(assign, "id BIGINT, vector ARRAY<DOUBLE>, list INT")
-    with materialized(assigned, "assigned-vectors") as assigned:
-        sizes = np.zeros(n_lists, np.int64)
-        for number, size in assigned.groupBy("list").count().collect():
+    with intermediate_tables("assigned-vectors") as written:
+        assigned = written(vectors.mapInArrow(assign, "id BIGINT, vector ARRAY<DOUBLE>, cell INT"))
+        sizes = np.zeros(n_cells, np.int64)
+        for number, size in assigned.groupBy("cell").count().collect():
             sizes[number] = size
-        shard_rows = max(1, min(shard_values // dimension, math.ceil(n_rows / _MIN_SHARDS)))
-        extents = pa.table({"list": np.arange(n_lists), "first": np.cumsum(sizes) - sizes, "size": sizes})
-        placed = assigned.join(F.broadcast(spark.createDataFrame(extents)), "list")
+        layout = Layout(codebook.value, sizes, most_centroids)
+        cells = spark.createDataFrame(layout.cell_table())
+        listed, centroids = split_cells(assigned, cells, layout.section_lists, shard_rows, seed, written)
+        directory = materialize(_directory(listed, centroids, cells, layout.section_lists, shard_rows), "directory")
+        placed = lookup(listed, directory.select("list", "first", "size"), "list", load="size")
         placed = placed.withColumn("shard", F.expr(f"(first + pmod(xxhash64(id), size)) DIV {shard_rows}"))
         lists = materialize(placed.groupBy("shard", "list").applyInArrow(store, _LISTS), "vector-index")
-    return InvertedFile(broadcast(spark, Layout(codebook.value, sizes, shard_rows)), lists)
+    return InvertedFile(broadcast(spark, layout), directory, lists)
+
+
+def _directory(
+    listed: DataFrame, centroids: DataFrame, cells: DataFrame, section_lists: int, shard_rows: int
+) -> DataFrame:
+    """One row per non-empty list. A list without a centroid of its own has its cell's."""
+    sizes = listed.groupBy("cell", "list").agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("end", F.sum("size").over(Window.partitionBy("cell").orderBy("list")))
+    lists = sizes.join(centroids, "list", "left").join(F.broadcast(cells), "cell")
+    return lists.withColumn("first", F.expr("first_row + end - size")).selectExpr(
+        f"list DIV {section_lists} AS section",
+        "list",
+        "coalesce(centroid, cell_centroid) AS centroid",
+        "first",
+        "size",
+        f"first DIV {shard_rows} AS first_shard",
+        f"(first + size - 1) DIV {shard_rows} AS last_shard",
+    )
 
 
 def draw(vectors: DataFrame, n_wanted: int, n_rows: int, seed: int) -> pa.Table:

@@ -10,7 +10,8 @@ from hazecast.llm import queries
 from hazecast.llm.batches import as_lists
 from hazecast.llm.dimension_scan import survivors
 from hazecast.llm.neighbours import search
-from hazecast.llm.vector_index import Codebook, build_index
+from hazecast.llm.probing import probes_for_recall
+from hazecast.llm.vector_index import Codebook, build_index, usable_vectors
 from tests.llm.support import generated, with_clashing_columns
 from tests.support import records, snapshot, values
 
@@ -49,6 +50,40 @@ def test_clusters_of_unequal_norms_with_a_third_of_the_rows_on_one_vector(spark,
     assert recall_of(records(search(index, rows.where("vec_id % 20 = 0"), 10), "query_id", "rank"), vectors, 10) >= 0.9
 
 
+def test_lists_keep_growing_with_the_rows_when_the_sample_supports_only_six_cells(spark):
+    dice = np.random.default_rng(1)
+    vectors = dice.normal(size=(100, 24))[dice.integers(100, size=6400)] + 0.2 * dice.normal(size=(6400, 24))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    for n_rows in (400, 6400):
+        index = build_index(rows.where(f"vec_id < {n_rows}"), sample_values=24 * 6 * 16)
+        directory = index.files[24].directory
+        assert len(index.files[24].layout.value.codebook.centroids) == 6
+        assert directory.count() == pytest.approx(math.sqrt(n_rows), rel=0.15)
+        assert sum(values(directory, "size")) == n_rows
+        assert max(values(directory.groupBy("section").count(), "count")) <= 6
+
+    asking = rows.where("vec_id % 20 = 0")
+    assert probes_for_recall(index.files[24], usable_vectors(asking, "vec_id", "embedding"), 10, 0.97).lists <= 16
+    assert recall_of(records(search(index, asking, 10), "query_id", "rank"), vectors, 10) >= 0.9
+
+
+def test_probing_every_list_of_a_crowded_cell_equals_brute_force(spark, large_tables):
+    vectors = np.random.default_rng(2).normal(size=(900, 8))
+    vectors[::3] = vectors[0]
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, sample_values=8 * 3 * 16, shard_values=8 * 40)
+    found = search(index, rows.where("vec_id % 20 = 0"), 5, probes=99)
+    assert recall_of(records(found, "query_id", "rank"), vectors, 5) == 1
+
+
+def test_one_probe_still_gives_k_results_where_rows_of_one_id_leave_cells_unsampled(spark):
+    vectors = np.random.default_rng(3).normal(size=(2500, 4))
+    rows = embeddings(spark, [(number % 3, vector) for number, vector in enumerate(vectors.tolist())])
+    index = build_index(rows, sample_values=4 * 2 * 16)
+    assert sum(values(index.files[4].directory, "size")) == 2500
+    assert search(index, embeddings(spark, [(7, [1.0, 0.0, 0.0, 0.0])]), 2400, probes=1).count() == 2400
+
+
 def test_far_candidates_are_abandoned_before_their_later_blocks_are_read():
     class Counted(np.ndarray):
         rows_read = 0
