@@ -4,7 +4,7 @@ import gc
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -92,11 +92,18 @@ def fit_boosted_trees(
     return _fit_in_shards(train, features, regressor)
 
 
-def standard_candidates(seed: int = SEED) -> dict[str, Candidate]:
+class Settings(NamedTuple):
+    """What tuning can choose: the ridge penalty and the forest's depth."""
+
+    penalty: float = 1.0
+    depth: int = Forest().depth
+
+
+def standard_candidates(seed: int = SEED, settings: Settings = Settings()) -> dict[str, Candidate]:
     """In the order that decides a tie."""
     return {
-        "Ridge": fit_linear,
-        "RandomForest": partial(fit_random_forest, forest=Forest(seed=seed)),
+        "Ridge": partial(fit_linear, alpha=settings.penalty),
+        "RandomForest": partial(fit_random_forest, forest=Forest(depth=settings.depth, seed=seed)),
         "GBT": partial(fit_boosted_trees, seed=seed),
     }
 
