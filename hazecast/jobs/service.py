@@ -65,6 +65,11 @@ class Service:
         run_together(self.spark, copies)
         return self
 
+    def compact(self) -> None:
+        """Rewrite the store without its superseded versions, and gather each log's many appends in one folder."""
+        tables = (self.store, self.registry, self.alert_log, self.quarantine, self.refreshed)
+        run_together(self.spark, (table.compact for table in tables))
+
     def loader(self, locations: DataFrame) -> FeatureLoader:
         return FeatureLoader(self.store, self.quarantine, self.refreshed, locations, self.home)
 

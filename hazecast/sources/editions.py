@@ -17,6 +17,8 @@ from hazecast.sources.tables import empty_table
 from hazecast.sources.workspace import materialized
 
 _EDITION = re.compile(r"edition=(\d+)")
+# With the underscore, a reader of a log's whole folder skips its compacted copies and counts no row twice.
+_COMPACTED = "_through-"
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,13 @@ class Editions:
 
     def complete(self) -> list[str]:
         """Paths of the finished editions, oldest first."""
-        markers = filesystem.matching(self.spark, self.folder, "edition=*/_SUCCESS")
-        return [self._path(number) for number in sorted(int(_EDITION.match(name)[1]) for name in markers)]
+        return list(self.complete_after(0).values())
+
+    def complete_after(self, last: int) -> dict[int, str]:
+        """The same by number, for those after `last`. Earlier editions are not looked into."""
+        later = ",".join(f"{number:06d}" for number in self._numbers() if number > last) if last else "*"
+        markers = filesystem.matching(self.spark, self.folder, f"edition={{{later}}}/_SUCCESS") if later else []
+        return {number: self._path(number) for number in sorted(int(_EDITION.match(name)[1]) for name in markers)}
 
     def latest(self) -> str | None:
         return next(filter(self._is_complete, map(self._path, reversed(self._numbers()))), None)
@@ -63,7 +70,7 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 
 class Log:
-    """A Parquet table that only grows, by one edition per append."""
+    """A Parquet table that only grows, by one edition per append. `compact` keeps it quick to read."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, identity: Sequence[str]):
         self.spark = spark
@@ -75,8 +82,13 @@ class Log:
         return self._editions.latest() is not None
 
     def read(self) -> DataFrame:
-        paths = self._editions.complete()
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        return self._read(self._parts())
+
+    def compact(self) -> None:
+        """Copy all rows into one folder, which readers take instead of the editions so far once it is complete."""
+        parts = self._parts()
+        if len(parts) > 1:
+            self._compacted(max(parts)).publish(self._read(parts).hint("rebalance").write.format("parquet"))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose identity is not in the log yet."""
@@ -95,3 +107,18 @@ class Log:
     def append_missing(self, rows: DataFrame) -> None:
         """Add only what is not logged yet, so that a rerun repeats nothing."""
         self.append_any(self.missing(rows))
+
+    def _parts(self) -> dict[int, str]:
+        """The newest compacted copy and the editions after it, each under the last edition that it holds."""
+        names = filesystem.matching(self.spark, self._editions.folder, f"{_COMPACTED}*")
+        for last in sorted((int(name.removeprefix(_COMPACTED)) for name in names), reverse=True):
+            if path := self._compacted(last).latest():
+                return {last: path, **self._editions.complete_after(last)}
+        return self._editions.complete_after(0)
+
+    def _compacted(self, last: int) -> Editions:
+        return Editions(self.spark, f"{self._editions.folder}/{_COMPACTED}{last:06d}")
+
+    def _read(self, parts: dict[int, str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*parts.values()) if parts else empty_table(self.spark, self.schema)
