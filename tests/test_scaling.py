@@ -38,3 +38,11 @@ def test_a_tree_tries_a_cut_only_where_a_bin_ends(monkeypatch):
     nodes = np.sort(tree_math.grow_whole(rows, np.arange(1), 1, 1), order="code")
     assert (nodes["feature"][0], nodes["cut"][0], list(nodes["mean"][1:])) == (1, 1, [0, 1000])
     assert sum(tried) == 3
+
+
+def test_the_network_keeps_each_gate_in_an_array_of_its_own():
+    x, layers = np.random.default_rng(0).normal(size=(9, 4)), lstm_math._layers(lstm_math.initial_weights(4, 0), 4)
+    (_, slopes), (hidden, _), *_ = lstm_math._forward(layers, x, None)[1]
+    entry, offer, output = np.hsplit(x @ layers[0][:-1] + layers[0][-1], 3)
+    assert hidden == pytest.approx(np.tanh(np.tanh(offer) / (1 + np.exp(-entry))) / (1 + np.exp(-output)))
+    assert slopes.shape == (3, 9, 64) and slopes.flags.c_contiguous
