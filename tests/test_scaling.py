@@ -46,3 +46,16 @@ def test_the_network_keeps_each_gate_in_an_array_of_its_own():
     entry, offer, output = np.hsplit(x @ layers[0][:-1] + layers[0][-1], 3)
     assert hidden == pytest.approx(np.tanh(np.tanh(offer) / (1 + np.exp(-entry))) / (1 + np.exp(-output)))
     assert slopes.shape == (3, 9, 64) and slopes.flags.c_contiguous
+
+
+def test_forests_are_shuffled_once_to_score_their_test_rows(spark, plan_of):
+    keys, features = ("string(id) AS city", "int(id % 3) AS horizon"), (f"0D AS {name}" for name in STAND_IN_FEATURES)
+    test = spark.range(9).selectExpr(*keys, "id AS draw_no", "1D AS label", *features)
+    groups = spark.range(9).selectExpr(*keys, "id * 50000 AS last_test_no", "array(1D) AS weights", "0D AS intercept")
+    fitted = table(spark, forests.FORESTS_SCHEMA, [dict(city="1", horizon=1, forest=b"")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_of(city_training._test_scores(test, groups, fitted))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum("forest" in columns for columns in shuffled_columns(plan)) == 1
