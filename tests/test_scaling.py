@@ -59,3 +59,9 @@ def test_forests_are_shuffled_once_to_score_their_test_rows(spark, plan_of):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum("forest" in columns for columns in shuffled_columns(plan)) == 1
+
+
+def test_too_many_keys_to_list_still_spare_most_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_BROADCAST_KEYS", 10)
+    kept = values(versions.narrowed_to(spark.range(20_000), spark.range(1000), 1000), "id", "id")
+    assert kept[:1000] == list(range(1000)) and len(kept) < 1400
