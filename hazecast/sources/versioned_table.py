@@ -18,7 +18,7 @@ class VersionedTable:
     """Of the rows that share a key, the one with the greatest `version` counts.
 
     A change costs only the rows it touches, and a write that stops halfway leaves only whole, valid
-    rows behind. A table `by_day` is divided into folders by its `utc_date` column.
+    rows behind. A table `by_day` is divided into folders by its `utc_date` column, which follows from the key.
     """
 
     def __init__(
@@ -53,7 +53,11 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).option("basePath", edition).parquet(*paths)
 
     def current(self) -> DataFrame:
-        return newest_per(self.versions(), self.key, self.version)
+        """Most keys have one version, so rows are shuffled first: sorting whole files ahead of that would only spill.
+
+        Ranges keep neighbouring keys together, and those compress well.
+        """
+        return newest_per(self.versions().repartitionByRange(*self.key), self.key, self.version)
 
     def current_around(self, keys: DataFrame, n_keys: int, days: Collection[date]) -> DataFrame:
         """The current rows of some days: all those that match `keys` in its columns, and perhaps others."""

@@ -65,3 +65,9 @@ def test_too_many_keys_to_list_still_spare_most_other_rows(spark, monkeypatch):
     monkeypatch.setattr(versions, "MAX_BROADCAST_KEYS", 10)
     kept = values(versions.narrowed_to(spark.range(20_000), spark.range(1000), 1000), "id", "id")
     assert kept[:1000] == list(range(1000)) and len(kept) < 1400
+
+
+def test_the_whole_store_is_read_back_without_sorting_its_files(spark, service, plan_of):
+    current = service.adopt(store_rows(spark, [dict(ts=hour(0)), dict(ts=hour(0)), dict(ts=hour(30))])).store.current()
+    assert SORT_AHEAD_OF_SHUFFLE not in plan_of(current)
+    assert values(current, "row_id", "ts") == [1, 2]
