@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import diagnostics, labels, training_data
+from hazecast.operators.crowding import tasks_for
 from hazecast.operators.history import city_histories, current_rows
 from hazecast.operators.training_data import MATRIX_COLUMNS, MODEL_KEY, TRAINING_COLUMNS
 from hazecast.schemas import POLLUTANTS, STORE_KEY, TARGETS, WEATHER
@@ -22,7 +23,9 @@ def shifted_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shifted_targets_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same labels by clock time, which gaps and off-hour rows cannot shift."""
-    return city_histories(Tables(spark, data_dir).feature_store, ["us_aqi"]).apply(labels.targets_by_time)
+    store = Tables(spark, data_dir).feature_store
+    # Each narrow row unfolds into five wider ones, so tasks that were sized by bytes would hold too many.
+    return city_histories(store, ["us_aqi"], tasks_for(store)).apply(labels.targets_by_time)
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

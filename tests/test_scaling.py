@@ -71,3 +71,11 @@ def test_the_whole_store_is_read_back_without_sorting_its_files(spark, service,
     current = service.adopt(store_rows(spark, [dict(ts=hour(0)), dict(ts=hour(0)), dict(ts=hour(30))])).store.current()
     assert SORT_AHEAD_OF_SHUFFLE not in plan_of(current)
     assert values(current, "row_id", "ts") == [1, 2]
+
+
+def test_labels_by_time_take_more_tasks_for_more_rows(spark, tmp_path):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = store_rows(spark, [dict(city=str(at // 5), us_aqi=1.0) for at in range(10 * n_tasks)])
+    rows.write.parquet(f"{tmp_path}/feature_store.parquet")
+    with groups_limited_to(spark, 10):
+        assert training_data.shifted_targets_by_time(spark, str(tmp_path)).rdd.getNumPartitions() == n_tasks
