@@ -79,3 +79,10 @@ def test_labels_by_time_take_more_tasks_for_more_rows(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/feature_store.parquet")
     with groups_limited_to(spark, 10):
         assert training_data.shifted_targets_by_time(spark, str(tmp_path)).rdd.getNumPartitions() == n_tasks
+
+
+def test_a_summary_of_many_updates_shuffles_only_the_rows_that_pass_a_filter(spark, toy_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_BROADCAST_KEYS", 0)
+    summary = store.ingest_summary(spark, toy_dir)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(summary)
+    assert_same_rows(summary, expected_rows(store_sql.INGEST_SUMMARY, toy_dir))
