@@ -86,3 +86,16 @@ def test_a_summary_of_many_updates_shuffles_only_the_rows_that_pass_a_filter(spa
     summary = store.ingest_summary(spark, toy_dir)
     assert "BroadcastHashJoin LeftSemi" in plan_of(summary)
     assert_same_rows(summary, expected_rows(store_sql.INGEST_SUMMARY, toy_dir))
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        store.hourly_refresh,
+    ],
+)
+def test_a_load_of_many_keys_gives_the_same_table(spark, toy_dir, plan_of, monkeypatch, load):
+    monkeypatch.setattr(versions, "MAX_BROADCAST_KEYS", 0)
+    loaded = load(spark, toy_dir)
+    assert SORT_AHEAD_OF_SHUFFLE not in plan_of(loaded)
+    assert_same_rows(loaded, expected_rows(getattr(store_sql, load.__name__.upper()), toy_dir))
