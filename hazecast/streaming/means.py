@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.functions.clock import SECONDS_PER_HOUR, epoch_hour, utc_date
 from hazecast.operators.labels import HOURS_PER_DAY
-from hazecast.operators.versions import MAX_BROADCAST_KEYS
+from hazecast.operators.versions import MAX_BROADCAST_KEYS, narrowed_to, newest_per
 from hazecast.schemas import DAY, STORE_KEY, STORE_VERSION
 from hazecast.sources.versioned_table import VersionedTable
 from hazecast.streaming.landing import for_each_batch, with_batch_id
@@ -49,12 +49,15 @@ class _LiveFigures(ABC):
         days = {day + timedelta(offset) for day in added["days"] for offset in range(-self.reach, self.reach + 1)}
         touched = batch.select("city", DAY).distinct()
         n_touched = touched.count() if added["n_rows"] > MAX_BROADCAST_KEYS else added["n_rows"]
-        figures = self._recompute(self.readings.current_around(touched.select("city"), n_touched, days), touched)
+        versions = narrowed_to(self.readings.versions(days), touched.select("city"), n_touched)
+        # One shuffle serves both the choice of versions and any sums by hour.
+        by_hour = versions.withColumn("hour", epoch_hour(F.col("ts"))).repartitionByRange("city", "hour")
+        figures = self._recompute(newest_per(by_hour, ["city", "hour", "ts"], STORE_VERSION), touched)
         self.figures.append(with_batch_id(figures, batch_id))
 
     @abstractmethod
     def _recompute(self, readings: DataFrame, touched: DataFrame) -> DataFrame:
-        """All figures that depend on the `touched` cities and days."""
+        """All figures that depend on the `touched` cities and days. Each reading comes with its `hour`."""
 
 
 class DailyMeans(_LiveFigures):
@@ -93,21 +96,21 @@ class RollingMeans(_LiveFigures):
     def _recompute(self, readings: DataFrame, touched: DataFrame) -> DataFrame:
         """Reduce readings to hours, then slide over the at most 48 hours that make up one day's periods.
 
-        A period is represented by a row without values at its last hour, where the sliding sums are read.
+        A period is represented by a row without values at its last hour, where the sliding sums are read. A day's
+        periods cross the shuffle as one row.
         """
         this_day_and_next = F.expr(f"explode(array({DAY}, {DAY} + 1)) AS period_day")
-        hours = readings.groupBy("city", DAY, epoch_hour(F.col("ts")).alias("hour")).agg(
-            F.count("us_aqi").alias("n"), F.sum("us_aqi").alias("total")
-        )
+        hours = readings.groupBy("city", DAY, "hour").agg(F.count("us_aqi").alias("n"), F.sum("us_aqi").alias("total"))
         affected = touched.select("city", this_day_and_next).distinct()
         first_hour = f"bigint(unix_date(period_day)) * {HOURS_PER_DAY}"
         hours_of_day = F.expr(f"sequence({first_hour}, {first_hour} + {HOURS_PER_DAY - 1})")
-        last_hours = affected.withColumn("hour", F.explode(hours_of_day))
 
         period = Window.partitionBy("city", "period_day").orderBy("hour").rangeBetween(1 - HOURS_PER_DAY, 0)
         summed = (
             hours.select("city", this_day_and_next, "hour", "n", "total")
-            .unionByName(last_hours, allowMissingColumns=True)
+            .unionByName(affected, allowMissingColumns=True)
+            .repartition("city", "period_day")
+            .withColumn("hour", F.explode(F.when(F.isnull("n"), hours_of_day).otherwise(F.array("hour"))))
             .withColumns({"n_values": F.sum("n").over(period), "sum": F.sum("total").over(period)})
         )
         return summed.where("n IS NULL").select(

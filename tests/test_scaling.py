@@ -101,3 +101,11 @@ def test_a_load_of_many_keys_gives_the_same_table(spark, toy_dir, plan_of, monke
     loaded = load(spark, toy_dir)
     assert SORT_AHEAD_OF_SHUFFLE not in plan_of(loaded)
     assert_same_rows(loaded, expected_rows(getattr(store_sql, load.__name__.upper()), toy_dir))
+
+
+def test_rolling_means_shuffle_the_readings_once_and_their_hours_once(spark, tmp_path, plan_of, monkeypatch):
+    rolling, plans = means.RollingMeans(spark, str(tmp_path)), []
+    monkeypatch.setattr(rolling.figures, "append", lambda figures: plans.append(plan_of(figures)))
+    rolling._absorb(store_rows(spark, [dict(ts=hour(12), us_aqi=1.0)]).selectExpr("*", "date(ts) AS utc_date"), 0)
+    assert sum("ts" in columns or "hour" in columns for columns in shuffled_columns(plans[0])) == 2
+    assert SORT_AHEAD_OF_SHUFFLE not in plans[0]
