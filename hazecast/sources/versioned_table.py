@@ -87,12 +87,15 @@ class VersionedTable:
         once it is complete.
         """
         rows = conform(self.versions() if versions is None else versions, self.schema)
-        others = [name for name in rows.columns if name not in self.key]
-        newest = rows.groupBy(*self.key).agg(
+        # In the order of the files, one shuffle serves both the choice of versions and the write.
+        order = list(dict.fromkeys([*self._folders, *self.key]))
+        others = [name for name in rows.columns if name not in order]
+        keys = rows.repartitionByRange(*order).groupBy(*order)
+        newest = keys.agg(
             F.max_by(F.struct(*others), F.struct(*self.version)).alias("newest"), F.count("*").alias("n_versions")
         )
         schema = f"{self.schema}, n_versions BIGINT"
-        compacted = self._balanced(newest.select(*self.key, "newest.*", "n_versions"))
+        compacted = newest.select(*order, "newest.*", "n_versions")
         return self.spark.read.schema(schema).parquet(self._editions.publish(self._writer(compacted, schema)))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

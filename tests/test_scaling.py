@@ -109,3 +109,11 @@ def test_rolling_means_shuffle_the_readings_once_and_their_hours_once(spark, tmp
     rolling._absorb(store_rows(spark, [dict(ts=hour(12), us_aqi=1.0)]).selectExpr("*", "date(ts) AS utc_date"), 0)
     assert sum("ts" in columns or "hour" in columns for columns in shuffled_columns(plans[0])) == 2
     assert SORT_AHEAD_OF_SHUFFLE not in plans[0]
+
+
+def test_compaction_shuffles_the_store_once(spark, service, plan_of, monkeypatch):
+    features, plans, write = service.store, [], service.store._writer
+    monkeypatch.setattr(features, "_writer", lambda rows, schema: plans.append(plan_of(rows)) or write(rows, schema))
+    compacted = features.compact(store_rows(spark, [dict(ts=hour(0)), dict(ts=hour(0)), dict(ts=hour(30))]))
+    assert values(compacted, "n_versions", "ts") == [2, 1]
+    assert len(shuffled_columns(plans[0])) == 1
