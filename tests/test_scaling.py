@@ -94,6 +94,7 @@ def test_a_summary_of_many_updates_shuffles_only_the_rows_that_pass_a_filter(spa
         store.hourly_refresh,
         store.feature_upsert,
         store.backfill_features,
+        store.repopulate_forecast_weather,
     ],
 )
 def test_a_load_of_many_keys_gives_the_same_table(spark, toy_dir, plan_of, monkeypatch, load):
