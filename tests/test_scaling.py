@@ -118,3 +118,10 @@ def test_compaction_shuffles_the_store_once(spark, service, plan_of, monkeypatch
     compacted = features.compact(store_rows(spark, [dict(ts=hour(0)), dict(ts=hour(0)), dict(ts=hour(30))]))
     assert values(compacted, "n_versions", "ts") == [2, 1]
     assert len(shuffled_columns(plans[0])) == 1
+
+
+def test_only_the_versions_of_the_latest_times_are_sorted(spark, plan_of):
+    rows = store_rows(spark, [dict(ts=hour(9)), dict(ts=hour(9)), dict(ts=hour(1)), dict(city="B", ts=None)])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(history.latest_rows(rows))
+    assert values(history.narrowed_to_latest(rows, ["city"]), "row_id", "row_id") == [0, 1, 3]
+    assert values(history.latest_rows(rows), "row_id", "city") == [1, 3]
