@@ -8,7 +8,7 @@ from hazecast.jobs import analysis
 from hazecast.jobs.service import Service
 from hazecast.operators import diagnostics, profiling
 from hazecast.operators.forecast import three_day_forecast
-from hazecast.operators.history import city_histories, current_rows, with_smoothed
+from hazecast.operators.history import city_histories, pooled_rows, with_smoothed
 from hazecast.operators.labels import with_shifted_targets
 from hazecast.operators.training_data import TRAINING_COLUMNS, with_labels
 from hazecast.plans import SNAPSHOT_DAY
@@ -39,7 +39,7 @@ def aqi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column summarised over all cities, with approximate quartiles and distinct counts."""
-    return profiling.pooled_profile(current_rows(Tables(spark, data_dir).feature_store))
+    return profiling.pooled_profile(pooled_rows(Tables(spark, data_dir).feature_store))
 
 
 def suppress_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

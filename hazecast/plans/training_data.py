@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import diagnostics, labels, training_data
 from hazecast.operators.crowding import tasks_for
-from hazecast.operators.history import city_histories, current_rows
+from hazecast.operators.history import city_histories, pooled_rows
 from hazecast.operators.training_data import MATRIX_COLUMNS, MODEL_KEY, TRAINING_COLUMNS
 from hazecast.schemas import POLLUTANTS, STORE_KEY, TARGETS, WEATHER
 from hazecast.sources.tables import Tables
@@ -56,5 +56,5 @@ def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pooled_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather and pollutants with their gaps filled by approximate medians over all cities."""
-    rows = current_rows(Tables(spark, data_dir).feature_store)
+    rows = pooled_rows(Tables(spark, data_dir).feature_store)
     return training_data.fill_with_pooled_medians(rows, [*WEATHER, *POLLUTANTS])

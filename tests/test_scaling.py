@@ -125,3 +125,9 @@ def test_only_the_versions_of_the_latest_times_are_sorted(spark, plan_of):
     assert "BroadcastHashJoin LeftSemi" in plan_of(history.latest_rows(rows))
     assert values(history.narrowed_to_latest(rows, ["city"]), "row_id", "row_id") == [0, 1, 3]
     assert values(history.latest_rows(rows), "row_id", "city") == [1, 3]
+
+
+@pytest.mark.parametrize("plan", [analysis.approx_feature_profile, training_data.approx_pooled_fill])
+def test_pooled_statistics_sort_no_files(spark, toy_dir, plan_of, plan):
+    with groups_limited_to(spark, 100):
+        assert SORT_AHEAD_OF_SHUFFLE not in plan_of(plan(spark, toy_dir))
