@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import MICROS_PER_HOUR, local_date, plus_hours
 from hazecast.operators.cities import history_with_settings, listed_cities
 from hazecast.operators.forecast import blended
-from hazecast.operators.history import city_histories, within
+from hazecast.operators.history import city_histories, narrowed_to_latest, within
 from hazecast.operators.labels import HOURS_PER_DAY
 from hazecast.operators.registry import is_usable
 from hazecast.operators.scoring import MODEL_COLUMNS, Scorer
@@ -97,7 +97,8 @@ def replay_forecasts(
     day before it is accumulated, so the cost does not multiply with the number of days.
     """
     n_days = (last - first).days + 1
-    news = standing(_with_first_issue(arrivals(store, registry), "known", first, last), "issue")
+    latest = narrowed_to_latest(_with_first_issue(store, "written_at", first, last), ["city", "issue"])
+    news = standing(_with_first_issue(arrivals(latest, registry), "known", first, last), "issue")
 
     so_far = Window.partitionBy("city").orderBy("issue")
     states = news.withColumns({name: F.max(name).over(so_far) for name in _PARTS})

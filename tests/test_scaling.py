@@ -131,3 +131,7 @@ def test_only_the_versions_of_the_latest_times_are_sorted(spark, plan_of):
 def test_pooled_statistics_sort_no_files(spark, toy_dir, plan_of, plan):
     with groups_limited_to(spark, 100):
         assert SORT_AHEAD_OF_SHUFFLE not in plan_of(plan(spark, toy_dir))
+
+
+def test_a_replay_sorts_only_each_issues_latest_rows(spark, toy_dir, plan_of):
+    assert re.search(r"Left keys \[1\]: \[xxhash64\(city#", plan_of(forecasts.forecast_replay(spark, toy_dir)))
