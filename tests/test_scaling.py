@@ -135,3 +135,7 @@ def test_pooled_statistics_sort_no_files(spark, toy_dir, plan_of, plan):
 
 def test_a_replay_sorts_only_each_issues_latest_rows(spark, toy_dir, plan_of):
     assert re.search(r"Left keys \[1\]: \[xxhash64\(city#", plan_of(forecasts.forecast_replay(spark, toy_dir)))
+
+
+def test_a_forecast_sorts_only_each_citys_latest_rows(spark, toy_dir, plan_of):
+    assert re.search(r"Left keys \[1\]: \[xxhash64\(city#", plan_of(forecasts.forecast_three_day(spark, toy_dir)))
