@@ -26,8 +26,9 @@ def replay_table(rows: DataFrame, folder: str, spread_by: Sequence[str], batches
 
     A hash of `spread_by` deals the rows into batches of similar size, without regard to time.
     """
-    dealt = rows.withColumn("_batch", F.pmod(F.xxhash64(*spread_by), F.lit(batches)))
-    dealt.write.partitionBy("_batch").parquet(folder)
+    # One write per batch streams the rows through, where a partitioned write would sort all that a task reads.
+    for batch in range(batches):
+        rows.where(F.pmod(F.xxhash64(*spread_by), F.lit(batches)) == batch).write.parquet(f"{folder}/_batch={batch}")
     n_files = len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_landing(rows.sparkSession, folder, rows.schema, math.ceil(n_files / batches))
 

@@ -139,3 +139,18 @@ def test_a_replay_sorts_only_each_issues_latest_rows(spark, toy_dir, plan_of):
 
 def test_a_forecast_sorts_only_each_citys_latest_rows(spark, toy_dir, plan_of):
     assert re.search(r"Left keys \[1\]: \[xxhash64\(city#", plan_of(forecasts.forecast_three_day(spark, toy_dir)))
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "n_batches"),
+    [
+        (60, 3),
+    ],
+)
+def test_a_table_is_dealt_into_its_batches_without_a_sorting_write(spark, tmp_path, monkeypatch, n_rows, n_batches):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    rows, seen = spark.range(n_rows, numPartitions=1), []
+    stream = landing.replay_table(rows, f"{tmp_path}/landing", ["id"], n_batches)
+    job = landing.for_each_batch(stream, lambda batch, _: seen.append(values(batch, "id")), f"{tmp_path}/checkpoint")
+    landing.catch_up(job)
+    assert len(seen) == n_batches and sorted(row for batch in seen for row in batch) == list(range(n_rows))
