@@ -145,6 +145,7 @@ def test_a_forecast_sorts_only_each_citys_latest_rows(spark, toy_dir, plan_of):
     ("n_rows", "n_batches"),
     [
         (60, 3),
+        (1, 4),
     ],
 )
 def test_a_table_is_dealt_into_its_batches_without_a_sorting_write(spark, tmp_path, monkeypatch, n_rows, n_batches):
