@@ -4,10 +4,12 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from hazecast.jobs.pooled_training import train_pooled_models
 from hazecast.models import candidates
 from hazecast.models.forests import Forest
 from hazecast.operators.training_data import SHARDS_SETTING
-from tests.support import as_frame, assert_same_rows
+from hazecast.sources.tables import Tables
+from tests.support import START, as_frame, assert_same_rows, records
 
 
 @pytest.fixture
@@ -40,3 +42,14 @@ def test_a_large_forest_does_not_depend_on_the_layout_of_its_rows(many_rows):
     layouts = many_rows, many_rows.repartition(3).sortWithinPartitions("b")
     models = (candidates.fit_random_forest(rows, "ab", Forest(2, 2)) for rows in layouts)
     assert_same_rows(*(candidates.apply_model(model, many_rows) for model in models))
+
+
+def test_daily_training_groups_all_train_rows_of_a_large_forest_and_no_test_row(spark, toy_dir, service, monkeypatch):
+    given, deal = [], candidates.in_similar_shards
+    monkeypatch.setattr(candidates, "MANY_ROWS", 100)
+    monkeypatch.setattr(candidates, "in_similar_shards", lambda rows, *rest: given.append(rows) or deal(rows, *rest))
+    contest = {"RandomForest": lambda rows: candidates.fit_random_forest(rows, forest=Forest(4, 5))}
+    store = Tables(spark, toy_dir).feature_store
+    (row,) = records(train_pooled_models(store, service.registry, service.path("pooled"), START, contest, horizons=[1]))
+    assert records(given[0].groupBy("split").count()) == [dict(split="train", count=row["n_rows"] - row["n_test"])]
+    assert row["selected"] and row["rmse"] <= 0.5 * row["baseline_rmse"]
