@@ -1,9 +1,13 @@
 """What keeps the fits over all cities quick and small when the rows are many."""
 
+import time
+from functools import partial
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from hazecast.concurrency import run_together
 from hazecast.jobs.pooled_training import train_pooled_models
 from hazecast.models import candidates
 from hazecast.models.forests import Forest
@@ -53,3 +57,18 @@ def test_daily_training_groups_all_train_rows_of_a_large_forest_and_no_test_row(
     (row,) = records(train_pooled_models(store, service.registry, service.path("pooled"), START, contest, horizons=[1]))
     assert records(given[0].groupBy("split").count()) == [dict(split="train", count=row["n_rows"] - row["n_test"])]
     assert row["selected"] and row["rmse"] <= 0.5 * row["baseline_rmse"]
+
+
+def test_fits_that_each_fill_the_cluster_take_turns(spark, many_rows, monkeypatch):
+    events = []
+
+    def fit(*_):
+        events.append("start")
+        time.sleep(1)
+        events.append("end")
+
+    monkeypatch.setattr(Pipeline, "fit", fit)
+    spark.conf.set(SHARDS_SETTING, 3 * spark.sparkContext.defaultParallelism)
+    kinds = [candidates.fit_random_forest, candidates.fit_boosted_trees] * 2
+    run_together(spark, (partial(kind, many_rows.limit(50), "ab") for kind in kinds))
+    assert events == ["start", "end"] * 4
