@@ -72,3 +72,9 @@ def test_fits_that_each_fill_the_cluster_take_turns(spark, many_rows, monkeypatc
     kinds = [candidates.fit_random_forest, candidates.fit_boosted_trees] * 2
     run_together(spark, (partial(kind, many_rows.limit(50), "ab") for kind in kinds))
     assert events == ["start", "end"] * 4
+
+
+def test_a_large_forest_learns_from_the_rows_that_its_guide_never_saw(many_rows, fitted_rows, monkeypatch):
+    monkeypatch.setattr("hazecast.models.similar_shards._GUIDE_ROWS", 8)
+    scored = as_frame(candidates.apply_model(candidates.fit_random_forest(many_rows, "ab", Forest(2, 6)), many_rows))
+    assert fitted_rows[0].count() == 800 and list(scored.prediction) == pytest.approx(list(scored.label))
