@@ -5,10 +5,14 @@
 """
 
 import re
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import parse_instant
@@ -28,6 +32,8 @@ _MANIFEST = "stored_as STRING, payload_id BIGINT, city STRING, file_name STRING,
 _FILES_PER_SHELF = 1000
 # Spark lists more than 32 folders in a task each. With fewer shelves, that would be a task per delivery.
 _MIN_SHELVES = 40
+# Spark plans a split for every few dozen files, however small they are. One task reads this many splits.
+_SPLITS_PER_TASK = 32
 
 
 class DayArchive:
@@ -83,8 +89,11 @@ class FileArchive:
             return
         new = new.withColumn("shelf", F.pmod(F.xxhash64("payload_id"), max(_MIN_SHELVES, n_new // _FILES_PER_SHELF)))
         bodies = new.selectExpr("shelf", "payload_id", "coalesce(body, '') AS body")
-        writer = bodies.repartition(shuffle_partitions(self.spark), "shelf").write.partitionBy("shelf", "payload_id")
-        edition = self._editions.publish(writer.format("text").option("compression", "none"))
+        if filesystem.mounted_path(self.spark, self.folder):
+            edition = self._editions.publish_by(partial(_write_to_mount, bodies))
+        else:
+            writer = bodies.repartition(shuffle_partitions(self.spark), "shelf").write.format("text")
+            edition = self._editions.publish(writer.partitionBy("shelf", "payload_id").option("compression", "none"))
         stored_as = f"{edition.removeprefix(f'{self.folder}/')}/shelf=%d/payload_id=%d"
         self._manifest.append(new.withColumn("stored_as", F.format_string(stored_as, "shelf", "payload_id")))
 
@@ -92,6 +101,8 @@ class FileArchive:
         """List the tree. This is the costly step on an object store, and all that follows works from its result."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.option("pathGlobFilter", "{*.json,part-*.txt}").load(self.folder)
+        tasks = files.select("path").rdd.getNumPartitions() // _SPLITS_PER_TASK
+        files = files.coalesce(max(tasks, 2 * self.spark.sparkContext.defaultParallelism))
         depth = len(re.findall("[^/]+", filesystem.qualified(self.spark, self.folder)))
         # Spark's text writer has ended each of its files with a line break.
         content = "if(endswith(path, '.json'), content, substring(content, 1, length(content) - 1))"
@@ -108,6 +119,22 @@ class FileArchive:
         return scan.with_bodies(scan.listing()).select("payload_id", "city", "file_name", "fetched_at", "body")
 
 
+def _write_to_mount(bodies: DataFrame, edition: str) -> None:
+    """The layout of Spark's text writer. On a mounted disk, that writer can start several processes for each file."""
+    root = filesystem.mounted_path(bodies.sparkSession, edition)
+
+    def write(rows: Iterable[Row]) -> None:
+        # Readers skip names with an underscore. So a task that is run twice leaves one whole file per delivery.
+        draft = f"_{uuid.uuid4().hex}"
+        for shelf, payload_id, body in rows:
+            folder = Path(root, f"shelf={shelf}", f"payload_id={payload_id}")
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / draft).write_bytes(body + b"\n")
+            (folder / draft).replace(folder / "part-0.txt")
+
+    bodies.selectExpr("shelf", "payload_id", "binary(body)").foreachPartition(write)
+
+
 @dataclass(frozen=True)
 class ArchiveScan:
     """A `FileArchive` as it stood when it was listed. A file is read only by the steps that use its `body`."""

@@ -6,7 +6,7 @@ superseded and unfinished editions are left to the storage's retention rules.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -30,10 +30,17 @@ class Editions:
 
     def publish(self, writer: DataFrameWriter) -> str:
         """Run a prepared write into the next edition and return its path."""
-        path = self._path(max(self._numbers(), default=0) + 1)
+        path = self._next_path()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
+    def publish_by(self, write: Callable[[str], None]) -> str:
+        """Like `publish`, for a job that fills the folder that it is given by other means than Spark's writers."""
+        path = self._next_path()
+        write(path)
+        filesystem.touch(self.spark, f"{path}/_SUCCESS")
+        return path
+
     def complete(self) -> list[str]:
         """Paths of the finished editions, oldest first."""
         return list(self.complete_after(0).values())
@@ -51,6 +58,9 @@ class Editions:
         matches = map(_EDITION.fullmatch, filesystem.names_in(self.spark, self.folder))
         return sorted(int(match[1]) for match in matches if match)
 
+    def _next_path(self) -> str:
+        return self._path(max(self._numbers(), default=0) + 1)
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/edition={number:06d}"
 
