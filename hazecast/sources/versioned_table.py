@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.operators.crowding import sorting_tasks
 from hazecast.operators.versions import narrowed_to, newest_per
 from hazecast.schemas import DAY
 from hazecast.sources import filesystem
@@ -57,7 +58,10 @@ class VersionedTable:
 
         Ranges keep neighbouring keys together, and those compress well.
         """
-        return newest_per(self.versions().repartitionByRange(*self.key), self.key, self.version)
+        versions = self.versions()
+        tasks = sorting_tasks(self.spark, versions.count())
+        dealing = (tasks, *self.key) if tasks else self.key
+        return newest_per(versions.repartitionByRange(*dealing), self.key, self.version)
 
     def current_around(self, keys: DataFrame, n_keys: int, days: Collection[date]) -> DataFrame:
         """The current rows of some days: all those that match `keys` in its columns, and perhaps others."""

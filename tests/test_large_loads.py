@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hazecast.operators import crowding
 from hazecast.sources.archive import FileArchive
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, hour, store_rows, values
 
 
 @pytest.mark.parametrize("n_files", [0, 1200])
@@ -18,3 +19,10 @@ def test_many_files_on_a_mounted_disk_are_written_directly_and_read_by_few_tasks
     assert len(list(tmp_path.glob("*/deliveries/*/shelf=*/payload_id=*/*"))) == n_files
     assert archive.scan().files.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert_same_rows(archive.deliveries(), files)
+
+
+def test_a_larger_store_is_read_back_by_more_tasks(spark, service, monkeypatch):
+    monkeypatch.setattr(crowding, "MAX_SORTED_ROWS", 4)
+    current = service.adopt(store_rows(spark, [dict(ts=hour(at // 2)) for at in range(48)])).store.current()
+    assert current.rdd.getNumPartitions() == 12
+    assert values(current, "row_id", "ts") == list(range(1, 48, 2))
