@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import utc_date
+from hazecast.operators.crowding import sorting_tasks
 from hazecast.operators.history import current_rows
 from hazecast.operators.series import Series, SeriesSet
 from hazecast.operators.versions import narrowed_to
@@ -22,6 +23,9 @@ UPDATE_ORDER = ("fetched_at", "update_id")
 # The writes that a row's values stem from: at most one per column, and usually one or two in all.
 WRITES_TYPE = "ARRAY<STRUCT<fetched_at TIMESTAMP, update_id BIGINT, mask INT>>"
 
+# With a write beside each of its columns, an update takes the room of about this many feature rows.
+_FOLDED_WIDTH = 3
+
 
 def _mask_of(columns: Iterable[str]) -> int:
     return sum(1 << VALUE_COLUMNS.index(name) for name in columns)
@@ -67,8 +71,15 @@ def _fold(updates: DataFrame, column_groups: Sequence[Sequence[str]], precedence
 
 
 def fold_updates(updates: DataFrame) -> DataFrame:
-    """One change per key from updates that name the columns they set in `supplied`."""
-    return _fold(_with_mask(updates), [[name] for name in VALUE_COLUMNS])
+    """One change per key from updates that name the columns they set in `supplied`.
+
+    A partly folded update is several times as wide as a plain one, and most keys have only one. So where there are
+    many updates, all but those of crowded keys are shuffled before they are folded.
+    """
+    masked, columns = _with_mask(updates), [[name] for name in VALUE_COLUMNS]
+    if tasks := sorting_tasks(updates.sparkSession, _FOLDED_WIDTH * updates.count()):
+        return SeriesSet.of(masked, STORE_KEY, UPDATE_ORDER, tasks=tasks).apply(lambda keys: _fold(keys.rows, columns))
+    return _fold(masked, columns)
 
 
 def fold_payload_rows(rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,29 @@
 """What keeps loads, archives and streams within a task's memory and time as the tables grow."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hazecast.operators import crowding
+from hazecast.operators import crowding, merging
 from hazecast.sources.archive import FileArchive
-from tests.support import assert_same_rows, hour, store_rows, values
+from hazecast.sources.tables import Tables
+from tests.support import assert_same_rows, hour, records, store_rows, values
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def tasks_by(keys: list[str], plan: str) -> list[int]:
+    """The number of tasks after each shuffle by exactly these keys."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return [int(tasks) for tasks in re.findall(rf"Exchange hashpartitioning\({columns}(\d+)\)", plan)]
 
 
 @pytest.mark.parametrize("n_files", [0, 1200])
@@ -26,3 +44,13 @@ def test_a_larger_store_is_read_back_by_more_tasks(spark, service, monkeypatch):
     current = service.adopt(store_rows(spark, [dict(ts=hour(at // 2)) for at in range(48)])).store.current()
     assert current.rdd.getNumPartitions() == 12
     assert values(current, "row_id", "ts") == list(range(1, 48, 2))
+
+
+def test_many_updates_are_shuffled_before_they_are_folded(spark, toy_dir, plan_of, monkeypatch, either_route):
+    updates = Tables(spark, toy_dir).feature_updates
+    updates = updates.union(updates.orderBy("update_id").limit(1).crossJoin(spark.range(9)).drop("id"))
+    expected = merging.fold_updates(updates)
+    monkeypatch.setattr(crowding, "MAX_SORTED_ROWS", 3 * updates.count() / 10.5)
+    folded = merging.fold_updates(updates)
+    assert 11 in tasks_by(["city", "ts"], plan_of(folded))
+    assert records(folded, "city", "ts") == records(expected, "city", "ts")
