@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from hazecast.concurrency import run_together
 from hazecast.operators import deliveries as files
 from hazecast.operators import payloads
-from hazecast.operators.labels import targets_by_day
+from hazecast.operators.crowding import dealt, sorting_tasks
+from hazecast.operators.labels import targets_by_day, with_day_targets
 from hazecast.operators.merging import count_landings, fold_payload_rows
-from hazecast.schemas import TARGETS
+from hazecast.schemas import DAY, TARGETS
+from hazecast.settings import ROWS_PER_PAYLOAD
 from hazecast.sources import reports
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore, MergeReport
@@ -151,13 +153,14 @@ class FeatureLoader:
         """Parse each body once, then feed the store and the quarantine from the result."""
         screened = payloads.screen(deliveries)
         if not save:
-            return Preview(decode(screened), screened.where(payloads.is_rejected()))
+            return Preview(decode(screened).drop(DAY), screened.where(payloads.is_rejected()))
 
         found = Observation()
         counts = (F.count("*").alias("n_payloads"), F.count_if(payloads.is_rejected()).alias("n_rejected"))
         with materialized(screened.observe(found, *counts), "payloads") as parsed:
             # Shuffling whole payloads is cheaper than shuffling the rows they unfold into.
-            rows = decode(parsed.repartition("payload_id"))
+            tasks = sorting_tasks(self.store.spark, found.get["n_payloads"] * ROWS_PER_PAYLOAD)
+            rows = decode(dealt(parsed, ["payload_id"], tasks))
             rejected = parsed.where(payloads.is_rejected())
             steps = [partial(merge or self._overwrite, parsed, rows, name)]
             if found.get["n_rejected"]:
@@ -176,4 +179,5 @@ def _features(parsed: DataFrame) -> DataFrame:
 def _labelled_features(parsed: DataFrame) -> DataFrame:
     hourly = payloads.hourly_rows(parsed)
     targets = targets_by_day(payloads.own_day_means(hourly, files.file_day()))
-    return payloads.feature_rows(hourly).drop(*TARGETS).join(targets, ["city", "row_date"], "left")
+    tasks = sorting_tasks(parsed.sparkSession, parsed.count() * ROWS_PER_PAYLOAD)
+    return with_day_targets(payloads.feature_rows(hourly).drop(*TARGETS), targets, tasks)

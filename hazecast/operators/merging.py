@@ -16,7 +16,7 @@ from hazecast.operators.crowding import sorting_tasks
 from hazecast.operators.history import current_rows
 from hazecast.operators.series import Series, SeriesSet
 from hazecast.operators.versions import narrowed_to
-from hazecast.schemas import STORE_KEY, VALUE_COLUMNS
+from hazecast.schemas import DAY, STORE_KEY, VALUE_COLUMNS
 
 UPDATE_ORDER = ("fetched_at", "update_id")
 
@@ -57,7 +57,8 @@ def _fold(updates: DataFrame, column_groups: Sequence[Sequence[str]], precedence
         F.expr(f"max(if({_sets(names[0])}, struct({', '.join([*order, 'mask', *names])}), NULL)) AS {group}")
         for group, names in groups.items()
     )
-    folded = updates.groupBy(*STORE_KEY).agg(
+    # The day follows from the key. Naming it spares a shuffle where the rows lie by city and day already.
+    folded = updates.groupBy(*STORE_KEY, *([DAY] if DAY in updates.columns else [])).agg(
         F.max(F.struct(*order)).alias("last_update"), F.bit_or("mask").alias("mask"), *last_of_each
     )
     writes = ", ".join(f"struct({group}.fetched_at, {group}.update_id, {group}.mask)" for group in groups)
@@ -76,7 +77,7 @@ def fold_updates(updates: DataFrame) -> DataFrame:
     A partly folded update is several times as wide as a plain one, and most keys have only one. So where there are
     many updates, all but those of crowded keys are shuffled before they are folded.
     """
-    masked, columns = _with_mask(updates), [[name] for name in VALUE_COLUMNS]
+    masked, columns = _with_mask(updates).drop(DAY), [[name] for name in VALUE_COLUMNS]
     if tasks := sorting_tasks(updates.sparkSession, _FOLDED_WIDTH * updates.count()):
         return SeriesSet.of(masked, STORE_KEY, UPDATE_ORDER, tasks=tasks).apply(lambda keys: _fold(keys.rows, columns))
     return _fold(masked, columns)

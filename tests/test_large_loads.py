@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hazecast.operators import crowding, merging
+from hazecast.plans import store, store_sql
 from hazecast.sources.archive import FileArchive
+from hazecast.sources.feature_store import FeatureStore
 from hazecast.sources.tables import Tables
-from tests.support import assert_same_rows, hour, records, store_rows, values
+from tests.support import assert_same_rows, expected_rows, hour, records, store_rows, values
 
 
 @pytest.fixture
@@ -54,3 +56,17 @@ def test_many_updates_are_shuffled_before_they_are_folded(spark, toy_dir, plan_o
     folded = merging.fold_updates(updates)
     assert 11 in tasks_by(["city", "ts"], plan_of(folded))
     assert records(folded, "city", "ts") == records(expected, "city", "ts")
+
+
+def test_a_backfill_labels_and_folds_its_rows_after_one_shuffle(spark, toy_dir, plan_of, monkeypatch):
+    plans, upsert = [], FeatureStore.upsert
+
+    def watched(features, changes, name):
+        plans.append(plan_of(changes))
+        return upsert(features, changes, name)
+
+    monkeypatch.setattr(FeatureStore, "upsert", watched)
+    monkeypatch.setattr(crowding, "MAX_SORTED_ROWS", 200)
+    assert_same_rows(store.backfill_features(spark, toy_dir), expected_rows(store_sql.BACKFILL_FEATURES, toy_dir))
+    assert not re.search(r"hashpartitioning\(city#\w+, ts#", plans[0])
+    assert min(tasks_by(["payload_id"], plans[0]) + tasks_by(["city", "utc_date"], plans[0])) > 8
