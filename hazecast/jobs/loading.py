@@ -127,7 +127,7 @@ class FeatureLoader:
     def load_forecast_weather(self, deliveries: DataFrame, *, save: bool = True) -> Load | Preview:
         """Put each city's cached weather forecast into the store as rows that wait for a predicted AQI."""
         decode = partial(payloads.forecast_weather_rows, locations=self.locations)
-        return self._load("forecast weather", files.distinct(deliveries), decode, save)
+        return self._load("forecast weather", deliveries, decode, save, screen=_screen_for_forecasts)
 
     def load_arrivals(self, deliveries: DataFrame) -> Load:
         """Load files that arrive in any order. An older payload never overwrites a newer one."""
@@ -149,9 +149,10 @@ class FeatureLoader:
         save: bool,
         merge: Merge | None = None,
         on_rejected: Callable[[DataFrame], None] | None = None,
+        screen: Callable[[DataFrame], DataFrame] = payloads.screen,
     ) -> Load | Preview:
         """Parse each body once, then feed the store and the quarantine from the result."""
-        screened = payloads.screen(deliveries)
+        screened = screen(deliveries)
         if not save:
             return Preview(decode(screened).drop(DAY), screened.where(payloads.is_rejected()))
 
@@ -172,6 +173,12 @@ class FeatureLoader:
         return load
 
 
+def _screen_for_forecasts(deliveries: DataFrame) -> DataFrame:
+    """Copies are dropped only once the bodies and their hourly entries are gone, so that neither is shuffled."""
+    bulk = {name: F.when(payloads.is_rejected(), F.col(name)) for name in ("entries", "days")}
+    return files.distinct(payloads.screen(deliveries).withColumns(bulk))
+
+
 def _features(parsed: DataFrame) -> DataFrame:
     return payloads.feature_rows(payloads.hourly_rows(parsed))
 

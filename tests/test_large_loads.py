@@ -1,6 +1,7 @@
 """What keeps loads, archives and streams within a task's memory and time as the tables grow."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -70,3 +71,12 @@ def test_a_backfill_labels_and_folds_its_rows_after_one_shuffle(spark, toy_dir,
     assert_same_rows(store.backfill_features(spark, toy_dir), expected_rows(store_sql.BACKFILL_FEATURES, toy_dir))
     assert not re.search(r"hashpartitioning\(city#\w+, ts#", plans[0])
     assert min(tasks_by(["payload_id"], plans[0]) + tasks_by(["city", "utc_date"], plans[0])) > 8
+
+
+def test_payloads_are_parsed_for_their_weather_forecast_before_any_shuffle(spark, toy_dir, service, plan_of):
+    tables = Tables(spark, toy_dir)
+    load = partial(service.loader(tables.locations).load_forecast_weather, save=False)
+    once, twice = load(tables.raw_payloads), load(tables.raw_payloads.union(tables.raw_payloads))
+    assert "Exchange" not in plan_of(once.rejected).split("parseJson", 1)[1]
+    assert_same_rows(twice.rows, once.rows)
+    assert twice.rejected.count() == once.rejected.count() > 0
