@@ -13,6 +13,7 @@ from hazecast.schemas import DAY, NUMERIC_COLUMNS, STORE_VERSION
 from hazecast.sources.versioned_table import VersionedTable
 from hazecast.sources.workspace import intermediate_tables
 from hazecast.streaming.landing import for_each_batch, with_batch_id
+from hazecast.streaming.thinning import thinned_to_latest
 
 _ROW_ORDER = ("ts", *STORE_VERSION)
 _BASIS = "city STRING, horizon INT, ts TIMESTAMP, row_id BIGINT, production_id BIGINT"
@@ -24,6 +25,10 @@ _SCORED = [*_ALERT_KEY, "written_at", "raw_aqi", "forecast_aqi", "alert_level"]
 _BATCHES_PER_COMPACTION = 24
 
 
+def _contenders(features: DataFrame) -> DataFrame:
+    return thinned_to_latest(features.select("city", *_ROW_ORDER, *NUMERIC_COLUMNS))
+
+
 class LiveForecasts:
     """Each city's standing forecasts, and a log of the hazardous ones, once per feature row and model.
 
@@ -45,7 +50,8 @@ class LiveForecasts:
             days = forecast.three_day_forecast(latest, models, locations, score)
             return days.withColumn("production_id", F.col("model_id"))
 
-        return self._maintain(features.groupBy("city").agg(row.alias("row")).select("city", "row.*"), rescore)
+        states = _contenders(features).groupBy("city").agg(row.alias("row"))
+        return self._maintain(states.select("city", "row.*"), rescore)
 
     def follow_with_promotions(self, features: DataFrame, entries: DataFrame, locations: DataFrame) -> DataStreamWriter:
         """Take the registry as a second stream, so that a promotion alone refreshes its city's forecasts."""
@@ -54,7 +60,7 @@ class LiveForecasts:
             saved = SavedModels(standing.entries_in(states))
             return standing.forecast_from(states, locations, saved.score, saved.marked)
 
-        return self._maintain(standing.standing(standing.arrivals(features, entries)), rescore)
+        return self._maintain(standing.standing(standing.arrivals(_contenders(features), entries)), rescore)
 
     def _maintain(self, states: DataFrame, rescore: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         def refresh(batch: DataFrame, batch_id: int) -> None:

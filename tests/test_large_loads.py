@@ -11,6 +11,7 @@ from hazecast.plans import store, store_sql
 from hazecast.sources.archive import FileArchive
 from hazecast.sources.feature_store import FeatureStore
 from hazecast.sources.tables import Tables
+from hazecast.streaming import thinning
 from tests.support import assert_same_rows, expected_rows, hour, records, store_rows, values
 
 
@@ -80,3 +81,17 @@ def test_payloads_are_parsed_for_their_weather_forecast_before_any_shuffle(spark
     assert "Exchange" not in plan_of(once.rejected).split("parseJson", 1)[1]
     assert_same_rows(twice.rows, once.rows)
     assert twice.rejected.count() == once.rejected.count() > 0
+
+
+def test_a_task_passes_on_only_the_versions_of_each_citys_latest_time(spark):
+    columns = ("id AS row_id", "nullif(string(id % 3), '0') AS city", "timestamp_seconds(id % 60000) AS ts")
+    rows = spark.range(120_000, numPartitions=1).selectExpr(*columns)
+    rows = rows.union(spark.sql("SELECT -1L, 'undated', timestamp(NULL)"))
+    kept = values(thinning.thinned_to_latest(rows), "row_id", "row_id")
+    assert kept == [-1, *range(59_997, 60_000), *range(119_997, 120_000)]
+
+
+def test_a_task_with_more_cities_than_it_may_hold_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(thinning, "_MAX_ROWS_HELD", 1000)
+    rows = spark.range(120_000, numPartitions=1).selectExpr("string(id) AS city", "timestamp_seconds(id) AS ts")
+    assert_same_rows(thinning.thinned_to_latest(rows), rows)
