@@ -8,6 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import run_together
+from hazecast.jobs import tuning
 from hazecast.jobs.pooled_training import train_pooled_models
 from hazecast.models import candidates
 from hazecast.models.forests import Forest
@@ -78,3 +79,13 @@ def test_a_large_forest_learns_from_the_rows_that_its_guide_never_saw(many_rows,
     monkeypatch.setattr("hazecast.models.similar_shards._GUIDE_ROWS", 8)
     scored = as_frame(candidates.apply_model(candidates.fit_random_forest(many_rows, "ab", Forest(2, 6)), many_rows))
     assert fitted_rows[0].count() == 800 and list(scored.prediction) == pytest.approx(list(scored.label))
+
+
+def test_a_search_over_depths_grows_one_forest_and_gets_those_of_separate_fits(many_rows, fitted_rows, monkeypatch):
+    rows = many_rows.withColumns({"horizon": F.lit(1), "label": F.expr("if(a < 5, -99, a * b + hash(ts) % 9)")})
+    fit, forests = partial(candidates.fit_random_forest, features="ab"), [Forest(3, depth) for depth in (3, 5, 1)]
+    monkeypatch.setattr(tuning, "fit_random_forest", fit)
+    searched = tuning._fit_all(rows, [], forests)
+    assert len(fitted_rows) == 1
+    for forest, models in zip(forests, searched, strict=True):
+        assert_same_rows(*(candidates.apply_model(model, rows) for model in (models[1], fit(rows, forest=forest))))
