@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from hazecast.jobs import city_training
 from hazecast.models import forests, lstm_math, tree_math
-from hazecast.operators import history, versions
+from hazecast.operators import crowding, history, versions
 from hazecast.plans import analysis, forecasts, store, store_sql, training_data
 from hazecast.schemas import STAND_IN_FEATURES
 from hazecast.streaming import landing, means
@@ -155,3 +155,14 @@ def test_a_table_is_dealt_into_its_batches_without_a_sorting_write(spark, tmp_pa
     job = landing.for_each_batch(stream, lambda batch, _: seen.append(values(batch, "id")), f"{tmp_path}/checkpoint")
     landing.catch_up(job)
     assert len(seen) == n_batches and sorted(row for batch in seen for row in batch) == list(range(n_rows))
+
+
+def test_training_rows_take_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    n_cities = spark.sparkContext.defaultParallelism
+    rows = store_rows(spark, [dict(city=str(at // 20), us_aqi=float(at)) for at in range(20 * n_cities)])
+    rows.write.parquet(f"{tmp_path}/feature_store.parquet")
+    usual = training_data.training_matrix(spark, str(tmp_path))
+    monkeypatch.setattr(crowding, "MAX_SORTED_ROWS", 20)
+    matrix = training_data.training_matrix(spark, str(tmp_path))
+    assert (matrix.rdd.getNumPartitions(), matrix.count()) == (3 * n_cities, 60 * n_cities)
+    assert_same_rows(matrix, usual)
