@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hazecast.jobs import city_training
+from hazecast.jobs import city_training, refreshing
 from hazecast.models import forests, lstm_math, tree_math
 from hazecast.operators import crowding, history, versions
 from hazecast.plans import analysis, forecasts, store, store_sql, training_data
 from hazecast.schemas import STAND_IN_FEATURES
+from hazecast.sources.tables import Tables
 from hazecast.streaming import landing, means
 from tests.support import assert_same_rows, expected_rows, groups_limited_to, hour, store_rows, table, values
 
@@ -166,3 +167,27 @@ def test_training_rows_take_more_tasks_for_more_rows(spark, tmp_path, monkeypatc
     matrix = training_data.training_matrix(spark, str(tmp_path))
     assert (matrix.rdd.getNumPartitions(), matrix.count()) == (3 * n_cities, 60 * n_cities)
     assert_same_rows(matrix, usual)
+
+
+@pytest.fixture
+def shuffles_before_training(spark, plan_of, monkeypatch):
+    """Run a job up to its split into train and test rows, as if no table were small, and count those rows' shuffles."""
+
+    def stop(matrix, *_):
+        raise InterruptedError(plan_of(matrix.rows))
+
+    def count(job, *arguments) -> int:
+        with pytest.raises(InterruptedError) as stopped:
+            job(*arguments)
+        return sum("ts" in columns for columns in shuffled_columns(str(stopped.value)))
+
+    monkeypatch.setattr(city_training, "with_exact_split", stop)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield count
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_retraining_some_cities_shuffles_their_rows_once(spark, toy_dir, service, shuffles_before_training):
+    tables = Tables(spark, toy_dir)
+    service.adopt(registry=tables.model_registry)
+    assert shuffles_before_training(refreshing.retrain, service, tables.feature_store, tables.locations, hour(0)) == 1
