@@ -25,6 +25,8 @@ WRITES_TYPE = "ARRAY<STRUCT<fetched_at TIMESTAMP, update_id BIGINT, mask INT>>"
 
 # With a write beside each of its columns, an update takes the room of about this many feature rows.
 _FOLDED_WIDTH = 3
+# The same for an update that is replayed, with each of its values in a cell.
+_REPLAYED_WIDTH = 2
 
 
 def _mask_of(columns: Iterable[str]) -> int:
@@ -204,10 +206,25 @@ def _replay(keys: Series, stored: DataFrame) -> DataFrame:
     return rows.select("load_id", *STORE_KEY, outcome.alias("outcome"))
 
 
+def _touched_by(store: DataFrame, updates: DataFrame, n_updates: int) -> DataFrame:
+    """The versions of the updated keys, and a few others.
+
+    A filter of many millions of keys lets much of the store pass. Their days are far fewer, and still narrow it.
+    """
+    day = utc_date(F.col("ts"))
+    days = updates.select("city", day.alias(DAY)).distinct()
+    on_those_days = narrowed_to(store.withColumn(DAY, day), days, days.count()).drop(DAY)
+    return narrowed_to(on_those_days, updates.select(*STORE_KEY), n_updates)
+
+
 def summarize_loads(store: DataFrame, updates: DataFrame) -> DataFrame:
     """What each load did to each city, as if the updates had been applied one at a time."""
-    keys = SeriesSet.of(_with_mask(updates).drop("supplied"), STORE_KEY, UPDATE_ORDER)
-    touched = narrowed_to(store, updates.select(*STORE_KEY), updates.count())
+    n_updates = updates.count()
+    tasks = sorting_tasks(updates.sparkSession, _REPLAYED_WIDTH * n_updates)
+    keys = SeriesSet.of(_with_mask(updates).drop("supplied"), STORE_KEY, UPDATE_ORDER, tasks=tasks)
+    touched = _touched_by(store, updates, n_updates)
+    if tasks:
+        touched = touched.repartition(tasks, *STORE_KEY)
     stored = current_rows(touched).select(*STORE_KEY, "written_at", *VALUE_COLUMNS)
     return (
         keys.apply(_replay, stored)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from hazecast.jobs import city_training, refreshing
 from hazecast.models import forests, lstm_math, tree_math
-from hazecast.operators import crowding, history, versions
+from hazecast.operators import crowding, history, merging, versions
 from hazecast.plans import analysis, forecasts, store, store_sql, training_data
-from hazecast.schemas import STAND_IN_FEATURES
+from hazecast.schemas import FEATURE_UPDATES, STAND_IN_FEATURES
 from hazecast.sources.tables import Tables
 from hazecast.streaming import landing, means
 from tests.support import assert_same_rows, expected_rows, groups_limited_to, hour, store_rows, table, values
@@ -191,3 +191,20 @@ def test_retraining_some_cities_shuffles_their_rows_once(spark, toy_dir, service
     tables = Tables(spark, toy_dir)
     service.adopt(registry=tables.model_registry)
     assert shuffles_before_training(refreshing.retrain, service, tables.feature_store, tables.locations, hour(0)) == 1
+
+
+def test_a_summary_skips_untouched_days_when_its_keys_are_too_many_for_a_filter(spark, monkeypatch):
+    updates = [dict(update_id=at, city="A", ts=hour(at), fetched_at=hour(0), supplied=[]) for at in range(48)]
+    stored, given = store_rows(spark, [dict(city="A", ts=hour(at)) for at in range(480)]), []
+    monkeypatch.setattr(versions, "_MAX_FILTER_WORDS", 1)
+    monkeypatch.setattr(merging, "current_rows", lambda rows: given.append(rows) or history.current_rows(rows))
+    assert values(merging.summarize_loads(stored, table(spark, FEATURE_UPDATES, updates)), "n_unchanged") == [48]
+    assert given[0].count() == 48
+
+
+def test_a_summary_of_many_updates_replays_them_in_more_tasks(spark, toy_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(crowding, "MAX_SORTED_ROWS", Tables(spark, toy_dir).feature_updates.count() // 10)
+    summary = store.ingest_summary(spark, toy_dir)
+    of_updates, of_store = map(int, re.findall(r"hashpartitioning\(city#\d+, ts#\d+, (\d+)\)", plan_of(summary)))
+    assert of_updates == of_store >= 20
+    assert_same_rows(summary, expected_rows(store_sql.INGEST_SUMMARY, toy_dir))
