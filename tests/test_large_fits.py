@@ -89,3 +89,20 @@ def test_a_search_over_depths_grows_one_forest_and_gets_those_of_separate_fits(m
     assert len(fitted_rows) == 1
     for forest, models in zip(forests, searched, strict=True):
         assert_same_rows(*(candidates.apply_model(model, rows) for model in (models[1], fit(rows, forest=forest))))
+
+
+def count_dealt_rows(spark, monkeypatch, dealer: str):
+    """An accumulator of how often that dealer hands out a row."""
+    n_dealt, deal = spark.sparkContext.accumulator(0), getattr(candidates, dealer)
+    counted = F.udf(lambda label: n_dealt.add(1) or label, "double")
+    monkeypatch.setattr(candidates, dealer, lambda *given: deal(*given).withColumn("label", counted("label")))
+    return n_dealt
+
+
+def test_large_boosted_trees_deal_each_row_once_and_come_out_the_same(spark, many_rows, monkeypatch):
+    fit = partial(candidates.fit_boosted_trees, many_rows, "ab", trees=2, depth=2)
+    n_dealt = count_dealt_rows(spark, monkeypatch, "in_shards")
+    large = fit()
+    assert n_dealt.value == 800
+    monkeypatch.undo()
+    assert_same_rows(*(candidates.apply_model(model, many_rows) for model in (large, fit())))
