@@ -15,6 +15,7 @@ from hazecast.operators.forecast import hourly_inputs, route_models
 from hazecast.operators.history import of_cities
 from hazecast.operators.registry import model_health, version_at
 from hazecast.operators.training_data import MODEL_KEY, TEST_SHARE, training_matrix
+from hazecast.operators.versions import broadcast_if_few
 from hazecast.schemas import NUMERIC_COLUMNS
 from hazecast.settings import HORIZONS
 from hazecast.sources import reports
@@ -56,7 +57,7 @@ def repair_models(
         hours = written(hourly_inputs(store, locations, as_of).select(*_PAIR, *NUMERIC_COLUMNS))
         findings = _findings(service, locations, hours, f"{folder}/findings", written)
 
-        due = written(findings.where(is_due).select(*_PAIR))
+        due = broadcast_if_few(written(findings.where(is_due).select(*_PAIR)))
         if not due.isEmpty():
             matrix = training_matrix(of_cities(store, due), horizons).map(lambda groups: groups.join(due, "inner"))
             train_groups(matrix, service.registry, folder, as_of, version, forest, test_share)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hazecast.jobs import city_training, refreshing
+from hazecast.jobs import city_training, refreshing, repairing
 from hazecast.models import forests, lstm_math, tree_math
 from hazecast.operators import crowding, history, merging, versions
 from hazecast.plans import analysis, forecasts, store, store_sql, training_data
@@ -208,3 +208,9 @@ def test_a_summary_of_many_updates_replays_them_in_more_tasks(spark, toy_dir, pl
     of_updates, of_store = map(int, re.findall(r"hashpartitioning\(city#\d+, ts#\d+, (\d+)\)", plan_of(summary)))
     assert of_updates == of_store >= 20
     assert_same_rows(summary, expected_rows(store_sql.INGEST_SUMMARY, toy_dir))
+
+
+def test_a_repair_shuffles_the_rows_of_its_pairs_once(spark, toy_dir, service, shuffles_before_training):
+    tables = Tables(spark, toy_dir)
+    inputs = service.adopt(registry=tables.model_registry), tables.feature_store, tables.locations
+    assert shuffles_before_training(repairing.repair_models, *inputs, hour(0)) == 1
