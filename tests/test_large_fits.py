@@ -5,6 +5,8 @@ from functools import partial
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from hazecast.concurrency import run_together
@@ -12,6 +14,8 @@ from hazecast.jobs import tuning
 from hazecast.jobs.pooled_training import train_pooled_models
 from hazecast.models import candidates
 from hazecast.models.forests import Forest
+from hazecast.models.importance import importances
+from hazecast.models.pruning import pruned_forests
 from hazecast.operators.training_data import SHARDS_SETTING
 from hazecast.sources.tables import Tables
 from tests.support import START, as_frame, assert_same_rows, records
@@ -106,3 +110,37 @@ def test_large_boosted_trees_deal_each_row_once_and_come_out_the_same(spark, man
     assert n_dealt.value == 800
     monkeypatch.undo()
     assert_same_rows(*(candidates.apply_model(model, many_rows) for model in (large, fit())))
+
+
+def test_a_large_forest_grows_few_trees_at_a_time_on_all_rows_and_averages_them_all(spark, many_rows, monkeypatch):
+    groves, fit = [], RandomForestRegressor.fit
+
+    def watched(regressor, rows):
+        assert (rows.count(), regressor.getMaxDepth(), regressor.getFeatureSubsetStrategy()) == (800, 2, "all")
+        groves.append(fit(regressor, rows))
+        return groves[-1]
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    n_dealt = count_dealt_rows(spark, monkeypatch, "in_similar_shards")
+    model = candidates.fit_random_forest(many_rows, "ab", Forest(41, 2))
+    assert [grove.getNumTrees for grove in groves] == [20, 20, 1] and n_dealt.value == 800
+    for row in records(candidates.apply_model(model, many_rows.where("unix_seconds(ts) IN (0, 19)"))):
+        votes = [tree.predict(Vectors.dense(row["a"], row["b"])) for grove in groves for tree in grove.trees]
+        assert row["prediction"] == pytest.approx(sum(votes) / 41)
+        assert votes[:20] != votes[20:40]
+
+
+def test_a_forest_of_groves_follows_its_seed_and_is_saved_explained_and_pruned_as_one(spark, many_rows, tmp_path):
+    def fit(rows, **settings):
+        return candidates.fit_random_forest(rows, "ab", Forest(21, **settings))
+
+    def predictions(model):
+        return [row.prediction for row in candidates.apply_model(model, many_rows).orderBy("ts").collect()]
+
+    fit(many_rows, depth=2).save(path := f"{tmp_path}/forest")
+    model = candidates.load_model(path)
+    assert (len(model.stages[1].trees), model.stages[1].getSeed()) == (21, 42)
+    assert importances(spark, model, path) == {"a": 1, "b": 0}
+    stumps = predictions(pruned_forests(spark, model, [1])[1])
+    assert stumps == pytest.approx(predictions(fit(many_rows.repartition(3).sortWithinPartitions("b"), depth=1)))
+    assert stumps != pytest.approx(predictions(fit(many_rows, depth=1, seed=7)))
